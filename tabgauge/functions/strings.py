@@ -20,12 +20,12 @@ def matches_whole(text: Column, pattern: str) -> Column:
 def base_form(text: Column) -> Column:
     """The text's letters and numbers in lower case, or the text itself if it has none."""
     stripped = F.lower(F.regexp_replace(text, f"{OTHER_CHARACTER}++", ""))
-    return F.when(text.rlike(LETTER_OR_NUMBER), stripped).otherwise(text)
+    return F.when(_has_letter_or_number(text), stripped).otherwise(text)
 
 
 def only_symbols(text: Column) -> Column:
     """Whether the text is not empty, yet holds no letter or number."""
-    return (text != "") & ~text.rlike(LETTER_OR_NUMBER)
+    return (text != "") & ~_has_letter_or_number(text)
 
 
 def looks_numeric(text: Column) -> Column:
@@ -51,3 +51,8 @@ def format_decimal(number: Column) -> Column:
 def format_percent(percent: Column) -> Column:
     """A percentage for display, with two decimals and a percent sign. Null stays null."""
     return F.when(percent.isNotNull(), F.format_string("%.2f%%", percent))
+
+
+def _has_letter_or_number(text: Column) -> Column:
+    # Most texts start with a lower-case letter or a digit, and comparing spares them the decoding.
+    return text.between("a", "z") | text.between("0", "9") | text.rlike(LETTER_OR_NUMBER)

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import array_literal, finite
+from tabgauge.functions.columns import array_literal, column, finite
 from tabgauge.functions.verdicts import fail_if
 from tabgauge.limits import Limits
-from tabgauge.operators.counts import as_text
 from tabgauge.operators.reshape import named, small_table, union_all
 from tabgauge.scale.joins import fits_broadcast, join_lookup
 from tabgauge.scale.ordering import running_totals
@@ -102,11 +101,11 @@ def cramers_v_matrix(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def theils_u(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Symmetric Theil's U of categorical columns: their shared information, as ``score``."""
-    views = {"x": ("x", None), "y": (None, "y"), "both": ("x", "y")}
+    x, y, ignored = F.col("x"), F.col("y"), F.lit(0).cast("long")
+    views = {"x": (x, ignored), "y": (ignored, y), "both": (x, y)}
     keys = [
-        F.struct(F.lit(view), *[F.col(axis) if axis else F.lit("") for axis in axes])
-        .cast("struct<view string, x string, y string>")
-        for view, axes in views.items()
+        F.struct(named({"view": F.lit(view), "x": first, "y": second}))
+        for view, (first, second) in views.items()
     ]
     counts = (
         _contingency_cells(table, names)
@@ -135,9 +134,8 @@ def correlation_ratio(
     pairs = list(product(range(len(numeric)), range(len(numeric), len(names))))
     rows = table.select(
         F.array(*map(finite, numeric)).alias("numbers"),
-        F.array(*as_text(categorical).values()).alias("categories"),
-        _each_pair(pairs),
-    )
+        _category_codes(categorical).alias("categories"),
+    ).select("*", _each_pair(pairs))
     x, y = F.get("numbers", "a"), F.get("categories", F.col("b") - len(numeric))
     moments = {
         "n": F.count(x),
@@ -209,11 +207,18 @@ def _clamp(score: Column, low: float) -> Column:
     return F.when(score < low, low).when(score > 1, 1.0).otherwise(score)
 
 
+def _category_codes(names: Sequence[str]) -> Column:
+    """An array with a 64-bit hash for each non-null category, which groups faster than text."""
+    values = map(column, names)
+    return F.array(*[F.when(value.isNotNull(), F.xxhash64(value)) for value in values])
+
+
 def _contingency_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    rows = table.select(
-        F.array(*as_text(names).values()).alias("values"), _each_pair(_all_pairs(names))
+    cells = (
+        table.select(_category_codes(names).alias("codes"))
+        .select("codes", _each_pair(_all_pairs(names)))
+        .select("a", "b", F.get("codes", "a").alias("x"), F.get("codes", "b").alias("y"))
     )
-    cells = rows.select("a", "b", F.get("values", "a").alias("x"), F.get("values", "b").alias("y"))
     return cells.dropna().groupBy(cells.columns).agg(F.count("*").alias("n"))
 
 

@@ -1,0 +1,85 @@
+"""Shrinking a training set to the counts that tree learners need.
+
+MLlib's trees compare a feature only with a few dozen thresholds, so rows that fall between the
+same thresholds in every feature are alike to them. Counting such rows in one aggregation, and
+handing the learner weighted cells, uses every row but spares it a pass over all of them for each
+level of each tree. With few features, the number of cells stops growing with the data.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabgauge.functions.columns import finite
+from tabgauge.functions.hashing import random_uniform
+from tabgauge.scale.reuse import materialize
+
+FEATURES = "_features"
+MAX_BINS = 32
+THRESHOLD_SAMPLE_ROWS = 20_000
+MIN_CELLS_PER_TASK = 5_000
+MAX_CELLS_PER_TASK = 1_000_000
+
+
+@dataclass(frozen=True)
+class FeatureBins:
+    """The thresholds of each feature, in feature order."""
+
+    thresholds: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], key: str, n_rows: int) -> "FeatureBins":
+        """Place thresholds at the quantiles of a repeatable, bounded sample of finite rows."""
+        drawn = random_uniform([key], 0, "thresholds") < THRESHOLD_SAMPLE_ROWS / n_rows
+        sample = rows.where(drawn).select([finite(name) for name in features]).distinct().toArrow()
+        return cls({name: _thresholds(x.to_numpy()) for name, x in zip(features, sample.columns)})
+
+    @property
+    def fields(self) -> list[str]:
+        return [f"_bin_{place}" for place in range(len(self.thresholds))]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each feature's bin as ``fields``. Unusable values get an arbitrary bin."""
+        values = {
+            f"{field}_value": F.coalesce(finite(name), F.lit(0.0))
+            for field, name in zip(self.fields, self.thresholds)
+        }
+        splits = [[-math.inf, *cuts, math.inf] for cuts in self.thresholds.values()]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=self.fields)
+        return bucketizer.transform(rows.withColumns(values)).drop(*values)
+
+    def count(self, rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+        """The number ``n`` of rows per combination of bins and ``by`` columns."""
+        return self.assign(rows).groupBy(*self.fields, *by).agg(F.count("*").alias("n"))
+
+    def assemble_features(self, binned: DataFrame) -> DataFrame:
+        """Replace the bin columns by the one vector column that MLlib takes."""
+        return binned.withColumn(FEATURES, array_to_vector(F.array(self.fields))).drop(*self.fields)
+
+    def examples(self, cells: DataFrame, n_rows: int) -> DataFrame:
+        """Store cells for a learner, in an order that depends on nothing but their values.
+
+        MLlib draws by position within a partition, so this makes a fit repeatable however the
+        input is stored, and unaffected by the loss of an executor.
+        """
+        at_most = min(n_rows, math.prod(len(cuts) + 1 for cuts in self.thresholds.values()))
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, at_most // MIN_CELLS_PER_TASK), at_most // MAX_CELLS_PER_TASK, 1)
+        ordered = cells.repartition(tasks, *cells.columns).sortWithinPartitions(cells.columns)
+        return self.assemble_features(materialize(ordered))
+
+
+def _thresholds(sample: np.ndarray) -> list[float]:
+    """Midpoints between neighbouring values: all of them if they are few, else at the quantiles."""
+    values, counts = np.unique(sample, return_counts=True)
+    midpoints = values[:-1] / 2 + values[1:] / 2
+    if len(values) > MAX_BINS:
+        places = np.searchsorted(counts.cumsum(), np.arange(1, MAX_BINS) * len(sample) / MAX_BINS)
+        midpoints = midpoints[np.minimum(places, len(midpoints) - 1)]
+    return np.unique(midpoints).tolist() or [0.0]

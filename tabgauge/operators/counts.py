@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import FLOATING, column, has_type, total
 from tabgauge.functions.hashing import fingerprint
-from tabgauge.operators.reshape import CURRENT, REFERENCE, column_names, melt, named
+from tabgauge.operators.reshape import CURRENT, REFERENCE, melt_by_place, name_places, named
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
 
@@ -33,11 +33,13 @@ def groups_of(counts: DataFrame) -> list[str]:
     return [name for name in counts.columns if name not in MEASURES]
 
 
-def value_counts(table: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Count one table's values: ``column_name``, ``value`` and ``n``, materialized."""
-    return materialize(
-        melt(table, values).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    )
+def value_counts(
+    table: DataFrame, values: Mapping[str, Column], by: Sequence[Column] = ()
+) -> DataFrame:
+    """Count one table's values: the ``by`` columns, ``column_name``, ``value`` and ``n``."""
+    cells = melt_by_place(table, values, by)
+    counts = cells.groupBy(*map(column, cells.columns)).agg(F.count("*").alias("n"))
+    return name_places(counts, values)
 
 
 def paired_counts(
@@ -51,11 +53,10 @@ def paired_counts(
     Returns the ``by`` columns, ``column_name``, ``value``, ``n_ref`` and ``n_cur``.
     """
     groups = [column(name) for name in by]
-    cells = _stack(melt(reference, values, groups), melt(current, values, groups))
+    cells = _stack(*[melt_by_place(side, values, groups) for side in (reference, current)])
     if not by:
-        every_column = column_names(reference.sparkSession, list(values))
-        cells = cells.unionByName(every_column, allowMissingColumns=True)
-    return materialize(_count_stacked(cells))
+        cells = _with_every_place(cells, len(values))
+    return materialize(name_places(_count_stacked(cells), values))
 
 
 def counts_by_kind(
@@ -103,14 +104,10 @@ def value_frequencies(
         .where(F.col("place").isNotNull())
         .groupBy("place", "hash_1", "hash_2")
         .count()
-        .select(F.get(F.lit(list(names)), "place").alias("column_name"), "count")
     )
     figures = {"n": total("count"), "n_distinct": F.count("count"), "n_top": F.max("count")}
-    return (
-        counts.unionByName(column_names(table.sparkSession, names), allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(*named(figures))
-    )
+    per_column = _with_every_place(counts, len(names)).groupBy("place").agg(*named(figures))
+    return name_places(per_column, names)
 
 
 def distinct_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -125,6 +122,11 @@ def distinct_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return value_frequencies(table, names, counted).select("column_name", "n_distinct")
 
 
+def _with_every_place(rows: DataFrame, n_columns: int) -> DataFrame:
+    places = rows.sparkSession.range(0, n_columns, 1, 1).select(F.col("id").cast("int").alias("place"))
+    return rows.unionByName(places, allowMissingColumns=True)
+
+
 def _stack(reference: DataFrame, current: DataFrame) -> DataFrame:
     return reference.withColumn("_current", F.lit(False)).unionByName(
         current.withColumn("_current", F.lit(True))

@@ -101,12 +101,17 @@ def infer_roles(
     categorical: Sequence[str] = (),
 ) -> Roles:
     """The roles of ``column_roles`` as the value that checks, jobs and models take."""
-    declared = dict.fromkeys(categorical, "categorical")
-    others = table.drop(*[column(name) for name in (index, label, datetime) if name])
-    found = column_roles(others, declared).orderBy("column_no").collect()
-
-    def having(role: str) -> tuple[str, ...]:
-        return tuple(row.column_name for row in found if row.role == role)
+    found = {
+        field.name: "categorical" if field.name in categorical else _role_of_type(field.dataType)
+        for field in table.schema
+        if field.name not in (index, label, datetime)
+    }
+    if undecided := [column(name) for name, role in found.items() if role is None]:
+        counted = column_roles(table.select(undecided), {})
+        found.update(counted.select("column_name", "role").collect())
+
+    def having(wanted: str) -> tuple[str, ...]:
+        return tuple(name for name, role in found.items() if role == wanted)
 
     return Roles(index, label, having("numeric"), having("categorical"), having("text"), datetime)
 

@@ -2,26 +2,26 @@
 
 import json
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import all_finite, array_literal, column, finite
+from tabgauge.functions.columns import all_finite, array_literal, column
+from tabgauge.operators.binning import FEATURES, MAX_BINS, FeatureBins
 from tabgauge.operators.splits import SEED
 from tabgauge.roles import Roles
 from tabgauge.scale.threads import concurrently
 from tabgauge.sources import files
 
 MAX_CLASSES = 10_000
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
+# Up to this many rows, each tree's bootstrap draws single rows. Beyond it, alike rows are drawn in
+# bundles, none of which holds more than this fraction of all rows.
+BOOTSTRAP_UNITS = 50_000
 SIGNATURE_FILE = "signature.json"
 
 
@@ -37,24 +37,33 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted forest, with the feature order and class labels that it was fitted on."""
+    """A fitted forest, with the feature order, bins and class labels that it was fitted on."""
 
     forest: RandomForestClassificationModel
-    features: list[str]
+    bins: FeatureBins
     classes: list[str]
     label_type: str
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         signature = json.loads(files.read_text(spark, f"{path}/{SIGNATURE_FILE}"))
-        return cls(RandomForestClassificationModel.load(path), **signature)
+        bins = FeatureBins(signature.pop("features"))
+        return cls(RandomForestClassificationModel.load(path), bins, **signature)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``. The signature is written last and marks it complete."""
         self.forest.write().overwrite().save(path)
-        signature = {name: value for name, value in vars(self).items() if name != "forest"}
+        signature = {
+            "features": self.bins.thresholds,
+            "classes": self.classes,
+            "label_type": self.label_type,
+        }
         files.write_text(spark, f"{path}/{SIGNATURE_FILE}", json.dumps(signature))
 
+    @property
+    def features(self) -> list[str]:
+        return list(self.bins.thresholds)
+
     @property
     def params(self) -> dict[str, str]:
         """The settings that the forest really has, as they are recorded with a run."""
@@ -69,24 +78,30 @@ class Classifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``scored``, whether all features are finite, and if so the ``predicted`` class."""
         scored = all_finite(self.features)
-        name = F.get(array_literal(self.classes, T.StringType()), F.col("_class").cast("int"))
+        verdict = {"scored": scored, "predicted": F.when(scored, F.col("_class"))}
+        return self._classify(self.bins.assign(rows)).withColumns(verdict).drop("_class")
+
+    def confusion_counts(self, rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+        """Count usable rows per ``target`` and ``predicted`` class, predicting once per cell."""
+        usable = rows.where(column(label).isNotNull() & all_finite(self.features))
+        groups = [column(name) for name in by]
         return (
-            self.forest.transform(rows.withColumn("_features", assemble_features(self.features)))
-            .withColumns({"scored": scored, "predicted": F.when(scored, name.cast(self.label_type))})
-            .drop("_features", "_class")
+            self._classify(self.bins.count(usable, [*groups, column(label).alias("target")]))
+            .groupBy(*groups, "target", F.col("_class").alias("predicted"))
+            .agg(F.sum("n").alias("n"))
         )
 
+    def _classify(self, binned: DataFrame) -> DataFrame:
+        name = F.get(array_literal(self.classes, T.StringType()), F.col("_class").cast("int"))
+        numbered = self.forest.transform(self.bins.assemble_features(binned)).drop(FEATURES)
+        return numbered.withColumn("_class", name.cast(self.label_type))
+
 
 def usable_rows(table: DataFrame, roles: Roles) -> DataFrame:
     """The rows that a model can learn from: labelled, and with finite numeric features."""
     return table.where(column(roles.label).isNotNull() & all_finite(roles.numeric))
 
 
-def assemble_features(names: Sequence[str]) -> Column:
-    """The columns as one MLlib vector. Unusable values become 0, so mask or filter those rows."""
-    return array_to_vector(F.array(*[F.coalesce(finite(name), F.lit(0.0)) for name in names]))
-
-
 def fit_forest(
     table: DataFrame, roles: Roles, settings: ForestSettings = ForestSettings()
 ) -> Classifier:
@@ -95,58 +110,43 @@ def fit_forest(
 
 
 def fit_forests(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings]) -> list[Classifier]:
-    """Fit one forest per setting, all on the same cached copy of the usable rows."""
+    """Fit one forest per setting, all from the same counts of the usable rows."""
     rows = usable_rows(table, roles)
-    label = column(roles.label).cast("string")
-    sizes = dict(rows.groupBy(label).count().orderBy("count").take(MAX_CLASSES + 1))
+    label = column(roles.label).alias("_label")
+    name = F.col("_label").cast("string")
+    class_sizes = rows.groupBy(label).count().select(name, "count")
+    sizes = dict(class_sizes.orderBy("count").take(MAX_CLASSES + 1))
     if not 0 < len(sizes) <= MAX_CLASSES:
         raise ValueError(f"A forest needs usable rows in 1 to {MAX_CLASSES} classes")
-    classes = sorted(sizes)
-    number = (F.array_position(array_literal(classes, T.StringType()), label) - 1).cast("double")
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    classes, n_rows = sorted(sizes), sum(sizes.values())
     label_type = table.schema[roles.label].dataType.simpleString()
 
-    def fit(examples: DataFrame, settings: ForestSettings) -> Classifier:
+    bins = FeatureBins.fit(rows, roles.numeric, roles.index, n_rows)
+    n_bundles = F.ceil(F.col("n") / math.ceil(n_rows / BOOTSTRAP_UNITS))
+    bundles = bins.count(rows, [label]).select(
+        *bins.fields,
+        (F.array_position(array_literal(classes, T.StringType()), name) - 1.0).alias("_label"),
+        (F.col("n") / n_bundles).alias("_weight"),
+        F.explode(F.sequence(F.lit(1), n_bundles)).alias("_bundle"),
+    )
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    examples = bins.examples(bundles, n_rows).withMetadata("_label", nominal)
+
+    def fit(settings: ForestSettings) -> Classifier:
         learner = RandomForestClassifier(
-            featuresCol="_features",
+            featuresCol=FEATURES,
             labelCol="_label",
+            weightCol="_weight",
             predictionCol="_class",
             probabilityCol="",
             rawPredictionCol="",
             numTrees=settings.n_estimators,
             maxDepth=settings.max_depth,
+            maxBins=MAX_BINS,
             impurity=settings.criterion,
             featureSubsetStrategy="sqrt",
             seed=settings.random_state,
         )
-        return Classifier(learner.fit(examples), list(roles.numeric), classes, label_type)
-
-    targets = [number.alias("_label", metadata=nominal)]
-    with training_examples(rows, roles, targets, sum(sizes.values())) as examples:
-        return concurrently(table.sparkSession, [partial(fit, examples, each) for each in grid])
-
-
-@contextmanager
-def training_examples(
-    rows: DataFrame, roles: Roles, targets: Sequence[Column], n_rows: int
-) -> Iterator[DataFrame]:
-    """Cache ``_features`` and the target columns for as long as a learner needs them.
-
-    MLlib draws its samples by position within a partition. Partitioning and sorting by the index
-    makes those draws the same however the input is stored, and again after an executor is lost.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    index, features = column(roles.index), [column(name) for name in roles.numeric]
-    narrow = rows.select(index, *features, *targets)
-    examples = (
-        narrow.repartition(tasks, index)
-        .sortWithinPartitions(*map(column, narrow.columns))
-        .withColumn("_features", assemble_features(roles.numeric))
-        .drop(index, *features)
-        .persist()
-    )
-    try:
-        yield examples
-    finally:
-        examples.unpersist()
+        return Classifier(learner.fit(examples), bins, classes, label_type)
+
+    return concurrently(table.sparkSession, [partial(fit, settings) for settings in grid])

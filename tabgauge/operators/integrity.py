@@ -14,7 +14,7 @@ from tabgauge.functions.hashing import fingerprint
 from tabgauge.functions.strings import base_form, looks_numeric, only_symbols, spells_missing
 from tabgauge.functions.verdicts import FAIL, WARN, fail_if, warn_if
 from tabgauge.limits import Limits
-from tabgauge.operators.counts import as_text, distinct_counts
+from tabgauge.operators.counts import as_text, distinct_counts, value_counts
 from tabgauge.operators.distributions import outside
 from tabgauge.operators.reshape import aggregate_columns, column_names, melt
 from tabgauge.scale.joins import join_lookup
@@ -34,14 +34,14 @@ def special_characters(
 ) -> DataFrame:
     """Per text column, the share of rows made only of punctuation, symbols or white space."""
     special = {name: F.when(only_symbols(column(name)), column(name)) for name in names}
-    counts = melt(table, special).groupBy("column_name", "value").count()
-    n_special = F.when(F.col("value").isNotNull(), F.col("count"))
+    counts = value_counts(table, special)
+    n_special = F.when(F.col("value").isNotNull(), F.col("n"))
     return (
         counts.unionByName(column_names(table.sparkSession, names), allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             total(n_special).alias("n_special"),
-            F.try_divide(total(n_special), F.sum("count")).alias("share"),
+            F.try_divide(total(n_special), F.sum("n")).alias("share"),
             commonest("value", n_special).alias("top_value"),
         )
         .withColumn("status", warn_if(F.col("share") > max_share))
@@ -95,10 +95,9 @@ def mixed_types(
 def string_variants(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """List the spellings in each text column that share their base form with another."""
     spellings = materialize(
-        melt(table, as_text(names))
+        value_counts(table, as_text(names))
         .where(F.col("value").isNotNull())
-        .groupBy("column_name", F.col("value").alias("spelling"))
-        .agg(F.count("*").alias("n_rows"))
+        .toDF("column_name", "spelling", "n_rows")
         .withColumn("base_form", base_form(F.col("spelling")))
     )
     ambiguous = materialize(

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tabgauge.operators.counts import as_numbers, as_text, count_both, value_cou
 from tabgauge.operators.distributions import fences, outside, quantile, with_positions
 from tabgauge.operators.drift import wasserstein, with_dataset_drift
 from tabgauge.operators.periods import period_scores
-from tabgauge.operators.reshape import aggregate_columns, melt, named, small_table
+from tabgauge.operators.reshape import aggregate_columns, named, small_table
 from tabgauge.scale.joins import fits_broadcast, join_lookup
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
@@ -108,8 +107,8 @@ def source_quality(
     outlying, known = concurrently(
         current.sparkSession,
         [
-            partial(_beyond_fences, reference, numeric),
-            partial(value_counts, reference, as_text(categorical)),
+            lambda: _beyond_fences(reference, numeric),
+            lambda: materialize(value_counts(reference, as_text(categorical))),
         ],
     )
     faults = {"incomplete": ~all_finite(numeric), "outlying": outlying}
@@ -203,10 +202,9 @@ def _weekly_counts(
 ) -> DataFrame:
     values = {name: finite(name) for name in features}
     week = F.unix_date(utc_week(time)).alias("period")
-    cells = melt(current.where(column(time).isNotNull()), values, [week]).unionByName(
-        melt(reference, values, [F.lit(BASELINE_PERIOD).alias("period")])
-    )
-    return materialize(cells.groupBy(cells.columns).agg(F.count("*").alias("n")))
+    weeks = value_counts(current.where(column(time).isNotNull()), values, [week])
+    baseline = value_counts(reference, values).withColumn("period", F.lit(BASELINE_PERIOD))
+    return materialize(weeks.unionByName(baseline))
 
 
 def _walk_weeks(counts: DataFrame, weeks: list[int], threshold: float, enough: int) -> Iterator[dict]:
@@ -238,7 +236,7 @@ def _walk_weeks(counts: DataFrame, weeks: list[int], threshold: float, enough: i
 
 
 def _beyond_fences(reference: DataFrame, numeric: Sequence[str]) -> Column:
-    positions = with_positions(value_counts(reference, as_numbers(numeric)))
+    positions = with_positions(materialize(value_counts(reference, as_numbers(numeric))))
     limits = positions.groupBy("column_name").agg(*fences(quantile(0.25), quantile(0.75)))
     return any_of(
         holds(outside(finite(name), F.lit(low), F.lit(high))) for name, low, high in limits.collect()

@@ -9,7 +9,7 @@ from tabgauge.functions.columns import all_finite, column
 from tabgauge.functions.hashing import random_uniform
 from tabgauge.functions.verdicts import fail_if
 from tabgauge.limits import Limits
-from tabgauge.operators.forest import assemble_features, training_examples
+from tabgauge.operators.binning import FEATURES, MAX_BINS, FeatureBins
 from tabgauge.operators.reshape import small_table, union_all
 from tabgauge.operators.splits import SEED
 from tabgauge.roles import Roles
@@ -47,26 +47,27 @@ def multivariate_drift(
 
     auc = 0.5
     if min(n_train, n_test) >= MIN_ROWS_PER_SIDE and min(fitted + held) > 0:
-        auc = _held_out_auc(rows, roles, fitted, seed)
+        bins = FeatureBins.fit(rows.where(~F.col("_held")), roles.numeric, roles.index, sum(fitted))
+        cells = bins.examples(bins.count(rows, ["_side", "_held"]), n_train + n_test)
+        auc = _held_out_auc(cells, fitted, seed)
     figures = {"n_train": n_train, "n_test": n_test, "auc": auc, "score": max(2 * auc - 1, 0.0)}
     return small_table(
         train.sparkSession, [figures], "n_train long, n_test long, auc double, score double"
     ).withColumn("status", fail_if(F.col("score") >= max_score))
 
 
-def _held_out_auc(rows: DataFrame, roles: Roles, n_fitted: list[int], seed: int) -> float:
-    weight = F.get(F.lit([sum(n_fitted) / 2 / n for n in n_fitted]), "_side")
+def _held_out_auc(cells: DataFrame, n_fitted: list[int], seed: int) -> float:
+    row_weight = F.get(F.lit([sum(n_fitted) / 2 / n for n in n_fitted]), "_side")
     learner = GBTClassifier(
-        featuresCol="_features",
+        featuresCol=FEATURES,
         labelCol="_side",
         weightCol="_weight",
         maxIter=BOOSTING_STEPS,
         maxDepth=TREE_DEPTH,
+        maxBins=MAX_BINS,
         seed=seed,
         checkpointInterval=-1,
     )
-    targets = [F.col("_side"), weight.alias("_weight")]
-    with training_examples(rows.where(~F.col("_held")), roles, targets, sum(n_fitted)) as examples:
-        model = learner.fit(examples)
-    held = rows.where("_held").select("_side", assemble_features(roles.numeric).alias("_features"))
-    return BinaryClassificationEvaluator(labelCol="_side", numBins=0).evaluate(model.transform(held))
+    model = learner.fit(cells.where(~F.col("_held")).withColumn("_weight", F.col("n") * row_weight))
+    judge = BinaryClassificationEvaluator(labelCol="_side", weightCol="n", numBins=0)
+    return judge.evaluate(model.transform(cells.where("_held")))

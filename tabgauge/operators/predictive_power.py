@@ -18,7 +18,15 @@ from tabgauge.functions.times import ordinal
 from tabgauge.functions.verdicts import fail_if
 from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_text
-from tabgauge.operators.reshape import CURRENT, REFERENCE, column_names, melt, per_side, union_all
+from tabgauge.operators.reshape import (
+    CURRENT,
+    REFERENCE,
+    column_names,
+    melt_by_place,
+    name_places,
+    per_side,
+    union_all,
+)
 from tabgauge.roles import Roles
 from tabgauge.scale.ordering import running_totals
 from tabgauge.scale.reuse import materialize
@@ -109,8 +117,13 @@ def _count_by_fold(table: DataFrame, values: Mapping[str, Column], roles: Roles)
     number = index if has_type(table, roles.index, T.IntegralType) else F.xxhash64(index)
     keep = [column(roles.label).alias("label"), F.pmod(number, len(FOLDS)).alias("fold")]
     per_fold = [F.count_if(F.col("fold") == i).alias(name) for i, name in enumerate(FOLDS)]
-    cells = melt(table, values, keep).where(F.col("value").isNotNull() & F.col("label").isNotNull())
-    return cells.groupBy("column_name", "value", "label").agg(F.count("*").alias("n"), *per_fold)
+    counts = (
+        melt_by_place(table, values, keep)
+        .where(F.col("value").isNotNull() & F.col("label").isNotNull())
+        .groupBy("place", "value", "label")
+        .agg(F.count("*").alias("n"), *per_fold)
+    )
+    return name_places(counts, values)
 
 
 def _bin_by_rank(counts: DataFrame) -> DataFrame:

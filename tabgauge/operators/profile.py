@@ -19,8 +19,8 @@ from tabgauge.functions.columns import (
     total,
 )
 from tabgauge.functions.hashing import fingerprint
-from tabgauge.operators.counts import by_side, value_frequencies
-from tabgauge.operators.reshape import aggregate_columns, column_names, melt, named
+from tabgauge.operators.counts import by_side, value_counts, value_frequencies
+from tabgauge.operators.reshape import aggregate_columns, column_names, named
 from tabgauge.scale.reuse import materialize
 
 ALMOST_ALL = 0.95
@@ -130,16 +130,16 @@ def datetime_profile(table: DataFrame, names: Sequence[str] | None = None) -> Da
     """Describe time columns, by default all: their span, distinct and commonest instants."""
     names = columns_of_type(table, TEMPORAL) if names is None else names
     times = {name: column(name).cast("timestamp") for name in names}
-    counts = melt(table, times).groupBy("column_name", "value").count()
-    n = F.when(F.col("value").isNotNull(), F.col("count"))
+    counts = value_counts(table, times)
+    n = F.when(F.col("value").isNotNull(), F.col("n"))
     figures = {
         "n": total(n),
-        "n_null": total("count") - total(n),
+        "n_null": total("n") - total(n),
         "n_distinct": F.count(n),
         "first_time": F.min("value"),
         "last_time": F.max("value"),
         "top_time": commonest("value", n),
-        "top_share": F.try_divide(F.max(n), F.sum("count")),
+        "top_share": F.try_divide(F.max(n), F.sum("n")),
     }
     return (
         counts.unionByName(column_names(table.sparkSession, names), allowMissingColumns=True)
@@ -163,12 +163,10 @@ def _constant_columns(table: DataFrame, almost: float) -> Column:
         for name in table.columns
     }
     candidates = (
-        melt(table, slots)
-        .dropna()
-        .groupBy("column_name", "value")
-        .count()
+        value_counts(table, slots)
+        .where(F.col("value").isNotNull())
         .groupBy("column_name")
-        .agg((F.max("count") / F.sum("count")).alias("top_share"))
+        .agg((F.max("n") / F.sum("n")).alias("top_share"))
         .where(F.col("top_share") >= almost)
     )
     names = [row.column_name for row in candidates.collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import column
+from tabgauge.functions.columns import array_literal, column
 from tabgauge.scale.threads import concurrently
 
 REFERENCE, CURRENT = "reference", "current"
@@ -27,11 +27,21 @@ def melt(
     table: DataFrame, values: Mapping[str, Column], keep: Sequence[Column | str] = ()
 ) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``column_name`` and ``value``."""
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), value.alias("value"))
-        for name, value in values.items()
-    ]
-    return table.select(*keep, F.inline(F.array(*cells)))
+    return name_places(melt_by_place(table, values, keep), values)
+
+
+def melt_by_place(
+    table: DataFrame, values: Mapping[str, Column], keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """``melt`` with the column's ``place`` instead of its name, which is twice as fast to group."""
+    rows = table.select(*keep, F.array(*values.values()).alias("_cells"))
+    return rows.select("*", F.posexplode_outer("_cells").alias("place", "value")).drop("_cells")
+
+
+def name_places(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Turn the ``place`` of ``melt_by_place`` into ``column_name``."""
+    name = F.get(array_literal(list(names), T.StringType()), "place").alias("column_name")
+    return table.select([name if field == "place" else column(field) for field in table.columns])
 
 
 def aggregate_columns(

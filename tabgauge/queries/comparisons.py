@@ -16,8 +16,8 @@ from tabgauge.queries.flowers import (
     ROLES,
     SITE,
     both_sides,
+    load,
 )
-from tabgauge.sources.tables import read_table
 
 
 def mean_shift(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,5 +90,5 @@ def site_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_matrix_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The drift of every dimension of the embeddings, from their first 70% to the rest."""
-    older, newer = ordered_sides(read_table(spark, folder, "embeddings"), ["vec_id"])
+    older, newer = ordered_sides(load(spark, folder, "embeddings"), ["vec_id"])
     return monitoring.matrix_drift(older, newer, "embedding")

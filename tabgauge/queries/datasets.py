@@ -12,14 +12,14 @@ from tabgauge.queries import flowers
 from tabgauge.queries.flowers import CSV_HEADERS, INDEX, LABEL, MEASURED, MEASUREMENTS, specimens
 from tabgauge.scale.reuse import new_folder
 from tabgauge.sources import csv, deliveries
-from tabgauge.sources.tables import in_batches, read_table
+from tabgauge.sources.tables import in_batches
 
 
 def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Name the feature matrix's columns, label its rows, save it as CSV and read it back."""
-    vectors = read_table(spark, folder, "feature_vectors")
+    vectors = flowers.load(spark, folder, "feature_vectors")
     features = dataset.matrix_to_table(vectors, "features", list(CSV_HEADERS.values()))
-    labelled = dataset.attach_labels(features, read_table(spark, folder, "row_labels"))
+    labelled = dataset.attach_labels(features, flowers.load(spark, folder, "row_labels"))
     path = new_folder(spark, "dataset")
     csv.write_csv(labelled, path)
     return csv.read_csv(spark, path, labelled.schema).toDF("row_id", *MEASUREMENTS, LABEL)
@@ -52,7 +52,7 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Load the good delivered lines and set the bad ones aside; give every line's outcome."""
-    lines, output = read_table(spark, folder, "csv_lines"), new_folder(spark, "deliveries")
+    lines, output = flowers.load(spark, folder, "csv_lines"), new_folder(spark, "deliveries")
     accepted, quarantine = deliveries.ingest_deliveries(lines, CSV_HEADERS, LABEL, output)
     loaded = accepted.select("line_id", F.lit(deliveries.OK).alias("status"), *MEASUREMENTS, LABEL)
     return loaded.unionByName(quarantine.select("line_id", "status"), allowMissingColumns=True)
@@ -60,7 +60,7 @@ def ingest_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type of each field of each delivered file, to find files that would load wrongly."""
-    return deliveries.infer_types(read_table(spark, folder, "csv_lines"), len(MEASUREMENTS) + 1)
+    return deliveries.infer_types(flowers.load(spark, folder, "csv_lines"), len(MEASUREMENTS) + 1)
 
 
 def infer_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,5 +96,5 @@ def perturb_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_label_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the label entries to a stored table in three deliveries, and return that table."""
-    batches = in_batches(read_table(spark, folder, "row_labels"), "label_id", 3)
+    batches = in_batches(flowers.load(spark, folder, "row_labels"), "label_id", 3)
     return upkeep.merge_label_updates(dict(enumerate(batches)), new_folder(spark, "labels"))

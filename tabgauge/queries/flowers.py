@@ -32,38 +32,62 @@ MODEL_ROLES = replace(ROLES, categorical=(), text=(), datetime=None)
 STRESS_FACTORS = {"sepal_length_cm": 1.15, "petal_width_cm": 1.2}
 STRESS_NOISE = {"sepal_width_cm": 0.1}
 
-FEED_SCHEMAS = {
-    "readings": """
-        reading_id long, site_id long, measured_at timestamp, sepal_length_cm double,
-        sepal_width_cm double, petal_length_cm double, petal_width_cm double, instrument string,
-        habitat string, colour string, colour_review string, in_bloom boolean, plot_code string,
-        unit string, legacy_code string, note string, target long, received_at timestamp
-    """,
+_OBSERVATION = """
+    site_id long, measured_at timestamp, sepal_length_cm double, sepal_width_cm double,
+    petal_length_cm double, petal_width_cm double, instrument string, habitat string,
+    colour string, colour_review string, in_bloom boolean, plot_code string, unit string,
+    legacy_code string, note string, target long
+"""
+SCHEMAS = {
+    "specimens": f"specimen_id long, {_OBSERVATION}",
+    "holdout": f"specimen_id long, {_OBSERVATION}",
+    "readings": f"reading_id long, {_OBSERVATION}, received_at timestamp",
+    "csv_lines": "line_id long, file_name string, line_no long, line string",
+    "feature_vectors": "row_id long, features array<double>",
+    "embeddings": "vec_id long, embedding array<float>",
+    "row_labels": "label_id long, row_id long, target long, labelled_at timestamp",
     "predictions": """
         prediction_id long, model_id long, row_id long, split string, predicted long,
         scored_at timestamp
     """,
-    "row_labels": "label_id long, row_id long, target long, labelled_at timestamp",
+    "experiments": "experiment_id long, name string, lifecycle_stage string",
+    "runs": """
+        run_id string, experiment_id long, artifact_uri string, start_time long, end_time long,
+        status int, lifecycle_stage string,
+        params struct<
+            n_estimators string, max_depth string, random_state string, criterion string,
+            min_samples_split string
+        >,
+        tags struct<model_type string, dataset string, training_date string>
+    """,
     "run_metrics": "run_id string, metric string, logged_time long, value double, step long",
+    "check_log": """
+        report_id long, dataset string, checked_at timestamp, suite string, check_name string,
+        priority int
+    """,
 }
 
 
+def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, folder, name, SCHEMAS[name])
+
+
+def feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return stream_table(spark, folder, name, SCHEMAS[name])
+
+
 def specimens(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "specimens")
+    return load(spark, folder, "specimens")
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "readings")
+    return load(spark, folder, "readings")
 
 
 def train_and_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return specimens(spark, folder), read_table(spark, folder, "holdout")
+    return specimens(spark, folder), load(spark, folder, "holdout")
 
 
 def both_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The baseline and the current data."""
     return specimens(spark, folder), readings(spark, folder)
-
-
-def feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return stream_table(spark, folder, name, FEED_SCHEMAS[name])

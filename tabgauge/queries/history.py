@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabgauge.operators import check_history, evaluation, runs
+from tabgauge.queries.flowers import load
 from tabgauge.scale.reuse import new_folder
 from tabgauge.sources import run_results
-from tabgauge.sources.tables import in_batches, read_table
+from tabgauge.sources.tables import in_batches
 
 MODEL_AND_SPLIT = ("model_id", "split")
 
@@ -48,18 +49,18 @@ def run_reproducibility(spark: SparkSession, folder: str) -> DataFrame:
 
 def tally_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Passed, warned and failed checks per suite of each logged validation."""
-    return check_history.tally_checks(read_table(spark, folder, "check_log"))
+    return check_history.tally_checks(load(spark, folder, "check_log"))
 
 
 def quality_grade(spark: SparkSession, folder: str) -> DataFrame:
     """The grade of each logged validation, and the checks behind it."""
-    return check_history.quality_grade(read_table(spark, folder, "check_log"))
+    return check_history.quality_grade(load(spark, folder, "check_log"))
 
 
 def check_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Checks that got worse since the same dataset's previous validation."""
-    return check_history.check_regressions(read_table(spark, folder, "check_log"))
+    return check_history.check_regressions(load(spark, folder, "check_log"))
 
 
 def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
+    return [load(spark, folder, name) for name in names]

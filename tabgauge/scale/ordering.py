@@ -8,6 +8,7 @@ sample and affect the balance of the tasks, never the result.
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -39,17 +40,27 @@ class Ranges:
     cuts: list
 
     @classmethod
-    def sample(cls, table: DataFrame, key: Column, n_rows: int | None = None) -> "Ranges":
-        """Choose cut points that give each bucket a similar share of the table's rows."""
+    def sample(
+        cls, table: DataFrame, key: Column, by: Sequence[str] = (), n_rows: int | None = None
+    ) -> "Ranges":
+        """Choose cut points that give each bucket a similar share of the table's rows.
+
+        A ``by`` group that is smaller than a bucket needs no cutting, and stays whole in bucket 0.
+        """
         wanted = min(BUCKETS_PER_TASK * shuffle_partitions(table), MAX_BUCKETS)
         n_buckets = 1 << (wanted - 1).bit_length()
         n_rows = table.count() if n_rows is None else n_rows
         fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / max(n_rows, 1))
-        keys = table.select(key.alias("key"))
-        drawn = keys.sample(fraction, seed=0).agg(F.to_json(F.sort_array(F.collect_list("key"))))
-        ordered = json.loads(drawn.first()[0]) or [None]
+        group = F.xxhash64(F.lit(0), *map(column, by))
+        keys = table.select(key.alias("key"), group.alias("group"))
+        in_order = F.to_json(F.sort_array(F.collect_list(F.struct("key", "group"))))
+        drawn = json.loads(keys.sample(fraction, seed=0).agg(in_order).first()[0])
+
+        sizes = Counter(row["group"] for row in drawn)
+        large = {name for name, size in sizes.items() if size * n_buckets > len(drawn)}
+        ordered = [row.get("key") for row in drawn if row["group"] in large] or [None]
         cuts = [ordered[i * len(ordered) // n_buckets] for i in range(1, n_buckets)]
-        return cls(key, keys.schema["key"].dataType, cuts)
+        return cls(F.when(group.isin(large), key) if by else key, keys.schema["key"].dataType, cuts)
 
     @property
     def n_buckets(self) -> int:
@@ -71,6 +82,15 @@ class Ranges:
         """The key at which a bucket starts; null for the first bucket and beyond the last."""
         return F.get(array_literal(self.cuts, self.key_type), bucket - 1)
 
+    def holds(self, bucket: int) -> Column:
+        """Whether a non-null key falls in the bucket.
+
+        Filter by this rather than by ``BUCKET``: pushing that filter below the steps of the search
+        would double its size with each step.
+        """
+        low, high = (self.lower_edge(F.lit(edge)) for edge in (bucket, bucket + 1))
+        return (low.isNull() | (self.key >= low)) & (high.isNull() | (self.key < high))
+
 
 def running_totals(
     table: DataFrame,
@@ -85,7 +105,7 @@ def running_totals(
     and ``<weight>_total`` (its sum over the group). Set ``ties`` if a key may occur in several
     rows of a group. The table is read more than once, so materialize it first if it is costly.
     """
-    rows = Ranges.sample(table, F.col(key)).assign(table)
+    rows = Ranges.sample(table, F.col(key), by).assign(table)
     groups = [column(name) for name in by]
 
     # Each bucket gets an opening row that stands for everything in the buckets before it.
@@ -156,13 +176,12 @@ def among_first(table: DataFrame, order_by: Sequence[str], count: int, n_rows: i
 def _key_at(keys: DataFrame, position: int, n_keys: int) -> Row:
     """The key at a position, counted from 1, found by narrowing down to the bucket holding it."""
     while n_keys > MAX_KEYS_SORTED_TOGETHER:
-        ranges = Ranges.sample(keys, F.col("key"), n_keys)
-        rows = ranges.assign(keys)
-        offsets = _bucket_offsets(rows, ranges)
+        ranges = Ranges.sample(keys, F.col("key"), n_rows=n_keys)
+        offsets = _bucket_offsets(ranges.assign(keys), ranges)
         bucket = bisect_left(offsets, position) - 1
         if offsets[bucket + 1] - offsets[bucket] == n_keys:
             raise ValueError("Too many rows tie in this order; add a unique column to it")
-        keys = materialize(rows.where(F.col(BUCKET) == bucket).select("key"))
+        keys = materialize(keys.where(ranges.holds(bucket)))
         position, n_keys = position - offsets[bucket], offsets[bucket + 1] - offsets[bucket]
     return keys.orderBy("key").limit(position).agg(F.max("key")).first()[0]
 

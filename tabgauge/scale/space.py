@@ -12,9 +12,10 @@ from tabgauge.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LEAF_SIZE = 16
-QUERIES_PER_STEP = 2048
-PAIRS_PER_STEP = 4096
+LEAF_SIZE = 24
+SPREAD_SAMPLES = 32
+QUERIES_PER_STEP = 1024
+PAIRS_PER_STEP = 512
 
 
 class KdTree(NamedTuple):
@@ -46,7 +47,8 @@ class KdTree(NamedTuple):
         for level in range(depth):
             slots = slots.reshape(2**level, -1)
             rows = slots % n_points
-            axis = points[rows].var(axis=1).argmax(axis=1)
+            some = rows[:, :: max(rows.shape[1] // SPREAD_SAMPLES, 1)]
+            axis = points[some].var(axis=1).argmax(axis=1)
             order = np.lexsort((tiebreakers[rows], points[rows, axis[:, None]]))
             slots = np.take_along_axis(slots, order, axis=1)
             middle = slots[:, slots.shape[1] // 2] % n_points
@@ -71,17 +73,21 @@ class KdTree(NamedTuple):
     def leaves_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair each point, by row number, with every leaf that lies within its radius."""
         rows, node = np.arange(len(points)), np.ones(len(points), np.int64)
-        gaps = np.zeros_like(points)
+        gaps, distance = np.zeros_like(points), np.zeros(len(points))
         for _ in range(self.depth):
             axis = self.axis[node]
             offset = points[rows, axis] - self.threshold[node]
-            near = 2 * node + (offset > 0)
-            across = gaps.copy()
-            across[np.arange(len(rows)), axis] = np.minimum(np.abs(offset), 1)
-            reached = across.sum(axis=1) <= radius[rows]
-            rows = np.concatenate([rows, rows[reached]])
-            node = np.concatenate([near, near[reached] ^ 1])
-            gaps = np.concatenate([gaps, across[reached]])
+            node = 2 * node + (offset > 0)
+            # Crossing to the other child widens the gap along this axis only.
+            gap = np.minimum(np.abs(offset), 1)
+            across = distance - gaps[np.arange(len(rows)), axis] + gap
+            crossing = np.flatnonzero(across <= radius[rows])
+            widened = gaps.take(crossing, axis=0)
+            widened[np.arange(len(crossing)), axis[crossing]] = gap[crossing]
+            rows = np.concatenate([rows, rows[crossing]])
+            node = np.concatenate([node, node[crossing] ^ 1])
+            gaps = np.concatenate([gaps, widened])
+            distance = np.concatenate([distance, across[crossing]])
         return rows, node - len(self.axis)
 
 
@@ -92,7 +98,10 @@ class Neighbourhood:
         depth = max(len(points) // max(LEAF_SIZE, 2 * k), 1).bit_length() - 1
         self.points, self.k = points, k
         self.tree, self.members = KdTree.grow(points, tiebreakers, depth)
-        self.coordinates = [np.ascontiguousarray(axis[self.members]) for axis in points.T]
+        # Indexed by axis, leaf and place in the leaf. Padding is NaN, which is near nothing.
+        self.coordinates = np.where(self.members >= 0, points.T[:, self.members], np.nan).copy("C")
+        self.lows = np.fmin.reduce(self.coordinates, axis=2)
+        self.highs = np.fmax.reduce(self.coordinates, axis=2)
 
     def nearest_to_own(self) -> tuple[np.ndarray, np.ndarray]:
         """``nearest_to`` for the partition's own points, none of which is its own neighbour."""
@@ -102,7 +111,7 @@ class Neighbourhood:
         if self.members.shape[1] > self.k:
             for part in _steps(len(rows), PAIRS_PER_STEP):
                 in_own_leaf = self._distances(self.points[rows[part]], leaf[part])
-                radius[rows[part]] = np.partition(in_own_leaf, self.k, axis=1)[:, self.k]
+                radius[rows[part]] = np.fmin(np.sort(in_own_leaf)[:, self.k], np.inf)
         return self.nearest_to(self.points, radius, excluded=np.arange(len(self.points)))
 
     def nearest_to(
@@ -120,7 +129,8 @@ class Neighbourhood:
             if excluded is not None:
                 wanted = point != excluded[query]
                 query, point, distance = query[wanted], point[wanted], distance[wanted]
-            order = np.lexsort((distance, query))
+            order = np.argsort(distance)
+            order = order[np.argsort((query - part.start).astype(np.int16)[order], kind="stable")]
             rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
             best, rank = order[rank < self.k], rank[rank < self.k]
             nearest[query[best], rank] = point[best]
@@ -128,23 +138,29 @@ class Neighbourhood:
         return nearest, distances
 
     def _within(self, queries: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
+        """Every query, point and distance for which the distance is within the query's radius."""
         rows, leaves = self.tree.leaves_within(queries, radius)
+        to_box = 0.0
+        for position, low, high in zip(queries.T, self.lows, self.highs):
+            at = position[rows]
+            to_box += np.maximum(low[leaves] - at, at - high[leaves]).clip(0, 1)
+        near = to_box <= radius[rows]
+        rows, leaves = rows[near], leaves[near]
+
         found = []
-        for part in _steps(len(rows), PAIRS_PER_STEP):
+        for part in _steps(max(len(rows), 1), PAIRS_PER_STEP):
             query, leaf = rows[part], leaves[part]
             distance = self._distances(queries[query], leaf)
-            pair, place = np.nonzero(distance <= radius[query, None])
-            found.append((query[pair], self.members[leaf[pair], place], distance[pair, place]))
+            hits = np.flatnonzero(distance <= radius[query, None])
+            pair, place = np.divmod(hits, distance.shape[1])
+            found.append((query[pair], self.members[leaf[pair], place], distance.take(hits)))
         return [np.concatenate(column) for column in zip(*found)]
 
     def _distances(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """From each query to every point of the leaf it is paired with."""
-        distance = np.where(self.members[leaves] < 0, np.inf, 0.0)
-        for axis, coordinates in enumerate(self.coordinates):
-            gap = coordinates[leaves]
-            gap -= queries[:, axis, None]
-            distance += np.minimum(np.abs(gap, out=gap), 1, out=gap)
-        return distance
+        gaps = self.coordinates.take(leaves, axis=1)
+        gaps -= queries.T[:, :, None]
+        return np.abs(gaps, out=gaps).clip(0, 1, out=gaps).sum(axis=0)
 
 
 def _steps(length: int, step: int) -> list[slice]:

@@ -13,9 +13,9 @@ from tabgauge.sources import files
 BYTES_PER_TRIGGER = 64 * 2**30
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """The table ``<name>.parquet`` in a folder, be it one file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tabgauge.operators.drift import divergence_term
 from tabgauge.operators.mean_shift import column_moments, percent_change
 from tabgauge.operators.reshape import aggregate_columns, melt, named
 from tabgauge.scale.joins import fits_broadcast, join_lookup
+from tabgauge.scale.reuse import materialize
 from tabgauge.sources.incremental import UpsertTable
 from tabgauge.sources.tables import write_once
 from tabgauge.streaming.job import StreamJob, empty_like, publish
@@ -189,7 +190,7 @@ def _equal_share_bins(reference: DataFrame, features: Sequence[str]) -> DataFram
         cuts.append(value_at(position))
         up_to_cuts.append(total(F.when(n_before <= position, n)))
     return (
-        with_positions(value_counts(reference, as_numbers(features)))
+        with_positions(materialize(value_counts(reference, as_numbers(features))))
         .groupBy("column_name")
         .agg(
             F.array(*cuts).alias("cuts"),

@@ -23,9 +23,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in zip(*(c.to_pylist() for c in arrow.columns))]
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert actual.schema.names == expected.schema.names
     wanted = expected if isinstance(expected, list) else rows_of(expected)
     found, wanted = (sorted(rows, key=_sort_key) for rows in (rows_of(actual), wanted))
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
