@@ -56,7 +56,7 @@ def skewed(source: str, target: Path) -> str:
         "UPDATE row_labels SET row_id = 1 WHERE hash(label_id) % 3 = 0",
         "UPDATE check_log SET dataset = 'busy' WHERE hash(report_id) % 3 > 0",
         "UPDATE experiments SET name = ['', '007', 'a/b=c', repeat('é', 300)][1 + rowid % 4]",
-        "UPDATE embeddings SET embedding = [NULL, 'nan', 1]::FLOAT[] WHERE vec_id % 9 = 0",
+        "UPDATE embeddings SET embedding = [NULL, 'nan', '1']::FLOAT[] WHERE vec_id % 9 = 0",
         "UPDATE embeddings SET embedding = embedding || [1]::FLOAT[] WHERE vec_id = 1",
     ]
     return _write(source, target, changes)
