@@ -11,11 +11,12 @@ from tabgauge.scale.ordering import with_row_number
 from tabgauge.scale.reuse import materialize
 from tabgauge.sources import files
 
-# RFC 4180 quoting. Spark's defaults would trim text, treat backslashes specially and cut
-# timestamps to milliseconds.
+# RFC 4180 quoting. Spark's defaults would trim text, treat backslashes and NUL specially and
+# cut timestamps to milliseconds.
 DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
