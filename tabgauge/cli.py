@@ -43,11 +43,12 @@ def _validate(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
 def _drift(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
     """Compare current data, or else the dataset's newer 30%, with the baseline."""
     roles = _roles(table, options)
+    extras = drift.SHAPE_REPORTS + (drift.DETAIL_REPORTS if options.details else ())
     if options.current:
         current = _read(table.sparkSession, options.current, options)
-        reports = drift.drift_report(table, current, roles, options.output, with_shapes=True)
+        reports = drift.drift_report(table, current, roles, options.output, extras=extras)
     else:
-        reports = drift.analyze_drift(table, roles, options.output)
+        reports = drift.analyze_drift(table, roles, options.output, extras=extras)
     shifts = [format_mean_shift(reports["mean_shift"])] if roles.numeric else []
     return [*shifts, reports["column_drift"]]
 
@@ -112,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_validate, roles)
-    command(_drift, roles).add_argument("--current", help="data to compare with the input")
+    comparing = command(_drift, roles)
+    comparing.add_argument("--current", help="data to compare with the input")
+    comparing.add_argument("--details", action="store_true", help="add correlations and the like")
     command(_train, forest)
     command(_all, forest).add_argument(
         "--fail-on", nargs="+", choices=["checks", "drift"], default=[], help="stop before training"

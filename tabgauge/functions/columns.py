@@ -22,7 +22,7 @@ def column(name: str) -> Column:
 
 def array_literal(values: Sequence, element_type: T.DataType) -> Column:
     """A constant array of JSON values, sent to the JVM in one call rather than one per element."""
-    return F.from_json(F.lit(json.dumps(values)), T.ArrayType(element_type))
+    return F.from_json(F.lit(json.dumps(values, default=str)), T.ArrayType(element_type))
 
 
 def has_type(table: DataFrame, name: str, kinds: type | tuple[type, ...]) -> bool:

@@ -44,6 +44,10 @@ class Classifier:
     classes: list[str]
     label_type: str
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return files.exists(spark, f"{path}/{SIGNATURE_FILE}")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         signature = json.loads(files.read_text(spark, f"{path}/{SIGNATURE_FILE}"))

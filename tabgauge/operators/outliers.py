@@ -64,10 +64,10 @@ def _outlier_factors(found: DataFrame, key: Sequence[str]) -> DataFrame:
     theirs = spreads.select(F.col("point").alias("neighbour"), F.col("spread").alias("theirs"))
     around = (
         spreads.select("point", F.explode("neighbours").alias("neighbour"))
-        .join(theirs.hint("shuffle_hash"), "neighbour")
+        .join(theirs, "neighbour")
         .groupBy("point")
         .agg(F.avg("theirs").alias("around"))
     )
-    return spreads.join(around.hint("shuffle_hash"), "point", "left").select(
+    return spreads.join(around, "point", "left").select(
         *key, (F.try_divide("spread", "around") - 1).alias("factor")
     )

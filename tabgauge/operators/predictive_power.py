@@ -28,11 +28,12 @@ from tabgauge.operators.reshape import (
     union_all,
 )
 from tabgauge.roles import Roles
-from tabgauge.scale.ordering import running_totals
+from tabgauge.scale.ordering import coarsen, running_totals
 from tabgauge.scale.reuse import materialize
 
 BINS = 32
 FOLDS = tuple(f"fold_{number}" for number in range(4))
+MAX_IDENTIFIERS_SHUFFLED = 500_000
 
 
 def feature_label_power(
@@ -46,14 +47,22 @@ def feature_label_power(
 
 def identifier_label_power(table: DataFrame, roles: Roles) -> DataFrame:
     """Score the index and the time of observation, which should not predict the label at all."""
-    ordered = {
-        name: ordinal(table, name)
-        for name in roles.identifiers
+    fields = {
+        name: f"_identifier_{place}"
+        for place, name in enumerate(roles.identifiers)
         if has_type(table, name, (T.NumericType, *TEMPORAL))
     }
-    unordered = as_text([name for name in roles.identifiers if name not in ordered])
+    rows = table.where(column(roles.label).isNotNull()).withColumns(
+        {field: ordinal(table, name) for name, field in fields.items()}
+    )
+    # Identifiers hardly repeat, so counting them as they are would shuffle every row.
+    if (n_rows := rows.count()) > MAX_IDENTIFIERS_SHUFFLED:
+        for field in fields.values():
+            rows = coarsen(rows, field, BINS, n_rows)
+    ordered = {name: F.col(field) for name, field in fields.items()}
+    unordered = as_text([name for name in roles.identifiers if name not in fields])
     predicts = F.col("pps") > NEGLIGIBLE
-    return predictive_power(table, ordered, unordered, roles).withColumns(
+    return predictive_power(rows, ordered, unordered, roles).withColumns(
         {"pps": F.when(predicts, F.col("pps")).otherwise(0.0), "status": fail_if(predicts)}
     )
 

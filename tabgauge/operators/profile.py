@@ -4,6 +4,7 @@ Operators that take one table describe that table; ``reshape.per_side`` applies
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import (
     TEMPORAL,
+    all_of,
     column,
     columns_of_type,
     commonest,
@@ -20,12 +22,23 @@ from tabgauge.functions.columns import (
 )
 from tabgauge.functions.hashing import fingerprint
 from tabgauge.operators.counts import by_side, value_counts, value_frequencies
-from tabgauge.operators.reshape import aggregate_columns, column_names, named
+from tabgauge.operators.reshape import aggregate_columns, column_names, named, small_table
 from tabgauge.scale.reuse import materialize
+from tabgauge.scale.threads import concurrently
 
 ALMOST_ALL = 0.95
 SCREENING_SLOTS = 64
 MISSING_KINDS = ("null", "nan", "empty", "infinite")
+SUMMARY_FIGURES = (
+    "n_rows",
+    "n_columns",
+    "n_missing_cells",
+    "n_empty_rows",
+    "n_empty_columns",
+    "n_duplicate_rows",
+    "n_constant_columns",
+    "n_almost_constant_columns",
+)
 
 
 def table_shape(table: DataFrame) -> DataFrame:
@@ -36,26 +49,18 @@ def table_shape(table: DataFrame) -> DataFrame:
 
 def dataset_summary(table: DataFrame, almost: float = ALMOST_ALL) -> DataFrame:
     """One row on the table's size, missing cells, and empty, repeated or constant parts."""
-    missing = [is_missing(table, name) for name in table.columns]
-    gaps = table.select(F.array(*missing).alias("missing")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~F.array_contains("missing", False)).alias("n_empty_rows"),
-        F.array(*[F.count_if(F.col("missing")[i]) for i in range(len(missing))]).alias("gaps"),
+    is_empty = all_of(is_missing(table, name) for name in table.columns).alias("is_empty")
+    distinct_rows = table.groupBy(*fingerprint(table, table.columns), is_empty).count()
+    row_figures = distinct_rows.agg(
+        total("count").alias("n_rows"),
+        total(F.when(F.col("is_empty"), F.col("count"))).alias("n_empty_rows"),
+        total(F.col("count") - 1).alias("n_duplicate_rows"),
     )
-    n_rows = F.col("n_rows")
-    n_distinct = table.select(fingerprint(table, table.columns)).distinct().agg(F.count("*"))
-    constants = _constant_columns(table, almost)
-    figures = {
-        "n_rows": n_rows,
-        "n_columns": F.lit(len(table.columns)),
-        "n_missing_cells": F.aggregate("gaps", F.lit(0).cast("long"), lambda a, b: a + b),
-        "n_empty_rows": F.col("n_empty_rows"),
-        "n_empty_columns": F.size(F.filter("gaps", lambda n_missing: n_missing == n_rows)),
-        "n_duplicate_rows": n_rows - n_distinct.scalar(),
-        "n_constant_columns": constants[0],
-        "n_almost_constant_columns": constants[1],
-    }
-    return gaps.select(named({name: value.cast("long") for name, value in figures.items()}))
+    by_row, by_column = concurrently(
+        table.sparkSession, [row_figures.first, partial(_column_figures, table, almost)]
+    )
+    schema = ", ".join(f"{name} long" for name in SUMMARY_FIGURES)
+    return small_table(table.sparkSession, [by_row.asDict() | by_column], schema)
 
 
 def duplicate_columns(table: DataFrame, almost: float = ALMOST_ALL) -> DataFrame:
@@ -148,8 +153,8 @@ def datetime_profile(table: DataFrame, names: Sequence[str] | None = None) -> Da
     )
 
 
-def _constant_columns(table: DataFrame, almost: float) -> Column:
-    """How many columns are constant and how many almost so, as an array of the two numbers.
+def _column_figures(table: DataFrame, almost: float) -> dict[str, int]:
+    """Count the missing cells, and the empty, constant and almost constant columns.
 
     Counting every value of every column would shuffle the whole table. But a dominant value also
     dominates a handful of hash slots, so only columns with a dominant slot are counted in full.
@@ -162,16 +167,15 @@ def _constant_columns(table: DataFrame, almost: float) -> Column:
         name: F.when(present(name), fingerprint(table, [name])[0] % SCREENING_SLOTS)
         for name in table.columns
     }
-    candidates = (
-        value_counts(table, slots)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg((F.max("n") / F.sum("n")).alias("top_share"))
-        .where(F.col("top_share") >= almost)
-    )
-    names = [row.column_name for row in candidates.collect()]
-    if not names:
-        return F.lit([0, 0])
-    constant = F.count_if(F.col("n_distinct") == 1)
-    nearly = F.count_if(F.try_divide("n_top", "n") >= almost)
-    return value_frequencies(table, names, present).agg(F.array(constant, nearly)).scalar()
+    n = F.when(F.col("value").isNotNull(), F.col("n"))
+    figures = {"n": total(n), "n_top": F.max(n), "n_missing": total("n") - total(n)}
+    screened = value_counts(table, slots).groupBy("column_name").agg(*named(figures)).collect()
+    names = [row.column_name for row in screened if row.n and row.n_top / row.n >= almost]
+    counted = value_frequencies(table, names, present).collect() if names else []
+    return {
+        "n_columns": len(table.columns),
+        "n_missing_cells": sum(row.n_missing for row in screened),
+        "n_empty_columns": len(table.columns) - sum(row.n > 0 for row in screened),
+        "n_constant_columns": sum(row.n_distinct == 1 for row in counted),
+        "n_almost_constant_columns": sum(row.n_top / row.n >= almost for row in counted),
+    }

@@ -17,6 +17,7 @@ from tabgauge.functions.columns import (
 )
 from tabgauge.limits import Limits
 from tabgauge.operators import distributions, profile
+from tabgauge.operators.association import correlation_matrix, cramers_v_matrix, kendall_correlation
 from tabgauge.operators.counts import by_side, counts_by_kind
 from tabgauge.operators.drift import column_drift, dataset_drift, with_dataset_drift
 from tabgauge.operators.mean_shift import mean_shift
@@ -27,6 +28,27 @@ from tabgauge.sources.tables import write_reports
 
 Reports = dict[str, Callable[[], DataFrame]]
 
+# The verdicts on the features and the label, and the quality profile of both sides.
+CORE_REPORTS = (
+    "column_drift",
+    "dataset_drift",
+    "dataset_summary",
+    "missing_values",
+    "numeric_profile",
+    "categorical_profile",
+)
+# How the numeric features are distributed.
+SHAPE_REPORTS = ("mean_shift", "histogram", "box_stats")
+# The costlier ones: how columns relate to each other, and times, which hardly ever repeat.
+DETAIL_REPORTS = (
+    "correlation_matrix",
+    "kendall_correlation",
+    "cramers_v_matrix",
+    "duplicate_columns",
+    "missing_by_row",
+    "datetime_profile",
+)
+
 
 def drift_report(
     reference: DataFrame,
@@ -34,16 +56,15 @@ def drift_report(
     roles: Roles,
     output: str,
     limits: Limits = Limits(),
-    with_shapes: bool = False,
+    extras: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """Write a table per report under ``output/reports/drift``, and return them by name.
+    """Write the core reports and the ``extras`` under ``output/reports/drift``, a table each.
 
-    ``column_drift`` and ``dataset_drift`` hold the verdicts on the features and the label.
-    ``dataset_summary``, ``missing_values`` and the numeric, categorical and datetime profiles
-    describe both sides. ``with_shapes`` adds ``mean_shift``, ``histogram`` and ``box_stats``.
+    Returns them by name, as saved. A report that has no columns to describe is left out.
     """
     require_columns([*roles.features, roles.label], reference=reference, current=current)
-    spark, folder = reference.sparkSession, f"{output}/reports/drift"
+    if unknown := set(extras) - {*SHAPE_REPORTS, *DETAIL_REPORTS}:
+        raise ValueError(f"There are no such reports: {', '.join(sorted(unknown))}")
     discrete = [*roles.categorical, roles.label]
     numbers, categories = counts_by_kind(reference, current, roles.numeric, discrete)
 
@@ -52,25 +73,23 @@ def drift_report(
         tested = column_drift(*_move_to_numbers(numbers, categories, numeric_label), limits)
         return with_dataset_drift(tested, limits.drifted_column_share)
 
-    reports: Reports = {
-        "column_drift": verdicts,
-        "categorical_profile": partial(profile.categorical_profile, categories),
-        **_table_profiles(reference, current),
-    }
-    with_shapes = with_shapes and bool(roles.numeric)
+    def write(reports: Reports) -> dict[str, DataFrame]:
+        wanted = {name: reports[name] for name in (*CORE_REPORTS, *extras) if name in reports}
+        return write_reports(reference.sparkSession, wanted, f"{output}/reports/drift")
+
+    reports = _reports_from_rows(reference, current, roles)
+    reports["column_drift"] = verdicts
+    reports["categorical_profile"] = partial(profile.categorical_profile, categories)
     if roles.numeric:
-        reports["numeric_profile"] = lambda: distributions.numeric_profile(by_side(numbers))
-    if with_shapes:
-        reports["mean_shift"] = partial(mean_shift, reference, current, roles.numeric)
-        reports["histogram"] = partial(distributions.histogram, reference, current, roles.numeric)
-    saved = write_reports(spark, reports, folder)
+        reports["numeric_profile"] = partial(distributions.numeric_profile, by_side(numbers))
+    saved = write(reports)
 
     share = limits.drifted_column_share
-    derived: Reports = {"dataset_drift": partial(dataset_drift, saved["column_drift"], share)}
-    if with_shapes:
+    derived = {"dataset_drift": partial(dataset_drift, saved["column_drift"], share)}
+    if roles.numeric:
         boxes = saved["numeric_profile"]
         derived["box_stats"] = partial(distributions.box_stats, by_side(numbers), boxes)
-    return saved | write_reports(spark, derived, folder)
+    return saved | write(derived)
 
 
 def analyze_drift(
@@ -79,22 +98,41 @@ def analyze_drift(
     output: str,
     share: float = REFERENCE_SHARE,
     limits: Limits = Limits(),
+    extras: Sequence[str] = SHAPE_REPORTS,
 ) -> dict[str, DataFrame]:
-    """Write every drift report for a dataset's newer rows against its first ``share`` by index."""
-    reference, current = ordered_sides(table, [roles.index], share)
+    """``drift_report`` on the features and label of a dataset's newer rows against its older.
+
+    The older ones are the first ``share`` of the rows by index.
+    """
     content = [column(name) for name in (*roles.features, roles.label)]
-    return drift_report(
-        reference.select(content), current.select(content), roles, output, limits, with_shapes=True
-    )
+    sides = [side.select(content) for side in ordered_sides(table, [roles.index], share)]
+    return drift_report(*sides, roles, output, limits, extras)
 
 
-def _table_profiles(reference: DataFrame, current: DataFrame) -> Reports:
-    shared = [column(name) for name in shared_columns(reference, current)]
+def _reports_from_rows(reference: DataFrame, current: DataFrame, roles: Roles) -> Reports:
+    """The reports that read the rows themselves rather than the shared value counts."""
+    shared = [column(name) for name in shared_columns(reference, current) if name != roles.index]
     sides = reference.select(shared), current.select(shared)
-    operators = [profile.dataset_summary, profile.missing_values]
+    of_each_side = {
+        "dataset_summary": profile.dataset_summary,
+        "missing_values": profile.missing_values,
+        "missing_by_row": profile.missing_by_row,
+        "duplicate_columns": profile.duplicate_columns,
+    }
     if columns_of_type(sides[0], TEMPORAL):
-        operators.append(profile.datetime_profile)
-    return {operator.__name__: partial(per_side, operator, *sides) for operator in operators}
+        of_each_side["datetime_profile"] = profile.datetime_profile
+    if len(roles.numeric) > 1:
+        of_each_side["correlation_matrix"] = partial(correlation_matrix, names=roles.numeric)
+        of_each_side["kendall_correlation"] = partial(kendall_correlation, names=roles.numeric)
+    if roles.categorical:
+        discrete = [*roles.categorical, roles.label]
+        of_each_side["cramers_v_matrix"] = partial(cramers_v_matrix, names=discrete)
+
+    reports = {name: partial(per_side, operator, *sides) for name, operator in of_each_side.items()}
+    if roles.numeric:
+        reports["mean_shift"] = partial(mean_shift, *sides, roles.numeric)
+        reports["histogram"] = partial(distributions.histogram, *sides, roles.numeric)
+    return reports
 
 
 def _move_to_numbers(

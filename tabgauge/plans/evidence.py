@@ -14,7 +14,7 @@ from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_text
 from tabgauge.operators.reshape import melt, small_table, union_all
 from tabgauge.plans import suites
-from tabgauge.plans.drift import drift_report
+from tabgauge.plans.drift import SHAPE_REPORTS, drift_report
 from tabgauge.roles import Roles
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
@@ -48,7 +48,6 @@ DRIFT_EXPLANATIONS = {
     "box_stats": "Quartiles, whiskers and outlier counts of each numeric feature.",
     "numeric_profile": "Exact statistics of each numeric feature on both sides.",
     "categorical_profile": "The commonest categories, and how many appeared or vanished.",
-    "datetime_profile": "The span and the commonest instant of each time column.",
     "dataset_summary": "Size, missing cells, repeated rows and constant columns of both sides.",
     "missing_values": "Missing values by column and kind.",
 }
@@ -149,7 +148,7 @@ def _document_split(
 def _document_drift(
     reference: DataFrame, current: DataFrame, roles: Roles, output: str, limits: Limits
 ) -> list[dict]:
-    reports = drift_report(reference, current, roles, output, limits, with_shapes=True)
+    reports = drift_report(reference, current, roles, output, limits, SHAPE_REPORTS)
     verdict = reports["dataset_drift"].first()
     findings = {"column_drift": verdict.n_drifted, "dataset_drift": int(verdict.dataset_drift)}
     statuses = {name: FAIL if count else PASS for name, count in findings.items()}

@@ -14,7 +14,7 @@ from tabgauge.functions.columns import column
 from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_numbers, paired_counts
 from tabgauge.operators.drift import dataset_drift, wasserstein
-from tabgauge.operators.evaluation import classification_metrics, confusion_counts
+from tabgauge.operators.evaluation import classification_metrics
 from tabgauge.operators.forest import (
     Classifier,
     ForestSettings,
@@ -92,7 +92,8 @@ def train_and_log(
         run.save_model(spark, experiment)
         return run
 
-    saving = [partial(write_csv, table, dataset_path(experiment.output))] if save_dataset else []
+    dataset = table.select(*map(column, [roles.index, *roles.features, roles.label]))
+    saving = [partial(write_csv, dataset, dataset_path(experiment.output))] if save_dataset else []
     run, n_rows, *_ = concurrently(spark, [train, table.count, *saving])
     n_train, n_test = run.sizes[TRAIN], run.sizes[TEST]
     sizes = {"n_train": n_train, "n_test": n_test, "n_skipped": n_rows - n_train - n_test}
@@ -226,7 +227,7 @@ def _fit_and_score(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings
 
 def _score(model: Classifier, roles: Roles, started_at: datetime, splits: dict[str, DataFrame]) -> Run:
     rows = union_all(table.withColumn("_split", F.lit(name)) for name, table in splits.items())
-    cells = confusion_counts(model.predict(rows), roles.label, "predicted", ["_split"])
+    cells = model.confusion_counts(rows, roles.label, ["_split"])
     measured = {row["_split"]: row for row in classification_metrics(cells, ["_split"]).collect()}
     scores = {
         name: measured[split][measure]

@@ -73,7 +73,7 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, n_points:
         .agg(F.flatten(F.collect_list("nearest")).alias("abroad"))
     )
     merged = F.slice(F.sort_array(F.concat("nearest", "abroad")), 1, k)
-    return searched.join(abroad.hint("shuffle_hash"), "point", "left").select(
+    return searched.join(abroad, "point", "left").select(
         *points.columns, "point", F.coalesce(merged, "nearest").alias("nearest")
     )
 

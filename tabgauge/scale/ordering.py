@@ -23,6 +23,8 @@ from tabgauge.scale.reuse import materialize, shuffle_partitions
 
 BUCKET = "_bucket"
 BUCKETS_PER_TASK = 4
+BUCKET_ROWS = 1_000_000
+BUCKETS_PER_PART = 32
 MAX_BUCKETS = 2**14
 SAMPLES_PER_BUCKET = 32
 MAX_KEYS_SORTED_TOGETHER = 100_000
@@ -41,15 +43,21 @@ class Ranges:
 
     @classmethod
     def sample(
-        cls, table: DataFrame, key: Column, by: Sequence[str] = (), n_rows: int | None = None
+        cls,
+        table: DataFrame,
+        key: Column,
+        by: Sequence[str] = (),
+        n_rows: int | None = None,
+        min_buckets: int = 2,
     ) -> "Ranges":
         """Choose cut points that give each bucket a similar share of the table's rows.
 
         A ``by`` group that is smaller than a bucket needs no cutting, and stays whole in bucket 0.
         """
-        wanted = min(BUCKETS_PER_TASK * shuffle_partitions(table), MAX_BUCKETS)
-        n_buckets = 1 << (wanted - 1).bit_length()
         n_rows = table.count() if n_rows is None else n_rows
+        for_every_task = BUCKETS_PER_TASK * shuffle_partitions(table)
+        wanted = min(max(min_buckets, for_every_task, n_rows // BUCKET_ROWS), MAX_BUCKETS)
+        n_buckets = 1 << (wanted - 1).bit_length()
         fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / max(n_rows, 1))
         group = F.xxhash64(F.lit(0), *map(column, by))
         keys = table.select(key.alias("key"), group.alias("group"))
@@ -173,6 +181,28 @@ def among_first(table: DataFrame, order_by: Sequence[str], count: int, n_rows: i
     return condition
 
 
+def coarsen(table: DataFrame, name: str, n_parts: int, n_rows: int) -> DataFrame:
+    """Make most of a numeric column's values equal, without moving any into another quantile.
+
+    A value's part is ``floor(n_parts * r / n)``, where ``r`` of the ``n`` non-null values are
+    smaller. A bucket that lies wholly within one part is replaced by its smallest value. Only the
+    few buckets that straddle two parts keep theirs, so even unique values now shrink when counted.
+    """
+    value = column(name)
+    known = table.where(value.isNotNull())
+    ranges = Ranges.sample(known, value, n_rows=n_rows, min_buckets=BUCKETS_PER_PART * n_parts)
+    buckets = sorted(ranges.assign(known).groupBy(BUCKET).agg(F.count("*"), F.min(value)).collect())
+    n_known, before = sum(size for _, size, _ in buckets), 0
+    stand_ins = [None] * ranges.n_buckets
+    for bucket, size, smallest in buckets:
+        if n_parts * before // n_known == n_parts * (before + size - 1) // n_known:
+            stand_ins[bucket] = smallest
+        before += size
+    stand_in = F.get(array_literal(stand_ins, ranges.key_type), F.col(BUCKET))
+    coarse = F.when(value.isNotNull(), F.coalesce(stand_in, value))
+    return ranges.assign(table).withColumn(name, coarse).drop(BUCKET)
+
+
 def _key_at(keys: DataFrame, position: int, n_keys: int) -> Row:
     """The key at a position, counted from 1, found by narrowing down to the bucket holding it."""
     while n_keys > MAX_KEYS_SORTED_TOGETHER:

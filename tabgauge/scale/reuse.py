@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,16 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Cache a table for the length of a block. Its lineage is kept, so lost parts are rebuilt."""
+    table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()
+
+
 def shuffle_partitions(table: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -35,12 +35,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, location = _locate(spark, path)
-    stream = system.create(location)
+    """Create a file that appears whole or not at all."""
+    system, draft = _locate(spark, f"{path}.draft")
+    stream = system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tabgauge.functions.columns import all_finite, column
 from tabgauge.operators.forest import Classifier
 from tabgauge.scale.threads import concurrently
-from tabgauge.sources import files
 from tabgauge.sources.incremental import AppendTable
 from tabgauge.streaming.job import StreamJob, empty_like, first_deliveries
 
@@ -39,13 +38,13 @@ def ingest_readings(
         return accepted.read(before).unionByName(quarantine.read(before))
 
     def process(rows: DataFrame, batch: int) -> None:
-        fresh = first_deliveries(rows, read(before=batch), key)
         usable = F.col("status") == ACCEPTED
-        writes = [
-            partial(accepted.append, batch, fresh.where(usable)),
-            partial(quarantine.append, batch, fresh.where(~usable)),
-        ]
-        concurrently(spark, writes)
+        with first_deliveries(rows, read(before=batch), key) as fresh:
+            writes = [
+                partial(accepted.append, batch, fresh.where(usable)),
+                partial(quarantine.append, batch, fresh.where(~usable)),
+            ]
+            concurrently(spark, writes)
 
     return StreamJob(judged, output, process, read)
 
@@ -55,16 +54,14 @@ def score_readings(
 ) -> StreamJob:
     """Classify a feed with a saved model into ``output/predictions``, with the ``keep`` columns.
 
-    The output folder remembers which model it was started with and refuses any other, so that
-    one table never mixes the answers of two models.
+    The first start copies the model to ``output/model`` and restarts use that copy, so one table
+    never mixes the answers of two models, whatever has become of ``model_path``.
     """
-    spark = stream.sparkSession
-    model = Classifier.load(spark, model_path)
-    pin = f"{output}/model_id"
-    if not files.exists(spark, pin):
-        files.write_text(spark, pin, model.forest.uid)
-    elif files.read_text(spark, pin) != model.forest.uid:
-        raise ValueError(f"{output} was started with another model than the one at {model_path}")
+    spark, own_copy = stream.sparkSession, f"{output}/model"
+    resumed = Classifier.is_saved(spark, own_copy)
+    model = Classifier.load(spark, own_copy if resumed else model_path)
+    if not resumed:
+        model.save(spark, own_copy)
 
     def score(rows: DataFrame) -> DataFrame:
         return model.predict(rows).select(*map(column, [key, *keep]), "scored", "predicted")
@@ -73,6 +70,7 @@ def score_readings(
     table = AppendTable(spark, f"{output}/predictions", score(empty_like(needed)).schema)
 
     def process(rows: DataFrame, batch: int) -> None:
-        table.append(batch, score(first_deliveries(rows, table.read(before=batch), key)))
+        with first_deliveries(rows, table.read(before=batch), key) as fresh:
+            table.append(batch, score(fresh))
 
     return StreamJob(needed, output, process, table.read)

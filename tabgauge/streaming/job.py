@@ -5,7 +5,8 @@ other ways: aggregates are keyed by day, week or source, and whatever grows with
 in tables rather than in the state store.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabgauge.functions.columns import column
 from tabgauge.operators.dataset import latest
 from tabgauge.operators.reshape import empty_table
-from tabgauge.scale.reuse import materialize
+from tabgauge.scale.reuse import cached
 from tabgauge.sources.incremental import UpsertTable
 
 
@@ -66,8 +67,10 @@ def publish(
     table = UpsertTable(spark, f"{output}/results", schema, lambda r: latest(r, key, ["_revision"]))
 
     def process(rows: DataFrame, batch: int) -> None:
-        # Spark commits its state only as a batch is read, so even a repeated batch must be.
-        table.upsert(batch, revised(materialize(rows), batch))
+        with cached(rows):
+            # Spark commits its state only as a batch is read, so even a repeated batch must be.
+            rows.count()
+            table.upsert(batch, revised(rows, batch))
 
     return StreamJob(aggregates, output, process, lambda: table.read().drop("_revision"))
 
@@ -77,13 +80,14 @@ def empty_like(stream: DataFrame) -> DataFrame:
     return empty_table(stream.sparkSession, stream.schema)
 
 
-def first_deliveries(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+@contextmanager
+def first_deliveries(rows: DataFrame, stored: DataFrame, key: str) -> Iterator[DataFrame]:
     """The rows of a batch that are not stored yet, once each. Rows with one key must be copies.
 
     Copies within the batch collapse before the shuffle. Of the stored table only the key column
     is read, and only from files whose keys overlap the batch's.
     """
-    distinct = materialize(rows.distinct())
-    low, high = distinct.agg(F.min(column(key)), F.max(column(key))).first()
-    nearby = stored.select(column(key)).where(column(key).between(low, high))
-    return distinct.join(nearby.join(distinct, key, "left_semi"), key, "left_anti")
+    with cached(rows.distinct()) as distinct:
+        low, high = distinct.agg(F.min(column(key)), F.max(column(key))).first()
+        nearby = stored.select(column(key)).where(column(key).between(low, high))
+        yield distinct.join(nearby.join(distinct, key, "left_semi"), key, "left_anti")

@@ -50,19 +50,19 @@ def track_live_accuracy(predictions: DataFrame, label_entries: DataFrame, output
     def process(rows: DataFrame, batch: int) -> None:
         is_label = F.col("label_id").isNotNull()
         # Reading the tables as they were before this batch makes a repeat compute the same.
-        old_predictions = scored.read(before=batch)
+        old_predictions, old_entries = scored.read(before=batch), labels.entries(before=batch)
         arrived = rows.where(~is_label).select(live.columns)
-        new_predictions = first_deliveries(arrived, old_predictions, "prediction_id")
-        new_entries = materialize(current_labels(rows.where(is_label).select(entries.columns)))
-        changes = _tally_changes(
-            old_predictions, new_predictions, labels.entries(before=batch), new_entries
-        )
-        writes = [
-            partial(scored.append, batch, new_predictions),
-            partial(labels.upsert, batch, new_entries),
-            partial(days.upsert, batch, changes),
-        ]
-        concurrently(spark, writes)
+        with (
+            first_deliveries(arrived, old_predictions, "prediction_id") as new_predictions,
+            cached(current_labels(rows.where(is_label).select(entries.columns))) as new_entries,
+        ):
+            changes = _tally_changes(old_predictions, new_predictions, old_entries, new_entries)
+            writes = [
+                partial(scored.append, batch, new_predictions),
+                partial(labels.upsert, batch, new_entries),
+                partial(days.upsert, batch, changes),
+            ]
+            concurrently(spark, writes)
 
     def read() -> DataFrame:
         return days.read().withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))

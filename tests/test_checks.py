@@ -106,6 +106,17 @@ def test_a_leaked_label_and_a_sorted_index_are_found(spark):
     assert_rows(predictive_power.identifier_label_power(rows, roles), [("id", 3200, 1.0, "fail")])
 
 
+def test_coarsening_identifiers_does_not_change_their_scores(spark, monkeypatch):
+    at = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 > 0, F.col("id") * 7919 % 20_011)
+    label = F.when(F.col("id") % 11 > 0, (F.floor(F.col("id") / 900) + F.floor(at / 3000)) % 3)
+    rows = spark.range(20_000).withColumns({"at": F.timestamp_seconds(at), "y": label})
+    roles = Roles("id", "y", datetime="at")
+    exact = predictive_power.identifier_label_power(rows, roles)
+    monkeypatch.setattr(predictive_power, "MAX_IDENTIFIERS_SHUFFLED", 0)
+    assert exact.where("pps > 0").count() > 0
+    assert_rows(predictive_power.identifier_label_power(rows, roles), exact)
+
+
 def test_redundant_features_are_found(table):
     rows = [(float(i), math.exp(i), "abc"[i], "xyz"[i], 7.0) for i in (0, 1, 2, 2)]
     features = table("a double, b double, c string, d string, k double", rows)

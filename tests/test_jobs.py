@@ -90,7 +90,9 @@ def test_train_then_score(spark, sorted_csv, tmp_path):
 
 
 def test_drift_between_two_files_is_printed(spark, sorted_csv, tmp_path, capsys):
-    cli.main(["drift", "--input", sorted_csv, "--current", sorted_csv, "--output", str(tmp_path)])
+    paths = ["--input", sorted_csv, "--current", sorted_csv, "--output", str(tmp_path)]
+    cli.main(["drift", *paths, "--details"])
+    assert spark.read.parquet(f"{tmp_path}/reports/drift/kendall_correlation").count() == 2 * 6
     printed = capsys.readouterr().out
     assert printed.count("0.00%") == 4 and "true" not in printed
 
