@@ -149,8 +149,9 @@ def _roles(table: DataFrame, options: argparse.Namespace) -> Roles:
 
 
 def _experiment(options: argparse.Namespace) -> training.Experiment:
-    experiment = training.Experiment(options.output, dataset=options.input)
-    return replace(experiment, name=options.experiment) if options.experiment else experiment.stamped()
+    if options.experiment:
+        return training.Experiment(options.output, options.experiment, options.input)
+    return training.Experiment(options.output, dataset=options.input).stamped()
 
 
 def _settings(options: argparse.Namespace) -> ForestSettings:

@@ -123,7 +123,8 @@ def distinct_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _with_every_place(rows: DataFrame, n_columns: int) -> DataFrame:
-    places = rows.sparkSession.range(0, n_columns, 1, 1).select(F.col("id").cast("int").alias("place"))
+    place = F.col("id").cast("int").alias("place")
+    places = rows.sparkSession.range(n_columns, numPartitions=1).select(place)
     return rows.unionByName(places, allowMissingColumns=True)
 
 

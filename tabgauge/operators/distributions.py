@@ -42,9 +42,8 @@ def with_positions(counts: DataFrame) -> DataFrame:
     groups = groups_of(counts)
     value = finite("value")
     n = F.when(value.isNotNull(), F.col("n")).otherwise(0)
-    weighted = counts.withColumns(
-        {"raw_value": F.col("value"), "n_rows": F.col("n"), "value": value, "n": n, "sum": n * value}
-    )
+    originals = {"raw_value": F.col("value"), "n_rows": F.col("n")}
+    weighted = counts.withColumns(originals | {"value": value, "n": n, "sum": n * value})
     return running_totals(weighted, groups, "value", ["n", "sum"])
 
 
@@ -90,7 +89,8 @@ def box_stats(counts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """
     groups = groups_of(counts)
     box = ["n", "mean", *QUARTILES]
-    boxes = materialize((numeric_profile(counts) if profile is None else profile).select(groups + box))
+    profile = numeric_profile(counts) if profile is None else profile
+    boxes = materialize(profile.select(groups + box))
     low, high = fences(F.col("q1"), F.col("q3"))
     n_rows = F.col("n_rows")
     value = F.when(n_rows > 0, finite("value"))

@@ -65,7 +65,9 @@ def shift_and_distance(
 ) -> DataFrame:
     """``mean_shift`` next to the earth mover's ``distance``, which says if the shift matters."""
     scores = wasserstein(paired_counts(reference, current, as_numbers(features)), threshold)
-    verdicts = scores.select("column_name", "score", "drifted").toDF("feature", "distance", "drifted")
+    verdicts = scores.select(
+        F.col("column_name").alias("feature"), F.col("score").alias("distance"), "drifted"
+    )
     return mean_shift(reference, current, features).join(F.broadcast(verdicts), "feature")
 
 

@@ -207,7 +207,9 @@ def _weekly_counts(
     return materialize(weeks.unionByName(baseline))
 
 
-def _walk_weeks(counts: DataFrame, weeks: list[int], threshold: float, enough: int) -> Iterator[dict]:
+def _walk_weeks(
+    counts: DataFrame, weeks: list[int], threshold: float, enough: int
+) -> Iterator[dict]:
     """Decide the resets, each of which depends on the one before.
 
     One Spark job scores half a year of weeks against all the baselines they could turn out to
@@ -237,7 +239,8 @@ def _walk_weeks(counts: DataFrame, weeks: list[int], threshold: float, enough: i
 
 def _beyond_fences(reference: DataFrame, numeric: Sequence[str]) -> Column:
     positions = with_positions(materialize(value_counts(reference, as_numbers(numeric))))
-    limits = positions.groupBy("column_name").agg(*fences(quantile(0.25), quantile(0.75)))
+    per_column = positions.groupBy("column_name").agg(*fences(quantile(0.25), quantile(0.75)))
     return any_of(
-        holds(outside(finite(name), F.lit(low), F.lit(high))) for name, low, high in limits.collect()
+        holds(outside(finite(name), F.lit(low), F.lit(high)))
+        for name, low, high in per_column.collect()
     )

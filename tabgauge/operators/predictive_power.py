@@ -6,7 +6,8 @@ folds. That needs only counts per bin, label and fold, so all columns are scored
 model is fitted. The score ``pps`` is the gain in weighted F1 over guessing, from 0 to 1.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from tabgauge.operators.reshape import (
 from tabgauge.roles import Roles
 from tabgauge.scale.ordering import coarsen, running_totals
 from tabgauge.scale.reuse import materialize
+from tabgauge.scale.threads import concurrently
 
 BINS = 32
 FOLDS = tuple(f"fold_{number}" for number in range(4))
@@ -40,29 +42,32 @@ def feature_label_power(
     table: DataFrame, roles: Roles, max_power: float = Limits.feature_power
 ) -> DataFrame:
     """Score every feature, and fail those that predict the label suspiciously well."""
-    numbers = {name: finite(name) for name in roles.numeric}
-    scores = predictive_power(table, numbers, as_text(roles.categorical), roles)
+    ordered, unordered = (
+        [_count_by_fold(table, values, roles)] if values else []
+        for values in ({name: finite(name) for name in roles.numeric}, as_text(roles.categorical))
+    )
+    scores = _predictive_power(ordered, unordered, roles.features)
     return scores.withColumn("status", fail_if(F.col("pps") >= max_power))
 
 
 def identifier_label_power(table: DataFrame, roles: Roles) -> DataFrame:
     """Score the index and the time of observation, which should not predict the label at all."""
-    fields = {
-        name: f"_identifier_{place}"
-        for place, name in enumerate(roles.identifiers)
-        if has_type(table, name, (T.NumericType, *TEMPORAL))
-    }
-    rows = table.where(column(roles.label).isNotNull()).withColumns(
-        {field: ordinal(table, name) for name, field in fields.items()}
-    )
-    # Identifiers hardly repeat, so counting them as they are would shuffle every row.
-    if (n_rows := rows.count()) > MAX_IDENTIFIERS_SHUFFLED:
-        for field in fields.values():
-            rows = coarsen(rows, field, BINS, n_rows)
-    ordered = {name: F.col(field) for name, field in fields.items()}
-    unordered = as_text([name for name in roles.identifiers if name not in fields])
+    labelled = table.where(column(roles.label).isNotNull())
+    n_rows = labelled.count()
+
+    def count_in_order(name: str) -> DataFrame:
+        rows = labelled.withColumn("_identifier", ordinal(table, name))
+        # Identifiers hardly repeat, so counting them as they are would shuffle every row.
+        if n_rows > MAX_IDENTIFIERS_SHUFFLED:
+            rows = coarsen(rows, "_identifier", BINS, n_rows)
+        return _count_by_fold(rows, {name: F.col("_identifier")}, roles)
+
+    ranked = [n for n in roles.identifiers if has_type(table, n, (T.NumericType, *TEMPORAL))]
+    ordered = concurrently(table.sparkSession, [partial(count_in_order, name) for name in ranked])
+    others = [name for name in roles.identifiers if name not in ranked]
+    unordered = [_count_by_fold(labelled, as_text(others), roles)] if others else []
     predicts = F.col("pps") > NEGLIGIBLE
-    return predictive_power(rows, ordered, unordered, roles).withColumns(
+    return _predictive_power(ordered, unordered, roles.identifiers).withColumns(
         {"pps": F.when(predicts, F.col("pps")).otherwise(0.0), "status": fail_if(predicts)}
     )
 
@@ -84,22 +89,16 @@ def predictive_power_change(
     )
 
 
-def predictive_power(
-    table: DataFrame, ordered: Mapping[str, Column], unordered: Mapping[str, Column], roles: Roles
+def _predictive_power(
+    ordered: Sequence[DataFrame], unordered: Sequence[DataFrame], names: Sequence[str]
 ) -> DataFrame:
-    """``column_name``, ``n`` and ``pps`` of each predictor, over labelled rows where it is known.
+    """``column_name``, ``n`` and ``pps`` of the named predictors, from their counts by fold.
 
-    Args:
-        table: The rows.
-        ordered: Predictors that are binned by rank. They must have a common type.
-        unordered: Text predictors, each value of which is its own bin.
-        roles: Supplies the label, and the index that assigns rows to folds.
+    ``ordered`` values are binned by rank. Each ``unordered`` value is a bin of its own.
     """
-    parts = []
+    parts = [counts.withColumnRenamed("value", "bin") for counts in unordered]
     if ordered:
-        parts.append(_bin_by_rank(materialize(_count_by_fold(table, ordered, roles))))
-    if unordered:
-        parts.append(_count_by_fold(table, unordered, roles).withColumnRenamed("value", "bin"))
+        parts.append(_bin_by_rank(materialize(union_all(ordered))))
     bins = materialize(union_all(parts))
 
     classes = (
@@ -113,7 +112,7 @@ def predictive_power(
     top_share = F.max(n) / n_all
     guessing = F.greatest(2 * top_share * top_share / (1 + top_share), F.sum(n * n) / n_all / n_all)
     gain = F.greatest(F.try_divide(f1 - guessing, 1 - guessing), F.lit(0.0))
-    every_column = column_names(table.sparkSession, [*ordered, *unordered])
+    every_column = column_names(bins.sparkSession, names)
     return (
         classes.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")

@@ -71,7 +71,8 @@ def duplicate_columns(table: DataFrame, almost: float = ALMOST_ALL) -> DataFrame
         for a, b in combinations(sorted(types), 2)
         if types[a] == types[b] and "map<" not in types[a]
     ]
-    pairs = F.array(*agreements).cast("array<struct<column_a string, column_b string, n_equal long>>")
+    pair = "struct<column_a string, column_b string, n_equal long>"
+    pairs = F.array(*agreements).cast(f"array<{pair}>")
     share = F.try_divide("n_equal", "n_rows")
     verdict = (
         F.when(F.col("n_equal") == F.col("n_rows"), "duplicate")
@@ -103,9 +104,9 @@ def missing_values(table: DataFrame) -> DataFrame:
 
 def missing_by_row(table: DataFrame) -> DataFrame:
     """Count rows by the set of columns they miss, to show which gaps come together."""
-    names = sorted(table.columns)
-    flags = [is_missing(table, name).alias(f"missing_{i}") for i, name in enumerate(names)]
-    gaps = F.array_compact(F.array(*[F.when(F.col(f"missing_{i}"), n) for i, n in enumerate(names)]))
+    names = {f"missing_{place}": name for place, name in enumerate(sorted(table.columns))}
+    flags = [is_missing(table, name).alias(flag) for flag, name in names.items()]
+    gaps = F.array_compact(F.array(*[F.when(F.col(flag), name) for flag, name in names.items()]))
     patterns = materialize(
         table.groupBy(flags)
         .agg(F.count("*").alias("n_rows"))

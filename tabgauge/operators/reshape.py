@@ -74,7 +74,7 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
     """A few rows of computed figures as a table, without starting a Python worker for them."""
     text = json.dumps(list(rows), default=lambda moment: moment.isoformat())
     parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -53,7 +53,8 @@ def summarize(table: DataFrame, names: Sequence[str], by: Sequence[str] = ()) ->
             "quantiles": F.kll_sketch_agg_double(value, KLL_K),
         }
 
-    shards = aggregate_columns(table.withColumn("_shard", _shard()), names, summary, [*by, "_shard"])
+    sharded = table.withColumn("_shard", _shard())
+    shards = aggregate_columns(sharded, names, summary, [*by, "_shard"])
     if not by:
         every_column = column_names(table.sparkSession, names)
         shards = shards.unionByName(every_column, allowMissingColumns=True)

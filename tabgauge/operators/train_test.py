@@ -6,7 +6,6 @@ so rows that are repeated on both sides never multiply.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +23,13 @@ from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
 
 
-def size_ratio(train: DataFrame, test: DataFrame, min_ratio: float = Limits.size_ratio) -> DataFrame:
+def size_ratio(
+    train: DataFrame, test: DataFrame, min_ratio: float = Limits.size_ratio
+) -> DataFrame:
     """Fail a test table that is too small for its training table."""
+    sizes = count_both(train.select(), test.select()).toDF("n_train", "n_test")
     ratio = F.try_divide("n_test", "n_train")
-    return count_both(train.select(), test.select()).toDF("n_train", "n_test").withColumns(
-        {"ratio": ratio, "status": fail_if(~holds(ratio > min_ratio))}
-    )
+    return sizes.withColumns({"ratio": ratio, "status": fail_if(~holds(ratio > min_ratio))})
 
 
 def new_labels(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
@@ -63,8 +63,11 @@ def new_string_variants(train: DataFrame, test: DataFrame, names: Sequence[str])
     is_new = F.col("n_ref") == 0
     respelled = materialize(
         spellings.groupBy("column_name", "base_form")
-        .agg(commonest("value", F.col("n_ref")).alias("train_spelling"), F.some(is_new).alias("new"))
-        .where(F.col("new") & F.col("train_spelling").isNotNull())
+        .agg(
+            commonest("value", F.col("n_ref")).alias("train_spelling"),
+            F.some(is_new).alias("has_new"),
+        )
+        .where(F.col("has_new") & F.col("train_spelling").isNotNull())
     )
     return join_lookup(spellings.where(is_new), respelled, ["column_name", "base_form"]).select(
         "column_name",
@@ -127,17 +130,18 @@ def feature_drift(
 ) -> DataFrame:
     """Score each feature's drift: Kolmogorov-Smirnov for numbers, Cramer's V for categories."""
 
-    def scored(method: str, values: dict[str, Column]) -> DataFrame:
-        counts = paired_counts(train, test, values)
-        if method == "ks":
-            scores = ks_test(counts).withColumnRenamed("statistic", "score")
-        else:
-            scores = cramers_v_drift(counts)
-        return scores.select("column_name", F.lit(method).alias("method"), "n_ref", "n_cur", "score")
-
-    methods = {"ks": as_numbers(numeric), "cramers_v": as_text(categorical)}
-    actions = [partial(scored, method, values) for method, values in methods.items() if values]
-    return _judge_drift(union_all(concurrently(train.sparkSession, actions)), max_score)
+    def of_numbers() -> DataFrame:
+        tested = ks_test(paired_counts(train, test, as_numbers(numeric)))
+        return tested.withColumns({"method": F.lit("ks"), "score": F.col("statistic")})
+
+    def of_categories() -> DataFrame:
+        scored = cramers_v_drift(paired_counts(train, test, as_text(categorical)))
+        return scored.withColumn("method", F.lit("cramers_v"))
+
+    kinds = {of_numbers: numeric, of_categories: categorical}
+    parts = concurrently(train.sparkSession, [score for score, names in kinds.items() if names])
+    scores = union_all(p.select("column_name", "method", "n_ref", "n_cur", "score") for p in parts)
+    return _judge_drift(scores, max_score)
 
 
 def label_drift(

@@ -138,7 +138,7 @@ def _reports_from_rows(reference: DataFrame, current: DataFrame, roles: Roles) -
 def _move_to_numbers(
     numbers: DataFrame | None, categories: DataFrame, names: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """A numeric label is profiled as a category but tested as a number, in case it is continuous."""
+    """A numeric label is profiled as a category but tested as a number: it may be continuous."""
     chosen = F.col("column_name").isin(list(names))
     moved = categories.where(chosen).withColumn("value", F.col("value").try_cast("double"))
     return moved if numbers is None else numbers.unionByName(moved), categories.where(~chosen)

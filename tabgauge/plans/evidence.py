@@ -40,6 +40,10 @@ VALUE_FINDINGS = {
     "new_categories": ("top_new_value", "n_new_rows"),
     "new_string_variants": ("spelling", "n_test_rows"),
 }
+SUITE_EXPLANATIONS = {
+    "report": "Each check's values, thresholds and statuses.",
+    "examples": "Whole rows behind the most striking findings of each check.",
+}
 DRIFT_EXPLANATIONS = {
     "column_drift": "The test chosen for each column, its score, and whether the column drifted.",
     "dataset_drift": "Whether enough columns drifted for the dataset to count as drifted.",
@@ -77,61 +81,9 @@ def write_evidence_reports(
     return write_report(small_table(spark, entries, CATALOG_SCHEMA), f"{output}/reports/catalog")
 
 
-class _SuiteEvidence:
-    """Runs a suite while keeping each check's findings, which the report is then made from."""
-
-    def __init__(self, suite: str, checks: Sequence[suites.Check], table: DataFrame, output: str):
-        self.suite, self.table, self.output = suite, table, output
-        self.findings: dict[str, DataFrame] = {}
-        self.explanations = {check.name: check.explanation for check in checks}
-        keeping = [replace(check, find=partial(self._keep, check)) for check in checks]
-        path = f"{output}/{self._location('report')}"
-        self.report = suites.run_suite(table.sparkSession, suite, keeping, path)
-
-    def finish(self, index: str, more_picks: Sequence[DataFrame] = ()) -> list[dict]:
-        """Save the example rows and return the suite's entries for the catalog."""
-        picks = [*more_picks]
-        for name, findings in self.findings.items():
-            if name in ROW_FINDINGS:
-                picks.append(_pick_named_rows(name, findings, index))
-            elif name in VALUE_FINDINGS:
-                picks.append(_pick_rows_with_value(name, findings, self.table, index))
-        chosen = materialize(union_all(picks).withColumnRenamed("id", index))
-        examples = F.broadcast(chosen).join(self.table, index).distinct()
-        write_report(examples, f"{self.output}/{self._location('examples')}")
-
-        entries = [
-            self._entry("report", "Each check's values, thresholds and statuses."),
-            self._entry("examples", "Whole rows behind the most striking findings of each check."),
-        ]
-        for row in suites.check_statuses(self.report).collect():
-            entry = self._entry(row.check_name, self.explanations[row.check_name])
-            saved = row.check_name in self.findings
-            location = self._location(f"findings/{row.check_name}") if saved else None
-            entries.append(entry | {"status": row.status, "findings": row.findings, "location": location})
-        return entries
-
-    def _keep(self, check: suites.Check) -> DataFrame:
-        path = f"{self.output}/{self._location(f'findings/{check.name}')}"
-        self.findings[check.name] = write_report(check.find(), path)
-        return self.findings[check.name]
-
-    def _location(self, name: str) -> str:
-        return f"reports/{self.suite}/{name}"
-
-    def _entry(self, name: str, explanation: str) -> dict:
-        return {
-            "section": self.suite,
-            "name": name,
-            "status": INFO,
-            "location": self._location(name),
-            "explanation": explanation,
-        }
-
-
 def _document_integrity(table: DataFrame, roles: Roles, output: str, limits: Limits) -> list[dict]:
     checks = suites.integrity_checks(table, roles, limits)
-    return _SuiteEvidence(suites.INTEGRITY, checks, table, output).finish(roles.index)
+    return _document_suite(suites.INTEGRITY, checks, table, roles.index, output)
 
 
 def _document_split(
@@ -139,10 +91,57 @@ def _document_split(
 ) -> list[dict]:
     checks = suites.train_test_checks(train, test, roles, limits)
     leaks = {"index_leakage": [roles.index], "row_leakage": [*roles.features, roles.label]}
-    if roles.datetime:
-        leaks["date_duplicates"] = [roles.datetime]
     picks = [_pick_leaked_rows(name, train, test, key, roles.index) for name, key in leaks.items()]
-    return _SuiteEvidence(suites.TRAIN_TEST, checks, test, output).finish(roles.index, picks)
+    if time := roles.datetime:
+        dated = test.where(column(time).isNotNull())
+        picks.append(_pick_leaked_rows("date_duplicates", train, dated, [time], roles.index))
+    return _document_suite(suites.TRAIN_TEST, checks, test, roles.index, output, picks)
+
+
+def _document_suite(
+    suite: str,
+    checks: Sequence[suites.Check],
+    table: DataFrame,
+    index: str,
+    output: str,
+    more_picks: Sequence[DataFrame] = (),
+) -> list[dict]:
+    """Run a suite on saved findings, add example rows of ``table``, and list what was written."""
+    folder, findings = f"reports/{suite}", {}
+
+    def save_findings(check: suites.Check) -> DataFrame:
+        saved = write_report(check.find(), f"{output}/{folder}/findings/{check.name}")
+        findings[check.name] = saved
+        return saved
+
+    saving = [replace(check, find=partial(save_findings, check)) for check in checks]
+    report = suites.run_suite(table.sparkSession, suite, saving, f"{output}/{folder}/report")
+
+    picks = list(more_picks)
+    for name, found in findings.items():
+        if name in ROW_FINDINGS:
+            picks.append(_pick_named_rows(name, found, index))
+        elif name in VALUE_FINDINGS:
+            picks.append(_pick_rows_with_value(name, found, table, index))
+    chosen = materialize(union_all(picks).withColumnRenamed("id", index))
+    write_report(F.broadcast(chosen).join(table, index).distinct(), f"{output}/{folder}/examples")
+
+    entries = [
+        {"name": name, "status": INFO, "location": f"{folder}/{name}", "explanation": explanation}
+        for name, explanation in SUITE_EXPLANATIONS.items()
+    ]
+    outcomes = {row.check_name: row for row in suites.check_statuses(report).collect()}
+    entries += [
+        {
+            "name": check.name,
+            "status": outcomes[check.name].status,
+            "findings": outcomes[check.name].findings,
+            "location": f"{folder}/findings/{check.name}" if check.name in findings else None,
+            "explanation": check.explanation,
+        }
+        for check in checks
+    ]
+    return [{"section": suite, **entry} for entry in entries]
 
 
 def _document_drift(
@@ -171,7 +170,9 @@ def _pick_named_rows(check: str, findings: DataFrame, index: str) -> DataFrame:
     return _picks(check, named_rows.orderBy(F.desc(measure), "id"))
 
 
-def _pick_rows_with_value(check: str, findings: DataFrame, table: DataFrame, index: str) -> DataFrame:
+def _pick_rows_with_value(
+    check: str, findings: DataFrame, table: DataFrame, index: str
+) -> DataFrame:
     value_column, measure = VALUE_FINDINGS[check]
     values = (
         findings.withColumn("value", F.col(value_column))

@@ -239,7 +239,9 @@ def train_test_checks(
         ),
         Check(
             "feature_drift",
-            on_both(train_test.feature_drift, roles.numeric, roles.categorical, limits.feature_drift),
+            on_both(
+                train_test.feature_drift, roles.numeric, roles.categorical, limits.feature_drift
+            ),
             "score",
             limits.feature_drift,
             "A feature that is distributed differently in test is not tested as it was learned.",

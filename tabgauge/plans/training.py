@@ -114,10 +114,10 @@ def tune_forest(
     Ties go to the shallower forest, then to the smaller one.
     """
     spark = table.sparkSession
-    trials = list(zip(grid, _fit_and_score(table, roles, grid)))
-    _, best = min(trials, key=lambda t: (-t[1].scores["f1_score"], t[0].max_depth, t[0].n_estimators))
-    best.save_model(spark, experiment)
-    record_runs(spark, experiment, [run for _, run in trials])
+    runs = dict(zip(grid, _fit_and_score(table, roles, grid)))
+    best = min(grid, key=lambda s: (-runs[s].scores["f1_score"], s.max_depth, s.n_estimators))
+    runs[best].save_model(spark, experiment)
+    record_runs(spark, experiment, list(runs.values()))
     rows = [
         {
             **vars(settings),
@@ -125,9 +125,9 @@ def tune_forest(
             "n_train": run.sizes[TRAIN],
             "n_test": run.sizes[TEST],
             "weighted_f1": run.scores["f1_score"],
-            "is_best": run is best,
+            "is_best": settings == best,
         }
-        for settings, run in trials
+        for settings, run in runs.items()
     ]
     schema = (
         "n_estimators int, max_depth int, n_train long, n_test long, train_accuracy double, "
@@ -169,12 +169,14 @@ def retrain_on_drift(
         if not verdict.dataset_drift:
             return verdict.n_drifted, None
         train = baseline.unionByName(early)
-        run = _score(fit_forest(train, roles, settings), roles, started_at, {TRAIN: train, TEST: late})
+        model = fit_forest(train, roles, settings)
+        run = _score(model, roles, started_at, {TRAIN: train, TEST: late})
         run.save_model(spark, experiment)
         record_runs(spark, experiment, [run])
         return verdict.n_drifted, run
 
-    n_fresh, old, (n_drifted, new) = concurrently(spark, [fresh.count, keep_old_model, retrain_if_due])
+    old, (n_drifted, new) = concurrently(spark, [keep_old_model, retrain_if_due])
+    n_fresh = fresh.count()
     n_early = math.floor(n_fresh * REFERENCE_SHARE)
     outcome = {
         "n_drifted": n_drifted,
@@ -220,12 +222,14 @@ def record_runs(spark: SparkSession, experiment: Experiment, runs: Sequence[Run]
 def _fit_and_score(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings]) -> list[Run]:
     started_at = _now()
     train, test = stratified_sides(usable_rows(table, roles), roles.label, roles.index)
-    splits = {TRAIN: train, TEST: test}
-    scoring = [partial(_score, m, roles, started_at, splits) for m in fit_forests(train, roles, grid)]
+    models, splits = fit_forests(train, roles, grid), {TRAIN: train, TEST: test}
+    scoring = [partial(_score, model, roles, started_at, splits) for model in models]
     return concurrently(table.sparkSession, scoring)
 
 
-def _score(model: Classifier, roles: Roles, started_at: datetime, splits: dict[str, DataFrame]) -> Run:
+def _score(
+    model: Classifier, roles: Roles, started_at: datetime, splits: dict[str, DataFrame]
+) -> Run:
     rows = union_all(table.withColumn("_split", F.lit(name)) for name, table in splits.items())
     cells = model.confusion_counts(rows, roles.label, ["_split"])
     measured = {row["_split"]: row for row in classification_metrics(cells, ["_split"]).collect()}

@@ -25,7 +25,7 @@ def merge_label_updates(batches: Mapping[int, DataFrame], path: str) -> DataFram
 def merge_daily_profile(
     batches: Mapping[int, DataFrame], features: Sequence[str], time: str, path: str
 ) -> DataFrame:
-    """Fold rows into a daily profile, correcting old days when rows are late; return the profile."""
+    """Fold rows into a daily profile, correcting old days when rows are late, and return it."""
     moments = {number: daily_moments(batch, features, time) for number, batch in batches.items()}
     return daily_profile(_apply(moments, path, merge=merge_moments, max_unmerged=0))
 

@@ -70,7 +70,9 @@ class KdTree(NamedTuple):
             node = 2 * node + ((value > threshold) | wins_tie)
         return node - len(self.axis)
 
-    def leaves_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_within(
+        self, points: np.ndarray, radius: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pair each point, by row number, with every leaf that lies within its radius."""
         rows, node = np.arange(len(points)), np.ones(len(points), np.int64)
         gaps, distance = np.zeros_like(points), np.zeros(len(points))
@@ -112,7 +114,10 @@ class Neighbourhood:
             for part in _steps(len(rows), PAIRS_PER_STEP):
                 in_own_leaf = self._distances(self.points[rows[part]], leaf[part])
                 radius[rows[part]] = np.fmin(np.sort(in_own_leaf)[:, self.k], np.inf)
-        return self.nearest_to(self.points, radius, excluded=np.arange(len(self.points)))
+        # Searching leaf by leaf keeps the leaves that are being compared in the processor's cache.
+        nearest, distances = self.nearest_to(self.points[rows], radius[rows], excluded=rows)
+        original = np.argsort(rows)
+        return nearest[original], distances[original]
 
     def nearest_to(
         self, queries: np.ndarray, radius: np.ndarray, excluded: np.ndarray | None = None

@@ -16,7 +16,9 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(name: str = "tabgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tabgauge", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session, or return the running one.
 
     ``settings`` override the defaults above. Master, memory and ``spark.checkpoint.dir`` are left

@@ -37,7 +37,7 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote. A header or a value that contradicts the schema is an error."""
+    """Read what ``write_csv`` wrote. A header or value that contradicts the schema is an error."""
     has_text = any(isinstance(field.dataType, T.StringType) for field in schema)
     reader = spark.read.options(**OWN_FILES, multiLine=has_text, enforceSchema=False)
     return reader.csv(path, schema, mode="FAILFAST")

@@ -82,10 +82,10 @@ def ingest_deliveries(
         "accepted": parsed.where(ok).select("line_id", *map(column, [*features, label])),
         "quarantine": parsed.where(~ok).select("line_id", "file_name", "line_no", "line", "status"),
     }
-    accepted, quarantine = concurrently(
-        lines.sparkSession,
-        [partial(append_new, rows, f"{output}/{name}", ["line_id"]) for name, rows in tables.items()],
-    )
+    appends = [
+        partial(append_new, rows, f"{output}/{name}", ["line_id"]) for name, rows in tables.items()
+    ]
+    accepted, quarantine = concurrently(lines.sparkSession, appends)
     return accepted, quarantine
 
 

@@ -42,8 +42,8 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The ids of the complete batches, in order."""
-        names = files.children(self.spark, self.path)
-        ids = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        names = [name.partition("=") for name in files.children(self.spark, self.path)]
+        ids = sorted(int(number) for prefix, _, number in names if prefix == "batch")
         return [batch for batch in ids if files.is_complete(self.spark, self.folder(batch))]
 
     def folder(self, batch: int) -> str:
@@ -102,7 +102,8 @@ class UpsertTable:
     def entries(self, before: int | None = None) -> DataFrame:
         """The stored rows, not yet merged, so that a caller can pick some keys first."""
         snapshot, unmerged = self._live_batches(before)
-        return self.snapshots.read_batches(snapshot).unionByName(self.changes.read_batches(unmerged))
+        merged = self.snapshots.read_batches(snapshot)
+        return merged.unionByName(self.changes.read_batches(unmerged))
 
     def superseded(self) -> list[str]:
         """Folders that neither reads nor a replay of the last batch need, and that may expire."""

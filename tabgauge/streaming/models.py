@@ -11,7 +11,7 @@ from tabgauge.functions.verdicts import holds
 from tabgauge.operators.dataset import current_labels
 from tabgauge.operators.reshape import named
 from tabgauge.operators.runs import latest_metrics
-from tabgauge.scale.reuse import materialize
+from tabgauge.scale.reuse import cached
 from tabgauge.scale.threads import concurrently
 from tabgauge.sources.incremental import AppendTable, UpsertTable
 from tabgauge.streaming.job import StreamJob, empty_like, first_deliveries
@@ -24,9 +24,8 @@ def track_latest_metrics(points: DataFrame, output: str) -> StreamJob:
     """Keep every run's latest value of each metric in ``output/results``."""
     schema = latest_metrics(empty_like(points)).schema
     table = UpsertTable(points.sparkSession, f"{output}/results", schema, latest_metrics)
-    return StreamJob(
-        points.select(schema.names), output, lambda rows, batch: table.upsert(batch, rows), table.read
-    )
+    stream = points.select(schema.names)
+    return StreamJob(stream, output, lambda rows, batch: table.upsert(batch, rows), table.read)
 
 
 def track_live_accuracy(predictions: DataFrame, label_entries: DataFrame, output: str) -> StreamJob:
@@ -77,9 +76,10 @@ def _tally_changes(
     new_entries: DataFrame,
 ) -> DataFrame:
     """What new predictions add to the tallies, and what new labels change about old ones."""
-    relabelled = old_predictions.join(new_entries, "row_id", "left_semi")
+    was_stored = {"old": F.lit(True)}
+    relabelled = old_predictions.join(new_entries, "row_id", "left_semi").withColumns(was_stored)
     affected = (
-        new_predictions.unionByName(relabelled.withColumn("old", F.lit(1)), allowMissingColumns=True)
+        new_predictions.unionByName(relabelled, allowMissingColumns=True)
         .groupBy("row_id", *DAY, "predicted")
         .agg(F.count("old").alias("n_before"), F.count("*").alias("n_now"))
     )
@@ -87,7 +87,7 @@ def _tally_changes(
     entry = F.struct("labelled_at", "label_id", "target")
     truths = (
         old_entries.join(touched, "row_id", "left_semi")
-        .withColumn("old", F.lit(True))
+        .withColumns(was_stored)
         .unionByName(new_entries, allowMissingColumns=True)
         .groupBy("row_id")
         .agg(

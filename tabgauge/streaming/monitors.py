@@ -37,7 +37,7 @@ def monitor_drift(
     output: str,
     threshold: float = Limits.drift_distance,
 ) -> StreamJob:
-    """Per UTC week and feature, the Jensen-Shannon ``distance`` from the baseline, and an ``alert``.
+    """Per UTC week and feature, the Jensen-Shannon ``distance`` from the baseline, with alerts.
 
     Values are counted in bins that hold equal shares of the baseline, so the state is
     ``DRIFT_BINS`` numbers per week and feature.
@@ -143,9 +143,14 @@ def monitor_mean_shift(
 
 
 def monitor_new_categories(
-    stream: DataFrame, reference: DataFrame, names: Sequence[str], key: str, arrival: str, output: str
+    stream: DataFrame,
+    reference: DataFrame,
+    names: Sequence[str],
+    key: str,
+    arrival: str,
+    output: str,
 ) -> StreamJob:
-    """The values that the baseline never held: how often and when they came, and in which row first.
+    """Values that the baseline never held: how often and when they came, and in which row first.
 
     Any number of them may turn up, so they are merged into a table instead of being held as state.
     """

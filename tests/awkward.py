@@ -65,7 +65,8 @@ def skewed(source: str, target: Path) -> str:
 def degenerate(source: str, target: Path) -> str:
     """A few rows, with columns that are constant, two-valued, or empty on one side."""
     changes = [f"DELETE FROM {name} WHERE rowid >= 90" for name in SCHEMAS]
-    changes += [f"UPDATE {name} SET sepal_width_cm = 0.1, colour = 'white'" for name in OBSERVATIONS]
+    constants = "sepal_width_cm = 0.1, colour = 'white'"
+    changes += [f"UPDATE {name} SET {constants}" for name in OBSERVATIONS]
     changes += [
         "UPDATE specimens SET petal_width_cm = NULL, instrument = NULL",
         "UPDATE readings SET petal_length_cm = 'nan', habitat = NULL",

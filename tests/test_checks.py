@@ -23,7 +23,8 @@ def clean_rows(table, first: int, count: int):
         for i in range(first, first + count)
     ]
     schema = "i long, y string, a double, b double, k string, t string, at timestamp"
-    return table(schema, rows).toDF(ROLES.index, ROLES.label, *ROLES.features, *ROLES.text, "seen at")
+    names = [ROLES.index, ROLES.label, *ROLES.features, *ROLES.text, ROLES.datetime]
+    return table(schema, rows).toDF(*names)
 
 
 def outlier_probabilities(distances: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tabgauge import cli
 from tabgauge.plans import drift, evidence, suites
-from tabgauge.queries import flowers, stated_sql
+from tabgauge.queries import flowers, jobs, stated_sql
+from tests import awkward
 from tests.comparing import assert_rows, keyed, run_sql
 
 
@@ -33,7 +34,8 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(spark, tmp_path):
         suites.Check("idle", pytest.fail, "id", 0, "", applies=False),
         suites.Check("warning", finding("warn"), "id", 1, "Why it matters."),
     ]
-    suites.run_suite(spark, "old", [suites.Check("gone", finding("fail"), "id", 0, "")], str(tmp_path))
+    earlier = suites.Check("gone", finding("fail"), "id", 0, "")
+    suites.run_suite(spark, "old", [earlier], str(tmp_path))
     report = suites.run_suite(spark, "own", checks, str(tmp_path))
     assert_rows(
         suites.check_statuses(report).drop("suite"),
@@ -67,7 +69,8 @@ def test_a_rejected_run_keeps_its_reports_and_a_restart_completes_it(spark, sort
     sides = [stages[name][4:6] for name in ("validate", "drift", "train")]
     assert sides == [(120, 30), (105, 45), (120, 30)]
     assert sum(summary[3:6]) == sum(summary[6:9]) == 12
-    statuses = keyed(suites.check_statuses(report("validation/{integrity,train_test}")), "check_name")
+    both_suites = report("validation/{integrity,train_test}")
+    statuses = keyed(suites.check_statuses(both_suites), "check_name")
     outcomes = [row.status for row in statuses.values()]
     assert "error" not in outcomes and outcomes.count("fail") == stages["validate"].result
     assert statuses["index_leakage"].status == "pass"
@@ -81,6 +84,13 @@ def test_a_rejected_run_keeps_its_reports_and_a_restart_completes_it(spark, sort
     assert stages["drift"].result >= 0.8 and stages["train"].result >= 0.9
 
 
+def test_empty_tables_are_reported_on_without_errors(spark, small, tmp_path):
+    folder = awkward.empty(small, tmp_path)
+    assert_rows(jobs.validate_dataset(spark, folder), [(0, 0, 0, 11, 0, 1, 11, 0, 1, "good")])
+    verdicts = jobs.drift_report(spark, folder).drop("column_name")
+    assert_rows(verdicts, [("none", 0, 0, None, False, 0.0, False)] * 9)
+
+
 def test_train_then_score(spark, sorted_csv, tmp_path):
     paths = ["--input", sorted_csv, "--output", str(tmp_path)]
     assert cli.main(["train", *paths, "--trees", "5", "--features", "petal length (cm)"]) == 0
@@ -100,7 +110,7 @@ def test_drift_between_two_files_is_printed(spark, sorted_csv, tmp_path, capsys)
 def test_evidence_holds_what_each_check_finds_alone(spark, small, tmp_path):
     tables = [flowers.load(spark, small, name) for name in ("specimens", "holdout", "readings")]
     catalog = evidence.write_evidence_reports(*tables, flowers.ROLES, str(tmp_path)).collect()
-    assert len(catalog) == 2 * 14 + 10
+    assert len(catalog) == 2 * 14 + 9
     for entry in catalog:
         assert entry.explanation and entry.status != "error"
         saved = spark.read.parquet(f"{tmp_path}/{entry.location}")

@@ -20,7 +20,8 @@ def bands(spark, n_rows: int, shift: float = 0.0):
     """Rows whose class follows from one feature, which ``shift`` then moves."""
     x = F.col("id") * 7 % 90
     kind = F.when(x < 30, "low").when(x < 60, "mid").otherwise("high")
-    return spark.range(n_rows).withColumns({"x (cm)": x + shift, "y.z": F.col("id") % 11, "kind": kind})
+    columns = {"x (cm)": x + shift, "y.z": F.col("id") % 11, "kind": kind}
+    return spark.range(n_rows).withColumns(columns)
 
 
 def metrics(model: Classifier, rows, label: str):
@@ -40,12 +41,14 @@ def test_metrics_by_hand_and_by_mllib(table, matrix, expected):
     rows = table("label double, prediction double", pairs)
     found = evaluation.classification_metrics(evaluation.confusion_counts(rows, *rows.columns))
     assert tuple(found.first()) == pytest.approx(expected, abs=1e-6)
-    assert MulticlassClassificationEvaluator().evaluate(rows) == pytest.approx(expected[-1], abs=1e-6)
+    mllib_f1 = MulticlassClassificationEvaluator().evaluate(rows)
+    assert found.first().weighted_f1 == pytest.approx(mllib_f1)
 
 
 def test_a_saved_model_predicts_like_the_fitted_one(spark, table, tmp_path):
     rows = bands(spark, 900)
-    fit_forest(rows.withColumn("kind", F.lit("only")), ROLES, SMALL_FOREST).save(spark, str(tmp_path))
+    earlier = fit_forest(rows.withColumn("kind", F.lit("only")), ROLES, SMALL_FOREST)
+    earlier.save(spark, str(tmp_path))
     model = fit_forest(rows, ROLES, SMALL_FOREST)
     model.save(spark, str(tmp_path))
     loaded = Classifier.load(spark, str(tmp_path))
@@ -85,7 +88,8 @@ def test_runs_are_recorded_and_their_model_reproduces_the_scores(spark, small, t
     point = record[run.run_id, "f1_score"]
     assert len(record) == 10 and point.started_at < point.ended_at
     assert (point.random_state, point.criterion, point.min_samples_split) == ("42", "gini", "2")
-    assert (point.experiment, point.model_type, point.dataset) == ("flowers", "RandomForest", "specimens")
+    assert (point.experiment, point.dataset) == ("flowers", "specimens")
+    assert point.model_type == "RandomForest" and point.training_date
 
     model = Classifier.load(spark, point.model_path)
     train, test = stratified_sides(usable_rows(rows, roles), roles.label, roles.index)

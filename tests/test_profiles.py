@@ -127,7 +127,8 @@ def test_sketches_of_columns_without_values(table):
 
 
 def test_frequent_values_stand_out_from_many_rare_ones(table):
-    values = [f"rare {i}" for i in range(58_000)] + ["hot"] * 30_000 + ["edge"] * 900 + ["low"] * 400
+    values = [f"rare {i}" for i in range(58_000)]
+    values += ["hot"] * 30_000 + ["edge"] * 900 + ["low"] * 400
     rows = table("s string", values + [None] * 50_000).repartition(7)
     found = keyed(sketches.approx_frequent_values(rows, ["s"]), "value")
     assert set(found) == {"hot", "edge"}

@@ -38,9 +38,8 @@ def folder(request, small, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """The selected queries' results, computed side by side since each uses few cores."""
-    selected = {
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
-    }
+    tests_here = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["name"] for item in tests_here}
     with ThreadPoolExecutor(6) as pool:
         yield {
             name: pool.submit(lambda query: query(spark, folder).toArrow(), query)

@@ -24,7 +24,8 @@ def test_running_totals_with_a_hot_group_ties_and_nulls(table):
     draw = random.Random(1)
     groups = ["hot"] * 400 + [None] * 60 + [f"g{i % 70}" for i in range(200)]
     rows = [(g, draw.choice([None, *range(150)]), draw.randrange(5)) for g in groups]
-    found = ordering.running_totals(table("g string, k long, w long", rows), ["g"], "k", ["w"], True)
+    weighted = table("g string, k long, w long", rows)
+    found = ordering.running_totals(weighted, ["g"], "k", ["w"], ties=True)
 
     def weight(group: str | None, below: float) -> int:
         return sum(w for g, k, w in rows if g == group and (-1 if k is None else k) < below)
@@ -78,9 +79,7 @@ def test_long_texts_count_against_the_broadcast_limit(spark):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(
-    n=st.integers(1, 400), axes=st.integers(1, 5), levels=st.integers(2, 50), seed=st.integers(0, 99)
-)
+@given(st.integers(1, 400), st.integers(1, 5), st.integers(2, 50), st.integers(0, 99))
 def test_search_within_a_partition_is_exact(n, axes, levels, seed):
     draw = np.random.default_rng(seed)
     points = np.unique(draw.integers(levels, size=(n, axes)), axis=0) / 20

@@ -63,7 +63,11 @@ def test_imported_csv_is_numbered_in_file_order(spark, tmp_path):
 
 
 def test_deliveries_are_loaded_once(table, tmp_path):
-    files = {"good": [' "x (cm)" ,y', "1.5,2.0", "NA,", "", "1,2,3", "1,2.5"], "bad": ["y,x", "1,2"]}
+    # Made-up deliveries, some lines of which are broken on purpose.
+    files = {
+        "good": [' "x (cm)" ,y', "1.5,2.0", "NA,", "", "1,2,3", "1,2.5"],
+        "bad": ["y,x", "1,2"],
+    }
     rows = [(name, no, line) for name, text in files.items() for no, line in enumerate(text, 1)]
     lines = table(flowers.SCHEMAS["csv_lines"], [(i, *row) for i, row in enumerate(rows)])
     for delivered in (lines.where("line_id < 2"), lines, lines):

@@ -22,8 +22,9 @@ def deliver(source: str, inbox: Path, number: int) -> None:
     for name in FEEDS:
         rows = pq.read_table(f"{source}/{name}.parquet")
         order = np.random.default_rng(0).permutation(len(rows))
-        (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows.take(order[number::DELIVERIES]), inbox / f"{name}.parquet/{number}.parquet")
+        folder = inbox / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows.take(order[number::DELIVERIES]), folder / f"{number}.parquet")
     shutil.copyfile(f"{source}/specimens.parquet", inbox / "specimens.parquet")
 
 
@@ -83,5 +84,5 @@ def test_scoring_matches_batch_scoring_and_keeps_to_one_model(spark, small, tmp_
     train(1)
     for number in (1, 2):
         deliver(small, inbox, number)
-    found = job().catch_up()
-    assert_rows(found, model.predict(flowers.readings(spark, small)).select(found.columns).distinct())
+    found, in_one_batch = job().catch_up(), model.predict(flowers.readings(spark, small))
+    assert_rows(found, in_one_batch.select(found.columns).distinct())
