@@ -138,6 +138,27 @@ def proportion_z_test(
 
 
 def column_drift(
+    reference: DataFrame,
+    current: DataFrame,
+    names: Sequence[str],
+    by: Sequence[str] = (),
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Test each column for drift by the method that ``choose_and_test`` picks for it.
+
+    With ``by``, every non-null group that both sides have is tested against its own history.
+    """
+    numeric = [name for name in names if has_type(reference, name, T.NumericType)]
+    other = [name for name in names if name not in numeric]
+    verdicts = choose_and_test(*counts_by_kind(reference, current, numeric, other, by), limits)
+    if not by:
+        return verdicts
+    groups = count_both(*[side.select(*map(column, by)) for side in (reference, current)])
+    shared = groups.where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
+    return verdicts.join(shared.select(*map(column, by)), list(by))
+
+
+def choose_and_test(
     numbers: DataFrame | None, categories: DataFrame | None, limits: Limits = Limits()
 ) -> DataFrame:
     """Choose a drift test for each column, in each group of the counts, and apply it.
@@ -206,22 +227,6 @@ def column_drift(
     )
 
 
-def drift_by_group(
-    reference: DataFrame,
-    current: DataFrame,
-    names: Sequence[str],
-    by: Sequence[str],
-    limits: Limits = Limits(),
-) -> DataFrame:
-    """``column_drift`` of each group against its own history, for the groups both sides have."""
-    numeric = [name for name in names if has_type(reference, name, T.NumericType)]
-    other = [name for name in names if name not in numeric]
-    verdicts = column_drift(*counts_by_kind(reference, current, numeric, other, by), limits)
-    groups = count_both(*[side.select(*map(column, by)) for side in (reference, current)])
-    shared = groups.where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
-    return verdicts.join(shared.select(*map(column, by)), list(by))
-
-
 def dataset_drift(verdicts: DataFrame, threshold: float = Limits.drifted_column_share) -> DataFrame:
     """One row that judges the whole dataset by the share of its columns that ``drifted``."""
     return verdicts.agg(*named(_dataset_figures(threshold)))

@@ -19,7 +19,7 @@ from tabgauge.limits import Limits
 from tabgauge.operators import distributions, profile
 from tabgauge.operators.association import correlation_matrix, cramers_v_matrix, kendall_correlation
 from tabgauge.operators.counts import by_side, counts_by_kind
-from tabgauge.operators.drift import column_drift, dataset_drift, with_dataset_drift
+from tabgauge.operators.drift import choose_and_test, dataset_drift, with_dataset_drift
 from tabgauge.operators.mean_shift import mean_shift
 from tabgauge.operators.reshape import per_side
 from tabgauge.operators.splits import REFERENCE_SHARE, ordered_sides
@@ -70,7 +70,7 @@ def drift_report(
 
     def verdicts() -> DataFrame:
         numeric_label = [roles.label] if has_type(reference, roles.label, T.NumericType) else []
-        tested = column_drift(*_move_to_numbers(numbers, categories, numeric_label), limits)
+        tested = choose_and_test(*_move_to_numbers(numbers, categories, numeric_label), limits)
         return with_dataset_drift(tested, limits.drifted_column_share)
 
     def write(reports: Reports) -> dict[str, DataFrame]:

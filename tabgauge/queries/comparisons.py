@@ -63,9 +63,19 @@ def proportion_z_test(spark: SparkSession, folder: str) -> DataFrame:
     return drift.proportion_z_test(*both_sides(spark, folder), "in_bloom", by=[SITE])
 
 
+def column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature and the label, tested by the method that suits the column."""
+    return drift.column_drift(*both_sides(spark, folder), [*ROLES.features, LABEL])
+
+
+def dataset_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether enough columns drifted for the readings as a whole to count as drifted."""
+    return drift.dataset_drift(column_drift(spark, folder))
+
+
 def drift_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Every site tested against its own history, by the test that suits that history's size."""
-    return drift.drift_by_group(*both_sides(spark, folder), [*ROLES.features, LABEL], [SITE])
+    return drift.column_drift(*both_sides(spark, folder), [*ROLES.features, LABEL], by=[SITE])
 
 
 def approx_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,21 @@ from tabgauge.sources import csv, deliveries
 from tabgauge.sources.tables import in_batches
 
 
-def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Name the feature matrix's columns, label its rows, save it as CSV and read it back."""
+def matrix_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature matrix with a named column for each measurement."""
     vectors = flowers.load(spark, folder, "feature_vectors")
-    features = dataset.matrix_to_table(vectors, "features", list(CSV_HEADERS.values()))
-    labelled = dataset.attach_labels(features, flowers.load(spark, folder, "row_labels"))
+    return dataset.matrix_to_table(vectors, "features", MEASUREMENTS)
+
+
+def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The named feature matrix with each row's current label."""
+    entries = flowers.load(spark, folder, "row_labels")
+    return dataset.attach_labels(matrix_to_table(spark, folder), entries)
+
+
+def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the named and labelled feature matrix as CSV, and read it back."""
+    labelled = attach_labels(spark, folder).withColumnsRenamed(CSV_HEADERS)
     path = new_folder(spark, "dataset")
     csv.write_csv(labelled, path)
     return csv.read_csv(spark, path, labelled.schema).toDF("row_id", *MEASUREMENTS, LABEL)

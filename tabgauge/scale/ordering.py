@@ -23,9 +23,9 @@ from tabgauge.scale.reuse import materialize, shuffle_partitions
 
 BUCKET = "_bucket"
 BUCKETS_PER_TASK = 4
-BUCKET_ROWS = 1_000_000
 BUCKETS_PER_PART = 32
-MAX_BUCKETS = 2**14
+MIN_BUCKETS, MAX_BUCKETS = 32, 2**14
+MIN_BUCKET_ROWS, MAX_BUCKET_ROWS = 20_000, 1_000_000
 SAMPLES_PER_BUCKET = 32
 MAX_KEYS_SORTED_TOGETHER = 100_000
 
@@ -48,15 +48,15 @@ class Ranges:
         key: Column,
         by: Sequence[str] = (),
         n_rows: int | None = None,
-        min_buckets: int = 2,
+        min_buckets: int = MIN_BUCKETS,
     ) -> "Ranges":
         """Choose cut points that give each bucket a similar share of the table's rows.
 
         A ``by`` group that is smaller than a bucket needs no cutting, and stays whole in bucket 0.
         """
         n_rows = table.count() if n_rows is None else n_rows
-        for_every_task = BUCKETS_PER_TASK * shuffle_partitions(table)
-        wanted = min(max(min_buckets, for_every_task, n_rows // BUCKET_ROWS), MAX_BUCKETS)
+        for_all_tasks = min(BUCKETS_PER_TASK * shuffle_partitions(table), n_rows // MIN_BUCKET_ROWS)
+        wanted = min(max(min_buckets, for_all_tasks, n_rows // MAX_BUCKET_ROWS), MAX_BUCKETS)
         n_buckets = 1 << (wanted - 1).bit_length()
         fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / max(n_rows, 1))
         group = F.xxhash64(F.lit(0), *map(column, by))

@@ -19,6 +19,8 @@ from tabgauge.operators.reshape import empty_table
 from tabgauge.scale.reuse import cached
 from tabgauge.sources.incremental import UpsertTable
 
+MIN_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -69,8 +71,7 @@ def publish(
     def process(rows: DataFrame, batch: int) -> None:
         with cached(rows):
             # Spark commits its state only as a batch is read, so even a repeated batch must be.
-            rows.count()
-            table.upsert(batch, revised(rows, batch))
+            table.upsert(batch, revised(_without_idle_tasks(rows, rows.count()), batch))
 
     return StreamJob(aggregates, output, process, lambda: table.read().drop("_revision"))
 
@@ -88,6 +89,12 @@ def first_deliveries(rows: DataFrame, stored: DataFrame, key: str) -> Iterator[D
     is read, and only from files whose keys overlap the batch's.
     """
     with cached(rows.distinct()) as distinct:
-        low, high = distinct.agg(F.min(column(key)), F.max(column(key))).first()
+        n, low, high = distinct.agg(F.count("*"), F.min(column(key)), F.max(column(key))).first()
         nearby = stored.select(column(key)).where(column(key).between(low, high))
-        yield distinct.join(nearby.join(distinct, key, "left_semi"), key, "left_anti")
+        repeated = nearby.join(distinct, key, "left_semi")
+        yield _without_idle_tasks(distinct.join(repeated, key, "left_anti"), n)
+
+
+def _without_idle_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Keep a small batch from being written as one tiny file per shuffle partition."""
+    return rows.coalesce(n_rows // MIN_ROWS_PER_TASK + 1)

@@ -83,7 +83,7 @@ def test_the_test_is_chosen_by_size_and_number_of_values(spark):
         return spark.range(n_rows).select(F.lit(group).alias("g"), *columns)
 
     reference, current = side(1000, 1).union(side(1001, 2)), side(60, 1).union(side(60, 2))
-    found = drift.drift_by_group(reference.union(side(9, 3)), current, current.columns[1:], ["g"])
+    found = drift.column_drift(reference.union(side(9, 3)), current, current.columns[1:], ["g"])
     methods = [row.method for row in found.orderBy("g", "column_name").collect()]
     assert methods == ["z", "chisquare", "ks", "jensenshannon", "jensenshannon", "wasserstein"]
 
