@@ -23,6 +23,7 @@ MAX_CLASSES = 10_000
 # bundles, none of which holds more than this fraction of all rows.
 BOOTSTRAP_UNITS = 50_000
 SIGNATURE_FILE = "signature.json"
+MODEL_FILES = ("data", "metadata", "treesMetadata", SIGNATURE_FILE, f"{SIGNATURE_FILE}.draft")
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``. The signature is written last and marks it complete."""
+        files.require_replaceable(spark, path, MODEL_FILES)
         self.forest.write().overwrite().save(path)
         signature = {
             "features": self.bins.thresholds,
@@ -85,15 +87,10 @@ class Classifier:
         verdict = {"scored": scored, "predicted": F.when(scored, F.col("_class"))}
         return self._classify(self.bins.assign(rows)).withColumns(verdict).drop("_class")
 
-    def confusion_counts(self, rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-        """Count usable rows per ``target`` and ``predicted`` class, predicting once per cell."""
-        usable = rows.where(column(label).isNotNull() & all_finite(self.features))
-        groups = [column(name) for name in by]
-        return (
-            self._classify(self.bins.count(usable, [*groups, column(label).alias("target")]))
-            .groupBy(*groups, "target", F.col("_class").alias("predicted"))
-            .agg(F.sum("n").alias("n"))
-        )
+    def confusion_counts(self, cells: DataFrame) -> DataFrame:
+        """Turn the bins of ``bins.count`` into the ``predicted`` class, once per cell."""
+        classified = self._classify(cells).withColumnRenamed("_class", "predicted")
+        return classified.groupBy(classified.drop("n").columns).agg(F.sum("n").alias("n"))
 
     def _classify(self, binned: DataFrame) -> DataFrame:
         name = F.get(array_literal(self.classes, T.StringType()), F.col("_class").cast("int"))

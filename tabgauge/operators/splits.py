@@ -49,7 +49,12 @@ def ordered_sides(
 
 
 def stratified_split(
-    table: DataFrame, label: str, key: str, test_share: float = TEST_SHARE, seed: int = SEED
+    table: DataFrame,
+    label: str,
+    key: str,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    name: str = "split",
 ) -> DataFrame:
     """Draw a test set from the labelled rows, with every class in its exact share.
 
@@ -57,7 +62,8 @@ def stratified_split(
     largest remainders, ties going to the smaller label. Each row draws a ticket from its unique
     ``key`` and a class's lowest tickets win, so the split does not depend on how rows are stored.
 
-    Returns the labelled rows with ``split``, ``class_rows`` and ``class_test_rows``.
+    Returns the labelled rows with their split under ``name``, ``class_rows`` and
+    ``class_test_rows``.
     """
     draw = random_bits([key], seed, "stratified split")
     rows = table.where(column(label).isNotNull()).withColumns(
@@ -85,7 +91,7 @@ def stratified_split(
     wins = (F.col("class_test_rows") > 0) & (F.col("_ticket") <= F.col("_last"))
     return join_lookup(rows, materialize(last_tickets), ["_class"], small=few_classes).select(
         *map(column, table.columns),
-        F.when(wins, TEST).otherwise(TRAIN).alias("split"),
+        F.when(wins, TEST).otherwise(TRAIN).alias(name),
         "class_rows",
         "class_test_rows",
     )
@@ -95,11 +101,9 @@ def stratified_sides(
     table: DataFrame, label: str, key: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
     """The train and test rows of ``stratified_split``, with the table's own columns."""
-    wrapped = table.select(
-        column(label).alias("label"), column(key).alias("key"), F.struct("*").alias("row")
-    )
-    rows = stratified_split(wrapped, "label", "key", test_share, seed)
-    train, test = (rows.where(F.col("split") == side).select("row.*") for side in (TRAIN, TEST))
+    rows = stratified_split(table, label, key, test_share, seed, name="_split")
+    own = [column(name) for name in table.columns]
+    train, test = (rows.where(F.col("_split") == side).select(own) for side in (TRAIN, TEST))
     return train, test
 
 

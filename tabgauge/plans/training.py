@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import column
@@ -22,8 +22,8 @@ from tabgauge.operators.forest import (
     fit_forests,
     usable_rows,
 )
-from tabgauge.operators.reshape import named, small_table, union_all
-from tabgauge.operators.splits import REFERENCE_SHARE, TEST, TRAIN, ordered_sides, stratified_sides
+from tabgauge.operators.reshape import named, small_table
+from tabgauge.operators.splits import REFERENCE_SHARE, TEST, TRAIN, ordered_sides, stratified_split
 from tabgauge.roles import Roles
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
@@ -31,6 +31,7 @@ from tabgauge.sources import run_results
 from tabgauge.sources.csv import write_csv
 
 MODEL_TYPE = "RandomForest"
+SPLIT = "_split"
 # The name each score is recorded under, and the split and measure it is taken from.
 SCORES = {
     "train_accuracy": (TRAIN, "accuracy"),
@@ -152,15 +153,16 @@ def retrain_on_drift(
     ``output/models/baseline``; a new model and its run are saved only after retraining.
     """
     spark, started_at = reference.sparkSession, _now()
-    needed = [column(name) for name in (roles.index, *roles.numeric, roles.label)]
+    needed = _model_columns(roles)
     baseline = usable_rows(reference, roles).select(needed)
     fresh = materialize(usable_rows(current, roles).select(*needed, column(arrival)).distinct())
     early, late = (side.select(needed) for side in ordered_sides(fresh, [arrival, roles.index]))
+    unseen = late.withColumn(SPLIT, F.lit(TEST))
 
     def keep_old_model() -> Run:
         model = fit_forest(baseline, roles, settings)
         model.save(spark, f"{experiment.output}/models/baseline")
-        return _score(model, roles, started_at, {TEST: late})
+        return _score([model], unseen, roles.label, started_at)[0]
 
     def retrain_if_due() -> tuple[int, Run | None]:
         counts = paired_counts(baseline, fresh, as_numbers(roles.numeric))
@@ -168,9 +170,9 @@ def retrain_on_drift(
         verdict = dataset_drift(scores, limits.drifted_column_share).first()
         if not verdict.dataset_drift:
             return verdict.n_drifted, None
-        train = baseline.unionByName(early)
+        train = baseline.unionByName(early).withColumn(SPLIT, F.lit(TRAIN))
         model = fit_forest(train, roles, settings)
-        run = _score(model, roles, started_at, {TRAIN: train, TEST: late})
+        (run,) = _score([model], train.unionByName(unseen), roles.label, started_at)
         run.save_model(spark, experiment)
         record_runs(spark, experiment, [run])
         return verdict.n_drifted, run
@@ -221,24 +223,33 @@ def record_runs(spark: SparkSession, experiment: Experiment, runs: Sequence[Run]
 
 def _fit_and_score(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings]) -> list[Run]:
     started_at = _now()
-    train, test = stratified_sides(usable_rows(table, roles), roles.label, roles.index)
-    models, splits = fit_forests(train, roles, grid), {TRAIN: train, TEST: test}
-    scoring = [partial(_score, model, roles, started_at, splits) for model in models]
-    return concurrently(table.sparkSession, scoring)
+    rows = usable_rows(table, roles).select(_model_columns(roles))
+    split = stratified_split(rows, roles.label, roles.index, name=SPLIT)
+    models = fit_forests(split.where(F.col(SPLIT) == TRAIN), roles, grid)
+    return _score(models, split, roles.label, started_at)
 
 
 def _score(
-    model: Classifier, roles: Roles, started_at: datetime, splits: dict[str, DataFrame]
-) -> Run:
-    rows = union_all(table.withColumn("_split", F.lit(name)) for name, table in splits.items())
-    cells = model.confusion_counts(rows, roles.label, ["_split"])
-    measured = {row["_split"]: row for row in classification_metrics(cells, ["_split"]).collect()}
-    scores = {
-        name: measured[split][measure]
-        for name, (split, measure) in SCORES.items()
-        if split in measured
-    }
-    return Run(model, started_at, {split: row["n"] for split, row in measured.items()}, scores)
+    models: Sequence[Classifier], rows: DataFrame, label: str, started_at: datetime
+) -> list[Run]:
+    """Score models that share their bins on each split of the rows, which are read only once."""
+    cells = materialize(models[0].bins.count(rows, [SPLIT, column(label).alias("target")]))
+
+    def score(model: Classifier) -> Run:
+        metrics = classification_metrics(model.confusion_counts(cells), [SPLIT])
+        measured = {row[SPLIT]: row for row in metrics.collect()}
+        scores = {
+            name: measured[split][measure]
+            for name, (split, measure) in SCORES.items()
+            if split in measured
+        }
+        return Run(model, started_at, {split: row["n"] for split, row in measured.items()}, scores)
+
+    return concurrently(rows.sparkSession, [partial(score, model) for model in models])
+
+
+def _model_columns(roles: Roles) -> list[Column]:
+    return [column(name) for name in (roles.index, *roles.numeric, roles.label)]
 
 
 def _now() -> datetime:

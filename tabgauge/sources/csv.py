@@ -32,6 +32,7 @@ ROWS_PER_FILE = 1_000_000
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a table with a header and no extra index column, replacing any earlier files."""
+    files.require_replaceable(table.sparkSession, path)
     writer = table.write.options(**OWN_FILES, **files.MARK_SUCCESS, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
 

@@ -1,8 +1,11 @@
 """Small file operations on whatever file system Spark is set up to reach."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
 # Makes a write leave the marker even on a cluster that has turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -25,6 +28,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def require_replaceable(spark: SparkSession, path: str, own: Collection[str] = ()) -> None:
+    """Refuse to overwrite a path that holds anything but the result of an earlier write.
+
+    That is Spark's part files and markers, and the ``own`` names. A mistyped output path thus
+    cannot cost anyone their data.
+    """
+    names = children(spark, path)
+    if foreign := [n for n in names if not n.startswith(WRITTEN_BY_SPARK) and n not in own]:
+        raise FileExistsError(f"{path} is not replaced, because it holds {foreign[0]}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

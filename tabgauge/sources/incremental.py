@@ -5,7 +5,9 @@ complete. Nothing that readers can see is ever rewritten, so a stop at any momen
 as it was after the previous batch. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,11 +42,13 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def batches(self) -> list[int]:
-        """The ids of the complete batches, in order."""
+    def batches(self, after: int = -1, before: float = math.inf) -> Iterator[int]:
+        """The ids of the complete batches between two others, newest first."""
         names = [name.partition("=") for name in files.children(self.spark, self.path)]
-        ids = sorted(int(number) for prefix, _, number in names if prefix == "batch")
-        return [batch for batch in ids if files.is_complete(self.spark, self.folder(batch))]
+        ids = [int(number) for prefix, _, number in names if prefix == "batch"]
+        for batch in sorted(ids, reverse=True):
+            if after < batch < before and files.is_complete(self.spark, self.folder(batch)):
+                yield batch
 
     def folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -54,9 +58,9 @@ class AppendTable:
         if not files.is_complete(self.spark, self.folder(batch)):
             rows.write.options(**files.MARK_SUCCESS).parquet(self.folder(batch), mode="overwrite")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        return self.read_batches([b for b in self.batches() if before is None or b < before])
+        return self.read_batches(list(self.batches(before=before)))
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
@@ -99,7 +103,7 @@ class UpsertTable:
         snapshot, unmerged = self._live_batches()
         return self.merge(self.entries()) if unmerged else self.snapshots.read_batches(snapshot)
 
-    def entries(self, before: int | None = None) -> DataFrame:
+    def entries(self, before: float = math.inf) -> DataFrame:
         """The stored rows, not yet merged, so that a caller can pick some keys first."""
         snapshot, unmerged = self._live_batches(before)
         merged = self.snapshots.read_batches(snapshot)
@@ -107,16 +111,11 @@ class UpsertTable:
 
     def superseded(self) -> list[str]:
         """Folders that neither reads nor a replay of the last batch need, and that may expire."""
-        snapshots = self.snapshots.batches()
-        if len(snapshots) < 2:
-            return []
-        return [self.snapshots.folder(b) for b in snapshots[:-2]] + [
-            self.changes.folder(b) for b in self.changes.batches() if b < snapshots[-2]
-        ]
-
-    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshots, changes = (
-            [batch for batch in table.batches() if before is None or batch < before]
-            for table in (self.snapshots, self.changes)
-        )
-        return snapshots[-1:], [batch for batch in changes if batch > max(snapshots, default=-1)]
+        needed = min(islice(self.snapshots.batches(), 2), default=0)
+        parts = (self.snapshots, self.changes)
+        return [part.folder(batch) for part in parts for batch in part.batches(before=needed)]
+
+    def _live_batches(self, before: float = math.inf) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the batches of changes since."""
+        snapshot = list(islice(self.snapshots.batches(before=before), 1))
+        return snapshot, list(self.changes.batches(max(snapshot, default=-1), before))

@@ -38,6 +38,7 @@ def in_batches(table: DataFrame, order_by: str, count: int) -> list[DataFrame]:
 
 def write_report(report: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Save a result as ``parquet`` or ``json`` in place of any earlier one, and read it back."""
+    files.require_replaceable(report.sparkSession, path)
     report.write.save(path, file_format, mode="overwrite", **files.MARK_SUCCESS)
     return report.sparkSession.read.load(path, file_format, report.schema)
 

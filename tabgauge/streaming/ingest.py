@@ -1,5 +1,6 @@
 """Jobs that turn each delivered row into one stored row, however late or often it arrives."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -34,7 +35,7 @@ def ingest_readings(
         AppendTable(spark, f"{output}/{name}", judged.schema) for name in (ACCEPTED, "quarantine")
     )
 
-    def read(before: int | None = None) -> DataFrame:
+    def read(before: float = math.inf) -> DataFrame:
         return accepted.read(before).unionByName(quarantine.read(before))
 
     def process(rows: DataFrame, batch: int) -> None:

@@ -88,6 +88,15 @@ def test_a_report_replaces_the_one_before(spark, tmp_path):
     assert_rows(write_report(spark.range(1), str(tmp_path), "json"), [(0,)])
 
 
+@pytest.mark.parametrize("write", [write_report, csv.write_csv])
+def test_other_files_are_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_upserts_survive_repeats_stops_and_compaction(spark, table, tmp_path):
     one = table("k string, n long", [("a", 1)])
     tally = UpsertTable(
