@@ -16,14 +16,18 @@ from tabgauge.plans import drift, end_to_end, evidence, training, validation
 from tabgauge.roles import Roles
 from tabgauge.session import build_session
 from tabgauge.sources.csv import import_csv
-from tabgauge.sources.tables import write_report
+from tabgauge.sources.tables import stream_files, write_report
+from tabgauge.streaming.monitors import monitor_drift, monitor_missing_values
 
 MAX_ROWS_SHOWN = 200
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its summary. Returns the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.run is _monitor and not options.datetime:
+        parser.error("monitor needs --datetime")
     spark = SparkSession.getActiveSession() or build_session(f"tabgauge {options.command}")
     try:
         summaries = options.run(_read(spark, options.input, options), options)
@@ -83,6 +87,18 @@ def _evidence(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
     return [catalog.drop("explanation")]
 
 
+def _monitor(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
+    """Read what is new in a feed since the last call, and list the alerts so far."""
+    features = _roles(table, options).numeric
+    feed = stream_files(table.sparkSession, options.feed, table.schema)
+    watchers = {"drift": monitor_drift, "missing_values": monitor_missing_values}
+    jobs = [
+        watch(feed, table, features, options.datetime, f"{options.output}/monitors/{name}")
+        for name, watch in watchers.items()
+    ]
+    return [job.catch_up().where("alert") for job in jobs]
+
+
 def _parser() -> argparse.ArgumentParser:
     paths = argparse.ArgumentParser(add_help=False)
     paths.add_argument("--input", required=True, help="Parquet or CSV file or folder")
@@ -124,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     documenting = command(_evidence, roles)
     documenting.add_argument("--test", required=True, help="test set to check against the input")
     documenting.add_argument("--current", required=True, help="data to compare with the input")
+    command(_monitor, roles).add_argument("--feed", required=True, help="folder of Parquet files")
     return parser
 
 

@@ -1,4 +1,5 @@
-SELECT name AS experiment, run_id, epoch_ms(start_time) AS started_at, epoch_ms(end_time) AS ended_at,
-       params.*, tags.*, metric, step, epoch_ms(logged_time) AS logged_at, value
+SELECT name AS experiment, run_id, make_timestamptz(start_time * 1000) AS started_at,
+       make_timestamptz(end_time * 1000) AS ended_at, params.*, tags.*, metric, step,
+       make_timestamptz(logged_time * 1000) AS logged_at, value
 FROM (SELECT DISTINCT * FROM run_metrics)
 JOIN runs USING (run_id) LEFT JOIN experiments USING (experiment_id)

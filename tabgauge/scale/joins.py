@@ -18,8 +18,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and say whether every executor may be given a copy."""
     texts = [column(name) for name in columns_of_type(table, (T.StringType, T.BinaryType))]
     texts += [F.to_json(column(name)) for name in columns_of_type(table, NESTED)]
-    fixed = F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("long")
-    size = table.agg(total(sum(map(F.octet_length, texts), fixed))).first()[0]
+    fixed = F.count("*") * (ROW_OVERHEAD_BYTES + 8 * len(table.columns))
+    size = table.agg(fixed + sum(total(F.octet_length(text)) for text in texts)).first()[0]
     return size <= BROADCAST_BYTES
 
 

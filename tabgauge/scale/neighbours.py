@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabgauge.functions.hashing import random_uniform
 from tabgauge.scale.reuse import materialize, shuffle_partitions
 from tabgauge.scale.space import KdTree, Neighbourhood
 from tabgauge.scale.workers import ship_with_tasks
@@ -87,7 +88,7 @@ def _cut_space(points: DataFrame, axes: Sequence[str], n_points: int) -> KdTree:
     while tree.depth < depth:
         deeper = KdTree.blank(min(tree.depth + LEVELS_PER_PASS, depth))
         share = SAMPLES_PER_CELL * 2**deeper.depth / n_points
-        sample = points.where(F.col("tiebreaker") / 2**32 + 0.5 < share)
+        sample = points.where(random_uniform(axes, 0, "cells") < share)
         subdivide = partial(_subdivide, axes=axes, depth=tree.depth, new_depth=deeper.depth)
         nodes = (
             _with_cell(sample, axes, _share(points, tree))

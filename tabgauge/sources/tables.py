@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabgauge.functions.times import ordinal
 from tabgauge.scale.threads import concurrently
@@ -19,10 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str) -> Data
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """The same table as a stream that picks up new files, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    """The same table as a stream."""
     # The file source insists on a folder unless the path is a glob.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_files(spark, f"{folder}/{{{name}.parquet}}", schema)
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stream of the Parquet files that appear in a folder, in batches of bounded size."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    return reader.parquet(path)
 
 
 def in_batches(table: DataFrame, order_by: str, count: int) -> list[DataFrame]:

@@ -11,6 +11,7 @@ from tabgauge.functions.verdicts import holds
 from tabgauge.operators.dataset import current_labels
 from tabgauge.operators.reshape import named
 from tabgauge.operators.runs import latest_metrics
+from tabgauge.scale.joins import fits_broadcast, join_lookup
 from tabgauge.scale.reuse import cached
 from tabgauge.scale.threads import concurrently
 from tabgauge.sources.incremental import AppendTable, UpsertTable
@@ -40,8 +41,7 @@ def track_live_accuracy(predictions: DataFrame, label_entries: DataFrame, output
         "prediction_id", "row_id", "model_id", utc_day("scored_at").alias("scored_day"), "predicted"
     )
     entries = label_entries.select("row_id", "label_id", "target", "labelled_at")
-    no_predictions, no_entries = empty_like(live), empty_like(entries)
-    schema = _tally_changes(no_predictions, no_predictions, no_entries, no_entries).schema
+    schema = live.select(*DAY, *[F.lit(0).cast("long").alias(name) for name in TALLIES]).schema
     scored = AppendTable(spark, f"{output}/predictions", live.schema)
     labels = UpsertTable(spark, f"{output}/labels", entries.schema, current_labels)
     days = UpsertTable(spark, f"{output}/results", schema, _add_up)
@@ -76,18 +76,22 @@ def _tally_changes(
     new_entries: DataFrame,
 ) -> DataFrame:
     """What new predictions add to the tallies, and what new labels change about old ones."""
-    was_stored = {"old": F.lit(True)}
-    relabelled = old_predictions.join(new_entries, "row_id", "left_semi").withColumns(was_stored)
+    touched = new_predictions.select("row_id").unionByName(new_entries.select("row_id")).distinct()
+    few_touched = fits_broadcast(touched)
+
+    def stored_for(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        found = join_lookup(stored, rows.select("row_id"), ["row_id"], "left_semi", few_touched)
+        return found.withColumn("old", F.lit(True))
+
+    relabelled = stored_for(old_predictions, new_entries)
     affected = (
         new_predictions.unionByName(relabelled, allowMissingColumns=True)
         .groupBy("row_id", *DAY, "predicted")
         .agg(F.count("old").alias("n_before"), F.count("*").alias("n_now"))
     )
-    touched = new_predictions.select("row_id").unionByName(new_entries.select("row_id")).distinct()
     entry = F.struct("labelled_at", "label_id", "target")
     truths = (
-        old_entries.join(touched, "row_id", "left_semi")
-        .withColumns(was_stored)
+        stored_for(old_entries, touched)
         .unionByName(new_entries, allowMissingColumns=True)
         .groupBy("row_id")
         .agg(

@@ -107,6 +107,15 @@ def test_drift_between_two_files_is_printed(spark, sorted_csv, tmp_path, capsys)
     assert printed.count("0.00%") == 4 and "true" not in printed
 
 
+def test_monitoring_lists_alerts(spark, small, tmp_path, capsys):
+    flowers.readings(spark, small).write.parquet(f"{tmp_path}/feed")
+    paths = ["--input", f"{small}/specimens.parquet", "--feed", f"{tmp_path}/feed"]
+    roles = ["--index", "specimen_id", "--datetime", "measured_at", "--features", "sepal_width_cm"]
+    assert cli.main(["monitor", *paths, "--output", str(tmp_path), *roles]) == 0
+    printed = capsys.readouterr().out
+    assert "sepal_width_cm" in printed and "false" not in printed
+
+
 def test_evidence_holds_what_each_check_finds_alone(spark, small, tmp_path):
     tables = [flowers.load(spark, small, name) for name in ("specimens", "holdout", "readings")]
     catalog = evidence.write_evidence_reports(*tables, flowers.ROLES, str(tmp_path)).collect()

@@ -73,7 +73,7 @@ def test_salted_join_equals_plain_join(spark, nothing_fits_broadcast, how):
 
 
 def test_long_texts_count_against_the_broadcast_limit(spark):
-    few_rows = spark.range(100)
+    few_rows = spark.range(100).withColumn("absent", F.lit(None).cast("string"))
     assert joins.fits_broadcast(few_rows)
     assert not joins.fits_broadcast(few_rows.withColumn("text", F.repeat(F.lit("x"), 2**20)))
 
@@ -104,6 +104,15 @@ def test_neighbour_join_is_exact_across_many_cells(table, monkeypatch):
     )
 
 
+def test_cells_are_balanced_although_coordinates_repeat(spark):
+    points = spark.range(40_000).select(
+        (F.col("id") % 3 / 2).alias("x"), (F.col("id") / 4e6).alias("y")
+    )
+    found = neighbours.nearest_neighbours(points, ["x", "y"], 5, 40_000)
+    sizes = [row["count"] for row in found.groupBy(F.shiftright("point", 40)).count().collect()]
+    assert sizes == pytest.approx([5000] * 8, rel=0.25)
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     configured = spark.conf.get(reuse.CHECKPOINT_SETTING)
     assert configured in reuse.shared_folder(spark)

@@ -1,6 +1,7 @@
 """Streaming results do not depend on arrival order, batching, restarts or repeated batches."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -8,13 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabgauge.operators.forest import ForestSettings, fit_forest
-from tabgauge.queries import feeds, flowers, stated_sql
-from tabgauge.streaming import ingest
+from tabgauge.queries import flowers, stated_sql
+from tabgauge.queries.flowers import MEASURED, MEASUREMENTS, READING, RECEIVED
+from tabgauge.streaming import ingest, models, monitors
 from tabgauge.streaming.job import StreamJob
 from tests.comparing import assert_rows, run_sql
 
 FEEDS = ("readings", "predictions", "row_labels", "run_metrics")
 DELIVERIES = 3
+WATCHED = (*flowers.DESCRIPTIONS, flowers.LABEL)
+JOBS = (
+    "ingest_readings",
+    "drift_alerts",
+    "missing_values",
+    "site_mean_shift",
+    "new_categories",
+    "live_accuracy",
+    "latest_metrics",
+)
 
 
 def deliver(source: str, inbox: Path, number: int) -> None:
@@ -38,31 +50,43 @@ def crash_before_commit(job: StreamJob) -> None:
     StreamJob(job.stream, job.output, process, job.read).start(availableNow=True).awaitTermination()
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_ingest_readings",
-        "stream_drift_alerts",
-        "stream_missing_values",
-        "stream_site_mean_shift",
-        "stream_new_categories",
-        "stream_live_accuracy",
-        "stream_latest_metrics",
-    ],
-)
-def test_shuffled_deliveries_with_a_crash(spark, small, tmp_path, monkeypatch, name):
-    query, inbox = getattr(feeds, name), tmp_path / "inbox"
-    monkeypatch.setattr(feeds, "new_folder", lambda *_: str(tmp_path / "output"))
-    deliver(small, inbox, 0)
-    query(spark, str(inbox))
-
-    deliver(small, inbox, 1)
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost before the commit"):
-        patch.setattr(StreamJob, "catch_up", crash_before_commit)
-        query(spark, str(inbox))
-
-    deliver(small, inbox, 2)
-    assert_rows(query(spark, str(inbox)), run_sql(small, stated_sql(name)))
+def make_job(spark, name: str, inbox: Path, output: Path) -> StreamJob:
+    readings, predictions, labels, points = (flowers.feed(spark, str(inbox), n) for n in FEEDS)
+    watched = readings, flowers.specimens(spark, str(inbox))
+    start, *arguments = {
+        "ingest_readings": (ingest.ingest_readings, readings, READING, MEASURED, MEASUREMENTS),
+        "drift_alerts": (monitors.monitor_drift, *watched, MEASUREMENTS, MEASURED),
+        "missing_values": (monitors.monitor_missing_values, *watched, MEASUREMENTS, MEASURED),
+        "site_mean_shift": (monitors.monitor_mean_shift, *watched, MEASUREMENTS, flowers.SITE),
+        "new_categories": (monitors.monitor_new_categories, *watched, WATCHED, READING, RECEIVED),
+        "live_accuracy": (models.track_live_accuracy, predictions, labels),
+        "latest_metrics": (models.track_latest_metrics, points),
+    }[name]
+    return start(*arguments, str(output))
+
+
+@pytest.fixture(scope="module")
+def after_a_rough_ride(spark, small, tmp_path_factory):
+    """Each job's result after three shuffled deliveries, the second of which ends in a crash."""
+
+    def ride(name: str, folder: Path):
+        inbox, output = folder / "inbox", folder / "output"
+        deliver(small, inbox, 0)
+        make_job(spark, name, inbox, output).catch_up()
+        deliver(small, inbox, 1)
+        with pytest.raises(Exception, match="lost before the commit"):
+            crash_before_commit(make_job(spark, name, inbox, output))
+        deliver(small, inbox, 2)
+        return make_job(spark, name, inbox, output).catch_up()
+
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        yield {name: pool.submit(ride, name, tmp_path_factory.mktemp(name)) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_result_equals_that_of_one_batch(after_a_rough_ride, small, name):
+    expected = run_sql(small, stated_sql(f"stream_{name}"))
+    assert_rows(after_a_rough_ride[name].result().select(expected.column_names), expected)
 
 
 def test_scoring_matches_batch_scoring_and_keeps_to_one_model(spark, small, tmp_path):
