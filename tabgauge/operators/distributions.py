@@ -7,12 +7,19 @@ are read off running totals of the value counts, which stay distributed.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import commonest, finite, total
-from tabgauge.operators.counts import groups_of
-from tabgauge.operators.reshape import CURRENT, REFERENCE, aggregate_columns, melt, named, union_all
+from tabgauge.operators.counts import groups_of, value_counts
+from tabgauge.operators.reshape import (
+    CURRENT,
+    REFERENCE,
+    aggregate_columns,
+    named,
+    per_side,
+    small_table,
+)
 from tabgauge.scale.joins import join_lookup
 from tabgauge.scale.ordering import running_totals
 from tabgauge.scale.reuse import materialize
@@ -22,6 +29,8 @@ WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 HISTOGRAM_BINS = 20
 
+Span = tuple[float, float]
+
 
 def fences(q1: Column, q3: Column) -> tuple[Column, Column]:
     """The limits beyond which a box plot draws values as outliers."""
@@ -115,57 +124,63 @@ def histogram(
     Every histogram comes twice: with ``edges`` spanning the side's ``own`` range, which shows its
     shape best, and the ``shared`` range of both sides, which makes their bins comparable.
     """
-    sides = {REFERENCE: reference, CURRENT: current}
-    ranges = materialize(_histogram_ranges(sides, names))
-    cells = union_all(
-        melt(table, {name: finite(name) for name in names}, [F.lit(side).alias("side")])
-        for side, table in sides.items()
-    ).where(F.col("value").isNotNull())
-
-    def bin_within(edges: str) -> Column:
-        low, high = F.col(f"{edges}.low"), F.col(f"{edges}.high")
-        place = F.try_divide(bins * (F.col("value") - low), high - low)
-        return (F.floor(F.least(place, F.lit(bins - 1))) + 1).cast("int").alias(edges)
-
-    key = ["side", "column_name"]
-    each_kind = F.create_map(F.lit("own"), "own", F.lit("shared"), "shared")
-    filled = (
-        cells.join(F.broadcast(ranges), key)
-        .groupBy(*key, bin_within("own"), bin_within("shared"))
-        .count()
-        .select(*key, F.explode(each_kind).alias("edges", "bin"), "count")
-        .groupBy("edges", *key, "bin")
-        .agg(F.sum("count").alias("n"))
-    )
-    low, width = F.col("range.low"), F.col("range.high") - F.col("range.low")
-    every_bin = (
-        ranges.select(*key, F.explode(each_kind).alias("edges", "range"))
+
+    def extremes(name: str) -> dict[str, Column]:
+        return {"low": F.min(finite(name)), "high": F.max(finite(name))}
+
+    measured = per_side(lambda rows: aggregate_columns(rows, names, extremes), reference, current)
+    own = {(side, name): ends for side, name, *ends in measured.dropna().collect()}
+    ranges = {}
+    for (side, name), ends in own.items():
+        both = [*own.get((REFERENCE, name), ()), *own.get((CURRENT, name), ())]
+        ranges[side, name] = {"own": _span(ends), "shared": _span(both)}
+
+    spans = [
+        {"edges": edges, "side": side, "column_name": name, "low": low, "high": high}
+        for (side, name), kinds in ranges.items()
+        for edges, (low, high) in kinds.items()
+    ]
+    schema = "edges string, side string, column_name string, low double, high double"
+    low, width = F.col("low"), F.col("high") - F.col("low")
+    rows = (
+        small_table(reference.sparkSession, spans, schema)
         .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
         .withColumn("lo", low + (F.col("bin") - 1) * width / bins)
         .withColumn("hi", low + F.col("bin") * width / bins)
-        .drop("range")
+        .withColumn("n", F.lit(0))
+    )
+    for side, table in ((REFERENCE, reference), (CURRENT, current)):
+        if of_side := {name: ranges[side, name] for name in names if (side, name) in ranges}:
+            counted = _count_in_bins(table, of_side, bins).withColumn("side", F.lit(side))
+            rows = rows.unionByName(counted, allowMissingColumns=True)
+    return rows.groupBy("edges", "side", "column_name", "bin").agg(
+        F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n")
     )
-    return every_bin.join(F.broadcast(filled), ["edges", *key, "bin"], "left").fillna({"n": 0})
 
 
-def _histogram_ranges(sides: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
-    """The ``own`` and ``shared`` range of each side and column that has values."""
+def _span(ends: Sequence[float]) -> Span:
+    """The range that covers all of these values; a single value gets a range of width 1."""
+    low, high = min(ends), max(ends)
+    return (low - 0.5, high + 0.5) if low == high else (low, high)
 
-    def extremes(name: str) -> dict[str, Column]:
-        return {"low": F.min(finite(name)), "high": F.max(finite(name))}
 
-    def widened(low: Column, high: Column) -> Column:
-        margin = F.when(low == high, 0.5).otherwise(0.0)
-        return F.struct((low - margin).alias("low"), (high + margin).alias("high"))
+def _count_in_bins(table: DataFrame, ranges: dict[str, dict[str, Span]], bins: int) -> DataFrame:
+    """Count every value in its own and its shared bin at once, as two digits of one number."""
 
-    own = union_all(
-        aggregate_columns(table, names, extremes).withColumn("side", F.lit(side))
-        for side, table in sides.items()
-    )
-    both = Window.partitionBy("column_name")
-    return own.where(F.col("low").isNotNull()).select(
-        "side",
-        "column_name",
-        widened(F.col("low"), F.col("high")).alias("own"),
-        widened(F.min("low").over(both), F.max("high").over(both)).alias("shared"),
+    def bin_of(name: str, edges: str) -> Column:
+        low, high = ranges[name][edges]
+        place = F.try_divide(bins * (finite(name) - low), F.lit(high - low))
+        return F.floor(F.least(place, F.lit(bins - 1)))
+
+    codes = {
+        name: F.when(finite(name).isNotNull(), bins * bin_of(name, "own") + bin_of(name, "shared"))
+        for name in ranges
+    }
+    code = F.col("value")
+    digits = F.create_map(F.lit("own"), F.floor(code / bins), F.lit("shared"), code % bins)
+    return (
+        value_counts(table, codes)
+        .where(code.isNotNull())
+        .select("column_name", "n", F.explode(digits).alias("edges", "bin"))
+        .withColumn("bin", (F.col("bin") + 1).cast("int"))
     )

@@ -1,4 +1,4 @@
-"""Approximate profiles and drift scores from summaries whose size does not grow with the data.
+"""Approximate profiles from summaries whose size does not grow with the data.
 
 Every row is read, but only sketches are shuffled: KLL for quantiles (rank error about 0.15%),
 HyperLogLog for distinct counts (standard error 0.8%) and frequent items (error under 0.1% of the
@@ -7,26 +7,14 @@ rows). Sketches are merged in two steps, so that no task has to merge one from e
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgauge.functions.columns import array_literal, column, finite, total
 from tabgauge.functions.times import utc_day
-from tabgauge.functions.verdicts import holds
-from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_text
-from tabgauge.operators.drift import MIN_STD, in_deviations
-from tabgauge.operators.reshape import (
-    CURRENT,
-    REFERENCE,
-    aggregate_columns,
-    column_names,
-    melt,
-    named,
-    per_side,
-)
-from tabgauge.scale.reuse import materialize
+from tabgauge.operators.reshape import aggregate_columns, column_names, melt
 
 KLL_K = 2048
 HLL_LG_K = 14
@@ -35,8 +23,6 @@ MERGE_SHARDS = 256
 
 PROFILE_QUANTILES = {"p03": 0.03, "q1": 0.25, "median": 0.5, "q3": 0.75, "p97": 0.97}
 FREQUENT_SHARE = 0.01
-CDF_POINTS = 1000
-BINS_PER_E_FOLD = 200
 
 
 def summarize(table: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -133,50 +119,6 @@ def approx_frequent_values(
     )
 
 
-def approx_drift(
-    reference: DataFrame,
-    current: DataFrame,
-    names: Sequence[str],
-    threshold: float = Limits.drift_distance,
-) -> DataFrame:
-    """Estimate each column's ``ks`` statistic and ``wasserstein`` score, both to within 0.01.
-
-    The first is the largest gap between the sides' quantile sketches. The second depends on how
-    far away the rare values are, which such sketches forget, so it takes a second pass.
-    """
-    summaries = materialize(per_side(lambda table: summarize(table, names), reference, current))
-    in_reference, in_current = F.col("side") == REFERENCE, F.col("side") == CURRENT
-    columns = summaries.groupBy("column_name").agg(
-        F.sum(F.when(in_reference, F.col("n"))).alias("n_ref"),
-        F.sum(F.when(in_current, F.col("n"))).alias("n_cur"),
-        F.max(F.when(in_reference, F.try_divide("sum", "n"))).alias("centre"),
-    )
-
-    ranks = [(i + 0.5) / CDF_POINTS for i in range(CDF_POINTS)]
-    steps = summaries.select(
-        "side", "column_name", F.explode(_quantiles_at(ranks)).alias("value"), F.lit(1).alias("n")
-    )
-    ks = _with_gap(steps).groupBy("column_name").agg(F.max("gap").alias("ks"))
-
-    cells = per_side(lambda table: melt(table, {c: finite(c) for c in names}), reference, current)
-    spread = F.sum(F.when(in_reference, F.col("squares"))) / F.sum(F.when(in_reference, F.col("n")))
-    score = in_deviations(total(F.col("gap") * F.col("width")), F.sqrt(spread))
-    wasserstein = (
-        _with_gap(_gather_in_bins(cells.dropna().join(F.broadcast(columns), "column_name")))
-        .groupBy("column_name")
-        .agg(score.alias("wasserstein"))
-    )
-
-    comparable = (F.col("n_ref") > 0) & (F.col("n_cur") > 0)
-    scores = {name: F.when(comparable, F.col(name)) for name in ("ks", "wasserstein")}
-    scores["drifted"] = holds(scores["wasserstein"] >= threshold)
-    return (
-        columns.join(F.broadcast(ks), "column_name", "left")
-        .join(F.broadcast(wasserstein), "column_name", "left")
-        .select("column_name", "n_ref", "n_cur", *named(scores))
-    )
-
-
 def _shard() -> Column:
     return F.spark_partition_id() % MERGE_SHARDS
 
@@ -184,29 +126,3 @@ def _shard() -> Column:
 def _quantiles_at(ranks: Sequence[float]) -> Column:
     wanted = array_literal(ranks, T.DoubleType())
     return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("quantiles", wanted))
-
-
-def _gather_in_bins(cells: DataFrame) -> DataFrame:
-    """Stand in for each side's values by the means of bins that widen away from the centre.
-
-    A value moves by a small fraction of its distance from the centre, so the earth mover's
-    distance changes by about that fraction of a standard deviation. The bins grow geometrically,
-    which bounds their number: a few thousand in practice, under 300,000 for any doubles.
-    """
-    deviation = F.col("value") - F.col("centre")
-    place = F.floor(BINS_PER_E_FOLD * F.asinh(deviation / MIN_STD))
-    return cells.groupBy("side", "column_name", place.alias("bin")).agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("value"),
-        F.sum(deviation * deviation).alias("squares"),
-    )
-
-
-def _with_gap(steps: DataFrame) -> DataFrame:
-    """Add the ``gap`` between the sides' distribution functions, and the ``width`` it lasts for."""
-    in_order = Window.partitionBy("column_name").orderBy("value")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weights = [F.when(F.col("side") == s, F.col("n")).otherwise(0) for s in (REFERENCE, CURRENT)]
-    p, q = (F.try_divide(F.sum(n).over(in_order), F.sum(n).over(whole)) for n in weights)
-    width = F.lead("value").over(in_order) - F.col("value")
-    return steps.withColumns({"gap": F.abs(p - q), "width": width})

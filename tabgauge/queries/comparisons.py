@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabgauge.operators import drift, monitoring, sketches
+from tabgauge.operators import drift, monitoring, screening
 from tabgauge.operators import mean_shift as shifts
 from tabgauge.operators.counts import as_numbers, as_text, paired_counts
 from tabgauge.operators.splits import ordered_sides
@@ -80,7 +80,7 @@ def drift_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_drift(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap screen of the measurements for drift."""
-    return sketches.approx_drift(*both_sides(spark, folder), MEASUREMENTS)
+    return screening.approx_drift(*both_sides(spark, folder), MEASUREMENTS)
 
 
 def weekly_drift_alerts(spark: SparkSession, folder: str) -> DataFrame:

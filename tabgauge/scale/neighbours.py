@@ -25,8 +25,9 @@ from tabgauge.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MIN_CELL_POINTS = 2_000
-MAX_CELL_POINTS = 500_000
+MIN_CELL_POINTS = 4_000
+MAX_CELL_POINTS = 1_000_000
+MAX_TASKS = 2**16
 SAMPLES_PER_CELL = 256
 LEVELS_PER_PASS = 10
 # A tree this deep takes 56 MB, which bounds what is broadcast. Beyond it, cells just get bigger.
@@ -47,10 +48,9 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, n_points:
     keyed = points.withColumn("tiebreaker", F.hash(*points.columns))
     cells = _cut_space(keyed, axes, n_points)
     tree = _share(points, cells)
-    tasks = min(2**cells.depth, max(shuffle_partitions(points), n_points // MAX_CELL_POINTS))
 
     def per_cell(rows: DataFrame, search: partial, schema: str) -> DataFrame:
-        grouped = rows.repartitionById(tasks, "cell").groupBy("cell")
+        grouped = rows.repartitionById(min(2**cells.depth, MAX_TASKS), "cell").groupBy("cell")
         return grouped.applyInArrow(lambda cell: search(cell), schema)
 
     placed = _with_cell(keyed, axes, tree)

@@ -22,7 +22,7 @@ from tabgauge.functions.times import ordinal
 from tabgauge.scale.reuse import materialize, shuffle_partitions
 
 BUCKET = "_bucket"
-BUCKETS_PER_TASK = 4
+BUCKETS_PER_TASK = 16
 BUCKETS_PER_PART = 32
 MIN_BUCKETS, MAX_BUCKETS = 32, 2**14
 MIN_BUCKET_ROWS, MAX_BUCKET_ROWS = 20_000, 1_000_000

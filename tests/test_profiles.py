@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabgauge.operators import association, distributions, drift, profile, sketches
+from tabgauge.operators import association, distributions, drift, profile, screening, sketches
 from tabgauge.operators.counts import as_numbers, paired_counts, value_counts
 from tabgauge.sources.tables import write_report
 from tests.comparing import assert_rows, keyed
@@ -113,17 +113,17 @@ def test_approximate_drift_is_close_to_the_exact_scores(table):
     sides = as_table(table, shapes(1, 30_000)), as_table(table, shapes(3, 12_000))
     counts = paired_counts(*sides, as_numbers(SHAPES))
     ks, exact = (keyed(test(counts), "column_name") for test in (drift.ks_test, drift.wasserstein))
-    found = keyed(sketches.approx_drift(*sides, SHAPES), "column_name")
+    found = keyed(screening.approx_drift(*sides, SHAPES), "column_name")
     for name in SHAPES:
         assert (found[name].n_ref, found[name].n_cur) == (ks[name].n_ref, ks[name].n_cur)
-        assert found[name].ks == pytest.approx(ks[name].statistic, abs=0.006)
+        assert found[name].ks == pytest.approx(ks[name].statistic, abs=0.004)
         assert found[name].wasserstein == pytest.approx(exact[name].score, abs=0.01)
 
 
 def test_sketches_of_columns_without_values(table):
     nothing, something = table("x double", []), table("x double", [1.0, math.nan])
     assert_rows(sketches.approx_numeric_profile(nothing, ["x"]), [("x", 0, 0, *[None] * 7)])
-    assert_rows(sketches.approx_drift(nothing, something, ["x"]), [("x", 0, 1, None, None, False)])
+    assert_rows(screening.approx_drift(nothing, something, ["x"]), [("x", 0, 1, None, None, False)])
 
 
 def test_frequent_values_stand_out_from_many_rare_ones(table):
