@@ -112,6 +112,8 @@ def fit_forest(
 
 def fit_forests(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings]) -> list[Classifier]:
     """Fit one forest per setting, all from the same counts of the usable rows."""
+    if not roles.numeric:
+        raise ValueError("A forest needs at least one numeric feature")
     rows = usable_rows(table, roles)
     label = column(roles.label).alias("_label")
     name = F.col("_label").cast("string")

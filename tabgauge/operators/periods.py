@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgauge.operators.drift import in_deviations
-from tabgauge.scale.ordering import BUCKET, Ranges
+from tabgauge.scale.ordering import BUCKET, EARLIER_ROWS, Ranges
 from tabgauge.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -49,7 +49,7 @@ def _openings(rows: DataFrame, ranges: Ranges) -> DataFrame:
     """Tell every range where each period's distribution function stands when the range begins."""
     series = ["column_name", "period"]
     bucket = F.col(BUCKET)
-    earlier = Window.partitionBy(series).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(series).orderBy(BUCKET).rowsBetween(*EARLIER_ROWS)
     whole = Window.partitionBy(series)
     filled = rows.groupBy(*series, BUCKET).agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("value")).alias("sum")

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabgauge.operators.forest import fit_forest
 from tabgauge.queries.flowers import (
     DESCRIPTIONS,
     LABEL,
     MEASURED,
     MEASUREMENTS,
+    MODEL_ROLES,
     READING,
     RECEIVED,
     SITE,
     feed,
     specimens,
 )
-from tabgauge.queries.jobs import save_specimen_model
 from tabgauge.scale.reuse import new_folder
 from tabgauge.streaming import ingest, models, monitors
 
@@ -28,8 +29,9 @@ def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading once, classified on arrival by the saved forest."""
-    stream, model_path = feed(spark, folder, "readings"), save_specimen_model(spark, folder)
-    return ingest.score_readings(stream, model_path, READING, [RECEIVED], _output(spark)).catch_up()
+    stream, output = feed(spark, folder, "readings"), _output(spark)
+    fit_forest(specimens(spark, folder), MODEL_ROLES).save(spark, f"{output}/model")
+    return ingest.score_readings(stream, f"{output}/model", READING, [RECEIVED], output).catch_up()
 
 
 def stream_drift_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,16 +84,11 @@ def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the forest, then load it and classify every reading."""
-    model = Classifier.load(spark, save_specimen_model(spark, folder))
-    distinct = readings(spark, folder).select(READING, LABEL, *MEASUREMENTS).distinct()
-    return model.predict(distinct).drop(*MEASUREMENTS)
-
-
-def save_specimen_model(spark: SparkSession, folder: str) -> str:
-    """Fit the forest on all usable specimens, and return where it was saved."""
     path = new_folder(spark, "model")
     fit_forest(specimens(spark, folder), MODEL_ROLES).save(spark, path)
-    return path
+    model = Classifier.load(spark, path)
+    distinct = readings(spark, folder).select(READING, LABEL, *MEASUREMENTS).distinct()
+    return model.predict(distinct).drop(*MEASUREMENTS)
 
 
 def _experiment(spark: SparkSession) -> training.Experiment:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,11 @@ BUCKETS_PER_PART = 32
 MIN_BUCKETS, MAX_BUCKETS = 32, 2**14
 MIN_BUCKET_ROWS, MAX_BUCKET_ROWS = 20_000, 1_000_000
 SAMPLES_PER_BUCKET = 32
-MAX_KEYS_SORTED_TOGETHER = 100_000
+# A table that was counted and has no more rows than this needs no cutting.
+MAX_ROWS_SORTED_TOGETHER = 250_000
+
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -113,40 +117,19 @@ def running_totals(
     and ``<weight>_total`` (its sum over the group). Set ``ties`` if a key may occur in several
     rows of a group. The table is read more than once, so materialize it first if it is costly.
     """
-    rows = Ranges.sample(table, F.col(key), by).assign(table)
-    groups = [column(name) for name in by]
-
-    # Each bucket gets an opening row that stands for everything in the buckets before it.
-    buckets = Window.partitionBy(*groups).orderBy(BUCKET)
-    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
-    whole = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = (
-        rows.groupBy(*groups, BUCKET)
-        .agg(F.max(key).alias(key), *[F.sum(weight).alias(weight) for weight in weights])
-        .select(
-            *groups,
-            BUCKET,
-            F.lit(True).alias("_opening"),
-            F.max(key).over(earlier).alias(key),
-            *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(w) for w in weights],
-            *[F.sum(w).over(whole).alias(f"{w}_total") for w in weights],
-        )
-    )
+    groups, n_rows = [column(name) for name in by], table.count()
+    if n_rows <= MAX_ROWS_SORTED_TOGETHER:
+        walk = Window.partitionBy(*groups).orderBy(key)
+        totals = {f"{w}_total": F.sum(w).over(walk.rowsBetween(*ALL_ROWS)) for w in weights}
+        return table.withColumns(totals | _looking_back(walk, key, weights, ties))
 
+    rows = Ranges.sample(table, F.col(key), by, n_rows).assign(table)
     walk = Window.partitionBy(BUCKET, *groups).orderBy(F.desc_nulls_last("_opening"), key)
-    passed = walk.rowsBetween(Window.unboundedPreceding, -1)
-    peers = walk.rangeBetween(Window.currentRow, Window.currentRow)
-    added = {f"previous_{key}": F.lag(key).over(walk)}
-    for weight in weights:
-        added[f"{weight}_total"] = F.first(f"{weight}_total").over(passed)
-        added[f"{weight}_before"] = (
-            F.sum(weight).over(walk) - F.sum(weight).over(peers)
-            if ties
-            else F.sum(weight).over(passed)
-        )
+    passed = walk.rowsBetween(*EARLIER_ROWS)
+    totals = {f"{w}_total": F.first(f"{w}_total").over(passed) for w in weights}
     return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns(added)
+        rows.unionByName(_openings(rows, groups, key, weights), allowMissingColumns=True)
+        .withColumns(totals | _looking_back(walk, key, weights, ties))
         .where(F.col("_opening").isNull())
         .drop(BUCKET, "_opening")
     )
@@ -203,9 +186,39 @@ def coarsen(table: DataFrame, name: str, n_parts: int, n_rows: int) -> DataFrame
     return ranges.assign(table).withColumn(name, coarse).drop(BUCKET)
 
 
+def _openings(rows: DataFrame, groups: list[Column], key: str, weights: Sequence[str]) -> DataFrame:
+    """A first row for each bucket, which stands for all earlier buckets and knows the totals."""
+    buckets = Window.partitionBy(*groups).orderBy(BUCKET)
+    earlier, whole = buckets.rowsBetween(*EARLIER_ROWS), buckets.rowsBetween(*ALL_ROWS)
+    return (
+        rows.groupBy(*groups, BUCKET)
+        .agg(F.max(key).alias(key), *[F.sum(w).alias(w) for w in weights])
+        .select(
+            *groups,
+            BUCKET,
+            F.lit(True).alias("_opening"),
+            F.max(key).over(earlier).alias(key),
+            *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(w) for w in weights],
+            *[F.sum(w).over(whole).alias(f"{w}_total") for w in weights],
+        )
+    )
+
+
+def _looking_back(
+    walk: WindowSpec, key: str, weights: Sequence[str], ties: bool
+) -> dict[str, Column]:
+    def before(weight: str) -> Column:
+        if ties:
+            peers = walk.rangeBetween(Window.currentRow, Window.currentRow)
+            return F.sum(weight).over(walk) - F.sum(weight).over(peers)
+        return F.coalesce(F.sum(weight).over(walk.rowsBetween(*EARLIER_ROWS)), F.lit(0))
+
+    return {f"previous_{key}": F.lag(key).over(walk)} | {f"{w}_before": before(w) for w in weights}
+
+
 def _key_at(keys: DataFrame, position: int, n_keys: int) -> Row:
     """The key at a position, counted from 1, found by narrowing down to the bucket holding it."""
-    while n_keys > MAX_KEYS_SORTED_TOGETHER:
+    while n_keys > MAX_ROWS_SORTED_TOGETHER:
         ranges = Ranges.sample(keys, F.col("key"), n_rows=n_keys)
         offsets = _bucket_offsets(ranges.assign(keys), ranges)
         bucket = bisect_left(offsets, position) - 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabgauge.operators import association, integrity, outliers, predictive_power, train_test
 from tabgauge.plans import suites
 from tabgauge.roles import Roles
+from tabgauge.scale import neighbours
 from tests.comparing import assert_rows, keyed
 
 ROLES = Roles("row.id", "the label", ("a (cm)", "b.c"), ("kind",), ("free text",), "seen at")
@@ -128,7 +129,8 @@ def test_redundant_features_are_found(table):
         assert (row.score, row.status) == expected
 
 
-def test_outlier_probabilities_match_brute_force(table):
+def test_outlier_probabilities_match_brute_force(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 500)
     points = np.random.default_rng(5).standard_t(3, size=(4500, 3))
     rows = [(i, *point, 1.0) for i, point in enumerate(points.tolist())]
     copies = [(5000 + i, *rows[0][1:]) for i in range(2000)]

@@ -1,11 +1,13 @@
 """Every query whose result SQL can state gives the same rows as DuckDB."""
 
 import inspect
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
+from tabgauge.operators import predictive_power
 from tabgauge.queries import (
     checks,
     comparisons,
@@ -16,6 +18,7 @@ from tabgauge.queries import (
     profiles,
     stated_sql,
 )
+from tabgauge.scale import joins, ordering
 from tests import awkward
 from tests.comparing import assert_rows, run_sql
 
@@ -28,11 +31,18 @@ QUERIES = {
 }
 
 
-@pytest.fixture(scope="module", params=["as_given", "skewed", "degenerate"])
-def folder(request, small, tmp_path_factory) -> str:
-    if request.param == "as_given":
-        return small
-    return getattr(awkward, request.param)(small, tmp_path_factory.mktemp(request.param))
+@pytest.fixture(scope="module", params=["as given", "degenerate", "skewed and treated as large"])
+def folder(request, small, tmp_path_factory) -> Iterator[str]:
+    if request.param == "as given":
+        yield small
+    elif request.param == "degenerate":
+        yield awkward.degenerate(small, tmp_path_factory.mktemp("degenerate"))
+    else:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(ordering, "MAX_ROWS_SORTED_TOGETHER", 20)
+            patch.setattr(joins, "BROADCAST_BYTES", -1)
+            patch.setattr(predictive_power, "MAX_IDENTIFIERS_SHUFFLED", 0)
+            yield awkward.skewed(small, tmp_path_factory.mktemp("skewed"))
 
 
 @pytest.fixture(scope="module")

@@ -14,13 +14,19 @@ from tabgauge.scale.threads import concurrently
 from tests.comparing import assert_rows
 
 
+@pytest.fixture(params=["whole", "in buckets"])
+def both_ways(request, monkeypatch) -> None:
+    if request.param == "in buckets":
+        monkeypatch.setattr(ordering, "MAX_ROWS_SORTED_TOGETHER", 0)
+
+
 def all_distances(points: np.ndarray) -> np.ndarray:
     distances = np.abs(points[:, None] - points).clip(0, 1).sum(axis=2)
     np.fill_diagonal(distances, np.inf)
     return distances
 
 
-def test_running_totals_with_a_hot_group_ties_and_nulls(table):
+def test_running_totals_with_a_hot_group_ties_and_nulls(table, both_ways):
     draw = random.Random(1)
     groups = ["hot"] * 400 + [None] * 60 + [f"g{i % 70}" for i in range(200)]
     rows = [(g, draw.choice([None, *range(150)]), draw.randrange(5)) for g in groups]
@@ -34,7 +40,7 @@ def test_running_totals_with_a_hot_group_ties_and_nulls(table):
     assert_rows(found.select("g", "k", "w_before", "w_total"), expected)
 
 
-def test_previous_key_crosses_buckets(spark):
+def test_previous_key(spark, both_ways):
     rows = spark.range(500).select((F.col("id") % 2).alias("g"), "id")
     found = ordering.running_totals(rows, ["g"], "id").select("id", "previous_id")
     assert_rows(found, [(i, i - 2 if i > 1 else None) for i in range(500)])
@@ -51,7 +57,7 @@ def test_a_hot_group_is_spread_over_the_buckets_and_small_ones_are_not(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 1234, 2000, 2001, 3000])
 def test_first_rows_are_found_by_narrowing(spark, monkeypatch, count):
-    monkeypatch.setattr(ordering, "MAX_KEYS_SORTED_TOGETHER", 50)
+    monkeypatch.setattr(ordering, "MAX_ROWS_SORTED_TOGETHER", 50)
     rows = spark.range(3000).withColumn("a", F.nullif(F.col("id") % 3, F.lit(1)))
     first = rows.where(ordering.among_first(rows, ["a", "id"], count, 3000))
     in_order = [*range(0, 3000, 3), *range(2, 3000, 3), *range(1, 3000, 3)]
@@ -59,7 +65,7 @@ def test_first_rows_are_found_by_narrowing(spark, monkeypatch, count):
 
 
 def test_an_order_that_is_all_ties_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "MAX_KEYS_SORTED_TOGETHER", 50)
+    monkeypatch.setattr(ordering, "MAX_ROWS_SORTED_TOGETHER", 50)
     with pytest.raises(ValueError, match="unique column"):
         ordering.among_first(spark.range(99).select(F.lit(1).alias("a")), ["a"], 5, 99)
 
