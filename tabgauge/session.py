@@ -10,7 +10,7 @@ DEFAULT_SETTINGS = {
     # Spark then removes an intermediate result's checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A suite runs several hundred distinct stages, far more than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site per expression dominates the time to build wide aggregations.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
