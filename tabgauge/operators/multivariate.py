@@ -69,5 +69,5 @@ def _held_out_auc(cells: DataFrame, n_fitted: list[int], seed: int) -> float:
         checkpointInterval=-1,
     )
     model = learner.fit(cells.where(~F.col("_held")).withColumn("_weight", F.col("n") * row_weight))
-    judge = BinaryClassificationEvaluator(labelCol="_side", weightCol="n", numBins=0)
-    return judge.evaluate(model.transform(cells.where("_held")))
+    evaluator = BinaryClassificationEvaluator(labelCol="_side", weightCol="n", numBins=0)
+    return evaluator.evaluate(model.transform(cells.where("_held")))

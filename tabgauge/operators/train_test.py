@@ -141,7 +141,7 @@ def feature_drift(
     kinds = {of_numbers: numeric, of_categories: categorical}
     parts = concurrently(train.sparkSession, [score for score, names in kinds.items() if names])
     scores = union_all(p.select("column_name", "method", "n_ref", "n_cur", "score") for p in parts)
-    return _judge_drift(scores, max_score)
+    return _with_drift_status(scores, max_score)
 
 
 def label_drift(
@@ -149,10 +149,10 @@ def label_drift(
 ) -> DataFrame:
     """Score how far the class mix differs, by Cramer's V."""
     scores = cramers_v_drift(paired_counts(train, test, as_text([label])))
-    return _judge_drift(scores.drop("column_name"), max_score)
+    return _with_drift_status(scores.drop("column_name"), max_score)
 
 
-def _judge_drift(scores: DataFrame, max_score: float) -> DataFrame:
+def _with_drift_status(scores: DataFrame, max_score: float) -> DataFrame:
     score = F.col("score")
     status = F.when(score.isNull(), SKIPPED).when(score < max_score, PASS).otherwise(FAIL)
     renamed = scores.withColumnsRenamed({"n_ref": "n_train", "n_cur": "n_test"})

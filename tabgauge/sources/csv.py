@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from tabgauge.functions.columns import column
 from tabgauge.scale.ordering import with_row_number
-from tabgauge.scale.reuse import materialize
+from tabgauge.scale.reuse import materialize, new_folder
 from tabgauge.sources import files
+from tabgauge.sources.tables import write_report
 
 # RFC 4180 quoting. Spark's defaults would trim text, treat backslashes and NUL specially and
 # cut timestamps to milliseconds.
@@ -60,15 +61,16 @@ def load_or_build(
 def import_csv(spark: SparkSession, path: str, index: str, multi_line: bool = False) -> DataFrame:
     """Read anyone's CSV files with a header, inferring the types from all of their lines.
 
-    If they have no column named ``index``, one is added that numbers the rows in file order.
+    If they have no column named ``index``, one is added that numbers the rows in file order. The
+    result is a Parquet copy in the shared folder, so the text is not parsed again by every check.
     """
     table = spark.read.options(**DIALECT, inferSchema=True, multiLine=multi_line).csv(path)
-    if index in table.columns:
-        return materialize(table)
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_arrival": F.monotonically_increasing_id(),
-    }
-    numbered, _ = with_row_number(materialize(table.withColumns(place)), list(place), index)
-    return materialize(numbered.select(*map(column, [index, *table.columns])))
+    if index not in table.columns:
+        place = {
+            "_file": F.col("_metadata.file_path"),
+            "_block": F.col("_metadata.file_block_start"),
+            "_arrival": F.monotonically_increasing_id(),
+        }
+        numbered, _ = with_row_number(materialize(table.withColumns(place)), list(place), index)
+        table = numbered.select(*map(column, [index, *table.columns]))
+    return write_report(table, new_folder(spark, "imported"))

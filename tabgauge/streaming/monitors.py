@@ -67,13 +67,13 @@ def monitor_drift(
     )
     distance = F.when(F.get("ref_up_to", DRIFT_BINS) > 0, F.sqrt(divergence))
 
-    def judge(weeks: DataFrame) -> DataFrame:
+    def add_alerts(weeks: DataFrame) -> DataFrame:
         scored = weeks.join(F.broadcast(baseline), "column_name", "left").select(
             *key, "n", distance.alias("distance")
         )
         return scored.withColumn("alert", holds(F.col("distance") >= threshold))
 
-    return publish(counts, key, judge, output)
+    return publish(counts, key, add_alerts, output)
 
 
 def monitor_missing_values(
@@ -101,12 +101,13 @@ def monitor_missing_values(
     key = ["measured_day", "column_name"]
     alert = holds(share - F.col("ref_share") > max_rise)
 
-    def judge(days: DataFrame) -> DataFrame:
+    def add_alerts(days: DataFrame) -> DataFrame:
         return days.join(F.broadcast(baseline), "column_name").select(
             *key, "n_rows", "n_missing", share.alias("share"), "ref_share", alert.alias("alert")
         )
 
-    return publish(aggregate_columns(dated, features, gaps, ["measured_day"]), key, judge, output)
+    counts = aggregate_columns(dated, features, gaps, ["measured_day"])
+    return publish(counts, key, add_alerts, output)
 
 
 def monitor_mean_shift(
