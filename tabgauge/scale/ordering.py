@@ -79,7 +79,10 @@ class Ranges:
         return len(self.cuts) + 1
 
     def assign(self, table: DataFrame) -> DataFrame:
-        """Add ``BUCKET`` by binary search, one projection per step. Null keys get bucket 0."""
+        """Add ``BUCKET`` by binary search, one projection per step. Null keys get bucket 0.
+
+        Do not filter on it: Spark would push the filter below the steps, doubling it with each.
+        """
         table = table.withColumns({"_key": self.key, BUCKET: F.lit(0)})
         key, bucket = F.col("_key"), F.col(BUCKET)
         stride = self.n_buckets
@@ -94,15 +97,6 @@ class Ranges:
         """The key at which a bucket starts; null for the first bucket and beyond the last."""
         return F.get(array_literal(self.cuts, self.key_type), bucket - 1)
 
-    def holds(self, bucket: int) -> Column:
-        """Whether a non-null key falls in the bucket.
-
-        Filter by this rather than by ``BUCKET``: pushing that filter below the steps of the search
-        would double its size with each step.
-        """
-        low, high = (self.lower_edge(F.lit(edge)) for edge in (bucket, bucket + 1))
-        return (low.isNull() | (self.key >= low)) & (high.isNull() | (self.key < high))
-
 
 def running_totals(
     table: DataFrame,
@@ -220,11 +214,13 @@ def _key_at(keys: DataFrame, position: int, n_keys: int) -> Row:
     """The key at a position, counted from 1, found by narrowing down to the bucket holding it."""
     while n_keys > MAX_ROWS_SORTED_TOGETHER:
         ranges = Ranges.sample(keys, F.col("key"), n_rows=n_keys)
-        offsets = _bucket_offsets(ranges.assign(keys), ranges)
+        rows = ranges.assign(keys)
+        offsets = _bucket_offsets(rows, ranges)
         bucket = bisect_left(offsets, position) - 1
         if offsets[bucket + 1] - offsets[bucket] == n_keys:
             raise ValueError("Too many rows tie in this order; add a unique column to it")
-        keys = materialize(keys.where(ranges.holds(bucket)))
+        if_in_bucket = F.when(F.col(BUCKET) == bucket, F.array("key"))
+        keys = materialize(rows.select(F.explode(if_in_bucket).alias("key")))
         position, n_keys = position - offsets[bucket], offsets[bucket + 1] - offsets[bucket]
     return keys.orderBy("key").limit(position).agg(F.max("key")).first()[0]
 

@@ -100,6 +100,7 @@ class Neighbourhood:
         depth = max(len(points) // max(LEAF_SIZE, 2 * k), 1).bit_length() - 1
         self.points, self.k = points, k
         self.tree, self.members = KdTree.grow(points, tiebreakers, depth)
+        self.sizes = (self.members >= 0).sum(axis=1)
         # Indexed by axis, leaf and place in the leaf. Padding is NaN, which is near nothing.
         self.coordinates = np.where(self.members >= 0, points.T[:, self.members], np.nan).copy("C")
         self.lows = np.fmin.reduce(self.coordinates, axis=2)
@@ -143,13 +144,17 @@ class Neighbourhood:
         return nearest, distances
 
     def _within(self, queries: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
-        """Every query, point and distance for which the distance is within the query's radius."""
+        """Queries, points and distances that include each query's nearest within its radius."""
         rows, leaves = self.tree.leaves_within(queries, radius)
-        to_box = 0.0
+        nearest_corner = furthest_corner = 0.0
         for position, low, high in zip(queries.T, self.lows, self.highs):
-            at = position[rows]
-            to_box += np.maximum(low[leaves] - at, at - high[leaves]).clip(0, 1)
-        near = to_box <= radius[rows]
+            below, above = low[leaves] - position[rows], position[rows] - high[leaves]
+            nearest_corner += np.maximum(below, above).clip(0, 1)
+            furthest_corner -= np.minimum(below, above).clip(-1, 0)
+        # A leaf with enough points caps the radius, so a remote query does not gather everything.
+        radius, full = radius.copy(), self.sizes[leaves] > self.k
+        np.minimum.at(radius, rows[full], furthest_corner[full])
+        near = nearest_corner <= radius[rows]
         rows, leaves = rows[near], leaves[near]
 
         found = []
