@@ -19,8 +19,10 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def base_form(text: Column) -> Column:
     """The text's letters and numbers in lower case, or the text itself if it has none."""
-    stripped = F.lower(F.regexp_replace(text, f"{OTHER_CHARACTER}++", ""))
-    return F.when(_has_letter_or_number(text), stripped).otherwise(text)
+    stripped = F.regexp_replace(text, f"{OTHER_CHARACTER}++", "")
+    # The dotted capital I is the one letter whose lower case would bring back a combining mark.
+    lowered = F.lower(F.replace(stripped, F.lit("İ"), F.lit("i")))
+    return F.when(_has_letter_or_number(text), lowered).otherwise(text)
 
 
 def only_symbols(text: Column) -> Column:

@@ -63,9 +63,9 @@ def test_text_classes(table, test, matching, other):
 
 
 def test_base_form(table):
-    texts = ["Wet Meadow", "wet-meadow", "cre\u0300me", "CRÈME", "?!", "", None]
+    texts = ["Wet Meadow", "wet-meadow", "cre\u0300me", "CRÈME", "İZ", "?!", "", None]
     found = values(table("text string", texts), strings.base_form(F.col("text")))
-    assert found == ["wetmeadow", "wetmeadow", "creme", "crème", "?!", "", None]
+    assert found == ["wetmeadow", "wetmeadow", "creme", "crème", "iz", "?!", "", None]
 
 
 def test_number_formats(table):
