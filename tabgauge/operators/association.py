@@ -18,7 +18,7 @@ from tabgauge.functions.columns import array_literal, column, finite
 from tabgauge.functions.verdicts import fail_if
 from tabgauge.limits import Limits
 from tabgauge.operators.reshape import named, small_table, union_all
-from tabgauge.scale.joins import fits_broadcast, join_lookup
+from tabgauge.scale.joins import fits_broadcast, join_lookup, join_per_column
 from tabgauge.scale.ordering import running_totals
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
@@ -91,7 +91,7 @@ def cramers_v_matrix(table: DataFrame, names: Sequence[str]) -> DataFrame:
     n_a, n_b = (F.round(F.sum(1 / F.col(f"cells_{axis}"))).cast("long") for axis in ("x", "y"))
     strength = F.sqrt(F.try_divide(chi2 / n_all, F.least(n_a, n_b) - 1))
     scores = (
-        joined.join(F.broadcast(per_pair), ["a", "b"])
+        join_per_column(joined, per_pair, ["a", "b"])
         .groupBy("a", "b", "n_all")
         .agg(*named({"n_a": n_a, "n_b": n_b, "cramers_v": _clamp(strength, 0.0)}))
         .withColumnRenamed("n_all", "n")
@@ -152,7 +152,7 @@ def correlation_ratio(
     between = F.sum(n * F.pow(F.col("mean") - F.col("centre"), 2))
     ratio = F.sqrt(F.try_divide(between, between + F.sum(n * F.col("variance"))))
     scores = (
-        groups.join(F.broadcast(per_pair), ["a", "b"])
+        join_per_column(groups, per_pair, ["a", "b"])
         .groupBy("a", "b")
         .agg(F.sum(n).alias("n"), F.when(F.min("low") < F.max("high"), ratio).alias("score"))
     )
@@ -199,7 +199,7 @@ def _name_pairs(scores: DataFrame, names: Sequence[str], pairs: Sequence[Pair])
         for a, b in pairs
     ]
     every = small_table(scores.sparkSession, rows, "a int, b int, column_a string, column_b string")
-    return every.join(F.broadcast(scores), ["a", "b"], "left").drop("a", "b").fillna({"n": 0})
+    return join_per_column(every, scores, ["a", "b"], "left").drop("a", "b").fillna({"n": 0})
 
 
 def _clamp(score: Column, low: float) -> Column:

@@ -36,7 +36,8 @@ class FeatureBins:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], key: str, n_rows: int) -> "FeatureBins":
         """Place thresholds at the quantiles of a repeatable, bounded sample of finite rows."""
-        drawn = random_uniform([key], 0, "thresholds") < THRESHOLD_SAMPLE_ROWS / n_rows
+        # Rows that share a draw are copies, so no key can flood the sample.
+        drawn = random_uniform([key, *features], 0, "thresholds") < THRESHOLD_SAMPLE_ROWS / n_rows
         sample = rows.where(drawn).select([finite(name) for name in features]).distinct().toArrow()
         return cls({name: _thresholds(x.to_numpy()) for name, x in zip(features, sample.columns)})
 

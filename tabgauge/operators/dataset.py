@@ -12,6 +12,7 @@ from tabgauge.operators.counts import distinct_counts
 from tabgauge.operators.reshape import small_table
 from tabgauge.operators.splits import SEED
 from tabgauge.roles import Roles
+from tabgauge.scale.joins import join_per_column
 
 MAX_CATEGORIES = 100
 
@@ -80,16 +81,12 @@ def column_roles(
     )
     by_count = F.when(F.col("n_distinct") <= max_categories, "categorical").otherwise("text")
     role = F.coalesce("role", by_count)
-    return (
-        distinct_counts(table, table.columns)
-        .join(F.broadcast(columns), "column_name")
-        .select(
-            "column_name",
-            "column_no",
-            "n_distinct",
-            role.alias("role"),
-            role.isin("numeric", "categorical").alias("is_feature"),
-        )
+    return join_per_column(distinct_counts(table, table.columns), columns).select(
+        "column_name",
+        "column_no",
+        "n_distinct",
+        role.alias("role"),
+        role.isin("numeric", "categorical").alias("is_feature"),
     )
 
 

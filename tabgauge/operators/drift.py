@@ -22,6 +22,7 @@ from tabgauge.functions.verdicts import holds
 from tabgauge.limits import Limits
 from tabgauge.operators.counts import count_both, counts_by_kind, groups_of
 from tabgauge.operators.reshape import named, union_all
+from tabgauge.scale.joins import join_per_column
 from tabgauge.scale.ordering import running_totals
 
 MIN_STD = 0.001
@@ -277,7 +278,7 @@ def _with_column_totals(counts: DataFrame) -> DataFrame:
     per_column = counts.groupBy("column_name").agg(
         F.sum("n_ref").alias("n_ref_total"), F.sum("n_cur").alias("n_cur_total")
     )
-    return counts.join(F.broadcast(per_column), "column_name")
+    return join_per_column(counts, per_column)
 
 
 def _compare_in_order(

@@ -17,7 +17,7 @@ from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_text, distinct_counts, value_counts
 from tabgauge.operators.distributions import outside
 from tabgauge.operators.reshape import aggregate_columns, column_names, melt
-from tabgauge.scale.joins import join_lookup
+from tabgauge.scale.joins import join_lookup, join_per_column
 from tabgauge.scale.reuse import materialize
 
 USUAL_LENGTH_QUANTILES = (0.03, 0.97)
@@ -67,7 +67,7 @@ def mixed_nulls(table: DataFrame, names: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
     )
     per_column = spellings.groupBy("column_name").agg(F.count("*").alias("n_spellings"))
-    return spellings.join(F.broadcast(per_column), "column_name").withColumn(
+    return join_per_column(spellings, per_column).withColumn(
         "status", fail_if(F.col("n_spellings") > 1)
     )
 
@@ -149,7 +149,7 @@ def string_length_outliers(table: DataFrame, names: Sequence[str], index: str) -
         )
     )
     return (
-        lengths.join(F.broadcast(bounds), "column_name")
+        join_per_column(lengths, bounds)
         .where(outside(F.col("n_chars"), F.col("lower_bound"), F.col("upper_bound")))
         .withColumn("status", F.lit(WARN))
     )

@@ -11,6 +11,7 @@ from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_numbers, paired_counts
 from tabgauge.operators.drift import wasserstein
 from tabgauge.operators.reshape import aggregate_columns, named, union_all
+from tabgauge.scale.joins import join_per_column
 from tabgauge.scale.reuse import materialize
 
 
@@ -68,7 +69,7 @@ def shift_and_distance(
     verdicts = scores.select(
         F.col("column_name").alias("feature"), F.col("score").alias("distance"), "drifted"
     )
-    return mean_shift(reference, current, features).join(F.broadcast(verdicts), "feature")
+    return join_per_column(mean_shift(reference, current, features), verdicts, "feature")
 
 
 def mean_shift_by_class(
@@ -96,8 +97,8 @@ def mean_shift_by_class(
         "within_effect": F.coalesce(cur_share * (cur_mean - ref_mean), F.lit(0.0)),
     }
     return (
-        classes.where(F.col("n_ref") + F.col("n_cur") > 0)
-        .join(F.broadcast(per_feature), "feature")
+        join_per_column(classes, per_feature, "feature")
+        .where(F.col("n_ref") + F.col("n_cur") > 0)
         .select("feature", column(label), *named(effects))
     )
 

@@ -32,11 +32,12 @@ def multivariate_drift(
     If they cannot, the ``auc`` on held-out rows is about 0.5 and the ``score`` about 0. The sides
     are balanced by weights rather than by sampling, so every row with finite features is used.
     """
+    identity = [roles.index, *roles.numeric]
     rows = union_all(
         table.where(all_finite(roles.numeric)).select(
-            *map(column, [roles.index, *roles.numeric]),
+            *map(column, identity),
             F.lit(side).alias("_side"),
-            (random_uniform([roles.index], seed, f"side {side}") < HELD_OUT_SHARE).alias("_held"),
+            (random_uniform(identity, seed, f"side {side}") < HELD_OUT_SHARE).alias("_held"),
         )
         for side, table in enumerate((train, test))
     )

@@ -29,6 +29,7 @@ from tabgauge.operators.reshape import (
     union_all,
 )
 from tabgauge.roles import Roles
+from tabgauge.scale.joins import join_per_column
 from tabgauge.scale.ordering import coarsen, running_totals
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
@@ -156,7 +157,7 @@ def _out_of_fold_predictions(bins: DataFrame) -> DataFrame:
     winner = commonest(F.struct("label", n_here), F.col("n") - n_here)
     n_fallback = total(F.when(F.col("label") == F.col("fallback"), n_here))
     return (
-        bins.join(F.broadcast(fallback), "column_name")
+        join_per_column(bins, fallback)
         .select("*", F.posexplode(F.array(*FOLDS)).alias("fold", "n_here"))
         .groupBy("column_name", "bin", "fold", "fallback")
         .agg(

@@ -20,6 +20,7 @@ from tabgauge.limits import Limits
 from tabgauge.operators.drift import MIN_STD, in_deviations
 from tabgauge.operators.reshape import column_names, name_places, union_all
 from tabgauge.operators.sketches import MERGE_SHARDS
+from tabgauge.scale.joins import join_per_column
 from tabgauge.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -55,9 +56,9 @@ def approx_drift(
         .applyInArrow(_compare, SCORES)
     )
     score = in_deviations(F.col("distance"), F.col("ref_std"))
+    every_column = column_names(reference.sparkSession, names)
     return (
-        column_names(reference.sparkSession, names)
-        .join(F.broadcast(name_places(scores, names)), "column_name", "left")
+        join_per_column(every_column, name_places(scores, names), how="left")
         .fillna({"n_ref": 0, "n_cur": 0})
         .withColumns({"wasserstein": score, "drifted": holds(score >= threshold)})
         .drop("distance", "ref_std")

@@ -12,6 +12,7 @@ from tabgauge.functions.hashing import fingerprint
 from tabgauge.functions.verdicts import FAIL, INFO, PASS
 from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_text
+from tabgauge.operators.dataset import latest
 from tabgauge.operators.reshape import melt, small_table, union_all
 from tabgauge.plans import suites
 from tabgauge.plans.drift import SHAPE_REPORTS, drift_report
@@ -124,7 +125,9 @@ def _document_suite(
         elif name in VALUE_FINDINGS:
             picks.append(_pick_rows_with_value(name, found, table, index))
     chosen = materialize(union_all(picks).withColumnRenamed("id", index))
-    write_report(F.broadcast(chosen).join(table, index).distinct(), f"{output}/{folder}/examples")
+    # Each check picks a handful of ids, and each pick gives one row even if its id is repeated.
+    examples = latest(F.broadcast(chosen).join(table, index), chosen.columns, order_by=[])
+    write_report(examples, f"{output}/{folder}/examples")
 
     entries = [
         {"name": name, "status": INFO, "location": f"{folder}/{name}", "explanation": explanation}

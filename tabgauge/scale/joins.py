@@ -14,6 +14,16 @@ ROW_OVERHEAD_BYTES = 32
 HOT_KEY_SHARE = 0.005
 
 
+def join_per_column(
+    rows: DataFrame, figures: DataFrame, on: str | list[str] = "column_name", how: str = "inner"
+) -> DataFrame:
+    """Join figures that have one row per column, or per pair of columns, of the data.
+
+    Their size is bounded by the schema, whatever the number of rows, so they are always broadcast.
+    """
+    return rows.join(F.broadcast(figures), on, how)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table and say whether every executor may be given a copy."""
     texts = [column(name) for name in columns_of_type(table, (T.StringType, T.BinaryType))]

@@ -19,7 +19,7 @@ from tabgauge.operators.distributions import value_at, with_positions
 from tabgauge.operators.drift import divergence_term
 from tabgauge.operators.mean_shift import column_moments, percent_change
 from tabgauge.operators.reshape import aggregate_columns, melt, named
-from tabgauge.scale.joins import fits_broadcast, join_lookup
+from tabgauge.scale.joins import fits_broadcast, join_lookup, join_per_column
 from tabgauge.scale.reuse import materialize
 from tabgauge.sources.incremental import UpsertTable
 from tabgauge.sources.tables import write_once
@@ -51,7 +51,7 @@ def monitor_drift(
     up_to_cuts = [F.count_if(F.col("value") <= F.col("cuts")[i]) for i in range(DRIFT_BINS - 1)]
     key = ["week_start", "column_name"]
     counts = (
-        cells.join(F.broadcast(baseline.select("column_name", "cuts")), "column_name", "left")
+        join_per_column(cells, baseline.select("column_name", "cuts"), how="left")
         .groupBy(key)
         .agg(F.count("*").alias("n"), F.array(F.lit(0), *up_to_cuts, F.count("*")).alias("up_to"))
     )
@@ -68,7 +68,7 @@ def monitor_drift(
     distance = F.when(F.get("ref_up_to", DRIFT_BINS) > 0, F.sqrt(divergence))
 
     def add_alerts(weeks: DataFrame) -> DataFrame:
-        scored = weeks.join(F.broadcast(baseline), "column_name", "left").select(
+        scored = join_per_column(weeks, baseline, how="left").select(
             *key, "n", distance.alias("distance")
         )
         return scored.withColumn("alert", holds(F.col("distance") >= threshold))
@@ -102,7 +102,7 @@ def monitor_missing_values(
     alert = holds(share - F.col("ref_share") > max_rise)
 
     def add_alerts(days: DataFrame) -> DataFrame:
-        return days.join(F.broadcast(baseline), "column_name").select(
+        return join_per_column(days, baseline).select(
             *key, "n_rows", "n_missing", share.alias("share"), "ref_share", alert.alias("alert")
         )
 
