@@ -8,10 +8,11 @@ tail probabilities cannot cross.
 
 import math
 import re
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -23,9 +24,12 @@ from tabgauge.llm.batches import per_text
 from tabgauge.llm.documents import text
 from tabgauge.llm.scratch import checkpointed
 
-N_FEATURES = 2**18
+N_FEATURES = 2**20
 MAX_RATED = 20_000
 PENALTY = 0.1
+PSEUDO_COUNT = 2
+CHANCE_DEVIATIONS = 2
+REPETITION_LEVELS = 10
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 MAX_ITERATIONS = 100
@@ -91,22 +95,22 @@ def fit_ordinal_model(
     rated = docs.select("doc_id", text().alias("text")).join(F.broadcast(drawn), "doc_id")
     rated = rated.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     features = per_text(partial(_features, n_features=n_features), "array<int>", F.col("text"))
-    sample = rated.select("doc_id", "grade", features.alias("features")).toArrow()
+    sample = rated.select("doc_id", "grade", features.alias("features")).toArrow().sort_by("doc_id")
 
-    grades, classes = np.unique(sample.sort_by("doc_id")["grade"].to_numpy(), return_inverse=True)
-    weights, thresholds = np.zeros(n_features), np.empty(0)
+    grades, classes = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    weights, thresholds = np.zeros(n_features, np.float32), np.empty(0)
     if len(grades) > 1:
-        listed = sample.sort_by("doc_id")["features"].combine_chunks()
+        listed = sample["features"].combine_chunks()
         weights, thresholds = _maximise_likelihood(listed, classes, n_features, penalty)
     return OrdinalModel(weights, tuple(thresholds.tolist()), tuple(grades.tolist()))
 
 
 def _features(content: str, n_features: int) -> np.ndarray:
-    """The hashed distinct tokens of a text, and one more for how often its tokens recur."""
+    """The hashed distinct tokens of a text, and a marker per level of repetition it reaches."""
     tokens = TOKEN.findall(content.lower())
-    distinct = set(tokens)
-    if tokens:
-        distinct.add(f"recur {Counter(tokens).most_common(1)[0][1] * 4 // len(tokens)}")
+    n_repeats = len(tokens) - 1 - len(set(pairwise(tokens)))
+    levels = range(REPETITION_LEVELS * n_repeats // max(len(tokens), 1))
+    distinct = {*tokens, *(f"repetition {level}" for level in levels)}
     hashes = np.fromiter(map(crc32, map(str.encode, distinct)), np.int64)
     return np.sort(hashes % n_features).astype(np.int32)
 
@@ -126,31 +130,53 @@ def _maximise_likelihood(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds. These stay ordered, as the first and the logarithms of the gaps."""
     sizes = features.value_lengths().to_numpy()
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    columns = features.flatten().to_numpy().astype(np.intp)
     values = np.array([_feature_value(size) for size in sizes])
-    n_classes = classes.max() + 1
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    hashes = features.flatten().to_numpy()
+    scales = _prior_scales(hashes, classes.astype(np.int32)[rows], n_features)
+    free, in_use = np.flatnonzero(scales), (scales > 0)[hashes]
+    rows, columns, scales = rows[in_use], np.searchsorted(free, hashes[in_use]), scales[free]
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
-        return np.cumsum([parameters[n_features], *np.exp(parameters[n_features + 1 :])])
+        return np.cumsum([parameters[len(free)], *np.exp(parameters[len(free) + 1 :])])
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = parameters[:n_features], thresholds_of(parameters)
-        scores = np.bincount(rows, weights[columns], len(sizes)) * values
+        standard, thresholds = parameters[: len(free)], thresholds_of(parameters)
+        scores = np.bincount(rows, (standard * scales)[columns], len(sizes)) * values
         edges = np.r_[-np.inf, thresholds, np.inf]
         below, above = edges[classes] - scores, edges[classes + 1] - scores
         width = np.diff(edges)[classes]
         losses = np.logaddexp(0, below) + np.logaddexp(0, -above) - np.log(-np.expm1(-width))
         squeeze = np.exp(-width) / -np.expm1(-width)
         by_below, by_above = _sigmoid(below) + squeeze, -_sigmoid(-above) - squeeze
-        by_weight = np.bincount(columns, (-(by_below + by_above) * values)[rows], n_features)
+        by_weight = np.bincount(columns, (-(by_below + by_above) * values)[rows], len(free))
         by_edge = np.bincount(classes, by_below)[1:] + np.bincount(classes, by_above)[:-1]
         by_gap = by_edge[::-1].cumsum()[::-1] * np.r_[1, np.diff(thresholds)]
-        loss = losses.sum() + penalty / 2 * weights @ weights
-        return loss, np.r_[by_weight + penalty * weights, by_gap]
+        loss = losses.sum() + penalty / 2 * standard @ standard
+        return loss, np.r_[by_weight * scales + penalty * standard, by_gap]
 
-    best = _minimise(loss_and_gradient, np.zeros(n_features + n_classes - 1))
-    return best[:n_features], thresholds_of(best)
+    best = _minimise(loss_and_gradient, np.zeros(len(free) + classes.max()))
+    weights = np.zeros(n_features, np.float32)
+    weights[free] = best[: len(free)] * scales
+    return weights, thresholds_of(best)
+
+
+def _prior_scales(hashes: np.ndarray, classes: np.ndarray, n_features: int) -> np.ndarray:
+    """How large each weight may grow: the evidence that its token leans to one side of a grade.
+
+    Under one penalty for all, thousands of rare words would memorise the ratings before a few
+    telling ones were learned. The scale is a token's log odds ratio (Wang and Manning, 2012) at
+    the threshold where that is clearest, less what chance would explain.
+    """
+    scales, everywhere = np.zeros(n_features), np.bincount(hashes, minlength=n_features)
+    for threshold in range(classes.max(initial=0)):
+        low = np.bincount(hashes[classes <= threshold], minlength=n_features)
+        share = (low.sum() + 1) / (len(hashes) + 2)
+        low, high = low + PSEUDO_COUNT * share, everywhere - low + PSEUDO_COUNT * (1 - share)
+        lean = np.abs(np.log(low / high * (1 - share) / share))
+        chance = CHANCE_DEVIATIONS / np.sqrt((low + high) * share * (1 - share))
+        scales = np.maximum(scales, lean - chance)
+    return scales
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -21,6 +21,46 @@ from tabgauge.llm.tokens import token_count
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
+# What ``benchmark_overlap`` returns, stated for DuckDB as a plain join of all windows.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark
+    )
+),
+item_windows AS (
+    SELECT DISTINCT id AS item_id, least(len(words), 10) AS n,
+           unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)])
+               AS passage
+    FROM texts WHERE is_item AND len(words) > 0
+),
+document_windows AS (
+    SELECT id, unnest(range(len(words) - n + 1)) AS start,
+           unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)])
+               AS passage
+    FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM item_windows)) AS n FROM texts)
+    WHERE NOT is_item
+),
+hits AS (
+    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    FROM (
+        SELECT id, item_id, unnest(range(start, start + n)) AS word
+        FROM document_windows JOIN item_windows USING (passage)
+    )
+    GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
