@@ -10,7 +10,7 @@ join never visits neighbouring cells, of which there would be exponentially many
 is divided in the same way along the axes that its grid does not use yet.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +63,9 @@ def hamming_links(
         "point",
         F.xxhash64("axes", "cell", F.sort_array(F.array("part", "partner"))).alias("tile"),
     )
-    verify = partial(_spanning_links, max_distance=max_distance)
-    return tiles.groupBy("tile").applyInArrow(lambda tile: verify(tile), "a long, b long")
+    return tiles.groupBy("tile").applyInArrow(
+        lambda tile: _spanning_links(tile, max_distance), "a long, b long"
+    )
 
 
 def segment_counts(fingerprint: Column, segment_bits: int) -> Column:
@@ -117,8 +118,8 @@ def _finer_grids(axes: int, n_grids: int, segment_bits: int) -> list[int]:
 def _spanning_links(tile: pa.Table, max_distance: int) -> pa.Table:
     fingerprints, first = np.unique(tile["fingerprint"].to_numpy(), return_index=True)
     points = tile["point"].to_numpy()[first]
-    i, j = np.nonzero(np.bitwise_count(points[:, None] ^ points) <= max_distance)
-    verified = np.bitwise_count(fingerprints[i] ^ fingerprints[j]) <= max_distance
+    i, j = np.nonzero(_differing_bits(points[:, None], points) <= max_distance)
+    verified = _differing_bits(fingerprints[i], fingerprints[j]) <= max_distance
     i, j = i[verified], j[verified]
 
     root = np.arange(len(points))
@@ -127,3 +128,8 @@ def _spanning_links(tile: pa.Table, max_distance: int) -> pa.Table:
         root = root[root]
     linked = root != np.arange(len(points))
     return pa.table({"a": fingerprints[root[linked]], "b": fingerprints[linked]})
+
+
+def _differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    # NumPy would count the bits of a signed integer's absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64))
