@@ -26,7 +26,8 @@ class IsolationForest:
         """The anomaly score of an array of doubles: near 1 if odd, 0.5 or less if ordinary."""
 
         def anomaly_scores(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.score_points(vectors.flatten().to_numpy().reshape(len(vectors), -1)))
+            points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+            return pa.array(self.score_points(points))
 
         return F.arrow_udf(anomaly_scores, "double")(vector)
 
@@ -48,13 +49,16 @@ def fit_isolation_forest(
     vector: Column,
     key: list[str],
     n_trees: int = 200,
-    sample_size: int = 256,
+    sample_size: int = 64,
     seed: int = 42,
 ) -> IsolationForest:
     """Grow each tree on its own ``sample_size`` rows, drawn uniformly from the whole table.
 
     Small samples are part of the method: in large ones, clusters of anomalies mask each other.
     The draw hashes ``key``, so it does not depend on how the table is partitioned.
+
+    A split picks its feature in proportion to that feature's range (Guha et al., 2016), so that
+    few are wasted on features that hardly vary. The features should therefore share a scale.
     """
     drawn = table.select(F.xxhash64(F.lit(seed), *key).alias("draw"), vector.alias("vector"))
     pool = np.array([row.vector for row in drawn.orderBy("draw").take(n_trees * sample_size)])
@@ -70,12 +74,11 @@ def fit_isolation_forest(
 
     def grow(tree: int, node: int, points: np.ndarray) -> None:
         low, high = points.min(axis=0), points.max(axis=0)
-        varying = np.flatnonzero(low < high)
-        if node >= n_leaves or not len(varying):
+        if node >= n_leaves or (low == high).all():
             leaf = node << (n_leaves.bit_length() - node.bit_length())
             forest.path_lengths[tree, leaf] = node.bit_length() - 1 + _average_path(len(points))
             return
-        feature = varying[random.integers(len(varying))]
+        feature = random.choice(len(low), p=(high - low) / (high - low).sum())
         cut = min(random.uniform(low[feature], high[feature]), np.nextafter(high[feature], -np.inf))
         forest.features[tree, node], forest.cuts[tree, node] = feature, cut
         right = points[:, feature] > cut

@@ -86,7 +86,8 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, seed: int = 42) ->
     """Grow a forest on the documents that pass the fixed rules, and calibrate its threshold.
 
     The threshold is the one, to three decimals, that misjudges the fewest of all the labelled
-    documents. Among equally good ones, and so without labels, it is the nearest to 0.62.
+    documents. Among equally good ones it is the middle one or, unless there are both good and bad
+    labels, the nearest to 0.62.
 
     Args:
         measured: The result of ``measure_corpus``.
@@ -105,7 +106,8 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, seed: int = 42) ->
         (good if row.good else bad)[row.step] = row["count"]
     errors = bad.cumsum() + good.sum() - good.cumsum()
     best = np.flatnonzero(errors == errors.min()) / THRESHOLD_STEPS
-    return QualityRules(forest, float(best[np.abs(best - DEFAULT_THRESHOLD).argmin()]))
+    preferred = np.median(best) if good.any() and bad.any() else DEFAULT_THRESHOLD
+    return QualityRules(forest, float(best[np.abs(best - preferred).argmin()]))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -124,13 +126,11 @@ def _verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _rates() -> Column:
-    """What the forest sees: rates rather than counts, so that being long is not odd."""
+    """What the forest sees: shares from 0 to 1 rather than counts, so that length is not odd."""
     words, chars = (F.greatest(name, F.lit(1)) for name in ("n_words", "word_chars"))
-    per_word = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words"]
-    return F.array(
-        *(F.col(name) / words for name in [*per_word, "n_letterless"]),
-        *(F.col(name) / chars for name in ("n_capitals", "n_punctuation")),
-    )
+    of_words = ("n_dup_lines", "n_repeat_words", "n_stop_words", "n_letterless")
+    of_chars = ("n_words", "n_symbols", "n_capitals", "n_punctuation")
+    return F.array(*(F.col(n) / words for n in of_words), *(F.col(n) / chars for n in of_chars))
 
 
 def _count(data: bytes, stop_words: frozenset[bytes]) -> tuple[int, ...]:
