@@ -11,12 +11,15 @@ is divided in the same way along the axes that its grid does not use yet.
 """
 
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tabgauge.functions.columns import array_literal
 from tabgauge.llm.scratch import checkpointed
 from tabgauge.scale.joins import join_lookup
 
@@ -87,13 +90,11 @@ def _place(points: DataFrame, n_grids: int, segment_bits: int, crowded_cell: int
     settled, grids = [], [0]
     points = points.withColumn("axes", F.lit(0).cast("long"))
     while True:
-        finer = [(axes, _finer_grids(axes, n_grids, segment_bits)) for axes in grids]
-        grids = sorted({grid for _, children in finer for grid in children})
-        lookup = points.sparkSession.createDataFrame(
-            pa.table(list(map(list, zip(*finer))), ["axes", "finer"])
-        )
-        spread = points.join(F.broadcast(lookup), "axes")
-        spread = spread.select("fingerprint", "point", F.explode("finer").alias("axes"))
+        finer = [_finer_grids(axes, n_grids, segment_bits) for axes in grids]
+        place = F.array_position(array_literal(grids, T.LongType()), F.col("axes")).cast("int")
+        children = F.element_at(array_literal(finer, T.ArrayType(T.LongType())), place)
+        grids = sorted(set(chain.from_iterable(finer)))
+        spread = points.select("fingerprint", "point", F.explode(children).alias("axes"))
         spread = spread.withColumn("cell", F.col("point").bitwiseAND(F.col("axes")))
         sizes = checkpointed(spread.groupBy("axes", "cell").count().where("count > 1"))
         placed = join_lookup(spread, sizes, ["axes", "cell"])
