@@ -10,14 +10,12 @@ its own. Only table counts per word are exchanged between sweeps. Neither the vo
 pairs are pruned, collected or broadcast.
 """
 
-import io
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,16 +24,33 @@ from tabgauge.functions.columns import total
 from tabgauge.llm.documents import KEY, text, with_key
 from tabgauge.llm.scratch import checkpointed
 from tabgauge.llm.seating import draw_gamma, draw_keys, draw_tables
-from tabgauge.llm.word_pairs import SHARD_BYTES, Sharding, blocks, pack, plan_sharding, unpack
+from tabgauge.llm.word_pairs import (
+    BOUNDARY_ID,
+    SHARD_BYTES,
+    Sharding,
+    blocks,
+    pack,
+    plan_sharding,
+    unpack,
+)
+from tabgauge.operators.reshape import union_all
 from tabgauge.scale.joins import join_lookup
 
 BASE_SMOOTHING = 0.5
 BYTES_PER_TOKEN = 4
+# Documents are scored in this many turns, each of which releases its shuffle before the next.
+SCORING_TURNS = 3
 
 _CONTEXT, _PARENT, _DISH, _PARENT_RATE, _PARENT_DISH = range(5)
 # What a sweep leaves per word: the tables in its restaurant, and its customers and tables in the
 # parent. Each is a column of the vocabulary, with the number of the sweep as a suffix.
 _SEATING = ("tables", "parent_customers", "parent_tables")
+# Sums over a document's tokens in one shard. Its end tokens count the copies of a repeated row.
+_ANSWERS = pa.schema(
+    dict(zip(KEY, (pa.int64(), pa.int32())))
+    | dict.fromkeys(("n_tokens", "copies", "n_known"), pa.int64())
+    | dict.fromkeys(("base_score", "score"), pa.float64())
+)
 
 
 @dataclass(frozen=True)
@@ -85,17 +100,21 @@ def score_documents(
     flagged = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
     texts = with_key(flagged).withColumn("text", text())
     sharding = plan_sharding(texts, shard_bytes)
-    models, train_tokens = _fit(texts.select("text", "train"), sharding, prior)
-    sums = _score(texts.drop("doc_id"), models, sharding, shard_bytes // BYTES_PER_TOKEN)
+    models, chain = _fit(texts.select("text", "train"), sharding, prior)
 
-    rows = texts.select("doc_id", "train", *KEY).join(checkpointed(sums), KEY)
+    turn, per_task = F.pmod(F.xxhash64(KEY[0]), SCORING_TURNS), shard_bytes // BYTES_PER_TOKEN
+    sums = union_all(
+        checkpointed(_score(texts.where(turn == number), models, chain, sharding, per_task))
+        for number in range(SCORING_TURNS)
+    )
+    rows = texts.select("doc_id", "train", *KEY).join(sums, KEY)
     n_tokens, score = F.expr("n_tokens div copies"), F.col("score") / F.col("copies")
     return rows.select(
         "doc_id",
         (~F.col("train")).alias("held_out"),
         n_tokens.alias("n_tokens"),
         F.expr("n_known div copies").alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        F.lit(chain.n_tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") / F.col("copies")).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / n_tokens).alias("perplexity"),
@@ -111,6 +130,11 @@ class _Chain:
     n_tokens: int
     parent_totals: list[tuple[int, int]] = field(default_factory=list)
 
+    @property
+    def word_columns(self) -> list[str]:
+        """What predictions need to know of a word."""
+        return ["count", *(name for sweep in self.prior.kept_sweeps for name in _columns(sweep))]
+
     def parent_weights(self, words: pd.DataFrame, sweep: int, drawn: bool) -> np.ndarray:
         """The parent's predictive probability of each word, or a draw around that mean."""
         prior, (customers, tables) = self.prior, self.parent_totals[sweep]
@@ -142,8 +166,8 @@ class _Chain:
         return draw_tables(customers, rate, discount, keys)
 
 
-def _fit(texts: DataFrame, sharding: Sharding, prior: PitmanYor) -> tuple[DataFrame, int]:
-    """One row per shard with all that is needed to score its pairs, and the training tokens."""
+def _fit(texts: DataFrame, sharding: Sharding, prior: PitmanYor) -> tuple[DataFrame, _Chain]:
+    """Run the chain. Returns it with one row per shard, which holds that shard's samples."""
     shards = checkpointed(_count_pairs(texts, sharding))
     pairs, census = shards.select("shard", "pairs", "n_tokens"), _census(shards)
     counts = (F.sum(name).alias(name) for name in ("count", "followers", "leaders"))
@@ -167,7 +191,7 @@ def _fit(texts: DataFrame, sharding: Sharding, prior: PitmanYor) -> tuple[DataFr
     once = vocabulary.where("count = 1").withColumns(dict.fromkeys(history, F.col("count")))
     words = seating.unionByName(once).select("word", "count", *history)
     needed = census.select("shard", "word").join(words, "word")
-    return checkpointed(_average_samples(chain, pairs, needed)), n_tokens
+    return checkpointed(_gather_samples(chain, pairs, needed)), chain
 
 
 def _columns(sweep: int) -> list[str]:
@@ -261,38 +285,59 @@ def _sweep(
     return summed.withColumn(parent_tables, F.arrow_udf(reseat_parent, "long")("word", customers))
 
 
-def _average_samples(chain: _Chain, pairs: DataFrame, needed: DataFrame) -> DataFrame:
-    """Reduce each shard's samples to the terms of its averaged predictive probabilities.
+def _gather_samples(chain: _Chain, pairs: DataFrame, needed: DataFrame) -> DataFrame:
+    """Give each shard its ``words`` in every sample, and its ``pairs`` with their total tables.
 
     The seating of the pairs was not kept. Drawing it again from the same keys restores it.
     """
-    prior, kept = chain.prior, chain.prior.kept_sweeps
 
-    def average_shard(shard: pa.Table, words: pa.Table) -> pa.Table:
+    def gather_shard(shard: pa.Table, words: pa.Table) -> pa.Table:
         listed, words = unpack(shard["pairs"][0].as_py()), words.to_pandas().set_index("word")
-        # The last row stands for all words that training has not seen.
-        words = words.reindex(np.append(words.index, 0), fill_value=0)
-        tables, shared = np.ones(listed.shape[1]), listed[2] > 1
-        tables[shared] = np.mean([chain.reseat(listed[:, shared], words, s) for s in kept], axis=0)
-        context, word = map(words.index.get_indexer, listed[:2])
-        count = words["count"].to_numpy()
-        seats = prior.strength + count
-        unigram_total = chain.n_tokens + BASE_SMOOTHING * (chain.n_words + 1)
+        tables, shared = np.full(listed.shape[1], chain.prior.samples), listed[2] > 1
+        tables[shared] = sum(
+            chain.reseat(listed[:, shared], words, sweep) for sweep in chain.prior.kept_sweeps
+        )
         model = {
-            "ids": words.index[:-1],
-            "pair_codes": context * len(words) + word,
-            "own": np.append((listed[2] - prior.discount * tables) / seats[context], 0),
-            "own_if_single": (1 - prior.discount) / seats,
-            "backoff": [
-                (prior.strength + prior.discount * words[f"tables_{s}"]) / seats for s in kept
-            ],
-            "parent": [chain.parent_weights(words, s, drawn=False) for s in kept],
-            "base": np.log10((count + BASE_SMOOTHING) / unigram_total),
+            "pairs": [pack(*listed, tables)],
+            "words": [pack(words.index, *(words[name] for name in chain.word_columns))],
         }
-        return shard.select(["shard", "n_tokens"]).append_column("model", [[_freeze(model)]])
+        return pa.table({"shard": shard["shard"], "n_tokens": shard["n_tokens"], **model})
 
-    schema = "shard long, n_tokens long, model binary"
-    return _cogroup(pairs, needed, "shard").applyInArrow(average_shard, schema)
+    schema = "shard long, n_tokens long, pairs binary, words binary"
+    return _cogroup(pairs, needed, "shard").applyInArrow(gather_shard, schema)
+
+
+class _Predictor:
+    """The averaged predictive probabilities of one shard's pairs."""
+
+    def __init__(self, chain: _Chain, pairs: np.ndarray, words: np.ndarray) -> None:
+        self.prior = prior = chain.prior
+        self.ids = pd.Index(words[0])
+        # The last row stands for all words that training has not seen.
+        known = pd.DataFrame(np.pad(words[1:].T, [(0, 1), (0, 0)]), columns=chain.word_columns)
+        self.count = known["count"].to_numpy()
+        self.base_total = chain.n_tokens + BASE_SMOOTHING * (chain.n_words + 1)
+        tables = known[[f"tables_{sweep}" for sweep in prior.kept_sweeps]].to_numpy()
+        self.new_table = np.ascontiguousarray(prior.strength + prior.discount * tables)
+        self.parent = np.column_stack(
+            [chain.parent_weights(known, sweep, drawn=False) for sweep in prior.kept_sweeps]
+        )
+        self.pair_codes = pd.Index(self._locate(pairs[:2])[2])
+        self.own = np.append(pairs[2] - prior.discount * pairs[3] / prior.samples, 0)
+
+    def terms(self, tokens: np.ndarray, trained_on: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each (context, word): whether the word is known, its base score, and its score."""
+        context, word, codes = self._locate(tokens)
+        pair = self.pair_codes.get_indexer(codes)
+        own = np.where((pair < 0) & trained_on, 1 - self.prior.discount, self.own[pair])
+        inherited = np.vecdot(self.new_table[context], self.parent[word]) / self.prior.samples
+        predictive = (own + inherited) / (self.prior.strength + self.count[context])
+        count = self.count[word]
+        return count > 0, np.log10((count + BASE_SMOOTHING) / self.base_total), np.log10(predictive)
+
+    def _locate(self, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+        context, word = (self.ids.get_indexer(side) % len(self.count) for side in pairs)
+        return context, word, context * len(self.count) + word
 
 
 def _cogroup(left: DataFrame, right: DataFrame, *key: str) -> PandasCogroupedOps:
@@ -301,7 +346,9 @@ def _cogroup(left: DataFrame, right: DataFrame, *key: str) -> PandasCogroupedOps
     return left.cogroup(right)
 
 
-def _score(texts: DataFrame, models: DataFrame, sharding: Sharding, per_task: int) -> DataFrame:
+def _score(
+    texts: DataFrame, models: DataFrame, chain: _Chain, sharding: Sharding, per_task: int
+) -> DataFrame:
     """Send every token to its shard's model, and add up the answers per ``KEY``."""
 
     def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,28 +364,15 @@ def _score(texts: DataFrame, models: DataFrame, sharding: Sharding, per_task: in
             yield pa.RecordBatch.from_pylist(rows)
 
     def score_tokens(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        model = _thaw(shard["model"][0].as_py())
-        ids, pair_codes = pd.Index(model["ids"]), pd.Index(model["pair_codes"])
+        predictor = _Predictor(chain, *(unpack(shard[c][0].as_py()) for c in ("pairs", "words")))
         answers = []
-        for tokens, senders in zip(parcels["tokens"], parcels["senders"]):
-            document, version, train, n = unpack(senders.as_py())
-            listed = unpack(tokens.as_py())
-            context, word = (ids.get_indexer(side) % (len(ids) + 1) for side in listed)
-            pair = pair_codes.get_indexer(context * (len(ids) + 1) + word)
-            single = (pair < 0) & np.repeat(train > 0, n)
-            own = np.where(single, model["own_if_single"][context], model["own"][pair])
-            inherited = np.mean(model["backoff"][:, context] * model["parent"][:, word], axis=0)
-            terms = (listed[1] == 1, word < len(ids), model["base"][word], np.log10(own + inherited))
+        for parcel in zip(parcels["tokens"], parcels["senders"]):
+            tokens, (*key, train, n) = (unpack(part.as_py()) for part in parcel)
+            terms = tokens[1] == BOUNDARY_ID, *predictor.terms(tokens, np.repeat(train > 0, n))
             sums = (np.add.reduceat(term, np.cumsum(n) - n) for term in terms)
-            answers.append(pa.record_batch([document, version, n, *sums], answer_schema))
-        return pa.Table.from_batches(answers, answer_schema).combine_chunks()
-
-    counted, logged = ["n_tokens", "copies", "n_known"], ["base_score", "score"]
-    answer_schema = pa.schema(
-        [*zip(KEY, (pa.int64(), pa.int32()))]
-        + [(name, pa.int64()) for name in counted]
-        + [(name, pa.float64()) for name in logged]
-    )
+            answers.append(pa.record_batch([*key, n, *sums], _ANSWERS))
+        return pa.Table.from_batches(answers, _ANSWERS).combine_chunks()
+
     # A very common pair overloads its shard, whose tokens are then salted over several tasks.
     salts = F.ceil(F.col("n_tokens") / max(per_task, 1))
     copies = models.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -346,15 +380,5 @@ def _score(texts: DataFrame, models: DataFrame, sharding: Sharding, per_task: in
     parcels = join_lookup(parcels, checkpointed(models.select("shard", "n_tokens")), ["shard"])
     parcels = parcels.withColumn("salt", F.pmod(F.xxhash64("senders"), salts))
     grouped = _cogroup(copies, parcels, "shard", "salt")
-    answers = grouped.applyInArrow(score_tokens, from_arrow_schema(answer_schema))
-    return answers.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in counted + logged))
-
-
-def _freeze(arrays: dict) -> bytes:
-    buffer = io.BytesIO()
-    np.savez(buffer, **arrays)
-    return zstandard.compress(buffer.getvalue(), 1)
-
-
-def _thaw(frozen: bytes) -> dict[str, np.ndarray]:
-    return dict(np.load(io.BytesIO(zstandard.decompress(frozen))))
+    answers = grouped.applyInArrow(score_tokens, from_arrow_schema(_ANSWERS))
+    return answers.groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in _ANSWERS.names if c not in KEY))

@@ -6,6 +6,7 @@ A row per token would cost more to shuffle than the text itself. Tokens therefor
 
 import math
 import string
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,10 @@ FREQUENT_WORDS = 2**14
 FREQUENT_WORD_LENGTH = 64
 PLACEMENT_SAMPLE_BYTES = 8 * 2**20
 # Ends every text, and is the context of every first word.
-BOUNDARY = b""
+BOUNDARY, BOUNDARY_ID = b"", 1
+
+_ESCAPE = 0xFFFF
+_SHAPE = "<HI"
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,7 @@ def plan_sharding(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> Sharding:
     top = counts.orderBy(F.desc("count"), "word").take(FREQUENT_WORDS)
     listed = [BOUNDARY, *(row.word.encode() for row in top)]
     return Sharding(
-        {word: number for number, word in enumerate(listed, start=1)},
+        {word: number for number, word in enumerate(listed, start=BOUNDARY_ID)},
         math.ceil((total or 1) / shard_bytes),
     )
 
@@ -94,16 +98,19 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns of equal length, with bytes of equal significance together."""
-    table = np.array(columns, np.int64)
-    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return bytes([len(columns)]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+    """Compress integer columns of equal length. Small values take two bytes, and others ten."""
+    values = np.array(columns, np.int64).view(np.uint64)
+    codes = np.minimum(values, _ESCAPE).astype(np.uint16)
+    parts = (codes.astype(np.uint8), (codes >> 8).astype(np.uint8), values[codes == _ESCAPE])
+    body = zstandard.compress(b"".join(part.tobytes() for part in parts), 1)
+    return struct.pack(_SHAPE, *values.shape) + body
 
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The columns that ``pack`` was given, as the rows of a matrix."""
-    planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(parcel[0], 8, -1)
-    table = np.empty((parcel[0], planes.shape[2], 8), np.uint8)
-    for significance in range(8):
-        table[:, :, significance] = planes[:, significance]
-    return table.view(np.int64)[:, :, 0]
+    shape = struct.unpack_from(_SHAPE, parcel)
+    body = zstandard.decompress(parcel[struct.calcsize(_SHAPE) :])
+    low, high = np.frombuffer(body, np.uint8, 2 * math.prod(shape)).reshape(2, *shape)
+    values = high.astype(np.int64) << 8 | low
+    values[values == _ESCAPE] = np.frombuffer(body, np.int64, offset=2 * values.size)
+    return values
