@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabgauge.llm.scratch import checkpointed
@@ -130,9 +130,10 @@ def _rank_in_bucket(sequences: DataFrame, n_sequences: int, seed: int) -> DataFr
     identity = ["doc_id", "token_start", "n_tokens"]
     drawn = sequences.groupBy(sequences.columns).count()
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), *identity))
-    drawn = checkpointed(drawn.withColumn("slice", F.shiftright("draw", 64 - n_slices.bit_length())))
+    leading_bits = F.shiftright("draw", 64 - n_slices.bit_length())
+    drawn = checkpointed(drawn.withColumn("slice", leading_bits))
 
-    def before(window: Window) -> Column:
+    def before(window: WindowSpec) -> Column:
         return F.sum("count").over(window) - F.col("count")
 
     slices = drawn.groupBy("bucket", "slice").agg(F.sum("count").alias("count"))

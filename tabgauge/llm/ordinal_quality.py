@@ -59,7 +59,8 @@ class OrdinalModel:
         else:
             expected = tail = F.lit(None).cast("double")
         kept = F.coalesce(tail >= min_probability, F.lit(True)) & text().rlike(r"\S")
-        return docs.withColumns({"expected_grade": expected, "tail_probability": tail, "kept": kept})
+        verdict = {"expected_grade": expected, "tail_probability": tail, "kept": kept}
+        return docs.withColumns(verdict)
 
     def _expectations(self, score: Column, min_grade: float) -> tuple[Column, Column]:
         at_least = [F.lit(1.0), *(1 / (1 + F.exp(cut - score)) for cut in self.thresholds)]

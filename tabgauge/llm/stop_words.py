@@ -8,8 +8,8 @@ BY_LANGUAGE = {
         not of on or she that the their there they this to was we were which will with you""",
     "es": """a al como con de del el en es esta este ha la las le lo los más no o para pero por que
         se sin sobre su sus un una y ya""",
-    "fr": """à au aux avec ce cette dans de des du elle en est et il je la le les mais ne nous on ou
-        par pas plus pour que qui sa se son sont sur un une vous""",
+    "fr": """à au aux avec ce cette dans de des du elle en est et il je la le les mais ne nous on
+        ou par pas plus pour que qui sa se son sont sur un une vous""",
 }
 
 STOP_WORDS = frozenset(word for words in BY_LANGUAGE.values() for word in words.split())

@@ -11,6 +11,8 @@ from tests.llm.made_up import prose, with_clashes
 FILES = "repo string, path string, text string"
 RESULT = ["repo", "path", "license", "license_origin", "license_path"]
 MIT = f"Copyright 2020 Made-up Holder. All rights reserved.\n\n{TEMPLATES['MIT'][1]}"
+BSD = TEMPLATES["BSD-3-Clause"][1]
+LATE_NOTICE = f"{prose(0, 99_000)}\nLicensed under CC BY-NC 4.0."
 GPL_HEADER = "".join(f"# {line.strip()}\n" for line in TEMPLATES["GPL-2.0"][1].splitlines())
 
 # Files made up for the test, each with its expected licence, origin and source.
@@ -21,14 +23,14 @@ TREE = [
     ("a", "src/gpl.py", f"{GPL_HEADER}\nimport os", "GPL-2.0", "own", "src/gpl.py"),
     ("a", "src/license.py", "license = load()", "MIT", "inherited", "LICENSE"),
     ("a", "src/tag.c", "// SPDX-License-Identifier: ISC", "ISC", "own", "src/tag.c"),
-    ("a", "lib/COPYING.txt", TEMPLATES["BSD-3-Clause"][1], "BSD-3-Clause", "own", "lib/COPYING.txt"),
+    ("a", "lib/COPYING.txt", BSD, "BSD-3-Clause", "own", "lib/COPYING.txt"),
     *[("a", "lib/in/y.c", "", "BSD-3-Clause", "inherited", "lib/COPYING.txt")] * 2,
     ("a", "library/z.c", "She lost her driving license.", "MIT", "inherited", "LICENSE"),
     ("a", "odd/LICENSE", "Ask me first.", None, "none", "odd/LICENSE"),
     ("a", "odd/w.c", "", None, "none", "odd/LICENSE"),
     ("a", None, "", None, "none", None),
     ("b", "setup.py", "import os", None, "none", None),
-    ("b", "long", f"{prose(0, 99_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own", "long"),
+    ("b", "long", LATE_NOTICE, "CC-BY-NC-4.0", "own", "long"),
     ("c", "LICENSE-MIT", TEMPLATES["MIT"][0], "MIT", "own", "LICENSE-MIT"),
     ("c", "LICENSE-ISC", TEMPLATES["ISC"][0], "ISC", "own", "LICENSE-ISC"),
     ("c", "tie.c", "", "ISC", "inherited", "LICENSE-ISC"),

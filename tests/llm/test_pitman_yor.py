@@ -130,7 +130,8 @@ def test_query_beats_simpler_models_on_held_out_documents(spark, small):
     fresh = (prior.parent_strength + prior.parent_discount * len(parent)) / (len(parent) + 1)
     one_table = 0.0
     for (u, w), n in pairs_of(False).items():
-        p = (max(parent[w] - prior.parent_discount, 0) + fresh) / (prior.parent_strength + len(pairs))
+        p = max(parent[w] - prior.parent_discount, 0) + fresh
+        p /= prior.parent_strength + len(pairs)
         p = max(pairs[u, w] - prior.discount, 0) + (prior.strength + prior.discount * tables[u]) * p
         one_table += n * math.log10(p / (prior.strength + customers[u]))
     score, base = found.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()

@@ -45,7 +45,7 @@ def test_odd_rows_and_the_limits_of_the_fixed_rules(table):
 
 
 def test_a_forest_ranks_outliers_first_whatever_the_partitioning(spark):
-    points = spark.range(2000).withColumn("v", F.array(F.sin("id"), F.cos(F.col("id") * 7), F.lit(1)))
+    points = spark.range(2000).withColumn("v", F.expr("array(sin(id), cos(7 * id), 1)"))
     first, second = (
         fit_isolation_forest(rows, F.col("v"), ["id"], n_trees=50).score_points(
             np.array([[0.1, 0.2, 1], [9, -9, 1]])

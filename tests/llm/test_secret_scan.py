@@ -11,7 +11,9 @@ from tests.comparing import assert_rows, keyed, rows_of
 from tests.llm.made_up import DOCS, ODD_ROWS, prose, with_clashes
 
 # Every credential in this file is made up for the test.
-ACCESS, RANDOM, HEX = "AKIA" + "MADEUP00" * 2, "q7Lm2Xv9Rt4Kp8Wz3Nc6Hb1Jd5Fg0Ys/TeUiOaPl", "c0ffee" * 4
+ACCESS = "AKIA" + "MADEUP00" * 2
+RANDOM = "q7Lm2Xv9Rt4Kp8Wz3Nc6Hb1Jd5Fg0Ys/TeUiOaPl"
+HEX = "c0ffee" * 4
 CASES = {
     "assignment": ("API_KEY' : \"abc-123\" token=short", [("assign", "abc-123")]),
     "two kinds at once": (f"🌸 secret={HEX}", [("assign", HEX), ("hex", HEX)]),
