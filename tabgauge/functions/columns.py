@@ -15,9 +15,14 @@ TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
 NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark reads literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def array_literal(values: Sequence, element_type: T.DataType) -> Column:

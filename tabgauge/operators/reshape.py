@@ -12,6 +12,7 @@ from tabgauge.functions.columns import array_literal, column
 from tabgauge.scale.threads import concurrently
 
 REFERENCE, CURRENT = "reference", "current"
+IS_TEST = "_is_test"
 
 
 def named(values: Mapping[str, Column]) -> list[Column]:
@@ -19,8 +20,14 @@ def named(values: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in values.items()]
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def union_all(tables: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """Stack tables by column name. With ``fill``, columns that some of them lack become null."""
+    return reduce(lambda first, second: first.unionByName(second, fill), tables)
+
+
+def tag_sides(train: DataFrame, test: DataFrame) -> list[DataFrame]:
+    """Both tables, each with a column ``IS_TEST`` that says which it is."""
+    return [train.withColumn(IS_TEST, F.lit(False)), test.withColumn(IS_TEST, F.lit(True))]
 
 
 def melt(

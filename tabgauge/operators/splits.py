@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import column
 from tabgauge.functions.hashing import random_bits
-from tabgauge.operators.reshape import CURRENT, REFERENCE
+from tabgauge.operators.reshape import CURRENT, IS_TEST, REFERENCE
 from tabgauge.scale.joins import fits_broadcast, join_lookup
 from tabgauge.scale.ordering import among_first, with_row_number
 from tabgauge.scale.reuse import materialize
@@ -24,6 +24,7 @@ REFERENCE_SHARE = 0.7
 TEST_SHARE = 0.2
 SEED = 42
 SLOT_BITS = 12
+MAX_TICKETS_SORTED = 100_000
 
 
 def ordered_split(
@@ -42,7 +43,10 @@ def ordered_split(
 def ordered_sides(
     table: DataFrame, order_by: Sequence[str], share: float = REFERENCE_SHARE
 ) -> tuple[DataFrame, DataFrame]:
-    """The reference and current rows of ``ordered_split``, as two filters of the table."""
+    """The reference and current rows of ``ordered_split``, as two filters of the table.
+
+    Raises ``ValueError`` if the last reference row and the first current row tie in the order.
+    """
     n_rows = table.count()
     early = among_first(table, order_by, math.floor(n_rows * share), n_rows)
     return table.where(early), table.where(~early)
@@ -65,22 +69,61 @@ def stratified_split(
     Returns the labelled rows with their split under ``name``, ``class_rows`` and
     ``class_test_rows``.
     """
+    rows = _draw_test_rows(table.where(column(label).isNotNull()), label, key, test_share, seed)
+    side = F.when(F.col(IS_TEST), TEST).otherwise(TRAIN).alias(name)
+    return rows.select(*map(column, table.columns), side, "class_rows", "class_test_rows")
+
+
+def tag_stratified(
+    table: DataFrame, label: str, key: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """All rows, with their side of ``stratified_split`` as ``IS_TEST``; null without a label."""
+    rows = _draw_test_rows(table, label, key, test_share, seed)
+    return rows.select(*map(column, table.columns), IS_TEST)
+
+
+def sides_of(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The train and test rows of a table with ``IS_TEST``, without that column."""
+    return tagged.where(~F.col(IS_TEST)).drop(IS_TEST), tagged.where(IS_TEST).drop(IS_TEST)
+
+
+def stratified_sides(
+    table: DataFrame, label: str, key: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The train and test rows of ``stratified_split``, with the table's own columns."""
+    return sides_of(tag_stratified(table, label, key, test_share, seed))
+
+
+def _draw_test_rows(
+    table: DataFrame, label: str, key: str, test_share: float, seed: int
+) -> DataFrame:
+    """Find each class's last winning ticket, and compare every row's ticket with it.
+
+    Tickets are counted in slots, by their leading bits. The slot that holds the last winner is
+    divided by further bits until it is small, and only then sorted.
+    """
     draw = random_bits([key], seed, "stratified split")
-    rows = table.where(column(label).isNotNull()).withColumns(
+    rows = table.withColumns(
         {"_class": column(label), "_ticket": F.struct(draw.alias("draw"), column(key).alias("key"))}
     )
-    slot = F.shiftright("_ticket.draw", 64 - SLOT_BITS)
-    tickets = rows.select("_class", "_ticket", slot.alias("slot"))
-    slots = materialize(_count_slots(tickets))
+    bits = SLOT_BITS
+    tickets = _in_slots(rows.where(F.col("_class").isNotNull()), bits)
+    slots = materialize(_count_slots(tickets).withColumnRenamed("n_total", "class_rows"))
     classes = slots.where(F.col("n_before") == 0).select("_class", "class_rows")
     few_classes = fits_broadcast(classes)
+    # However many classes n rows fall into, they have fewer than sqrt(2n) different sizes.
+    sizes = dict(classes.groupBy("class_rows").count().collect())
+
+    quota = _test_quota(classes, sizes, test_share)
+    wanted = {"class_test_rows": quota, "place": F.greatest(quota, F.lit(1))}
+    last_slots = _slots_with_place(slots.withColumns(wanted))
+    while max(sizes, default=0) >> bits > MAX_TICKETS_SORTED and bits + SLOT_BITS < 64:
+        tickets = join_lookup(tickets, last_slots, ["_class", "slot"], "left_semi", few_classes)
+        bits += SLOT_BITS
+        tickets = materialize(_in_slots(tickets, bits))
+        finer = _count_slots(tickets).join(last_slots.drop("slot"), "_class")
+        last_slots = materialize(_slots_with_place(finer))
 
-    # Only the slot that holds a class's last winning ticket has to be sorted.
-    quota = _test_quota(classes, test_share)
-    place = F.greatest(quota, F.lit(1)) - F.col("n_before")
-    last_slots = slots.withColumns({"class_test_rows": quota, "place": place}).where(
-        F.col("place").between(1, F.col("n"))
-    )
     rank = F.row_number().over(Window.partitionBy("_class", "slot").orderBy("_ticket"))
     last_tickets = (
         join_lookup(tickets, last_slots, ["_class", "slot"], small=few_classes)
@@ -89,22 +132,13 @@ def stratified_split(
         .select("_class", "class_rows", "class_test_rows", F.col("_ticket").alias("_last"))
     )
     wins = (F.col("class_test_rows") > 0) & (F.col("_ticket") <= F.col("_last"))
-    return join_lookup(rows, materialize(last_tickets), ["_class"], small=few_classes).select(
-        *map(column, table.columns),
-        F.when(wins, TEST).otherwise(TRAIN).alias(name),
-        "class_rows",
-        "class_test_rows",
-    )
+    compared = join_lookup(rows, materialize(last_tickets), ["_class"], "left", few_classes)
+    return compared.withColumn(IS_TEST, wins)
 
 
-def stratified_sides(
-    table: DataFrame, label: str, key: str, test_share: float = TEST_SHARE, seed: int = SEED
-) -> tuple[DataFrame, DataFrame]:
-    """The train and test rows of ``stratified_split``, with the table's own columns."""
-    rows = stratified_split(table, label, key, test_share, seed, name="_split")
-    own = [column(name) for name in table.columns]
-    train, test = (rows.where(F.col("_split") == side).select(own) for side in (TRAIN, TEST))
-    return train, test
+def _in_slots(tickets: DataFrame, bits: int) -> DataFrame:
+    slot = F.shiftright("_ticket.draw", 64 - bits)
+    return tickets.select("_class", "_ticket", slot.alias("slot"))
 
 
 def _count_slots(tickets: DataFrame) -> DataFrame:
@@ -113,14 +147,19 @@ def _count_slots(tickets: DataFrame) -> DataFrame:
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = tickets.groupBy("_class", "slot").agg(F.count("*").alias("n"))
     return counts.withColumns(
-        {"n_before": F.sum("n").over(in_order) - F.col("n"), "class_rows": F.sum("n").over(whole)}
+        {"n_before": F.sum("n").over(in_order) - F.col("n"), "n_total": F.sum("n").over(whole)}
     )
 
 
-def _test_quota(classes: DataFrame, test_share: float) -> Column:
-    """A class's number of test rows, as an expression of ``_class`` and ``class_rows``."""
-    # However many classes n rows fall into, they have fewer than sqrt(2n) different sizes.
-    sizes = dict(classes.groupBy("class_rows").count().collect())
+def _slots_with_place(slots: DataFrame) -> DataFrame:
+    """The slot that holds each class's ticket number ``place``, and its place in there."""
+    inside = slots.withColumn("place", F.col("place") - F.col("n_before"))
+    holding = inside.where(F.col("place").between(1, F.col("n")))
+    return holding.select("_class", "slot", "place", "class_rows", "class_test_rows")
+
+
+def _test_quota(classes: DataFrame, sizes: dict[int, int], test_share: float) -> Column:
+    """A class's number of test rows, given how many classes there are of each size."""
     n_rows = sum(size * count for size, count in sizes.items())
     n_test = math.ceil(n_rows * Fraction(str(test_share)))
     spare = n_test - sum(n_test * size // n_rows * count for size, count in sizes.items())

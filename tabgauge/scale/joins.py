@@ -11,7 +11,8 @@ from tabgauge.scale.reuse import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
-HOT_KEY_SHARE = 0.005
+# The least share of the rows that Spark's search for frequent items can be asked for.
+MIN_HOT_KEY_SHARE = 1e-4
 
 
 def join_per_column(
@@ -43,7 +44,7 @@ def join_lookup(
     """Join rows to a table that has one row per key.
 
     A lookup that measures small enough is broadcast. Otherwise both sides are shuffled, and the
-    keys that are frequent in ``rows`` are salted so that many tasks share each of them.
+    keys that would fill half a task by themselves are salted, so that many tasks share them.
 
     Args:
         rows: The large side, whose keys may be skewed.
@@ -56,8 +57,9 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(on), how)
 
     key = F.xxhash64(*map(column, on))
-    hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
     salts = shuffle_partitions(rows)
+    half_a_task = max(0.5 / salts, MIN_HOT_KEY_SHARE)
+    hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], half_a_task).first()[0])
     # Exact copies differ in nothing but where they are stored, so that is what salts them.
     salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))

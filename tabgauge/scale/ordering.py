@@ -30,6 +30,8 @@ SAMPLES_PER_BUCKET = 32
 # A table that was counted and has no more rows than this needs no cutting.
 MAX_ROWS_SORTED_TOGETHER = 250_000
 
+TIED_BOUNDARY = "Rows on both sides of the cut tie in this order; add a unique column to it"
+
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -117,7 +119,7 @@ def running_totals(
         totals = {f"{w}_total": F.sum(w).over(walk.rowsBetween(*ALL_ROWS)) for w in weights}
         return table.withColumns(totals | _looking_back(walk, key, weights, ties))
 
-    rows = Ranges.sample(table, F.col(key), by, n_rows).assign(table)
+    rows = _in_buckets(table, by, key, n_rows)
     walk = Window.partitionBy(BUCKET, *groups).orderBy(F.desc_nulls_last("_opening"), key)
     passed = walk.rowsBetween(*EARLIER_ROWS)
     totals = {f"{w}_total": F.first(f"{w}_total").over(passed) for w in weights}
@@ -131,7 +133,13 @@ def running_totals(
 
 def with_row_number(table: DataFrame, order_by: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 1 in a unique order, nulls last. Also returns how many there are."""
-    ranges = Ranges.sample(table, _sort_key(table, order_by))
+    n_rows, key = table.count(), _sort_key(table, order_by)
+    if _outgrows_literal_cuts(n_rows):
+        keyed = table.withColumns({"_order": key, "_n": F.lit(1)})
+        walked = running_totals(keyed, [], "_order", ["_n"])
+        number = (F.col("_n_before") + 1).alias(name)
+        return walked.select(*map(column, table.drop(name).columns), number), n_rows
+    ranges = Ranges.sample(table, key, n_rows=n_rows)
     rows = ranges.assign(table)
     offsets = _bucket_offsets(rows, ranges)
     inside = Window.partitionBy(BUCKET).orderBy(*[column(c).asc_nulls_last() for c in order_by])
@@ -143,7 +151,7 @@ def among_first(table: DataFrame, order_by: Sequence[str], count: int, n_rows: i
     """A condition that holds for the first ``count`` of the table's ``n_rows`` rows, nulls last.
 
     Only the key of the last such row is searched for, so the table is neither sorted nor
-    shuffled. Rows that tie with that key are included.
+    shuffled. Raises ``ValueError`` if that row ties with the next, as no condition parts them.
     """
     if count <= 0:
         return F.lit(False)
@@ -180,6 +188,19 @@ def coarsen(table: DataFrame, name: str, n_parts: int, n_rows: int) -> DataFrame
     return ranges.assign(table).withColumn(name, coarse).drop(BUCKET)
 
 
+def _outgrows_literal_cuts(n_rows: int) -> bool:
+    return n_rows > MAX_BUCKETS * MAX_BUCKET_ROWS
+
+
+def _in_buckets(table: DataFrame, by: Sequence[str], key: str, n_rows: int) -> DataFrame:
+    """Add a ``BUCKET`` of bounded size, which rises with the key within each group."""
+    if not _outgrows_literal_cuts(n_rows):
+        return Ranges.sample(table, F.col(key), by, n_rows).assign(table)
+    # Spark samples its cut points anew for every action, so the result has to be stored.
+    ranged = table.repartitionByRange(n_rows // MAX_BUCKET_ROWS, *map(column, by), key)
+    return materialize(ranged.withColumn(BUCKET, F.spark_partition_id()))
+
+
 def _openings(rows: DataFrame, groups: list[Column], key: str, weights: Sequence[str]) -> DataFrame:
     """A first row for each bucket, which stands for all earlier buckets and knows the totals."""
     buckets = Window.partitionBy(*groups).orderBy(BUCKET)
@@ -218,11 +239,24 @@ def _key_at(keys: DataFrame, position: int, n_keys: int) -> Row:
         offsets = _bucket_offsets(rows, ranges)
         bucket = bisect_left(offsets, position) - 1
         if offsets[bucket + 1] - offsets[bucket] == n_keys:
-            raise ValueError("Too many rows tie in this order; add a unique column to it")
+            return _key_among_ties(keys, position)
         if_in_bucket = F.when(F.col(BUCKET) == bucket, F.array("key"))
         keys = materialize(rows.select(F.explode(if_in_bucket).alias("key")))
         position, n_keys = position - offsets[bucket], offsets[bucket + 1] - offsets[bucket]
-    return keys.orderBy("key").limit(position).agg(F.max("key")).first()[0]
+    last_two = keys.orderBy("key").offset(position - 1).limit(2)
+    key, tied = last_two.agg(F.min("key"), F.count("*") > F.count_distinct("key")).first()
+    if tied:
+        raise ValueError(TIED_BOUNDARY)
+    return key
+
+
+def _key_among_ties(keys: DataFrame, position: int) -> Row:
+    """``_key_at`` where one key holds nearly all rows, so that only counting shrinks them."""
+    counts = running_totals(materialize(keys.groupBy("key").count()), [], "key", ["count"])
+    ending = counts.where(F.col("count_before") + F.col("count") == position).first()
+    if ending is None:
+        raise ValueError(TIED_BOUNDARY)
+    return ending.key
 
 
 def _sort_key(table: DataFrame, order_by: Sequence[str]) -> Column:

@@ -1,32 +1,40 @@
 """Keeping intermediate results where they outlive the executors that computed them."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.tabgauge.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every node can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which is
+    removed when Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tabgauge-"))
+        context.setCheckpointDir(configured or _temporary_folder().name)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused folder in the shared folder."""
-    parent = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
+    """The path of an unused folder for output whose place the caller has not chosen.
+
+    Set ``spark.tabgauge.output.dir`` to keep such output apart from the disposable checkpoints.
+    """
+    settings = (spark.conf.get(name, None) for name in (OUTPUT_SETTING, CHECKPOINT_SETTING))
+    parent = next(filter(None, settings), None) or shared_folder(spark)
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -49,3 +57,8 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 def shuffle_partitions(table: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tabgauge-", ignore_cleanup_errors=True)

@@ -1,7 +1,9 @@
 """Submitting independent Spark actions together, so that one's last tasks overlap the next."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,3 +19,14 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Make concurrent actions share a step: the first caller runs it, and the others wait."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

@@ -14,10 +14,13 @@ from tabgauge.scale.threads import concurrently
 from tests.comparing import assert_rows
 
 
-@pytest.fixture(params=["whole", "in buckets"])
-def both_ways(request, monkeypatch) -> None:
-    if request.param == "in buckets":
+@pytest.fixture(params=["whole", "in buckets", "in stored ranges"])
+def every_way(request, monkeypatch) -> None:
+    if request.param != "whole":
         monkeypatch.setattr(ordering, "MAX_ROWS_SORTED_TOGETHER", 0)
+    if request.param == "in stored ranges":
+        monkeypatch.setattr(ordering, "MAX_BUCKETS", 2)
+        monkeypatch.setattr(ordering, "MAX_BUCKET_ROWS", 40)
 
 
 def all_distances(points: np.ndarray) -> np.ndarray:
@@ -26,7 +29,7 @@ def all_distances(points: np.ndarray) -> np.ndarray:
     return distances
 
 
-def test_running_totals_with_a_hot_group_ties_and_nulls(table, both_ways):
+def test_running_totals_with_a_hot_group_ties_and_nulls(table, every_way):
     draw = random.Random(1)
     groups = ["hot"] * 400 + [None] * 60 + [f"g{i % 70}" for i in range(200)]
     rows = [(g, draw.choice([None, *range(150)]), draw.randrange(5)) for g in groups]
@@ -40,7 +43,7 @@ def test_running_totals_with_a_hot_group_ties_and_nulls(table, both_ways):
     assert_rows(found.select("g", "k", "w_before", "w_total"), expected)
 
 
-def test_previous_key(spark, both_ways):
+def test_previous_key(spark, every_way):
     rows = spark.range(500).select((F.col("id") % 2).alias("g"), "id")
     found = ordering.running_totals(rows, ["g"], "id").select("id", "previous_id")
     assert_rows(found, [(i, i - 2 if i > 1 else None) for i in range(500)])
@@ -64,10 +67,22 @@ def test_first_rows_are_found_by_narrowing(spark, monkeypatch, count):
     assert {row.id for row in first.collect()} == set(in_order[:count])
 
 
-def test_an_order_that_is_all_ties_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "MAX_ROWS_SORTED_TOGETHER", 50)
-    with pytest.raises(ValueError, match="unique column"):
-        ordering.among_first(spark.range(99).select(F.lit(1).alias("a")), ["a"], 5, 99)
+def test_rows_are_numbered_in_order_with_nulls_last(spark, every_way):
+    rows = spark.range(500).withColumn("a", F.nullif(F.col("id") % 2, F.lit(0)))
+    numbered, n_rows = ordering.with_row_number(rows, ["a", "id"], "no")
+    in_order = [*range(1, n_rows, 2), *range(0, n_rows, 2)]
+    assert_rows(numbered.select("no", "id"), list(enumerate(in_order, start=1)))
+
+
+@pytest.mark.parametrize("sorted_together", [50, 1000])
+def test_a_cut_through_ties_is_refused_at_every_size(spark, monkeypatch, sorted_together):
+    monkeypatch.setattr(ordering, "MAX_ROWS_SORTED_TOGETHER", sorted_together)
+    rows = spark.range(200).select(F.greatest("id", F.lit(196)).alias("a"))
+    for count in (5, 196):
+        with pytest.raises(ValueError, match="unique column"):
+            ordering.among_first(rows, ["a"], count, 200)
+    for count in (197, 198):
+        assert rows.where(ordering.among_first(rows, ["a"], count, 200)).count() == count
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

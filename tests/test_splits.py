@@ -58,6 +58,14 @@ def test_stratified_split_is_random_but_repeatable(table):
     assert len(ids & {row.id for row in other.collect()}) == pytest.approx(800, abs=120)
 
 
+def test_narrowing_on_further_bits_draws_the_same_rows(table, monkeypatch):
+    rows = labelled(table, [5000, 300, 1])
+    direct = splits.stratified_split(rows, "label", "id")
+    monkeypatch.setattr(splits, "SLOT_BITS", 3)
+    monkeypatch.setattr(splits, "MAX_TICKETS_SORTED", 20)
+    assert_rows(splits.stratified_split(rows, "label", "id"), direct)
+
+
 def test_stratified_split_without_broadcasts(table, nothing_fits_broadcast):
     split = splits.stratified_split(labelled(table, [600, 100, 5]), "label", "id")
     assert_rows(split.where("split = 'test'").groupBy("label").count(), [(0, 120), (1, 20), (2, 1)])
