@@ -1,29 +1,29 @@
 """Fitting, saving and applying a random forest classifier with MLlib."""
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import all_finite, array_literal, column
-from tabgauge.operators.binning import FEATURES, MAX_BINS, FeatureBins
+from tabgauge.functions.columns import all_finite, array_literal, column, finite
+from tabgauge.operators.examples import FEATURES, feature_assembler, in_repeatable_order
 from tabgauge.operators.splits import SEED
 from tabgauge.roles import Roles
 from tabgauge.scale.threads import concurrently
 from tabgauge.sources import files
 
-MAX_CLASSES = 10_000
-# Up to this many rows, each tree's bootstrap draws single rows. Beyond it, alike rows are drawn in
-# bundles, none of which holds more than this fraction of all rows.
-BOOTSTRAP_UNITS = 50_000
 SIGNATURE_FILE = "signature.json"
-MODEL_FILES = ("data", "metadata", "treesMetadata", SIGNATURE_FILE, f"{SIGNATURE_FILE}.draft")
+MODEL_FILES = ("metadata", "stages", SIGNATURE_FILE, f"{SIGNATURE_FILE}.draft")
+# What the saved pipeline adds to rows of raw measurements.
+PREDICTED_CLASS, PROBABILITIES = "predicted_class", "class_probabilities"
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,13 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted forest, with the feature order, bins and class labels that it was fitted on."""
+    """A pipeline that assembles the features, applies a forest and names the class.
 
-    forest: RandomForestClassificationModel
-    bins: FeatureBins
-    classes: list[str]
+    It is saved in MLlib's own format, so ``PipelineModel.load`` can use it without this library.
+    """
+
+    pipeline: PipelineModel
+    features: list[str]
     label_type: str
 
     @staticmethod
@@ -52,23 +54,23 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         signature = json.loads(files.read_text(spark, f"{path}/{SIGNATURE_FILE}"))
-        bins = FeatureBins(signature.pop("features"))
-        return cls(RandomForestClassificationModel.load(path), bins, **signature)
+        return cls(PipelineModel.load(path), **signature)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``. The signature is written last and marks it complete."""
         files.require_replaceable(spark, path, MODEL_FILES)
-        self.forest.write().overwrite().save(path)
-        signature = {
-            "features": self.bins.thresholds,
-            "classes": self.classes,
-            "label_type": self.label_type,
-        }
+        self.pipeline.write().overwrite().save(path)
+        signature = {"features": self.features, "label_type": self.label_type}
         files.write_text(spark, f"{path}/{SIGNATURE_FILE}", json.dumps(signature))
 
     @property
-    def features(self) -> list[str]:
-        return list(self.bins.thresholds)
+    def forest(self) -> RandomForestClassificationModel:
+        return self.pipeline.stages[1]
+
+    @property
+    def classes(self) -> list[str]:
+        """The labels as text, in ascending order of their values."""
+        return self.pipeline.stages[2].getLabels()
 
     @property
     def params(self) -> dict[str, str]:
@@ -84,18 +86,33 @@ class Classifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``scored``, whether all features are finite, and if so the ``predicted`` class."""
         scored = all_finite(self.features)
-        verdict = {"scored": scored, "predicted": F.when(scored, F.col("_class"))}
-        return self._classify(self.bins.assign(rows)).withColumns(verdict).drop("_class")
-
-    def confusion_counts(self, cells: DataFrame) -> DataFrame:
-        """Turn the bins of ``bins.count`` into the ``predicted`` class, once per cell."""
-        classified = self._classify(cells).withColumnRenamed("_class", "predicted")
-        return classified.groupBy(classified.drop("n").columns).agg(F.sum("n").alias("n"))
+        answered = self._with_answer(rows, F.col(PREDICTED_CLASS).cast(self.label_type))
+        verdict = {"scored": scored, "predicted": F.when(scored, F.col("_answer"))}
+        return answered.withColumns(verdict).drop("_answer")
+
+    def class_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row that has finite features for every ``class_label``.
+
+        Adds that class's ``probability``, and ``is_predicted`` for the likeliest class, ties
+        going to the smaller label.
+        """
+        answered = self._with_answer(
+            rows.where(all_finite(self.features)),
+            F.slice(vector_to_array(F.col(PROBABILITIES)), 1, len(self.classes)),
+        ).drop("probability")
+        place, likeliest = F.col("_place"), F.array_position("_answer", F.array_max("_answer")) - 1
+        label = F.get(array_literal(self.classes, T.StringType()), place).cast(self.label_type)
+        return (
+            answered.select("*", F.posexplode_outer("_answer").alias("_place", "probability"))
+            .withColumns({"class_label": label, "is_predicted": place == likeliest})
+            .drop("_answer", "_place")
+        )
 
-    def _classify(self, binned: DataFrame) -> DataFrame:
-        name = F.get(array_literal(self.classes, T.StringType()), F.col("_class").cast("int"))
-        numbered = self.forest.transform(self.bins.assemble_features(binned)).drop(FEATURES)
-        return numbered.withColumn("_class", name.cast(self.label_type))
+    def _with_answer(self, rows: DataFrame, answer: Column) -> DataFrame:
+        """Add an expression of the pipeline's output to the unchanged rows, as ``_answer``."""
+        usable = [F.coalesce(finite(name), F.lit(0.0)).alias(name) for name in self.features]
+        inputs = rows.select(F.struct(*map(column, rows.columns)).alias("_row"), *usable)
+        return self.pipeline.transform(inputs).select("_row.*", answer.alias("_answer"))
 
 
 def usable_rows(table: DataFrame, roles: Roles) -> DataFrame:
@@ -111,45 +128,41 @@ def fit_forest(
 
 
 def fit_forests(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings]) -> list[Classifier]:
-    """Fit one forest per setting, all from the same counts of the usable rows."""
+    """Fit one forest per setting, all from one stored copy of the usable rows."""
     if not roles.numeric:
         raise ValueError("A forest needs at least one numeric feature")
-    rows = usable_rows(table, roles)
-    label = column(roles.label).alias("_label")
-    name = F.col("_label").cast("string")
-    class_sizes = rows.groupBy(label).count().select(name, "count")
-    sizes = dict(class_sizes.orderBy("count").take(MAX_CLASSES + 1))
-    if not 0 < len(sizes) <= MAX_CLASSES:
-        raise ValueError(f"A forest needs usable rows in 1 to {MAX_CLASSES} classes")
-    classes, n_rows = sorted(sizes), sum(sizes.values())
-    label_type = table.schema[roles.label].dataType.simpleString()
-
-    bins = FeatureBins.fit(rows, roles.numeric, roles.index, n_rows)
-    n_bundles = F.ceil(F.col("n") / math.ceil(n_rows / BOOTSTRAP_UNITS))
-    bundles = bins.count(rows, [label]).select(
-        *bins.fields,
-        (F.array_position(array_literal(classes, T.StringType()), name) - 1.0).alias("_label"),
-        (F.col("n") / n_bundles).alias("_weight"),
-        F.explode(F.sequence(F.lit(1), n_bundles)).alias("_bundle"),
+    rows = usable_rows(table, roles).select(
+        *map(column, roles.numeric), column(roles.label).alias("_label")
     )
+    name = F.col("_label").cast("string")
+    sizes = sorted(rows.groupBy("_label").agg(name, F.count("*")).collect())
+    if not sizes:
+        raise ValueError("A forest needs usable rows")
+    _, classes, counts = map(list, zip(*sizes))
+
+    assembler = feature_assembler(roles.numeric)
+    indexer = StringIndexerModel.from_labels(classes, inputCol="_label", outputCol="_index")
+    naming = IndexToString(inputCol="_class", outputCol=PREDICTED_CLASS, labels=classes)
+    # MLlib insists on two classes, even if one of them has no rows.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    examples = bins.examples(bundles, n_rows).withMetadata("_label", nominal)
+    stored = in_repeatable_order(indexer.transform(rows).drop("_label"), sum(counts))
+    examples = assembler.transform(stored).withMetadata("_index", nominal)
+    label_type = table.schema[roles.label].dataType.simpleString()
 
     def fit(settings: ForestSettings) -> Classifier:
         learner = RandomForestClassifier(
             featuresCol=FEATURES,
-            labelCol="_label",
-            weightCol="_weight",
+            labelCol="_index",
             predictionCol="_class",
-            probabilityCol="",
-            rawPredictionCol="",
+            probabilityCol=PROBABILITIES,
+            rawPredictionCol="_votes",
             numTrees=settings.n_estimators,
             maxDepth=settings.max_depth,
-            maxBins=MAX_BINS,
             impurity=settings.criterion,
             featureSubsetStrategy="sqrt",
             seed=settings.random_state,
         )
-        return Classifier(learner.fit(examples), bins, classes, label_type)
+        pipeline = PipelineModel([assembler, learner.fit(examples), naming])
+        return Classifier(pipeline, list(roles.numeric), label_type)
 
     return concurrently(table.sparkSession, [partial(fit, settings) for settings in grid])

@@ -2,19 +2,21 @@
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabgauge.functions.columns import all_finite, column
-from tabgauge.functions.hashing import random_uniform
+from tabgauge.functions.columns import all_finite, finite, total
+from tabgauge.functions.hashing import random_bits
 from tabgauge.functions.verdicts import fail_if
 from tabgauge.limits import Limits
-from tabgauge.operators.binning import FEATURES, MAX_BINS, FeatureBins
-from tabgauge.operators.reshape import small_table, union_all
+from tabgauge.operators.examples import FEATURES, feature_assembler, in_repeatable_order
+from tabgauge.operators.reshape import IS_TEST, small_table, tag_sides, union_all
 from tabgauge.operators.splits import SEED
 from tabgauge.roles import Roles
+from tabgauge.scale.ordering import running_totals
+from tabgauge.scale.reuse import materialize
 
-HELD_OUT_SHARE = 0.3
+HELD_OUT_PERCENT = 30
 MIN_ROWS_PER_SIDE = 10
 BOOSTING_STEPS = 10
 TREE_DEPTH = 2
@@ -26,49 +28,73 @@ def multivariate_drift(
     roles: Roles,
     max_score: float = Limits.multivariate_drift,
     seed: int = SEED,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Fit boosted trees to tell the two tables apart by their numeric features.
 
     If they cannot, the ``auc`` on held-out rows is about 0.5 and the ``score`` about 0. The sides
     are balanced by weights rather than by sampling, so every row with finite features is used.
+    Pass the ``count_points`` of the two tables if they are at hand.
     """
-    identity = [roles.index, *roles.numeric]
-    rows = union_all(
-        table.where(all_finite(roles.numeric)).select(
-            *map(column, identity),
-            F.lit(side).alias("_side"),
-            (random_uniform(identity, seed, f"side {side}") < HELD_OUT_SHARE).alias("_held"),
-        )
-        for side, table in enumerate((train, test))
-    )
-    fitted, held = [0, 0], [0, 0]
-    for side, is_held, count in rows.groupBy("_side", "_held").count().collect():
-        (held if is_held else fitted)[side] = count
-    n_train, n_test = fitted[0] + held[0], fitted[1] + held[1]
+    points = count_points(tag_sides(train, test), roles) if counts is None else counts
+    is_test, n = F.col(IS_TEST), F.col("n")
+    n_train, n_test, n_points = points.agg(
+        total(F.when(~is_test, n)), total(F.when(is_test, n)), F.count("*")
+    ).first()
 
     auc = 0.5
-    if min(n_train, n_test) >= MIN_ROWS_PER_SIDE and min(fitted + held) > 0:
-        bins = FeatureBins.fit(rows.where(~F.col("_held")), roles.numeric, roles.index, sum(fitted))
-        cells = bins.examples(bins.count(rows, ["_side", "_held"]), n_train + n_test)
-        auc = _held_out_auc(cells, fitted, seed)
+    if min(n_train, n_test) >= MIN_ROWS_PER_SIDE:
+        divided = in_repeatable_order(hold_out(points, seed), n_points)
+        examples = feature_assembler(_coordinates(points)).transform(divided)
+        auc = _held_out_auc(examples, [n_train, n_test], seed)
     figures = {"n_train": n_train, "n_test": n_test, "auc": auc, "score": max(2 * auc - 1, 0.0)}
     return small_table(
         train.sparkSession, [figures], "n_train long, n_test long, auc double, score double"
     ).withColumn("status", fail_if(F.col("score") >= max_score))
 
 
-def _held_out_auc(cells: DataFrame, n_fitted: list[int], seed: int) -> float:
-    row_weight = F.get(F.lit([sum(n_fitted) / 2 / n for n in n_fitted]), "_side")
+def count_points(tagged: list[DataFrame], roles: Roles) -> DataFrame:
+    """The number ``n`` of rows per side and combination of finite numeric features."""
+    values = [finite(name).alias(f"x{place}") for place, name in enumerate(roles.numeric)]
+    usable = all_finite(roles.numeric) & F.col(IS_TEST).isNotNull()
+    rows = union_all(part.where(usable).select(IS_TEST, *values) for part in tagged)
+    return materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("n")))
+
+
+def hold_out(points: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``n_held``, so that exactly 30% of each side's rows, rounded down, are set aside.
+
+    Points are put in a random order, and three of every ten rows along it are taken. The copies
+    of a repeated row are thus divided in the same proportion.
+    """
+
+    def taken_of(n_rows: str) -> Column:
+        return F.expr(f"({n_rows}) * {HELD_OUT_PERCENT} DIV 100")
+
+    drawn = points.withColumn("draw", random_bits([IS_TEST, *_coordinates(points)], seed, "hold"))
+    walked = running_totals(drawn, [IS_TEST], "draw", ["n"])
+    n_held = taken_of("n_before + n") - taken_of("n_before")
+    return walked.select(*points.columns, n_held.alias("n_held"))
+
+
+def _coordinates(points: DataFrame) -> list[str]:
+    return [name for name in points.columns if name not in (IS_TEST, "n")]
+
+
+def _held_out_auc(examples: DataFrame, sizes: list[int], seed: int) -> float:
+    n_fitted = [size - size * HELD_OUT_PERCENT // 100 for size in sizes]
+    examples = examples.withColumn("side", F.col(IS_TEST).cast("int"))
+    row_weight = F.get(F.lit([sum(n_fitted) / 2 / n for n in n_fitted]), "side")
+    weighted = examples.withColumn("weight", (F.col("n") - F.col("n_held")) * row_weight)
     learner = GBTClassifier(
         featuresCol=FEATURES,
-        labelCol="_side",
-        weightCol="_weight",
+        labelCol="side",
+        weightCol="weight",
         maxIter=BOOSTING_STEPS,
         maxDepth=TREE_DEPTH,
-        maxBins=MAX_BINS,
         seed=seed,
         checkpointInterval=-1,
     )
-    model = learner.fit(cells.where(~F.col("_held")).withColumn("_weight", F.col("n") * row_weight))
-    evaluator = BinaryClassificationEvaluator(labelCol="_side", weightCol="n", numBins=0)
-    return evaluator.evaluate(model.transform(cells.where("_held")))
+    model = learner.fit(weighted.where("weight > 0"))
+    evaluator = BinaryClassificationEvaluator(labelCol="side", weightCol="n_held", numBins=0)
+    return evaluator.evaluate(model.transform(examples.where("n_held > 0")))

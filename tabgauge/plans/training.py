@@ -14,7 +14,7 @@ from tabgauge.functions.columns import column
 from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_numbers, paired_counts
 from tabgauge.operators.drift import dataset_drift, wasserstein
-from tabgauge.operators.evaluation import classification_metrics
+from tabgauge.operators.evaluation import classification_metrics, confusion_counts
 from tabgauge.operators.forest import (
     Classifier,
     ForestSettings,
@@ -93,8 +93,7 @@ def train_and_log(
         run.save_model(spark, experiment)
         return run
 
-    dataset = table.select(*map(column, [roles.index, *roles.features, roles.label]))
-    saving = [partial(write_csv, dataset, dataset_path(experiment.output))] if save_dataset else []
+    saving = [partial(write_csv, table, dataset_path(experiment.output))] if save_dataset else []
     run, n_rows, *_ = concurrently(spark, [train, table.count, *saving])
     n_train, n_test = run.sizes[TRAIN], run.sizes[TEST]
     sizes = {"n_train": n_train, "n_test": n_test, "n_skipped": n_rows - n_train - n_test}
@@ -223,8 +222,8 @@ def record_runs(spark: SparkSession, experiment: Experiment, runs: Sequence[Run]
 
 def _fit_and_score(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings]) -> list[Run]:
     started_at = _now()
-    rows = usable_rows(table, roles).select(_model_columns(roles))
-    split = stratified_split(rows, roles.label, roles.index, name=SPLIT)
+    rows = materialize(usable_rows(table, roles).select(_model_columns(roles)))
+    split = materialize(stratified_split(rows, roles.label, roles.index, name=SPLIT))
     models = fit_forests(split.where(F.col(SPLIT) == TRAIN), roles, grid)
     return _score(models, split, roles.label, started_at)
 
@@ -232,11 +231,11 @@ def _fit_and_score(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings
 def _score(
     models: Sequence[Classifier], rows: DataFrame, label: str, started_at: datetime
 ) -> list[Run]:
-    """Score models that share their bins on each split of the rows, which are read only once."""
-    cells = materialize(models[0].bins.count(rows, [SPLIT, column(label).alias("target")]))
+    """Score each model on each split of the rows."""
 
     def score(model: Classifier) -> Run:
-        metrics = classification_metrics(model.confusion_counts(cells), [SPLIT])
+        cells = confusion_counts(model.predict(rows), label, "predicted", [SPLIT])
+        metrics = classification_metrics(cells, [SPLIT])
         measured = {row[SPLIT]: row for row in metrics.collect()}
         scores = {
             name: measured[split][measure]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tabgauge.operators import drift, mean_shift, monitoring
 from tabgauge.operators.counts import as_numbers, as_text, paired_counts
-from tabgauge.operators.multivariate import multivariate_drift
+from tabgauge.operators.multivariate import count_points, hold_out, multivariate_drift
+from tabgauge.operators.reshape import IS_TEST, tag_sides
 from tabgauge.queries import checks
 from tabgauge.roles import Roles
 from tests.comparing import assert_rows, keyed
@@ -143,3 +144,17 @@ def test_too_few_rows_cannot_be_told_apart(spark):
 
 def test_the_holdout_set_can_be_told_from_the_specimens(spark, small):
     assert 0.6 < keyed(checks.multivariate_drift(spark, small), "status")["fail"].auc < 0.9
+
+
+def test_a_disjoint_side_of_ten_rows_is_told_apart(spark):
+    sides = (rows.withColumn("x", F.col("id")) for rows in (spark.range(20), spark.range(350, 360)))
+    found = multivariate_drift(*sides, Roles("id", "id", ("x",))).first()
+    assert found.auc > 0.9 and found.status == "fail"
+
+
+def test_a_heavily_repeated_row_is_divided_like_the_rest(spark):
+    train = spark.range(1005).withColumn("x", F.col("id"))
+    test = spark.range(3000).withColumn("x", F.least("id", F.lit(2000)))
+    held = hold_out(count_points(tag_sides(train, test), Roles("id", "id", ("x",))))
+    assert_rows(held.groupBy(IS_TEST).sum("n_held"), [(False, 301), (True, 900)])
+    assert_rows(held.where("n > 1").select("n", "n_held"), [(1000, 300)])
