@@ -1,10 +1,11 @@
 """Stored tables that are kept up to date from new deliveries alone.
 
-Batches are numbered by the caller. Numbers that were applied before are skipped, so after a stop
-the same call resumes with the first batch that is missing.
+Batches are numbered by the caller, best from zero and without gaps. Numbers that were applied
+before are skipped and all others are applied, even out of order, so after a stop the same call
+adds exactly the batches that are missing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,7 @@ def merge_label_updates(batches: Mapping[int, DataFrame], path: str) -> DataFram
         number: batch.select("row_id", "label_id", "target", "labelled_at")
         for number, batch in batches.items()
     }
-    return _apply(entries, path, merge=current_labels)
+    return _apply(entries, path, ["row_id"], current_labels)
 
 
 def merge_daily_profile(
@@ -27,14 +28,16 @@ def merge_daily_profile(
 ) -> DataFrame:
     """Fold rows into a daily profile, correcting old days when rows are late, and return it."""
     moments = {number: daily_moments(batch, features, time) for number, batch in batches.items()}
-    return daily_profile(_apply(moments, path, merge=merge_moments, max_unmerged=0))
+    return daily_profile(_apply(moments, path, ["measured_day"], merge_moments))
 
 
-def _apply(batches: Mapping[int, DataFrame], path: str, **table_options: object) -> DataFrame:
+def _apply(
+    batches: Mapping[int, DataFrame], path: str, key: Sequence[str], merge: Callable
+) -> DataFrame:
     if not batches:
         raise ValueError("There is no batch to apply")
     first = batches[min(batches)]
-    table = UpsertTable(first.sparkSession, path, first.schema, **table_options)
+    table = UpsertTable(first.sparkSession, path, first.schema, key, merge)
     for number in sorted(batches):
         table.upsert(number, batches[number])
     return table.read()

@@ -3,20 +3,53 @@
 Every batch is written to a folder of its own, and counts once Spark has marked that folder as
 complete. Nothing that readers can see is ever rewritten, so a stop at any moment leaves the table
 as it was after the previous batch. Each table has one writer at a time.
+
+What a batch costs follows its own size rather than the table's: files are sorted by key and read
+only near the batch's keys, and runs of old batches are read from one merged folder.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import column
+from tabgauge.functions.columns import any_of, column, has_type
 from tabgauge.operators.reshape import empty_table
 from tabgauge.sources import files
 
-MAX_UNMERGED_BATCHES = 8
+FAN_IN = 8
+KEY_SLICES = 1024
+MAX_KEY_RANGES = 16
+KEY_PREFIX_BYTES = 7
+
+
+def near_keys(batch: DataFrame, key: str) -> Column:
+    """A condition that holds for all of a batch's keys, and lets Parquet skip most others.
+
+    It is a few ranges, cut at the widest gaps between the keys, so that one very late row does
+    not stretch it over all that came since. Keys other than numbers and text get no ranges.
+    """
+    value = column(key)
+    if has_type(batch, key, T.StringType):
+        prefix = F.rpad(value.cast("binary"), KEY_PREFIX_BYTES, F.lit(b"\0"))
+        position = F.conv(F.hex(prefix), 16, 10).cast("double")
+    elif has_type(batch, key, T.IntegralType):
+        position = value.cast("double")
+    else:
+        return F.lit(True)
+
+    keys = batch.where(value.isNotNull()).select(value.alias("key"), position.alias("at"))
+    low, high = keys.agg(F.min("at"), F.max("at")).first()
+    if low is None:
+        return F.lit(False)
+    slices = keys.withColumn("slice", F.floor((F.col("at") - low) / (high - low or 1) * KEY_SLICES))
+    ends = F.min(F.struct("at", "key")).alias("first"), F.max(F.struct("at", "key")).alias("last")
+    runs = sorted(slices.groupBy("slice").agg(*ends).drop("slice").collect())
+    widest = sorted(range(1, len(runs)), key=lambda i: runs[i - 1].last.at - runs[i].first.at)
+    cuts = [0, *sorted(widest[: MAX_KEY_RANGES - 1]), len(runs)]
+    return any_of(value.between(runs[a].first.key, runs[b - 1].last.key) for a, b in pairwise(cuts))
 
 
 def append_new(
@@ -24,57 +57,31 @@ def append_new(
 ) -> DataFrame:
     """Append the rows whose non-null ``key`` a plain Parquet table lacks, and return the table.
 
-    Running it again, even after an interrupted write, adds exactly what is still missing.
+    Running it again, even after an interrupted write, adds exactly what is still missing. Only
+    the parts of the table near the rows' values of the first key column are read to find out.
     """
-    spark, schema = rows.sparkSession, rows.schema
+    spark, schema, order = rows.sparkSession, rows.schema, [key[0]]
     if files.exists(spark, path):
-        rows = rows.join(spark.read.schema(schema).parquet(path), list(key), "left_anti")
+        nearby = spark.read.schema(schema).parquet(path).where(near_keys(rows, key[0]))
+        rows = rows.join(nearby, list(key), "left_anti")
     if partition_by:
         # Unlike a repartition, this splits a partition that is too big for one task.
-        rows = rows.hint("rebalance", partition_by)
-    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+        rows, order = rows.hint("rebalance", partition_by), [partition_by, *order]
+    in_order = rows.sortWithinPartitions(*map(column, order))
+    in_order.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(schema).parquet(path).select(*map(column, schema.names))
 
 
 class AppendTable:
-    """Rows kept in folders named ``batch=<id>``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def batches(self, after: int = -1, before: float = math.inf) -> Iterator[int]:
-        """The ids of the complete batches between two others, newest first."""
-        names = [name.partition("=") for name in files.children(self.spark, self.path)]
-        ids = [int(number) for prefix, _, number in names if prefix == "batch"]
-        for batch in sorted(ids, reverse=True):
-            if after < batch < before and files.is_complete(self.spark, self.folder(batch)):
-                yield batch
-
-    def folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
-
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch, unless it is stored already."""
-        if not files.is_complete(self.spark, self.folder(batch)):
-            rows.write.options(**files.MARK_SUCCESS).parquet(self.folder(batch), mode="overwrite")
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        return self.read_batches(list(self.batches(before=before)))
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder, batches))
+    """Rows kept in folders named ``batch=<id>``, with merged copies for looking rows up.
 
+    Whenever ``fan_in`` consecutive batches, or merged runs of them, are complete, they are
+    condensed into one folder under ``_merged``. A row is thus rewritten a logarithmic number of
+    times, and a lookup opens a logarithmic number of folders.
 
-class UpsertTable:
-    """A table with one row per key, into which batches of changes are merged.
-
-    ``merge`` reduces any rows of the table's schema to one per key, and must give the same result
-    whether it sees them all at once or in parts. A batch normally stores only its own changes,
-    which reads merge with the last snapshot. Every ``max_unmerged`` batches a new snapshot is
-    written instead, so a large table is not rewritten for each small batch.
+    Args:
+        key: The columns that merged files are sorted by.
+        condense: Reduces rows to what lookups need; by default to their ``key``.
     """
 
     def __init__(
@@ -82,40 +89,95 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: T.StructType,
-        merge: Callable[[DataFrame], DataFrame],
-        max_unmerged: int = MAX_UNMERGED_BATCHES,
+        key: Sequence[str],
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        fan_in: int = FAN_IN,
     ):
-        self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self.changes = AppendTable(spark, f"{path}/changes", schema)
-        self.merge, self.max_unmerged = merge, max_unmerged
+        self.spark, self.path, self.schema, self.fan_in = spark, path, schema, fan_in
+        self.key = [column(name) for name in key]
+        self.condense = condense or (lambda rows: rows.select(self.key))
+        self.entry_schema = self.condense(empty_table(spark, schema)).schema
 
-    def upsert(self, batch: int, changes: DataFrame) -> None:
-        """Apply a batch. Ids must rise; one that is not above the last applied id is skipped."""
-        snapshot, unmerged = self._live_batches()
-        if batch <= max(snapshot + unmerged, default=-1):
-            return
-        if snapshot and len(unmerged) < self.max_unmerged:
-            self.changes.append(batch, self.merge(changes))
-        else:
-            self.snapshots.append(batch, self.merge(self.entries().unionByName(changes)))
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch, however late it comes, unless one with its id is stored already."""
+        if batch < 0:
+            raise ValueError("Batches are numbered from zero")
+        if not self._is_complete(batch, 1):
+            self._write(batch, 1, rows)
+        size = 1
+        while True:
+            first = batch - batch % (size * self.fan_in)
+            parts = [(first + i * size, size) for i in reversed(range(self.fan_in))]
+            size *= self.fan_in
+            if self._is_complete(first, size):
+                continue
+            if not all(self._is_complete(*part) for part in parts):
+                return
+            merged = self.condense(self._read(parts, self.entry_schema))
+            self._write(first, size, merged.repartitionByRange(*self.key))
 
     def read(self) -> DataFrame:
-        snapshot, unmerged = self._live_batches()
-        return self.merge(self.entries()) if unmerged else self.snapshots.read_batches(snapshot)
+        """All rows of all batches."""
+        complete = [(batch, 1) for batch in self._listed() if self._is_complete(batch, 1)]
+        return self._read(complete, self.schema)
 
-    def entries(self, before: float = math.inf) -> DataFrame:
-        """The stored rows, not yet merged, so that a caller can pick some keys first."""
-        snapshot, unmerged = self._live_batches(before)
-        merged = self.snapshots.read_batches(snapshot)
-        return merged.unionByName(self.changes.read_batches(unmerged))
+    def entries(self, before: int | None = None) -> DataFrame:
+        """The partly condensed rows: all, or those stored before a batch, which lists no folder."""
+        batches = self._listed() if before is None else range(before)
+        return self._read(list(self._longest_runs(batches)), self.entry_schema)
 
     def superseded(self) -> list[str]:
-        """Folders that neither reads nor a replay of the last batch need, and that may expire."""
-        needed = min(islice(self.snapshots.batches(), 2), default=0)
-        parts = (self.snapshots, self.changes)
-        return [part.folder(batch) for part in parts for batch in part.batches(before=needed)]
-
-    def _live_batches(self, before: float = math.inf) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the batches of changes since."""
-        snapshot = list(islice(self.snapshots.batches(before=before), 1))
-        return snapshot, list(self.changes.batches(max(snapshot, default=-1), before))
+        """Merged folders that neither reads nor a replay of the last batch need any more."""
+        batches = self._listed()
+        live = [*self._longest_runs(batches), *self._longest_runs(batches[:-1])]
+        needed = {self._folder(*run) for run in live}
+        merged = f"{self.path}/_merged"
+        return sorted({f"{merged}/{name}" for name in files.children(self.spark, merged)} - needed)
+
+    def _listed(self) -> list[int]:
+        names = [name.partition("=") for name in files.children(self.spark, self.path)]
+        return sorted(int(number) for prefix, _, number in names if prefix == "batch")
+
+    def _longest_runs(self, batches: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """Cover ascending ids with the fewest complete folders, as (first id, number of ids)."""
+        place = 0
+        while place < len(batches):
+            first, size = batches[place], 1
+            while first % (longer := size * self.fan_in) == 0 and place + longer <= len(batches):
+                size = longer
+            while size and not self._is_complete(first, size):
+                size //= self.fan_in
+            if size:
+                yield first, size
+            place += size or 1
+
+    def _folder(self, first: int, size: int) -> str:
+        name = f"batch={first}" if size == 1 else f"_merged/{first}-{first + size - 1}"
+        return f"{self.path}/{name}"
+
+    def _is_complete(self, first: int, size: int) -> bool:
+        return files.is_complete(self.spark, self._folder(first, size))
+
+    def _write(self, first: int, size: int, rows: DataFrame) -> None:
+        writer = rows.sortWithinPartitions(self.key).write.options(**files.MARK_SUCCESS)
+        writer.parquet(self._folder(first, size), mode="overwrite")
+
+    def _read(self, runs: Sequence[tuple[int, int]], schema: T.StructType) -> DataFrame:
+        if not runs:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(self._folder(*run) for run in runs))
+
+
+class UpsertTable(AppendTable):
+    """A table with one row per key, into which batches of changes are merged.
+
+    ``condense`` reduces any rows of the table's schema to one per key. It must give the same
+    result whether it sees them at once or in parts, and in whatever order.
+    """
+
+    def upsert(self, batch: int, changes: DataFrame) -> None:
+        """Apply a batch, however late it comes, unless one with its id was applied already."""
+        self.append(batch, self.condense(changes))
+
+    def read(self) -> DataFrame:
+        return self.condense(self.entries())

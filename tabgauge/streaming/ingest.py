@@ -1,6 +1,5 @@
 """Jobs that turn each delivered row into one stored row, however late or often it arrives."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -32,15 +31,17 @@ def ingest_readings(
     )
     judged = stream.withColumn("status", status)
     accepted, quarantine = (
-        AppendTable(spark, f"{output}/{name}", judged.schema) for name in (ACCEPTED, "quarantine")
+        AppendTable(spark, f"{output}/{name}", judged.schema, [key])
+        for name in (ACCEPTED, "quarantine")
     )
 
-    def read(before: float = math.inf) -> DataFrame:
-        return accepted.read(before).unionByName(quarantine.read(before))
+    def read() -> DataFrame:
+        return accepted.read().unionByName(quarantine.read())
 
     def process(rows: DataFrame, batch: int) -> None:
         usable = F.col("status") == ACCEPTED
-        with first_deliveries(rows, read(before=batch), key) as fresh:
+        stored = accepted.entries(before=batch).unionByName(quarantine.entries(before=batch))
+        with first_deliveries(rows, stored, key) as fresh:
             writes = [
                 partial(accepted.append, batch, fresh.where(usable)),
                 partial(quarantine.append, batch, fresh.where(~usable)),
@@ -68,10 +69,10 @@ def score_readings(
         return model.predict(rows).select(*map(column, [key, *keep]), "scored", "predicted")
 
     needed = stream.select(*map(column, dict.fromkeys([key, *keep, *model.features])))
-    table = AppendTable(spark, f"{output}/predictions", score(empty_like(needed)).schema)
+    table = AppendTable(spark, f"{output}/predictions", score(empty_like(needed)).schema, [key])
 
     def process(rows: DataFrame, batch: int) -> None:
-        with first_deliveries(rows, table.read(before=batch), key) as fresh:
+        with first_deliveries(rows, table.entries(before=batch), key) as fresh:
             table.append(batch, score(fresh))
 
     return StreamJob(needed, output, process, table.read)

@@ -8,6 +8,7 @@ in tables rather than in the state store.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tabgauge.functions.columns import column
 from tabgauge.operators.dataset import latest
 from tabgauge.operators.reshape import empty_table
 from tabgauge.scale.reuse import cached
-from tabgauge.sources.incremental import UpsertTable
+from tabgauge.sources.incremental import UpsertTable, near_keys
 
 MIN_ROWS_PER_TASK = 10_000
 
@@ -66,7 +67,8 @@ def publish(
         return finish(rows).withColumn("_revision", F.lit(batch).cast("long"))
 
     schema = revised(empty_like(aggregates), 0).schema
-    table = UpsertTable(spark, f"{output}/results", schema, lambda r: latest(r, key, ["_revision"]))
+    newest = partial(latest, key=key, order_by=["_revision"])
+    table = UpsertTable(spark, f"{output}/results", schema, key, newest)
 
     def process(rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -82,17 +84,19 @@ def empty_like(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def first_deliveries(rows: DataFrame, stored: DataFrame, key: str) -> Iterator[DataFrame]:
+def first_deliveries(
+    rows: DataFrame, stored: DataFrame, key: str, sorted_by: str | None = None
+) -> Iterator[DataFrame]:
     """The rows of a batch that are not stored yet, once each. Rows with one key must be copies.
 
-    Copies within the batch collapse before the shuffle. Of the stored table only the key column
-    is read, and only from files whose keys overlap the batch's.
+    Copies within the batch collapse before the shuffle. The stored table is read only near the
+    batch's values of the column that it is ``sorted_by``, which is by default the key.
     """
     with cached(rows.distinct()) as distinct:
-        n, low, high = distinct.agg(F.count("*"), F.min(column(key)), F.max(column(key))).first()
-        nearby = stored.select(column(key)).where(column(key).between(low, high))
-        repeated = nearby.join(distinct, key, "left_semi")
-        yield _without_idle_tasks(distinct.join(repeated, key, "left_anti"), n)
+        n = distinct.count()
+        nearby = stored.where(near_keys(distinct, sorted_by or key)).select(column(key))
+        with cached(nearby.join(distinct, key, "left_semi")) as repeated:
+            yield _without_idle_tasks(distinct.join(repeated, key, "left_anti"), n)
 
 
 def _without_idle_tasks(rows: DataFrame, n_rows: int) -> DataFrame:

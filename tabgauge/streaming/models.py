@@ -14,7 +14,7 @@ from tabgauge.operators.runs import latest_metrics
 from tabgauge.scale.joins import fits_broadcast, join_lookup
 from tabgauge.scale.reuse import cached
 from tabgauge.scale.threads import concurrently
-from tabgauge.sources.incremental import AppendTable, UpsertTable
+from tabgauge.sources.incremental import AppendTable, UpsertTable, near_keys
 from tabgauge.streaming.job import StreamJob, empty_like, first_deliveries
 
 DAY = ("model_id", "scored_day")
@@ -24,7 +24,8 @@ TALLIES = ("n_predictions", "n_labelled", "n_correct")
 def track_latest_metrics(points: DataFrame, output: str) -> StreamJob:
     """Keep every run's latest value of each metric in ``output/results``."""
     schema = latest_metrics(empty_like(points)).schema
-    table = UpsertTable(points.sparkSession, f"{output}/results", schema, latest_metrics)
+    spark, key = points.sparkSession, ["run_id", "metric"]
+    table = UpsertTable(spark, f"{output}/results", schema, key, latest_metrics)
     stream = points.select(schema.names)
     return StreamJob(stream, output, lambda rows, batch: table.upsert(batch, rows), table.read)
 
@@ -42,22 +43,22 @@ def track_live_accuracy(predictions: DataFrame, label_entries: DataFrame, output
     )
     entries = label_entries.select("row_id", "label_id", "target", "labelled_at")
     schema = live.select(*DAY, *[F.lit(0).cast("long").alias(name) for name in TALLIES]).schema
-    scored = AppendTable(spark, f"{output}/predictions", live.schema)
-    labels = UpsertTable(spark, f"{output}/labels", entries.schema, current_labels)
-    days = UpsertTable(spark, f"{output}/results", schema, _add_up)
+    scored = AppendTable(spark, f"{output}/predictions", live.schema, ["row_id"], lambda rows: rows)
+    labels = UpsertTable(spark, f"{output}/labels", entries.schema, ["row_id"], current_labels)
+    days = UpsertTable(spark, f"{output}/results", schema, DAY, _add_up)
 
     def process(rows: DataFrame, batch: int) -> None:
         is_label = F.col("label_id").isNotNull()
         # Reading the tables as they were before this batch makes a repeat compute the same.
-        old_predictions, old_entries = scored.read(before=batch), labels.entries(before=batch)
+        old_predictions, old_entries = scored.entries(before=batch), labels.entries(before=batch)
         arrived = rows.where(~is_label).select(live.columns)
         with (
-            first_deliveries(arrived, old_predictions, "prediction_id") as new_predictions,
+            first_deliveries(arrived, old_predictions, "prediction_id", "row_id") as fresh,
             cached(current_labels(rows.where(is_label).select(entries.columns))) as new_entries,
         ):
-            changes = _tally_changes(old_predictions, new_predictions, old_entries, new_entries)
+            changes = _tally_changes(old_predictions, fresh, old_entries, new_entries)
             writes = [
-                partial(scored.append, batch, new_predictions),
+                partial(scored.append, batch, fresh),
                 partial(labels.upsert, batch, new_entries),
                 partial(days.upsert, batch, changes),
             ]
@@ -80,7 +81,8 @@ def _tally_changes(
     few_touched = fits_broadcast(touched)
 
     def stored_for(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        found = join_lookup(stored, rows.select("row_id"), ["row_id"], "left_semi", few_touched)
+        nearby = stored.where(near_keys(rows, "row_id"))
+        found = join_lookup(nearby, rows.select("row_id"), ["row_id"], "left_semi", few_touched)
         return found.withColumn("old", F.lit(True))
 
     relabelled = stored_for(old_predictions, new_entries)

@@ -181,7 +181,8 @@ def monitor_new_categories(
         return merge(join_lookup(cells, known, value, "left_anti", small))
 
     small = fits_broadcast(known)
-    table = UpsertTable(spark, f"{output}/results", new_values(empty_like(stream)).schema, merge)
+    schema = new_values(empty_like(stream)).schema
+    table = UpsertTable(spark, f"{output}/results", schema, value, merge)
     return StreamJob(
         stream, output, lambda rows, batch: table.upsert(batch, new_values(rows)), table.read
     )
