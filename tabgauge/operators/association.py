@@ -33,34 +33,61 @@ Pair = tuple[int, int]
 PAIR_TYPE = T.StructType().add("a", T.IntegerType()).add("b", T.IntegerType())
 
 
-def correlation_matrix(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Exact ``pearson`` and ``spearman`` correlations; tied values take their average rank."""
-    rank_x, rank_y = F.col("rank_x"), F.col("rank_y")
-    rank_spread = F.sqrt(F.sum(rank_x * rank_x) * F.sum(rank_y * rank_y))
+def rank_grid(table: DataFrame, names: Sequence[str], bins: int = KENDALL_BINS) -> DataFrame:
+    """Count every pair of columns on a grid of rank bins, with exact sums of the ranks' products.
+
+    Spearman's and Kendall's correlations both follow from it, so store it to get both.
+    """
+    x, y = F.col("rank_x"), F.col("rank_y")
+    cells = {"x": F.floor((x + 0.5) * bins), "y": F.floor((y + 0.5) * bins)}
+    sums = {"count": F.count("*"), "xy": F.sum(x * y), "xx": F.sum(x * x), "yy": F.sum(y * y)}
+    return _ranked_pairs(table, names).groupBy("a", "b", *named(cells)).agg(*named(sums))
+
+
+def spearman_correlation(
+    table: DataFrame, names: Sequence[str], grid: DataFrame | None = None
+) -> DataFrame:
+    """The exact ``spearman`` correlation; tied values take their average rank."""
+    grid = rank_grid(table, names, bins=1) if grid is None else grid
+    spearman = _clamp(F.try_divide(F.sum("xy"), F.sqrt(F.sum("xx") * F.sum("yy"))), -1.0)
+    scores = grid.groupBy("a", "b").agg(F.sum("count").alias("n"), spearman.alias("spearman"))
+    return _name_pairs(scores, names, _all_pairs(names))
+
+
+def correlation_matrix(
+    table: DataFrame, names: Sequence[str], grid: DataFrame | None = None
+) -> DataFrame:
+    """The ``pearson`` correlation of the values, next to the ``spearman`` one of their ranks."""
+    pair = [F.get(array_literal(list(names), T.StringType()), place) for place in ("a", "b")]
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    spearman = F.try_divide(F.sum(rank_x * rank_y), rank_spread)
+    linear = (
+        table.select(F.array(*map(finite, names)).alias("values"))
+        .select("values", _each_pair(_all_pairs(names)))
+        .select("a", "b", F.get("values", "a").alias("x"), F.get("values", "b").alias("y"))
+        .dropna()
+        .groupBy("a", "b")
+        .agg(_clamp(pearson, -1.0).alias("pearson"))
+        .select(F.least(*pair).alias("column_a"), F.greatest(*pair).alias("column_b"), "pearson")
+    )
+    ranked = spearman_correlation(table, names, grid)
     # A constant column's centred ranks are exactly zero, while its variance may round above it.
-    varies = rank_spread > 0
-    figures = {
-        "n": F.count("*"),
-        "pearson": F.when(varies, _clamp(pearson, -1.0)),
-        "spearman": _clamp(spearman, -1.0),
-    }
-    scores = _ranked_pairs(table, names).groupBy("a", "b").agg(*named(figures))
-    return _name_pairs(scores, names, _all_pairs(names))
+    defined = F.when(F.col("spearman").isNotNull(), F.col("pearson")).alias("pearson")
+    return join_per_column(ranked, linear, ["column_a", "column_b"], "left").select(
+        "column_a", "column_b", "n", defined, "spearman"
+    )
 
 
 def kendall_correlation(
-    table: DataFrame, names: Sequence[str], bins: int = KENDALL_BINS
+    table: DataFrame, names: Sequence[str], bins: int = KENDALL_BINS, grid: DataFrame | None = None
 ) -> DataFrame:
     """Kendall's ``tau_b``, to within about ``3 / bins``, without comparing rows in pairs.
 
-    Every row is counted on a grid of rank bins, on which running sums tell how many pairs are
-    concordant. A frequent value gets a bin to itself, so ties are not blurred.
+    Running sums on the ``rank_grid`` tell how many pairs are concordant. A frequent value gets a
+    bin to itself, so ties are not blurred.
     """
-    cells = [F.floor((F.col(f"rank_{axis}") + 0.5) * bins).alias(axis) for axis in ("x", "y")]
-    grids = _ranked_pairs(table, names).groupBy("a", "b", *cells).count()
-    scores = grids.groupBy("a", "b").applyInArrow(_tau_b, "a int, b int, n long, tau_b double")
+    grid = rank_grid(table, names, bins) if grid is None else grid
+    cells = grid.select("a", "b", "x", "y", "count")
+    scores = cells.groupBy("a", "b").applyInArrow(_tau_b, "a int, b int, n long, tau_b double")
     return _name_pairs(scores, names, _all_pairs(names))
 
 
@@ -173,7 +200,7 @@ def feature_associations(
 
     measures = {}
     if len(numeric) > 1:
-        measures["spearman"] = partial(correlation_matrix, table, numeric)
+        measures["spearman"] = partial(spearman_correlation, table, numeric)
     if len(categorical) > 1:
         measures["theils_u"] = partial(theils_u, table, categorical)
     if numeric and categorical:
@@ -223,7 +250,7 @@ def _contingency_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _ranked_pairs(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each row's finite pairs ``x`` and ``y``, with ranks scaled to between -0.5 and 0.5.
+    """The ``rank_x`` and ``rank_y`` of each row's finite pairs, scaled to between -0.5 and 0.5.
 
     A value's rank depends on the partner column, because only rows that have both count. So the
     distinct values are ranked once, with a count per partner, and the rows look their ranks up.
@@ -245,29 +272,42 @@ def _ranked_pairs(table: DataFrame, names: Sequence[str]) -> DataFrame:
             "place", "value", F.array(*per_partner).alias("ranks")
         )
     )
-    small = fits_broadcast(ranks)
-    for place, field in enumerate(fields):
-        lookup = ranks.where(F.col("place") == place).drop("place").toDF(field, f"{field}_ranks")
-        rows = join_lookup(rows, lookup, [field], "left", small)
     a, b = F.col("a"), F.col("b")
     return (
-        rows.select(
-            F.array(*fields).alias("values"),
-            F.array(*[f"{field}_ranks" for field in fields]).alias("ranks"),
-        )
-        .select("*", _each_pair(_all_pairs(names)))
+        _look_up_ranks(rows, ranks)
+        .select("ranks", _each_pair(_all_pairs(names)))
         .select(
             a,
             b,
-            F.get("values", a).alias("x"),
-            F.get("values", b).alias("y"),
             F.get(F.get("ranks", a), b).alias("rank_x"),
             F.get(F.get("ranks", b), a).alias("rank_y"),
         )
-        .dropna(subset=["x", "y"])
+        .dropna()
     )
 
 
+def _look_up_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Replace each row by an array that holds the ``ranks`` of each of its values.
+
+    Ranks that are too many to broadcast are joined once, to the melted cells, so the number of
+    shuffles does not grow with the number of columns.
+    """
+    fields = rows.columns
+    if fits_broadcast(ranks):
+        for place, field in enumerate(fields):
+            lookup = ranks.where(F.col("place") == place).drop("place")
+            rows = rows.join(F.broadcast(lookup.toDF(field, f"{field}_ranks")), field, "left")
+        return rows.select(F.array(*[f"{field}_ranks" for field in fields]).alias("ranks"))
+
+    # Storing the row numbers keeps a retried task from dealing out other ones.
+    numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    cells = numbered.select("row", F.posexplode(F.array(*fields)).alias("place", "value"))
+    ranked = join_lookup(cells.dropna(), ranks, ["place", "value"], small=False)
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "ranks"))).alias("by_place")
+    in_order = F.array(*[F.col("by_place")[place] for place in range(len(fields))])
+    return ranked.groupBy("row").agg(by_place).select(in_order.alias("ranks"))
+
+
 def _tau_b(key: tuple, cells: pa.Table) -> pa.Table:
     x, y = cells["x"].to_numpy(), cells["y"].to_numpy()
     grid = np.zeros((x.max() + 1, y.max() + 1))
