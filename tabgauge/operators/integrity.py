@@ -1,22 +1,23 @@
 """Checks of a single table for constant columns, untidy text, repeats and contradictions.
 
-Each check returns its findings, with a ``status`` per row.
+Each check returns its findings, with a ``status`` per row. Where a check takes ``counts``, it can
+be given those of a ``census.Census`` and then need not read the table itself.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import FLOATING, column, commonest, has_type, total
+from tabgauge.functions.columns import FLOATING, column, columns_of_type, commonest, has_type, total
 from tabgauge.functions.hashing import fingerprint
 from tabgauge.functions.strings import base_form, looks_numeric, only_symbols, spells_missing
 from tabgauge.functions.verdicts import FAIL, WARN, fail_if, warn_if
 from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_text, distinct_counts, value_counts
 from tabgauge.operators.distributions import outside
-from tabgauge.operators.reshape import aggregate_columns, column_names, melt
+from tabgauge.operators.reshape import column_names, melt, named, union_all
 from tabgauge.scale.joins import join_lookup, join_per_column
 from tabgauge.scale.reuse import materialize
 
@@ -24,20 +25,35 @@ USUAL_LENGTH_QUANTILES = (0.03, 0.97)
 LENGTH_MARGIN = 4
 
 
-def single_value(table: DataFrame, names: Sequence[str]) -> DataFrame:
+def single_value(
+    table: DataFrame, names: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
     """Fail columns that hold fewer than two distinct values, null and NaN aside."""
-    return distinct_counts(table, names).withColumn("status", fail_if(F.col("n_distinct") <= 1))
+    counted, uncounted = _split_by_counted(table, names, counts)
+    parts = [distinct_counts(table, uncounted)] if uncounted else []
+    if counted:
+        every = _with_every_column(counts, counted)
+        parts.append(every.groupBy("column_name").agg(F.count("value").alias("n_distinct")))
+    return union_all(parts).withColumn("status", fail_if(F.col("n_distinct") <= 1))
 
 
 def special_characters(
-    table: DataFrame, names: Sequence[str], max_share: float = Limits.special_share
+    table: DataFrame,
+    names: Sequence[str],
+    max_share: float = Limits.special_share,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per text column, the share of rows made only of punctuation, symbols or white space."""
-    special = {name: F.when(only_symbols(column(name)), column(name)) for name in names}
-    counts = value_counts(table, special)
+
+    def if_special(value: Column) -> Column:
+        return F.when(only_symbols(value), value)
+
+    if counts is None:
+        counts = value_counts(table, {name: if_special(column(name)) for name in names})
+    counts = counts.withColumn("value", if_special(F.col("value")))
     n_special = F.when(F.col("value").isNotNull(), F.col("n"))
     return (
-        counts.unionByName(column_names(table.sparkSession, names), allowMissingColumns=True)
+        _with_every_column(counts, names)
         .groupBy("column_name")
         .agg(
             total(n_special).alias("n_special"),
@@ -48,23 +64,33 @@ def special_characters(
     )
 
 
-def mixed_nulls(table: DataFrame, names: Sequence[str]) -> DataFrame:
+def mixed_nulls(
+    table: DataFrame, names: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
     """List the ways each column spells a missing value, and fail columns that have several."""
 
-    def how_missing(name: str) -> Column:
+    def how_missing(holder: DataFrame, name: str) -> Column:
         value = column(name)
         kind, spelling = F.when(value.isNull(), "null"), F.lit("")
-        if has_type(table, name, FLOATING):
+        if has_type(holder, name, FLOATING):
             kind = kind.when(F.isnan(value), "nan")
-        if has_type(table, name, T.StringType):
+        if has_type(holder, name, T.StringType):
             kind, spelling = kind.when(spells_missing(value), "text"), F.coalesce(value, spelling)
         return F.struct(kind.alias("kind"), spelling.alias("spelling"))
 
+    counted, uncounted = _split_by_counted(table, names, counts)
+    parts = []
+    if uncounted:
+        cells = melt(table, {name: how_missing(table, name) for name in uncounted})
+        parts.append(cells.withColumn("n", F.lit(1)))
+    if counted:
+        judged = counts.select("column_name", how_missing(counts, "value").alias("value"), "n")
+        parts.append(judged.where(F.col("column_name").isin(counted)))
     spellings = materialize(
-        melt(table, {name: how_missing(name) for name in names})
+        union_all(parts)
         .where(F.col("value.kind").isNotNull())
         .groupBy("column_name", "value.kind", "value.spelling")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n").alias("n_rows"))
     )
     per_column = spellings.groupBy("column_name").agg(F.count("*").alias("n_spellings"))
     return join_per_column(spellings, per_column).withColumn(
@@ -76,28 +102,32 @@ def mixed_types(
     table: DataFrame,
     names: Sequence[str],
     suspicious: tuple[float, float] = Limits.rare_type_share,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Warn of text columns with a few numbers among words, or a few words among numbers."""
-
-    def kinds(name: str) -> dict[str, Column]:
-        n, n_numeric = F.count(column(name)), F.count_if(looks_numeric(column(name)))
-        return {
-            "n_numeric": n_numeric,
-            "n_text": n - n_numeric,
-            "rare_share": F.try_divide(F.least(n_numeric, n - n_numeric), n),
-        }
-
-    low, high = suspicious
-    rare = (F.col("rare_share") > low) & (F.col("rare_share") < high)
-    return aggregate_columns(table, names, kinds).withColumn("status", warn_if(rare))
-
-
-def string_variants(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    if counts is None:
+        kinds = value_counts(table, {name: looks_numeric(column(name)) for name in names})
+    else:
+        kinds = counts.withColumn("value", looks_numeric(F.col("value")))
+    n_numeric, n_text = (total(F.when(F.col("value") == it, F.col("n"))) for it in (True, False))
+    rare_share = F.try_divide(F.least(n_numeric, n_text), n_numeric + n_text)
+    figures = {
+        "n_numeric": n_numeric,
+        "n_text": n_text,
+        "rare_share": rare_share,
+        "status": warn_if((rare_share > suspicious[0]) & (rare_share < suspicious[1])),
+    }
+    return _with_every_column(kinds, names).groupBy("column_name").agg(*named(figures))
+
+
+def string_variants(
+    table: DataFrame, names: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
     """List the spellings in each text column that share their base form with another."""
     spellings = materialize(
-        value_counts(table, as_text(names))
-        .where(F.col("value").isNotNull())
-        .toDF("column_name", "spelling", "n_rows")
+        (value_counts(table, as_text(names)) if counts is None else counts)
+        .where(F.col("value").isNotNull() & F.col("column_name").isin(list(names)))
+        .select("column_name", F.col("value").alias("spelling"), F.col("n").alias("n_rows"))
         .withColumn("base_form", base_form(F.col("spelling")))
     )
     ambiguous = materialize(
@@ -115,6 +145,7 @@ def duplicate_rows(
 ) -> DataFrame:
     """List the groups of rows that agree in everything but the index."""
     content = fingerprint(table, [name for name in table.columns if name != index])
+    sizes = Observation()
     groups = materialize(
         table.groupBy(*content)
         .agg(
@@ -122,32 +153,42 @@ def duplicate_rows(
             F.max(column(index)).alias("last_id"),
             F.count("*").alias("n_rows"),
         )
+        .observe(sizes, F.try_divide(F.sum(F.col("n_rows") - 1), F.sum("n_rows")).alias("share"))
         .where(F.col("n_rows") > 1)
         .select("first_id", "last_id", "n_rows")
     )
-    share = _share_of(table, groups.agg(F.sum(F.col("n_rows") - 1)))
+    share = F.lit(None if groups.isEmpty() else sizes.get["share"]).cast("double")
     return groups.withColumn("duplicate_share", share).withColumn(
         "status", warn_if(F.col("duplicate_share") > max_share)
     )
 
 
-def string_length_outliers(table: DataFrame, names: Sequence[str], index: str) -> DataFrame:
-    """List the texts that are far longer or shorter than is usual in their column."""
-    lengths = melt(
-        table, {name: F.length(column(name)).cast("long") for name in names}, [column(index)]
-    ).withColumnRenamed("value", "n_chars")
+def usual_lengths(counts: DataFrame) -> DataFrame:
+    """Each column's ``lower_bound`` and ``upper_bound``, given ``n`` rows per ``n_chars``."""
     # Texts of c characters in all have under sqrt(2c) different lengths, so this stays small.
-    quantiles = F.percentile("n_chars", list(USUAL_LENGTH_QUANTILES), F.col("count"))
+    quantiles = F.percentile("n_chars", list(USUAL_LENGTH_QUANTILES), F.col("n"))
     low, high = quantiles[0], quantiles[1]
-    bounds = (
-        lengths.groupBy("column_name", "n_chars")
-        .count()
+    return (
+        counts.groupBy("column_name", "n_chars")
+        .agg(F.sum("n").alias("n"))
         .groupBy("column_name")
         .agg(
             (low - LENGTH_MARGIN * (high - low)).alias("lower_bound"),
             (high + LENGTH_MARGIN * (high - low)).alias("upper_bound"),
         )
     )
+
+
+def string_length_outliers(
+    table: DataFrame, names: Sequence[str], index: str, counts: DataFrame | None = None
+) -> DataFrame:
+    """List the texts that are far longer or shorter than is usual in their column."""
+    measured = {name: F.length(text).cast("long") for name, text in as_text(names).items()}
+    lengths = melt(table, measured, [column(index)]).withColumnRenamed("value", "n_chars")
+    if _split_by_counted(table, names, counts)[1]:
+        bounds = usual_lengths(lengths.withColumn("n", F.lit(1)))
+    else:
+        bounds = usual_lengths(counts.withColumn("n_chars", F.length("value")))
     return (
         join_per_column(lengths, bounds)
         .where(outside(F.col("n_chars"), F.col("lower_bound"), F.col("upper_bound")))
@@ -156,25 +197,44 @@ def string_length_outliers(table: DataFrame, names: Sequence[str], index: str) -
 
 
 def conflicting_labels(
-    table: DataFrame, features: Sequence[str], label: str, index: str
+    table: DataFrame,
+    features: Sequence[str],
+    label: str,
+    index: str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """List the groups of labelled rows that have the same features but different labels."""
-    labelled = table.where(column(label).isNotNull())
+    if counts is None:
+        n_labelled = table.agg(F.count(column(label)))
+        counts = table.groupBy(*fingerprint(table, features), column(label).alias("label")).agg(
+            F.min(column(index)).alias("first_id"), F.count("*").alias("n")
+        )
+    else:
+        n_labelled = counts.where(F.col("label").isNotNull()).agg(F.sum("n"))
     groups = materialize(
-        labelled.groupBy(*fingerprint(table, features), column(label).alias("label"))
-        .agg(F.min(column(index)).alias("first_id"), F.count("*").alias("n_rows"))
+        counts.where(F.col("label").isNotNull())
         .groupBy("hash_1", "hash_2")
         .agg(
             F.min("first_id").alias("first_id"),
-            F.sum("n_rows").alias("n_rows"),
+            F.sum("n").alias("n_rows"),
             F.count("*").alias("n_labels"),
         )
         .where(F.col("n_labels") > 1)
         .select("first_id", "n_rows", "n_labels")
     )
-    share = _share_of(labelled, groups.agg(F.sum("n_rows")))
+    share = F.try_divide(groups.agg(F.sum("n_rows")).scalar(), n_labelled.scalar())
     return groups.select("*", share.alias("conflict_share"), F.lit(FAIL).alias("status"))
 
 
-def _share_of(table: DataFrame, count: DataFrame) -> Column:
-    return F.try_divide(count.scalar(), table.agg(F.count("*")).scalar())
+def _split_by_counted(
+    table: DataFrame, names: Sequence[str], counts: DataFrame | None
+) -> tuple[list[str], list[str]]:
+    """The names that counts of the table's string columns cover, and the others."""
+    strings = [] if counts is None else columns_of_type(table, T.StringType)
+    return [n for n in names if n in strings], [n for n in names if n not in strings]
+
+
+def _with_every_column(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The counts of just these columns, with a row even for those that have no values."""
+    wanted = counts.where(F.col("column_name").isin(list(names)))
+    return union_all([wanted, column_names(counts.sparkSession, names)], fill=True)

@@ -8,6 +8,7 @@ model is fitted. The score ``pps`` is the gain in weighted F1 over guessing, fro
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from tabgauge.operators.reshape import (
     column_names,
     melt_by_place,
     name_places,
-    per_side,
     union_all,
 )
 from tabgauge.roles import Roles
@@ -39,45 +39,84 @@ FOLDS = tuple(f"fold_{number}" for number in range(4))
 MAX_IDENTIFIERS_SHUFFLED = 500_000
 
 
+class FoldCounts(NamedTuple):
+    """Results of ``count_by_fold``. Ordered values are binned by rank; the others are bins."""
+
+    ordered: Sequence[DataFrame]
+    unordered: Sequence[DataFrame]
+
+
+def count_by_fold(
+    parts: Sequence[DataFrame], values: Mapping[str, Column], roles: Roles, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count rows, as ``n`` and per fold, by ``column_name``, ``value``, ``label`` and ``by``."""
+    index = column(roles.index)
+    number = index if has_type(parts[0], roles.index, T.IntegralType) else F.xxhash64(index)
+    keep = [*by, column(roles.label).alias("label"), F.pmod(number, len(FOLDS)).alias("fold")]
+    per_fold = [F.count_if(F.col("fold") == i).alias(name) for i, name in enumerate(FOLDS)]
+    counts = (
+        union_all(melt_by_place(part, values, keep) for part in parts)
+        .groupBy(*by, "place", "value", "label")
+        .agg(F.count("*").alias("n"), *per_fold)
+    )
+    return name_places(counts, values)
+
+
 def feature_label_power(
-    table: DataFrame, roles: Roles, max_power: float = Limits.feature_power
+    table: DataFrame,
+    roles: Roles,
+    max_power: float = Limits.feature_power,
+    counts: FoldCounts | None = None,
 ) -> DataFrame:
     """Score every feature, and fail those that predict the label suspiciously well."""
-    ordered, unordered = (
-        [_count_by_fold(table, values, roles)] if values else []
-        for values in ({name: finite(name) for name in roles.numeric}, as_text(roles.categorical))
-    )
-    scores = _predictive_power(ordered, unordered, roles.features)
+    if counts is None:
+        numbers = {name: finite(name) for name in roles.numeric}
+        categories = as_text(roles.categorical)
+        counts = FoldCounts(
+            [materialize(count_by_fold([table], numbers, roles))] if numbers else [],
+            [count_by_fold([table], categories, roles)] if categories else [],
+        )
+    scores = _predictive_power(counts, roles.features)
     return scores.withColumn("status", fail_if(F.col("pps") >= max_power))
 
 
-def identifier_label_power(table: DataFrame, roles: Roles) -> DataFrame:
-    """Score the index and the time of observation, which should not predict the label at all."""
-    labelled = table.where(column(roles.label).isNotNull())
-    n_rows = labelled.count()
-
-    def count_in_order(name: str) -> DataFrame:
-        rows = labelled.withColumn("_identifier", ordinal(table, name))
-        # Identifiers hardly repeat, so counting them as they are would shuffle every row.
-        if n_rows > MAX_IDENTIFIERS_SHUFFLED:
-            rows = coarsen(rows, "_identifier", BINS, n_rows)
-        return _count_by_fold(rows, {name: F.col("_identifier")}, roles)
+def identifier_label_power(
+    table: DataFrame, roles: Roles, counts: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Score the index and the time of observation, which should not predict the label at all.
 
+    Pass the stored ``count_by_fold`` of each identifier if it is at hand.
+    """
     ranked = [n for n in roles.identifiers if has_type(table, n, (T.NumericType, *TEMPORAL))]
-    ordered = concurrently(table.sparkSession, [partial(count_in_order, name) for name in ranked])
-    others = [name for name in roles.identifiers if name not in ranked]
-    unordered = [_count_by_fold(labelled, as_text(others), roles)] if others else []
+    counts = counts or _count_identifiers(table, roles, ranked)
+    by_kind = FoldCounts(
+        [counts[name].withColumn("value", ordinal(counts[name], "value")) for name in ranked],
+        [
+            counts[name].withColumn("value", F.col("value").cast("string"))
+            for name in roles.identifiers
+            if name not in ranked
+        ],
+    )
     predicts = F.col("pps") > NEGLIGIBLE
-    return _predictive_power(ordered, unordered, roles.identifiers).withColumns(
+    return _predictive_power(by_kind, roles.identifiers).withColumns(
         {"pps": F.when(predicts, F.col("pps")).otherwise(0.0), "status": fail_if(predicts)}
     )
 
 
 def predictive_power_change(
-    train: DataFrame, test: DataFrame, roles: Roles, limits: Limits = Limits()
+    train: DataFrame,
+    test: DataFrame,
+    roles: Roles,
+    limits: Limits = Limits(),
+    counts: Sequence[FoldCounts | None] = (None, None),
 ) -> DataFrame:
     """Fail features that predict too well in training, or far better there than in test."""
-    scores = per_side(lambda table: feature_label_power(table, roles), train, test)
+
+    def score(side: str, table: DataFrame, counted: FoldCounts | None) -> DataFrame:
+        return feature_label_power(table, roles, counts=counted).withColumn("side", F.lit(side))
+
+    sides = zip((REFERENCE, CURRENT), (train, test), counts)
+    scores = union_all(concurrently(train.sparkSession, [partial(score, *side) for side in sides]))
     train_pps, test_pps = (
         F.max(F.when(F.col("side") == side, F.col("pps"))) for side in (REFERENCE, CURRENT)
     )
@@ -90,17 +129,31 @@ def predictive_power_change(
     )
 
 
-def _predictive_power(
-    ordered: Sequence[DataFrame], unordered: Sequence[DataFrame], names: Sequence[str]
-) -> DataFrame:
-    """``column_name``, ``n`` and ``pps`` of the named predictors, from their counts by fold.
+def _count_identifiers(
+    table: DataFrame, roles: Roles, ranked: Sequence[str]
+) -> dict[str, DataFrame]:
+    labelled = table.where(column(roles.label).isNotNull())
+    n_rows = labelled.count()
+
+    def count(name: str) -> DataFrame:
+        rows = labelled.withColumn("_identifier", ordinal(table, name))
+        # Identifiers hardly repeat, so counting them as they are would shuffle every row.
+        if name in ranked and n_rows > MAX_IDENTIFIERS_SHUFFLED:
+            rows = coarsen(rows, "_identifier", BINS, n_rows)
+        return materialize(count_by_fold([rows], {name: F.col("_identifier")}, roles))
+
+    counted = concurrently(table.sparkSession, [partial(count, n) for n in roles.identifiers])
+    return dict(zip(roles.identifiers, counted))
 
-    ``ordered`` values are binned by rank. Each ``unordered`` value is a bin of its own.
-    """
-    parts = [counts.withColumnRenamed("value", "bin") for counts in unordered]
-    if ordered:
-        parts.append(_bin_by_rank(materialize(union_all(ordered))))
-    bins = materialize(union_all(parts))
+
+def _predictive_power(counts: FoldCounts, names: Sequence[str]) -> DataFrame:
+    """``column_name``, ``n`` and ``pps`` of the named predictors, on rows with value and label."""
+    usable = F.col("value").isNotNull() & F.col("label").isNotNull()
+    parts = [part.where(usable).withColumnRenamed("value", "bin") for part in counts.unordered]
+    if counts.ordered:
+        parts.append(_bin_by_rank(union_all(counts.ordered).where(usable)))
+    sums = [F.sum(name).alias(name) for name in ("n", *FOLDS)]
+    bins = materialize(union_all(parts).groupBy("column_name", "bin", "label").agg(*sums))
 
     classes = (
         _out_of_fold_predictions(bins)
@@ -121,28 +174,10 @@ def _predictive_power(
     )
 
 
-def _count_by_fold(table: DataFrame, values: Mapping[str, Column], roles: Roles) -> DataFrame:
-    index = column(roles.index)
-    number = index if has_type(table, roles.index, T.IntegralType) else F.xxhash64(index)
-    keep = [column(roles.label).alias("label"), F.pmod(number, len(FOLDS)).alias("fold")]
-    per_fold = [F.count_if(F.col("fold") == i).alias(name) for i, name in enumerate(FOLDS)]
-    counts = (
-        melt_by_place(table, values, keep)
-        .where(F.col("value").isNotNull() & F.col("label").isNotNull())
-        .groupBy("place", "value", "label")
-        .agg(F.count("*").alias("n"), *per_fold)
-    )
-    return name_places(counts, values)
-
-
 def _bin_by_rank(counts: DataFrame) -> DataFrame:
-    place = F.expr(f"{BINS} * n_before DIV n_total").alias("bin")
-    return (
-        running_totals(counts, ["column_name"], "value", ["n"], ties=True)
-        .groupBy("column_name", place, "label")
-        .agg(*[F.sum(name).alias(name) for name in ("n", *FOLDS)])
-        .withColumn("bin", F.col("bin").cast("string"))
-    )
+    place = F.expr(f"{BINS} * n_before DIV n_total").cast("string").alias("bin")
+    ranked = running_totals(counts, ["column_name"], "value", ["n"], ties=True)
+    return ranked.select("column_name", place, "label", "n", *FOLDS)
 
 
 def _out_of_fold_predictions(bins: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 They look for things training never saw, for test rows that leaked from training, and for
 differences in distribution. Both tables are counted in a single aggregation rather than joined,
-so rows that are repeated on both sides never multiply.
+so rows that are repeated on both sides never multiply. Where a check takes ``counts``, it can be
+given those of a ``census.Census`` and then reads neither table.
 """
 
 from collections.abc import Sequence
@@ -15,26 +16,32 @@ from tabgauge.functions.hashing import fingerprint
 from tabgauge.functions.strings import base_form
 from tabgauge.functions.verdicts import FAIL, PASS, SKIPPED, fail_if, holds
 from tabgauge.limits import Limits
-from tabgauge.operators.counts import as_numbers, as_text, count_both, paired_counts
+from tabgauge.operators.counts import as_text, count_both, counts_by_kind, paired_counts
 from tabgauge.operators.drift import cramers_v_drift, ks_test
 from tabgauge.operators.reshape import melt, named, union_all
 from tabgauge.scale.joins import join_lookup
 from tabgauge.scale.reuse import materialize
-from tabgauge.scale.threads import concurrently
 
 
 def size_ratio(
-    train: DataFrame, test: DataFrame, min_ratio: float = Limits.size_ratio
+    train: DataFrame,
+    test: DataFrame,
+    min_ratio: float = Limits.size_ratio,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Fail a test table that is too small for its training table."""
-    sizes = count_both(train.select(), test.select()).toDF("n_train", "n_test")
+    counts = count_both(train.select(), test.select()) if counts is None else counts
+    sizes = counts.agg(total("n_ref").alias("n_train"), total("n_cur").alias("n_test"))
     ratio = F.try_divide("n_test", "n_train")
     return sizes.withColumns({"ratio": ratio, "status": fail_if(~holds(ratio > min_ratio))})
 
 
-def new_labels(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
+def new_labels(
+    train: DataFrame, test: DataFrame, label: str, counts: DataFrame | None = None
+) -> DataFrame:
     """List the classes of the test table that training never saw."""
-    classes = paired_counts(train, test, {label: column(label)}).where(F.col("value").isNotNull())
+    counts = paired_counts(train, test, {label: column(label)}) if counts is None else counts
+    classes = counts.where(F.col("value").isNotNull())
     return classes.where(F.col("n_ref") == 0).select(
         F.col("value").alias(label),
         F.col("n_cur").alias("n_rows"),
@@ -43,7 +50,9 @@ def new_labels(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
     )
 
 
-def new_categories(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
+def new_categories(
+    train: DataFrame, test: DataFrame, names: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
     """Per column, how many test rows hold a category that training never saw."""
     n_new = F.when(F.col("value").isNotNull() & (F.col("n_ref") == 0), F.col("n_cur"))
     figures = {
@@ -53,13 +62,18 @@ def new_categories(train: DataFrame, test: DataFrame, names: Sequence[str]) -> D
         "top_new_value": commonest("value", n_new),
         "status": fail_if(F.count(n_new) > 0),
     }
-    return paired_counts(train, test, as_text(names)).groupBy("column_name").agg(*named(figures))
+    counts = paired_counts(train, test, as_text(names)) if counts is None else counts
+    return counts.groupBy("column_name").agg(*named(figures))
 
 
-def new_string_variants(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
+def new_string_variants(
+    train: DataFrame, test: DataFrame, names: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
     """List test-only spellings of values that training knows in another spelling."""
-    texts = [melt(side, as_text(names)).dropna() for side in (train, test)]
-    spellings = materialize(count_both(*texts).withColumn("base_form", base_form(F.col("value"))))
+    if counts is None:
+        counts = count_both(*[melt(side, as_text(names)).dropna() for side in (train, test)])
+    seen = counts.where(F.col("value").isNotNull() & (F.col("n_ref") + F.col("n_cur") > 0))
+    spellings = materialize(seen.withColumn("base_form", base_form(F.col("value"))))
     is_new = F.col("n_ref") == 0
     respelled = materialize(
         spellings.groupBy("column_name", "base_form")
@@ -79,24 +93,34 @@ def new_string_variants(train: DataFrame, test: DataFrame, names: Sequence[str])
     )
 
 
-def date_duplicates(train: DataFrame, test: DataFrame, time: str) -> DataFrame:
+def date_duplicates(
+    train: DataFrame, test: DataFrame, time: str, counts: DataFrame | None = None
+) -> DataFrame:
     """How many test rows carry a timestamp that also occurs in training."""
-    return _shared_keys(train, test, time).withColumnRenamed("n_keys", "n_times")
+    return _shared_keys(train, test, time, counts).withColumnRenamed("n_keys", "n_times")
 
 
-def index_leakage(train: DataFrame, test: DataFrame, index: str) -> DataFrame:
+def index_leakage(
+    train: DataFrame, test: DataFrame, index: str, counts: DataFrame | None = None
+) -> DataFrame:
     """How many test rows carry an index that also occurs in training."""
-    return _shared_keys(train, test, index).withColumnRenamed("n_keys", "n_ids")
+    return _shared_keys(train, test, index, counts).withColumnRenamed("n_keys", "n_ids")
 
 
-def date_overlap(train: DataFrame, test: DataFrame, time: str) -> DataFrame:
+def date_overlap(
+    train: DataFrame, test: DataFrame, time: str, counts: DataFrame | None = None
+) -> DataFrame:
     """How many test rows are dated before the last training row."""
-    last_train = train.agg(F.max(column(time))).scalar()
-    tested = test.select(column(time).alias("time"), (column(time) < last_train).alias("early"))
+    if counts is None:
+        train, test = (side.select(column(time), F.lit(1)) for side in (train, test))
+    else:
+        train, test = (counts.where(F.col(n) > 0).select("key", n) for n in ("n_ref", "n_cur"))
+    last_train = train.toDF("time", "n").agg(F.max("time")).scalar()
+    tested = test.toDF("time", "n").withColumn("early", F.col("time") < last_train)
     return tested.agg(
         F.min("time").alias("first_test"),
-        F.count("*").alias("n_test"),
-        F.count_if("early").alias("n_before"),
+        total("n").alias("n_test"),
+        total(F.when(F.col("early"), F.col("n"))).alias("n_before"),
     ).select(
         last_train.alias("last_train"),
         "*",
@@ -110,12 +134,14 @@ def row_leakage(
     test: DataFrame,
     names: Sequence[str],
     max_share: float = Limits.leaked_row_share,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """How many test rows agree with some training row in all the named columns."""
-    # Equal values hash alike only if they have the same type, which a union sees to.
-    values = [side.select(*map(column, names)) for side in (train, test)]
-    alike = [rows.unionByName(other.limit(0)) for rows, other in (values, values[::-1])]
-    counts = count_both(*[rows.select(fingerprint(rows, names)) for rows in alike])
+    if counts is None:
+        # Equal values hash alike only if they have the same type, which a union sees to.
+        values = [side.select(*map(column, names)) for side in (train, test)]
+        alike = [rows.unionByName(other.limit(0)) for rows, other in (values, values[::-1])]
+        counts = count_both(*[rows.select(fingerprint(rows, names)) for rows in alike])
     matched = total(F.when(F.col("n_cur") > 0, F.col("n_ref")))
     leaks = _count_leaks(counts, F.col("n_ref") > 0, matched.alias("n_train_matched"))
     return leaks.withColumn("status", fail_if(F.col("share") > max_share))
@@ -127,28 +153,30 @@ def feature_drift(
     numeric: Sequence[str],
     categorical: Sequence[str],
     max_score: float = Limits.feature_drift,
+    counts: Sequence[DataFrame | None] | None = None,
 ) -> DataFrame:
     """Score each feature's drift: Kolmogorov-Smirnov for numbers, Cramer's V for categories."""
-
-    def of_numbers() -> DataFrame:
-        tested = ks_test(paired_counts(train, test, as_numbers(numeric)))
-        return tested.withColumns({"method": F.lit("ks"), "score": F.col("statistic")})
-
-    def of_categories() -> DataFrame:
-        scored = cramers_v_drift(paired_counts(train, test, as_text(categorical)))
-        return scored.withColumn("method", F.lit("cramers_v"))
-
-    kinds = {of_numbers: numeric, of_categories: categorical}
-    parts = concurrently(train.sparkSession, [score for score, names in kinds.items() if names])
+    numbers, categories = counts or counts_by_kind(train, test, numeric, categorical)
+    parts = []
+    if numeric:
+        tested = ks_test(numbers)
+        parts.append(tested.withColumns({"method": F.lit("ks"), "score": F.col("statistic")}))
+    if categorical:
+        parts.append(cramers_v_drift(categories).withColumn("method", F.lit("cramers_v")))
     scores = union_all(p.select("column_name", "method", "n_ref", "n_cur", "score") for p in parts)
     return _with_drift_status(scores, max_score)
 
 
 def label_drift(
-    train: DataFrame, test: DataFrame, label: str, max_score: float = Limits.label_drift
+    train: DataFrame,
+    test: DataFrame,
+    label: str,
+    max_score: float = Limits.label_drift,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Score how far the class mix differs, by Cramer's V."""
-    scores = cramers_v_drift(paired_counts(train, test, as_text([label])))
+    counts = paired_counts(train, test, as_text([label])) if counts is None else counts
+    scores = cramers_v_drift(counts)
     return _with_drift_status(scores.drop("column_name"), max_score)
 
 
@@ -159,8 +187,11 @@ def _with_drift_status(scores: DataFrame, max_score: float) -> DataFrame:
     return renamed.withColumn("status", status)
 
 
-def _shared_keys(train: DataFrame, test: DataFrame, key: str) -> DataFrame:
-    counts = count_both(*[side.select(column(key).alias("key")) for side in (train, test)])
+def _shared_keys(
+    train: DataFrame, test: DataFrame, key: str, counts: DataFrame | None
+) -> DataFrame:
+    if counts is None:
+        counts = count_both(*[side.select(column(key).alias("key")) for side in (train, test)])
     shared = F.col("key").isNotNull() & (F.col("n_ref") > 0) & (F.col("n_cur") > 0)
     leaks = _count_leaks(counts, shared, F.count_if(shared).alias("n_keys"))
     return leaks.withColumn("status", fail_if(F.col("n_leaked") > 0))

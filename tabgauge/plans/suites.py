@@ -7,15 +7,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tabgauge.functions.columns import columns_of_type, require_columns
+from tabgauge.functions.columns import require_columns
 from tabgauge.functions.verdicts import ERROR, FAIL, INFO, PASS, SKIPPED, WARN, worst_status
 from tabgauge.limits import Limits
-from tabgauge.operators import integrity, predictive_power, train_test
+from tabgauge.operators import integrity, train_test
 from tabgauge.operators.association import feature_associations
-from tabgauge.operators.multivariate import multivariate_drift
+from tabgauge.operators.census import Census
+from tabgauge.operators.multivariate import count_points, multivariate_drift
 from tabgauge.operators.outliers import outlier_rows
+from tabgauge.operators.predictive_power import (
+    feature_label_power,
+    identifier_label_power,
+    predictive_power_change,
+)
 from tabgauge.operators.reshape import small_table
 from tabgauge.roles import Roles
 from tabgauge.scale.threads import concurrently
@@ -53,22 +58,31 @@ class Check:
     countable: bool = True
 
 
-def integrity_checks(table: DataFrame, roles: Roles, limits: Limits = Limits()) -> list[Check]:
-    """The twelve checks of a single table."""
+def integrity_checks(
+    table: DataFrame, roles: Roles, limits: Limits = Limits(), census: Census | None = None
+) -> list[Check]:
+    """The twelve checks of a single table, which share one census of it."""
     require_columns([roles.index, roles.label, *roles.features], checked=table)
-    strings = columns_of_type(table, T.StringType)
-    content = [name for name in table.columns if name != roles.index]
+    census = census or Census.of_table(table, roles)
+    strings, content = census.strings, [name for name in table.columns if name != roles.index]
+
+    def on(counts: Callable, check: Callable[..., DataFrame], *arguments: object) -> Callable:
+        return lambda: check(table, *arguments, counts=counts())
+
+    def texts() -> DataFrame | None:
+        return census.texts() if strings else None
+
     return [
         Check(
             "single_value",
-            partial(integrity.single_value, table, content),
+            on(texts, integrity.single_value, content),
             "n_distinct",
             1,
             "A column with one value or none carries no information.",
         ),
         Check(
             "special_characters",
-            partial(integrity.special_characters, table, strings, limits.special_share),
+            on(texts, integrity.special_characters, strings, limits.special_share),
             "share",
             limits.special_share,
             "Values without any letter or number usually stand in for missing ones.",
@@ -76,14 +90,14 @@ def integrity_checks(table: DataFrame, roles: Roles, limits: Limits = Limits())
         ),
         Check(
             "mixed_nulls",
-            partial(integrity.mixed_nulls, table, table.columns),
+            on(texts, integrity.mixed_nulls, table.columns),
             "n_spellings",
             1,
             "When missing is spelled in several ways, some of them pass for real values.",
         ),
         Check(
             "mixed_types",
-            partial(integrity.mixed_types, table, strings, limits.rare_type_share),
+            on(texts, integrity.mixed_types, strings, limits.rare_type_share),
             "rare_share",
             limits.rare_type_share[0],
             "A few numbers among words, or words among numbers, point to entry mistakes.",
@@ -91,7 +105,7 @@ def integrity_checks(table: DataFrame, roles: Roles, limits: Limits = Limits())
         ),
         Check(
             "string_variants",
-            partial(integrity.string_variants, table, strings),
+            on(texts, integrity.string_variants, strings),
             "n_variants",
             1,
             "Spellings that differ only in case or punctuation split one category into several.",
@@ -106,7 +120,7 @@ def integrity_checks(table: DataFrame, roles: Roles, limits: Limits = Limits())
         ),
         Check(
             "string_length_outliers",
-            partial(integrity.string_length_outliers, table, roles.text, roles.index),
+            on(texts, integrity.string_length_outliers, roles.text, roles.index),
             "n_chars",
             None,
             "Texts of a very unusual length are often cut off or pasted in by mistake.",
@@ -114,7 +128,7 @@ def integrity_checks(table: DataFrame, roles: Roles, limits: Limits = Limits())
         ),
         Check(
             "conflicting_labels",
-            partial(integrity.conflicting_labels, table, roles.features, roles.label, roles.index),
+            on(census.rows, integrity.conflicting_labels, roles.features, roles.label, roles.index),
             "conflict_share",
             0,
             "No model can be right about all rows that have equal features but different labels.",
@@ -131,7 +145,7 @@ def integrity_checks(table: DataFrame, roles: Roles, limits: Limits = Limits())
         ),
         Check(
             "feature_label_power",
-            partial(predictive_power.feature_label_power, table, roles, limits.feature_power),
+            on(census.feature_folds, feature_label_power, roles, limits.feature_power),
             "pps",
             limits.feature_power,
             "A feature that predicts the label almost by itself may have been derived from it.",
@@ -149,7 +163,7 @@ def integrity_checks(table: DataFrame, roles: Roles, limits: Limits = Limits())
         ),
         Check(
             "identifier_label_power",
-            partial(predictive_power.identifier_label_power, table, roles),
+            on(census.identifier_folds, identifier_label_power, roles),
             "pps",
             0,
             "If the index or date predicts the label, the rows were sorted or gathered by class.",
@@ -158,34 +172,49 @@ def integrity_checks(table: DataFrame, roles: Roles, limits: Limits = Limits())
 
 
 def train_test_checks(
-    train: DataFrame, test: DataFrame, roles: Roles, limits: Limits = Limits()
+    train: DataFrame,
+    test: DataFrame,
+    roles: Roles,
+    limits: Limits = Limits(),
+    census: Census | None = None,
 ) -> list[Check]:
-    """The twelve checks of a training table against a test table."""
-    compared = [*roles.features, roles.label]
-    require_columns(compared, train=train, test=test)
-    strings = [name for name in columns_of_type(train, T.StringType) if name in test.columns]
+    """The twelve checks of a training table against a test table, which share one census."""
+    compared, feature_kinds = [*roles.features, roles.label], (roles.numeric, roles.categorical)
+    require_columns([roles.index, *compared], train=train, test=test)
+    census = census or Census.of_sides(train, test, roles)
+    strings = census.strings
+    categories = partial(census.paired_categories, roles.categorical)
+    labels_as_text = partial(census.paired_categories, [roles.label])
+    ids, times = (partial(census.paired_keys, name) for name in (roles.index, roles.datetime))
+    points = partial(count_points, census.parts, roles)
+
+    def on(counts: Callable, check: Callable[..., DataFrame], *arguments: object) -> Callable:
+        return lambda: check(train, test, *arguments, counts=counts())
 
-    def on_both(check: Callable[..., DataFrame], *arguments: object) -> Callable[[], DataFrame]:
-        return partial(check, train, test, *arguments)
+    def features() -> list[DataFrame | None]:
+        return [census.paired_numbers() if roles.numeric else None, categories()]
+
+    def folds_by_side() -> list:
+        return [census.feature_folds(is_test) for is_test in (False, True)]
 
     return [
         Check(
             "size_ratio",
-            on_both(train_test.size_ratio, limits.size_ratio),
+            on(census.paired_labels, train_test.size_ratio, limits.size_ratio),
             "ratio",
             limits.size_ratio,
             "A test set that is tiny next to the training set gives unreliable scores.",
         ),
         Check(
             "new_labels",
-            on_both(train_test.new_labels, roles.label),
+            on(census.paired_labels, train_test.new_labels, roles.label),
             "share",
             0,
             "A model cannot predict a class that it never saw.",
         ),
         Check(
             "new_categories",
-            on_both(train_test.new_categories, roles.categorical),
+            on(categories, train_test.new_categories, roles.categorical),
             "share",
             0,
             "A model has learned nothing about categories that only the test set holds.",
@@ -193,7 +222,7 @@ def train_test_checks(
         ),
         Check(
             "new_string_variants",
-            on_both(train_test.new_string_variants, strings),
+            on(census.texts, train_test.new_string_variants, strings),
             "n_test_rows",
             0,
             "A known value in a new spelling looks unknown to a model.",
@@ -201,7 +230,7 @@ def train_test_checks(
         ),
         Check(
             "date_duplicates",
-            on_both(train_test.date_duplicates, roles.datetime),
+            on(times, train_test.date_duplicates, roles.datetime),
             "share",
             0,
             "Test rows that share their timestamp with training rows may be the same observation.",
@@ -209,7 +238,7 @@ def train_test_checks(
         ),
         Check(
             "date_overlap",
-            on_both(train_test.date_overlap, roles.datetime),
+            on(times, train_test.date_overlap, roles.datetime),
             "share",
             0,
             "Test rows that are older than training rows let a model learn from their future.",
@@ -217,21 +246,21 @@ def train_test_checks(
         ),
         Check(
             "index_leakage",
-            on_both(train_test.index_leakage, roles.index),
+            on(ids, train_test.index_leakage, roles.index),
             "share",
             0,
             "An index that occurs on both sides means that the sides are not disjoint.",
         ),
         Check(
             "row_leakage",
-            on_both(train_test.row_leakage, compared, limits.leaked_row_share),
+            on(census.rows, train_test.row_leakage, compared, limits.leaked_row_share),
             "share",
             limits.leaked_row_share,
             "Test rows that also occur in training make a model look better than it is.",
         ),
         Check(
             "predictive_power_change",
-            on_both(predictive_power.predictive_power_change, roles, limits),
+            on(folds_by_side, predictive_power_change, roles, limits),
             "difference",
             limits.power_change,
             "A feature that is too telling in training, or only there, leaks the label.",
@@ -239,9 +268,7 @@ def train_test_checks(
         ),
         Check(
             "feature_drift",
-            on_both(
-                train_test.feature_drift, roles.numeric, roles.categorical, limits.feature_drift
-            ),
+            on(features, train_test.feature_drift, *feature_kinds, limits.feature_drift),
             "score",
             limits.feature_drift,
             "A feature that is distributed differently in test is not tested as it was learned.",
@@ -249,14 +276,14 @@ def train_test_checks(
         ),
         Check(
             "label_drift",
-            on_both(train_test.label_drift, roles.label, limits.label_drift),
+            on(labels_as_text, train_test.label_drift, roles.label, limits.label_drift),
             "score",
             limits.label_drift,
             "A different class mix in test shifts every score that is averaged over classes.",
         ),
         Check(
             "multivariate_drift",
-            on_both(multivariate_drift, roles, limits.multivariate_drift),
+            on(points, multivariate_drift, roles, limits.multivariate_drift),
             "score",
             limits.multivariate_drift,
             "If a classifier can tell test rows from training rows, they are not alike.",
@@ -272,7 +299,9 @@ def run_suite(spark: SparkSession, suite: str, checks: Sequence[Check], path: st
     The report has a row per check, column and status, holding the greatest value of the check's
     measure there. A check that raises is reported with the status ``error``; the others go on.
     """
-    outcomes = concurrently(spark, [partial(_run_check, check) for check in checks])
+    # The uncountable checks search neighbours or fit a model. They take longest, so start first.
+    in_turn = sorted(checks, key=lambda check: check.countable)
+    outcomes = concurrently(spark, [partial(_run_check, check) for check in in_turn])
     rows = [{"suite": suite, **row} for outcome in outcomes for row in outcome]
     return write_report(small_table(spark, rows, REPORT_SCHEMA), path)
 

@@ -1,14 +1,17 @@
 """The validation job: check a dataset, split it, check the split, and grade the outcome."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabgauge.functions.verdicts import grade
+from tabgauge.functions.columns import total
+from tabgauge.functions.verdicts import ERROR, grade
 from tabgauge.limits import Limits
+from tabgauge.operators.census import Census
 from tabgauge.operators.check_history import tally
 from tabgauge.operators.reshape import named
-from tabgauge.operators.splits import stratified_sides
-from tabgauge.operators.train_test import size_ratio
+from tabgauge.operators.splits import sides_of, tag_stratified
 from tabgauge.plans.suites import (
     INTEGRITY,
     TRAIN_TEST,
@@ -22,35 +25,37 @@ from tabgauge.scale.threads import concurrently
 from tabgauge.sources.tables import write_report
 
 
+def validation_folder(output: str) -> str:
+    return f"{output}/reports/validation"
+
+
 def validate_dataset(
     table: DataFrame, roles: Roles, output: str, limits: Limits = Limits()
 ) -> DataFrame:
     """Write ``integrity``, ``train_test`` and ``summary`` under ``output/reports/validation``.
 
-    Returns the summary: one row of sizes, tallies and a grade. Failed checks are findings, not
-    errors, so the job ends normally whatever the grade.
+    Returns the summary: one row of sizes, tallies, a grade and ``n_errors``. Failed checks are
+    findings, so the job ends normally whatever the grade. A check that could not run has found
+    nothing and is tallied as passed, so trust the grade only if ``n_errors`` is zero.
     """
-    spark, folder = table.sparkSession, f"{output}/reports/validation"
-
-    def check_table() -> DataFrame:
-        checks = integrity_checks(table, roles, limits)
-        return run_suite(spark, INTEGRITY, checks, f"{folder}/{INTEGRITY}")
-
-    def check_split() -> tuple[DataFrame, int, int]:
-        train, test = stratified_sides(table, roles.label, roles.index)
-        sizes = size_ratio(train, test).first()
-        checks = train_test_checks(train, test, roles, limits)
-        report = run_suite(spark, TRAIN_TEST, checks, f"{folder}/{TRAIN_TEST}")
-        return report, sizes.n_train, sizes.n_test
-
-    n_rows, table_report, (split_report, n_train, n_test) = concurrently(
-        spark, [table.count, check_table, check_split]
+    spark, folder = table.sparkSession, validation_folder(output)
+    tagged = tag_stratified(table, roles.label, roles.index)
+    census = Census([tagged], roles)
+    suites = {
+        INTEGRITY: integrity_checks(table, roles, limits, census),
+        TRAIN_TEST: train_test_checks(*sides_of(tagged), roles, limits, census),
+    }
+    table_report, split_report = concurrently(
+        spark,
+        [partial(run_suite, spark, name, suites[name], f"{folder}/{name}") for name in suites],
     )
-    sizes = {"n_rows": n_rows, "n_train": n_train, "n_test": n_test}
-    figures = {name: F.lit(size).cast("long") for name, size in sizes.items()}
+    sizes = census.paired_labels().agg(*map(total, ("n", "n_ref", "n_cur"))).first()
+    names = ("n_rows", "n_train", "n_test")
+    figures = {name: F.lit(size).cast("long") for name, size in zip(names, sizes)}
     for prefix, suite in (("integrity", INTEGRITY), ("split", TRAIN_TEST)):
         counts = tally(F.when(F.col("suite") == suite, F.col("status")))
         figures |= {prefix + name.removeprefix("n"): count for name, count in counts.items()}
     figures["grade"] = grade(figures["integrity_failed"] + figures["split_failed"])
+    figures["n_errors"] = F.count_if(F.col("status") == ERROR)
     summary = check_statuses(table_report.unionByName(split_report)).agg(*named(figures))
     return write_report(summary, f"{folder}/summary")

@@ -3,9 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabgauge.operators import splits, train_test
+from tabgauge.operators.association import correlation_matrix
+from tabgauge.operators.census import Census
+from tabgauge.plans import suites
+from tabgauge.plans.training import Experiment, train_and_log
+from tabgauge.plans.validation import validate_dataset
 from tabgauge.queries import checks, comparisons, datasets, flowers, history, profiles
+from tabgauge.scale.threads import concurrently
+from tests.comparing import assert_rows
+from tests.measuring import passes_over
 
 
 @pytest.fixture
@@ -62,3 +71,30 @@ def test_checks_of_a_stratified_split_still_prune_columns(spark, small, plans_of
 
 def test_best_runs_are_limited_before_the_shuffle(spark, small, plans_of):
     assert re.search("WindowGroupLimit .* Partial", plans_of(history.best_runs(spark, small)))
+
+
+def test_validation_and_training_read_their_input_few_times(spark, small, tmp_path):
+    table, roles, output = flowers.specimens(spark, small), flowers.ROLES, str(tmp_path)
+    assert 1 <= passes_over(table, lambda rows: validate_dataset(rows, roles, output)) <= 20
+    assert 1 <= passes_over(table, lambda rows: train_and_log(rows, roles, Experiment(output))) <= 4
+
+
+def test_checks_of_a_tagged_table_equal_those_of_its_two_sides(spark, small):
+    table, roles = flowers.specimens(spark, small), flowers.ROLES
+    tagged = splits.tag_stratified(table, roles.label, roles.index)
+
+    def findings(census: Census | None) -> list:
+        both = suites.integrity_checks(table, roles, census=census)
+        both += suites.train_test_checks(*splits.sides_of(tagged), roles, census=census)
+        return concurrently(spark, [check.find for check in both if check.countable])
+
+    for shared, apart in zip(findings(Census([tagged], roles)), findings(None)):
+        assert_rows(shared, apart)
+
+
+def test_ranking_more_features_takes_no_more_shuffles(spark, plans_of, nothing_fits_broadcast):
+    def shuffles(n_features: int) -> int:
+        rows = spark.range(99).select([F.sin(F.col("id") * (i + 1)) for i in range(n_features)])
+        return plans_of(correlation_matrix(rows, rows.columns)).count("Exchange hashpartitioning")
+
+    assert shuffles(4) == shuffles(12)
