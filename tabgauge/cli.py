@@ -6,20 +6,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import has_type, require_columns
+from tabgauge.functions.columns import columns_of_type, has_type, require_columns
+from tabgauge.functions.verdicts import ERROR
 from tabgauge.operators.dataset import infer_roles
 from tabgauge.operators.forest import Classifier, ForestSettings
 from tabgauge.operators.mean_shift import format_mean_shift
-from tabgauge.plans import drift, end_to_end, evidence, training, validation
+from tabgauge.plans import drift, end_to_end, evidence, quality, training, validation
 from tabgauge.roles import Roles
 from tabgauge.session import build_session
 from tabgauge.sources.csv import import_csv
 from tabgauge.sources.tables import stream_files, write_report
 from tabgauge.streaming.monitors import monitor_drift, monitor_missing_values
 
-MAX_ROWS_SHOWN = 200
+ROWS_SHOWN = 200
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -35,7 +37,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(rejection, file=sys.stderr)
         return 1
     for summary in summaries:
-        summary.show(MAX_ROWS_SHOWN, truncate=False)
+        summary.show(options.show, truncate=False)
+        if (n_rows := summary.count()) > options.show:
+            print(f"{options.show} of {n_rows} rows are shown; all are saved in {options.output}")
+    if n_errors := _checks_not_run(spark, options):
+        print(f"{n_errors} checks could not run; see {options.output}/reports", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _checks_not_run(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.run in (_validate, _all):
+        folder = validation.validation_folder(options.output)
+        return spark.read.parquet(f"{folder}/summary").first().n_errors
+    if options.run is _evidence:
+        catalog = spark.read.parquet(f"{options.output}/reports/catalog")
+        return catalog.where(catalog.status == ERROR).count()
     return 0
 
 
@@ -47,16 +64,22 @@ def _validate(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
 def _drift(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
     """Compare current data, or else the dataset's newer 30%, with the baseline."""
     roles = _roles(table, options)
-    extras = drift.SHAPE_REPORTS + (drift.DETAIL_REPORTS if options.details else ())
     if options.current:
         current = _read(table.sparkSession, options.current, options)
-        reports = drift.drift_report(table, current, roles, options.output, extras=extras)
+        reports = drift.drift_report(table, current, roles, options.output)
     else:
-        reports = drift.analyze_drift(table, roles, options.output, extras=extras)
+        reports = drift.analyze_drift(table, roles, options.output)
     shifts = [format_mean_shift(reports["mean_shift"])] if roles.numeric else []
     return [*shifts, reports["column_drift"]]
 
 
+def _profile(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
+    """Profile every column of the dataset and of current data, and how the columns relate."""
+    current = _read(table.sparkSession, options.current, options)
+    reports = quality.quality_report(table, current, _roles(table, options), options.output)
+    return [quality.column_overview(reports).orderBy("column_name", "side")]
+
+
 def _train(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
     """Train and score a random forest, save it and record the run."""
     roles = _roles(table, options)
@@ -88,7 +111,7 @@ def _evidence(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
 
 
 def _monitor(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
-    """Read what is new in a feed since the last call, and list the alerts so far."""
+    """Read what is new in a feed since the last call, and list all alerts, newest first."""
     features = _roles(table, options).numeric
     feed = stream_files(table.sparkSession, options.feed, table.schema)
     watchers = {"drift": monitor_drift, "missing_values": monitor_missing_values}
@@ -96,7 +119,11 @@ def _monitor(table: DataFrame, options: argparse.Namespace) -> list[DataFrame]:
         watch(feed, table, features, options.datetime, f"{options.output}/monitors/{name}")
         for name, watch in watchers.items()
     ]
-    return [job.catch_up().where("alert") for job in jobs]
+    alerts = [job.catch_up().where("alert") for job in jobs]
+    return [
+        rows.orderBy(*map(F.desc, columns_of_type(rows, T.DateType)), "column_name")
+        for rows in alerts
+    ]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -106,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     paths.add_argument("--format", choices=["parquet", "csv"], help="default: csv for *.csv")
     paths.add_argument("--multi-line", action="store_true", help="CSV fields may hold line breaks")
     paths.add_argument("--index", default="row_id", help="unique column; added to CSV if absent")
+    paths.add_argument("--show", type=int, default=ROWS_SHOWN, help="rows to print of each result")
 
     roles = argparse.ArgumentParser(add_help=False, parents=[paths])
     roles.add_argument("--label", default="target", help="the class to predict")
@@ -131,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate, roles)
     comparing = command(_drift, roles)
     comparing.add_argument("--current", help="data to compare with the input")
-    comparing.add_argument("--details", action="store_true", help="add correlations and the like")
+    command(_profile, roles).add_argument("--current", required=True, help="the other side")
     command(_train, forest)
     command(_all, forest).add_argument(
         "--fail-on", nargs="+", choices=["checks", "drift"], default=[], help="stop before training"

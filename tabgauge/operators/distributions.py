@@ -7,7 +7,7 @@ are read off running totals of the value counts, which stay distributed.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import commonest, finite, total
@@ -19,8 +19,9 @@ from tabgauge.operators.reshape import (
     named,
     per_side,
     small_table,
+    union_all,
 )
-from tabgauge.scale.joins import join_lookup
+from tabgauge.scale.joins import join_lookup, join_per_column
 from tabgauge.scale.ordering import running_totals
 from tabgauge.scale.reuse import materialize
 
@@ -129,30 +130,55 @@ def histogram(
         return {"low": F.min(finite(name)), "high": F.max(finite(name))}
 
     measured = per_side(lambda rows: aggregate_columns(rows, names, extremes), reference, current)
-    own = {(side, name): ends for side, name, *ends in measured.dropna().collect()}
+    ranges = _histogram_ranges(measured)
+    binned = [
+        _count_in_bins(table, of_side, bins).withColumn("side", F.lit(side))
+        for side, table in ((REFERENCE, reference), (CURRENT, current))
+        if (of_side := {name: ranges[side, name] for name in names if (side, name) in ranges})
+    ]
+    return _with_empty_bins(_spans(reference.sparkSession, ranges), binned, bins)
+
+
+def histogram_of_counts(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """``histogram`` from the numeric counts of ``counts.by_side``, without reading any rows."""
+    value = F.col("value")
+    seen = counts.where(finite("value").isNotNull() & (F.col("n") > 0))
+    measured = seen.groupBy("side", "column_name").agg(F.min(value), F.max(value))
+    spans = _spans(counts.sparkSession, _histogram_ranges(measured))
+    place = _bin_of(value, F.col("low"), F.col("high"), bins) + 1
+    binned = join_per_column(seen, spans, ["side", "column_name"])
+    return _with_empty_bins(spans, [binned.withColumn("bin", place.cast("int"))], bins)
+
+
+def _histogram_ranges(extremes: DataFrame) -> dict[tuple[str, str], dict[str, Span]]:
+    """The own and shared span per side and column, from their least and greatest values."""
+    own = {(side, name): ends for side, name, *ends in extremes.dropna().collect()}
     ranges = {}
     for (side, name), ends in own.items():
         both = [*own.get((REFERENCE, name), ()), *own.get((CURRENT, name), ())]
         ranges[side, name] = {"own": _span(ends), "shared": _span(both)}
+    return ranges
 
+
+def _spans(spark: SparkSession, ranges: dict[tuple[str, str], dict[str, Span]]) -> DataFrame:
     spans = [
         {"edges": edges, "side": side, "column_name": name, "low": low, "high": high}
         for (side, name), kinds in ranges.items()
         for edges, (low, high) in kinds.items()
     ]
     schema = "edges string, side string, column_name string, low double, high double"
+    return small_table(spark, spans, schema)
+
+
+def _with_empty_bins(spans: DataFrame, binned: Sequence[DataFrame], bins: int) -> DataFrame:
     low, width = F.col("low"), F.col("high") - F.col("low")
-    rows = (
-        small_table(reference.sparkSession, spans, schema)
-        .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    every = (
+        spans.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
         .withColumn("lo", low + (F.col("bin") - 1) * width / bins)
         .withColumn("hi", low + F.col("bin") * width / bins)
         .withColumn("n", F.lit(0))
     )
-    for side, table in ((REFERENCE, reference), (CURRENT, current)):
-        if of_side := {name: ranges[side, name] for name in names if (side, name) in ranges}:
-            counted = _count_in_bins(table, of_side, bins).withColumn("side", F.lit(side))
-            rows = rows.unionByName(counted, allowMissingColumns=True)
+    rows = union_all([every, *binned], fill=True)
     return rows.groupBy("edges", "side", "column_name", "bin").agg(
         F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n")
     )
@@ -164,13 +190,16 @@ def _span(ends: Sequence[float]) -> Span:
     return (low - 0.5, high + 0.5) if low == high else (low, high)
 
 
+def _bin_of(value: Column, low: Column, high: Column, bins: int) -> Column:
+    """A value's bin, counted from zero. The last bin is closed."""
+    return F.floor(F.least(F.try_divide(bins * (value - low), high - low), F.lit(bins - 1)))
+
+
 def _count_in_bins(table: DataFrame, ranges: dict[str, dict[str, Span]], bins: int) -> DataFrame:
     """Count every value in its own and its shared bin at once, as two digits of one number."""
 
     def bin_of(name: str, edges: str) -> Column:
-        low, high = ranges[name][edges]
-        place = F.try_divide(bins * (finite(name) - low), F.lit(high - low))
-        return F.floor(F.least(place, F.lit(bins - 1)))
+        return _bin_of(finite(name), *map(F.lit, ranges[name][edges]), bins)
 
     codes = {
         name: F.when(finite(name).isNotNull(), bins * bin_of(name, "own") + bin_of(name, "shared"))

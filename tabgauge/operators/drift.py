@@ -24,6 +24,7 @@ from tabgauge.operators.counts import count_both, counts_by_kind, groups_of
 from tabgauge.operators.reshape import named, union_all
 from tabgauge.scale.joins import join_per_column
 from tabgauge.scale.ordering import running_totals
+from tabgauge.scale.reuse import materialize
 
 MIN_STD = 0.001
 MAX_DISCRETE_VALUES = 5
@@ -237,9 +238,11 @@ def with_dataset_drift(
     verdicts: DataFrame, threshold: float = Limits.drifted_column_share
 ) -> DataFrame:
     """Add ``drift_share`` and ``dataset_drift`` to verdicts that have one row per column."""
-    each_column = F.collect_list(F.struct("*")).alias("columns")
-    judged = verdicts.agg(each_column, *named(_dataset_figures(threshold)))
-    return judged.select(F.inline("columns"), "drift_share", "dataset_drift")
+    verdicts = materialize(verdicts)
+    judged = dataset_drift(verdicts, threshold)
+    return verdicts.withColumns(
+        {name: judged.select(name).scalar() for name in ("drift_share", "dataset_drift")}
+    )
 
 
 def in_deviations(distance: Column, std: Column) -> Column:

@@ -10,7 +10,7 @@ from tabgauge.functions.strings import format_decimal, format_percent
 from tabgauge.limits import Limits
 from tabgauge.operators.counts import as_numbers, paired_counts
 from tabgauge.operators.drift import wasserstein
-from tabgauge.operators.reshape import aggregate_columns, named, union_all
+from tabgauge.operators.reshape import CURRENT, REFERENCE, aggregate_columns, named, union_all
 from tabgauge.scale.joins import join_per_column
 from tabgauge.scale.reuse import materialize
 
@@ -22,12 +22,7 @@ def percent_change(before: Column, after: Column) -> Column:
 
 def column_moments(table: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``mean`` and sample ``std`` of each feature's finite values. Works on streams too."""
-
-    def moments(name: str) -> dict[str, Column]:
-        value = finite(name)
-        return {"n": F.count(value), "mean": F.avg(value), "std": F.stddev_samp(value)}
-
-    return aggregate_columns(table, features, moments, by)
+    return aggregate_columns(table, features, lambda name: _moments(finite(name)), by)
 
 
 def mean_shift(
@@ -43,21 +38,21 @@ def mean_shift(
     ).where(all_of(column(name).isNotNull() for name in by))
 
     def shift(name: str) -> dict[str, Column]:
-        value = finite(name)
-        ref, cur = (F.when(F.col("_side") == side, value) for side in ("ref", "cur"))
-        return {
-            "n_ref": F.count(ref),
-            "n_cur": F.count(cur),
-            "ref_mean": F.avg(ref),
-            "cur_mean": F.avg(cur),
-            "mean_change_pct": percent_change(F.avg(ref), F.avg(cur)),
-            "ref_std": F.stddev_samp(ref),
-            "cur_std": F.stddev_samp(cur),
-        }
+        sides = (F.when(F.col("_side") == side, finite(name)) for side in ("ref", "cur"))
+        return _compare(*map(_moments, sides))
 
     return aggregate_columns(rows, features, shift, by).withColumnRenamed("column_name", "feature")
 
 
+def mean_shift_of_profile(profile: DataFrame) -> DataFrame:
+    """``mean_shift`` read off the ``numeric_profile`` of both sides."""
+    ref, cur = (
+        {name: F.max(F.when(F.col("side") == side, F.col(name))) for name in ("n", "mean", "std")}
+        for side in (REFERENCE, CURRENT)
+    )
+    return profile.groupBy(F.col("column_name").alias("feature")).agg(*named(_compare(ref, cur)))
+
+
 def shift_and_distance(
     reference: DataFrame,
     current: DataFrame,
@@ -110,3 +105,19 @@ def format_mean_shift(shift: DataFrame) -> DataFrame:
         {name: format_decimal(F.col(name)) for name in figures}
         | {"mean_change_pct": format_percent(F.col("mean_change_pct"))}
     )
+
+
+def _moments(value: Column) -> dict[str, Column]:
+    return {"n": F.count(value), "mean": F.avg(value), "std": F.stddev_samp(value)}
+
+
+def _compare(ref: dict[str, Column], cur: dict[str, Column]) -> dict[str, Column]:
+    return {
+        "n_ref": ref["n"],
+        "n_cur": cur["n"],
+        "ref_mean": ref["mean"],
+        "cur_mean": cur["mean"],
+        "mean_change_pct": percent_change(ref["mean"], cur["mean"]),
+        "ref_std": ref["std"],
+        "cur_std": cur["std"],
+    }

@@ -3,12 +3,14 @@
 Operators that take one table describe that table; ``reshape.per_side`` applies them to two.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabgauge.functions.columns import (
     TEMPORAL,
@@ -16,19 +18,22 @@ from tabgauge.functions.columns import (
     column,
     columns_of_type,
     commonest,
+    finite,
     is_missing,
     missing_kinds,
     total,
 )
 from tabgauge.functions.hashing import fingerprint
-from tabgauge.operators.counts import by_side, value_counts, value_frequencies
+from tabgauge.operators.counts import by_side, groups_of, value_counts, value_frequencies
 from tabgauge.operators.reshape import aggregate_columns, column_names, named, small_table
+from tabgauge.scale.joins import join_per_column
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
 
 ALMOST_ALL = 0.95
 SCREENING_SLOTS = 64
 MISSING_KINDS = ("null", "nan", "empty", "infinite")
+KINDS = {"number": T.NumericType, "boolean": T.BooleanType, "timestamp": TEMPORAL}
 SUMMARY_FIGURES = (
     "n_rows",
     "n_columns",
@@ -102,6 +107,19 @@ def missing_values(table: DataFrame) -> DataFrame:
     return aggregate_columns(table, table.columns, by_kind)
 
 
+def missing_counted_values(counts: DataFrame, floats: Sequence[str]) -> DataFrame:
+    """``missing_values`` from value counts, in which only the ``floats`` columns hold numbers."""
+    value = F.col("value")
+    number = F.when(F.col("column_name").isin(list(floats)), value.try_cast("double"))
+    tests = (value.isNull(), F.isnan(number), value.cast("string") == "", F.abs(number) == math.inf)
+    figures = {
+        f"n_{kind}": total(F.when(test, F.col("n"))) for kind, test in zip(MISSING_KINDS, tests)
+    }
+    figures["n_missing"] = sum(figures.values())
+    figures["share"] = F.try_divide(figures["n_missing"], F.sum("n"))
+    return counts.groupBy(groups_of(counts)).agg(*named(figures))
+
+
 def missing_by_row(table: DataFrame) -> DataFrame:
     """Count rows by the set of columns they miss, to show which gaps come together."""
     names = {f"missing_{place}": name for place, name in enumerate(sorted(table.columns))}
@@ -110,7 +128,12 @@ def missing_by_row(table: DataFrame) -> DataFrame:
     patterns = materialize(
         table.groupBy(flags)
         .agg(F.count("*").alias("n_rows"))
-        .select(F.array_join(gaps, ",").alias("pattern"), F.size(gaps).alias("n_missing"), "n_rows")
+        .select(
+            F.array_join(gaps, ",").alias("pattern"),
+            gaps.alias("columns"),
+            F.size(gaps).alias("n_missing"),
+            "n_rows",
+        )
     )
     return patterns.withColumn("share", F.col("n_rows") / patterns.agg(F.sum("n_rows")).scalar())
 
@@ -154,6 +177,29 @@ def datetime_profile(table: DataFrame, names: Sequence[str] | None = None) -> Da
     )
 
 
+def loaded_columns(table: DataFrame) -> DataFrame:
+    """The ``kind`` and type of each column of a loaded table, with figures to check it by."""
+
+    def figures(name: str) -> dict[str, Column]:
+        value, data_type = column(name), table.schema[name].dataType
+        kind = next((k for k, types in KINDS.items() if isinstance(data_type, types)), "text")
+        has_values, absent = F.count(value) > 0, F.lit(None)
+        return {
+            "column_no": F.lit(table.columns.index(name) + 1),
+            "kind": F.when(has_values, kind).otherwise("empty"),
+            "loaded_type": F.lit(data_type.simpleString()),
+            "n_rows": F.count("*"),
+            "n_null": F.count_if(value.isNull()),
+            "mean": (F.avg(finite(name)) if kind == "number" else absent).cast("double"),
+            "n_chars": (F.sum(F.length(value)) if kind == "text" else absent).cast("long"),
+        }
+
+    distinct = value_frequencies(table, table.columns, lambda name: column(name).isNotNull())
+    described = join_per_column(aggregate_columns(table, table.columns, figures), distinct)
+    identity = ["column_no", "column_name", "kind", "loaded_type"]
+    return described.select(*identity, "n_rows", "n_null", "n_distinct", "mean", "n_chars")
+
+
 def _column_figures(table: DataFrame, almost: float) -> dict[str, int]:
     """Count the missing cells, and the empty, constant and almost constant columns.
 

@@ -1,95 +1,64 @@
 """The drift jobs: test and profile current data against a baseline, and save the reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import (
-    TEMPORAL,
-    column,
-    columns_of_type,
-    has_type,
-    require_columns,
-    shared_columns,
-)
+from tabgauge.functions.columns import column, has_type, require_columns
 from tabgauge.limits import Limits
-from tabgauge.operators import distributions, profile
-from tabgauge.operators.association import correlation_matrix, cramers_v_matrix, kendall_correlation
-from tabgauge.operators.counts import by_side, counts_by_kind
+from tabgauge.operators import distributions
+from tabgauge.operators.counts import by_side
 from tabgauge.operators.drift import choose_and_test, dataset_drift, with_dataset_drift
-from tabgauge.operators.mean_shift import mean_shift
-from tabgauge.operators.reshape import per_side
+from tabgauge.operators.mean_shift import mean_shift_of_profile
 from tabgauge.operators.splits import REFERENCE_SHARE, ordered_sides
+from tabgauge.plans.quality import PROFILE_REPORTS, CountedSides, profile_reports
 from tabgauge.roles import Roles
+from tabgauge.scale.threads import once
 from tabgauge.sources.tables import write_reports
 
-Reports = dict[str, Callable[[], DataFrame]]
-
-# The verdicts on the features and the label, and the quality profile of both sides.
-CORE_REPORTS = (
-    "column_drift",
-    "dataset_drift",
-    "dataset_summary",
-    "missing_values",
-    "numeric_profile",
-    "categorical_profile",
-)
-# How the numeric features are distributed.
-SHAPE_REPORTS = ("mean_shift", "histogram", "box_stats")
-# The costlier ones: how columns relate to each other, and times, which hardly ever repeat.
-DETAIL_REPORTS = (
-    "correlation_matrix",
-    "kendall_correlation",
-    "cramers_v_matrix",
-    "duplicate_columns",
-    "missing_by_row",
-    "datetime_profile",
-)
+DRIFT_REPORTS = {
+    "column_drift": "The test chosen for each column, its score, and whether the column drifted.",
+    "dataset_drift": "Whether enough columns drifted for the dataset to count as drifted.",
+    "mean_shift": "The mean and spread of each numeric feature, before and after.",
+    "histogram": "Counts in equal-width bins, over each side's own range and over a shared one.",
+    "box_stats": "Quartiles, whiskers and outlier counts of each numeric feature.",
+    **PROFILE_REPORTS,
+}
 
 
 def drift_report(
-    reference: DataFrame,
-    current: DataFrame,
-    roles: Roles,
-    output: str,
-    limits: Limits = Limits(),
-    extras: Sequence[str] = (),
+    reference: DataFrame, current: DataFrame, roles: Roles, output: str, limits: Limits = Limits()
 ) -> dict[str, DataFrame]:
-    """Write the core reports and the ``extras`` under ``output/reports/drift``, a table each.
+    """Replace the ``DRIFT_REPORTS`` under ``output/reports/drift``; return them as saved.
 
-    Returns them by name, as saved. A report that has no columns to describe is left out.
+    The features and the label are tested, and all shared columns are profiled. A report that has
+    no columns to describe is left out, and emptied if an earlier run wrote it.
     """
     require_columns([*roles.features, roles.label], reference=reference, current=current)
-    if unknown := set(extras) - {*SHAPE_REPORTS, *DETAIL_REPORTS}:
-        raise ValueError(f"There are no such reports: {', '.join(sorted(unknown))}")
-    discrete = [*roles.categorical, roles.label]
-    numbers, categories = counts_by_kind(reference, current, roles.numeric, discrete)
+    counted = CountedSides.count(reference, current, roles)
+    numbers = _only(counted.numbers, roles.numeric) if roles.numeric else None
+    categories = _only(counted.categories, [*roles.categorical, roles.label])
 
+    @once
     def verdicts() -> DataFrame:
         numeric_label = [roles.label] if has_type(reference, roles.label, T.NumericType) else []
         tested = choose_and_test(*_move_to_numbers(numbers, categories, numeric_label), limits)
         return with_dataset_drift(tested, limits.drifted_column_share)
 
-    def write(reports: Reports) -> dict[str, DataFrame]:
-        wanted = {name: reports[name] for name in (*CORE_REPORTS, *extras) if name in reports}
-        return write_reports(reference.sparkSession, wanted, f"{output}/reports/drift")
-
-    reports = _reports_from_rows(reference, current, roles)
-    reports["column_drift"] = verdicts
-    reports["categorical_profile"] = partial(profile.categorical_profile, categories)
-    if roles.numeric:
-        reports["numeric_profile"] = partial(distributions.numeric_profile, by_side(numbers))
-    saved = write(reports)
+    def feature_profile() -> DataFrame:
+        return _only(reports["numeric_profile"](), roles.numeric)
 
-    share = limits.drifted_column_share
-    derived = {"dataset_drift": partial(dataset_drift, saved["column_drift"], share)}
+    reports = {"column_drift": verdicts, **profile_reports(counted, roles)}
     if roles.numeric:
-        boxes = saved["numeric_profile"]
-        derived["box_stats"] = partial(distributions.box_stats, by_side(numbers), boxes)
-    return saved | write(derived)
+        reports["histogram"] = partial(distributions.histogram_of_counts, by_side(numbers))
+        reports["box_stats"] = lambda: distributions.box_stats(by_side(numbers), feature_profile())
+        reports["mean_shift"] = lambda: mean_shift_of_profile(feature_profile())
+    reports["dataset_drift"] = lambda: dataset_drift(verdicts(), limits.drifted_column_share)
+    folder = f"{output}/reports/drift"
+    return write_reports(reference.sparkSession, reports, folder, replacing=DRIFT_REPORTS)
 
 
 def analyze_drift(
@@ -98,7 +67,6 @@ def analyze_drift(
     output: str,
     share: float = REFERENCE_SHARE,
     limits: Limits = Limits(),
-    extras: Sequence[str] = SHAPE_REPORTS,
 ) -> dict[str, DataFrame]:
     """``drift_report`` on the features and label of a dataset's newer rows against its older.
 
@@ -106,33 +74,11 @@ def analyze_drift(
     """
     content = [column(name) for name in (*roles.features, roles.label)]
     sides = [side.select(content) for side in ordered_sides(table, [roles.index], share)]
-    return drift_report(*sides, roles, output, limits, extras)
-
-
-def _reports_from_rows(reference: DataFrame, current: DataFrame, roles: Roles) -> Reports:
-    """The reports that read the rows themselves rather than the shared value counts."""
-    shared = [column(name) for name in shared_columns(reference, current) if name != roles.index]
-    sides = reference.select(shared), current.select(shared)
-    of_each_side = {
-        "dataset_summary": profile.dataset_summary,
-        "missing_values": profile.missing_values,
-        "missing_by_row": profile.missing_by_row,
-        "duplicate_columns": profile.duplicate_columns,
-    }
-    if columns_of_type(sides[0], TEMPORAL):
-        of_each_side["datetime_profile"] = profile.datetime_profile
-    if len(roles.numeric) > 1:
-        of_each_side["correlation_matrix"] = partial(correlation_matrix, names=roles.numeric)
-        of_each_side["kendall_correlation"] = partial(kendall_correlation, names=roles.numeric)
-    if roles.categorical:
-        discrete = [*roles.categorical, roles.label]
-        of_each_side["cramers_v_matrix"] = partial(cramers_v_matrix, names=discrete)
-
-    reports = {name: partial(per_side, operator, *sides) for name, operator in of_each_side.items()}
-    if roles.numeric:
-        reports["mean_shift"] = partial(mean_shift, *sides, roles.numeric)
-        reports["histogram"] = partial(distributions.histogram, *sides, roles.numeric)
-    return reports
+    return drift_report(*sides, roles, output, limits)
+
+
+def _only(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    return table.where(F.col("column_name").isin(list(names)))
 
 
 def _move_to_numbers(

@@ -11,11 +11,13 @@ from tabgauge.operators.reshape import small_table
 from tabgauge.operators.splits import REFERENCE_SHARE
 from tabgauge.plans.drift import analyze_drift
 from tabgauge.plans.training import Experiment, dataset_path, train_and_log
-from tabgauge.plans.validation import validate_dataset
+from tabgauge.plans.validation import validate_dataset, validation_folder
 from tabgauge.roles import Roles
-from tabgauge.sources.csv import load_or_build
-from tabgauge.sources.tables import write_report
+from tabgauge.sources import files
+from tabgauge.sources.csv import write_csv
+from tabgauge.sources.tables import write_once, write_report
 
+COPIED_MARKER = f"{files.SUCCESS_MARKER}.from-snapshot"
 STAGE_COLUMNS = ("stage", "n_base", "n_compared", "result")
 STAGE_SCHEMA = (
     "stage_no int, stage string, status string, n_rows long, n_base long, n_compared long, "
@@ -37,21 +39,23 @@ def validate_and_train(
 ) -> DataFrame:
     """Run the stages in order, gathering data, reports, model and run record in one folder.
 
-    An error stops the later stages and keeps what the earlier ones wrote. A restart keeps the
-    saved dataset and replaces the reports. Findings stop nothing, unless ``fail_on`` holds
-    ``checks`` or ``drift``: then ``DataRejected`` is raised once that stage's reports are saved.
+    An error stops the later stages and keeps what the earlier ones wrote. Every stage reads the
+    saved dataset, and a restart keeps that, whatever ``table`` holds by then, and replaces the
+    reports. Findings stop nothing, unless ``fail_on`` holds ``checks`` or ``drift``: then
+    ``DataRejected`` is raised once that stage's reports are saved. With ``checks``, a check that
+    could not run stops the job as a failed one does.
 
     Returns a row per stage with the sizes of its two sides and its ``result``: the number of
     failed checks, the share of drifted columns or the test accuracy.
     """
     spark, output = table.sparkSession, experiment.output
-    n_rows = table.count()
-    load_or_build(spark, dataset_path(output), table.schema, lambda: table)
+    table = _prepare(table, output)
 
     checked = validate_dataset(table, roles, output, limits).first()
-    n_failed = checked.integrity_failed + checked.split_failed
-    if n_failed and "checks" in fail_on:
-        raise DataRejected(f"{n_failed} checks failed; see {output}/reports/validation")
+    n_rows, n_failed = checked.n_rows, checked.integrity_failed + checked.split_failed
+    if (n_failed or checked.n_errors) and "checks" in fail_on:
+        outcome = f"{n_failed} checks failed and {checked.n_errors} could not run"
+        raise DataRejected(f"{outcome}; see {validation_folder(output)}")
 
     model_inputs = Roles(roles.index, roles.label, roles.numeric)
     drift = analyze_drift(table, model_inputs, output, limits=limits)["dataset_drift"].first()
@@ -72,3 +76,18 @@ def validate_and_train(
         for number, stage in enumerate(stages, start=1)
     ]
     return write_report(small_table(spark, rows, STAGE_SCHEMA), f"{output}/reports/stages")
+
+
+def _prepare(table: DataFrame, output: str) -> DataFrame:
+    """Save the dataset unless it is saved already, and return it as saved.
+
+    CSV cannot tell an empty text from a missing one, so the stages read a Parquet snapshot. The
+    CSV copy is made from that, and made again if anything else has written it since.
+    """
+    spark, snapshot, copy = table.sparkSession, f"{output}/data/snapshot", dataset_path(output)
+    resumed = files.is_complete(spark, snapshot)
+    saved = write_once(spark, snapshot, lambda: table)
+    if not (resumed and files.exists(spark, f"{copy}/{COPIED_MARKER}")):
+        write_csv(saved, copy)
+        files.write_text(spark, f"{copy}/{COPIED_MARKER}", "")
+    return saved

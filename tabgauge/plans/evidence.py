@@ -1,25 +1,26 @@
 """The evidence behind every verdict, saved as tables that people can query."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import column
-from tabgauge.functions.hashing import fingerprint
 from tabgauge.functions.verdicts import FAIL, INFO, PASS
 from tabgauge.limits import Limits
-from tabgauge.operators.counts import as_text
+from tabgauge.operators.census import Census
 from tabgauge.operators.dataset import latest
-from tabgauge.operators.reshape import melt, small_table, union_all
+from tabgauge.operators.flags import integrity_flags, split_flags
+from tabgauge.operators.reshape import small_table, union_all
 from tabgauge.plans import suites
-from tabgauge.plans.drift import SHAPE_REPORTS, drift_report
+from tabgauge.plans.drift import DRIFT_REPORTS, drift_report
 from tabgauge.roles import Roles
+from tabgauge.scale.joins import join_lookup
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
-from tabgauge.sources.tables import write_report
+from tabgauge.sources.tables import write_report, write_reports
 
 EXAMPLES_PER_CHECK = 10
 CATALOG_SCHEMA = (
@@ -34,30 +35,23 @@ ROW_FINDINGS = {
     "string_length_outliers": (None, "n_chars"),
     "outlier_rows": (None, "probability"),
 }
-# The same for checks whose findings name a value of some column.
-VALUE_FINDINGS = {
-    "special_characters": ("top_value", "n_special"),
-    "string_variants": ("spelling", "n_rows"),
-    "new_categories": ("top_new_value", "n_new_rows"),
-    "new_string_variants": ("spelling", "n_test_rows"),
-}
 SUITE_EXPLANATIONS = {
     "report": "Each check's values, thresholds and statuses.",
-    "examples": "Whole rows behind the most striking findings of each check.",
-}
-DRIFT_EXPLANATIONS = {
-    "column_drift": "The test chosen for each column, its score, and whether the column drifted.",
-    "dataset_drift": "Whether enough columns drifted for the dataset to count as drifted.",
-    "mean_shift": "The mean and spread of each numeric feature, before and after.",
-    "histogram": "Counts in equal-width bins, over each side's own range and over a shared one.",
-    "box_stats": "Quartiles, whiskers and outlier counts of each numeric feature.",
-    "numeric_profile": "Exact statistics of each numeric feature on both sides.",
-    "categorical_profile": "The commonest categories, and how many appeared or vanished.",
-    "dataset_summary": "Size, missing cells, repeated rows and constant columns of both sides.",
-    "missing_values": "Missing values by column and kind.",
+    "flagged_rows": "The id of every row that a check points at, with the values that caused it.",
+    "examples": "Whole rows behind the findings of each check.",
 }
 
 
+@dataclass(frozen=True)
+class _Suite:
+    """A suite's checks, the table whose rows they point at, and how to list those rows."""
+
+    name: str
+    checks: Sequence[suites.Check]
+    table: DataFrame
+    flag: Callable[[], DataFrame]
+
+
 def write_evidence_reports(
     train: DataFrame,
     test: DataFrame,
@@ -65,69 +59,78 @@ def write_evidence_reports(
     roles: Roles,
     output: str,
     limits: Limits = Limits(),
+    examples_per_check: int = EXAMPLES_PER_CHECK,
 ) -> DataFrame:
     """Save all findings of both suites and of the drift analysis under ``output/reports``.
 
-    Each suite gets its report, a table of full findings per check, and ``examples``: whole rows
-    behind its most striking findings. Returns the saved ``catalog``, which says for every table
-    what it means, how it came out, and its ``location`` relative to ``output``.
+    Each suite gets its report, a table of full findings per check, its ``flagged_rows``, and
+    ``examples``: up to ``examples_per_check`` whole rows for each check and column. Returns the
+    saved ``catalog``, which says for every table what it means, how it came out, and its
+    ``location`` relative to ``output``.
     """
     spark = train.sparkSession
     sections = [
-        partial(_document_integrity, train, roles, output, limits),
-        partial(_document_split, train, test, roles, output, limits),
-        partial(_document_drift, train, current, roles, output, limits),
+        partial(_document_suite, suite, roles.index, output, examples_per_check)
+        for suite in _both_suites(train, test, roles, limits)
     ]
+    sections.append(partial(_document_drift, train, current, roles, output, limits))
     entries = [entry for section in concurrently(spark, sections) for entry in section]
     return write_report(small_table(spark, entries, CATALOG_SCHEMA), f"{output}/reports/catalog")
 
 
-def _document_integrity(table: DataFrame, roles: Roles, output: str, limits: Limits) -> list[dict]:
-    checks = suites.integrity_checks(table, roles, limits)
-    return _document_suite(suites.INTEGRITY, checks, table, roles.index, output)
+def write_flagged_rows(
+    train: DataFrame, test: DataFrame, roles: Roles, output: str
+) -> dict[str, DataFrame]:
+    """Replace the rows that each suite flags under ``output/reports/flagged``; return them.
 
+    Those of ``integrity`` are rows of ``train``, and those of ``train_test`` rows of ``test``.
+    """
+    flags = {suite.name: suite.flag for suite in _both_suites(train, test, roles, Limits())}
+    return write_reports(train.sparkSession, flags, f"{output}/reports/flagged")
 
-def _document_split(
-    train: DataFrame, test: DataFrame, roles: Roles, output: str, limits: Limits
-) -> list[dict]:
-    checks = suites.train_test_checks(train, test, roles, limits)
-    leaks = {"index_leakage": [roles.index], "row_leakage": [*roles.features, roles.label]}
-    picks = [_pick_leaked_rows(name, train, test, key, roles.index) for name, key in leaks.items()]
-    if time := roles.datetime:
-        dated = test.where(column(time).isNotNull())
-        picks.append(_pick_leaked_rows("date_duplicates", train, dated, [time], roles.index))
-    return _document_suite(suites.TRAIN_TEST, checks, test, roles.index, output, picks)
-
-
-def _document_suite(
-    suite: str,
-    checks: Sequence[suites.Check],
-    table: DataFrame,
-    index: str,
-    output: str,
-    more_picks: Sequence[DataFrame] = (),
-) -> list[dict]:
-    """Run a suite on saved findings, add example rows of ``table``, and list what was written."""
-    folder, findings = f"reports/{suite}", {}
+
+def _both_suites(train: DataFrame, test: DataFrame, roles: Roles, limits: Limits) -> list[_Suite]:
+    alone, paired = Census.of_table(train, roles), Census.of_sides(train, test, roles)
+    return [
+        _Suite(
+            suites.INTEGRITY,
+            suites.integrity_checks(train, roles, limits, alone),
+            train,
+            partial(integrity_flags, train, roles, alone),
+        ),
+        _Suite(
+            suites.TRAIN_TEST,
+            suites.train_test_checks(train, test, roles, limits, paired),
+            test,
+            partial(split_flags, train, test, roles, paired),
+        ),
+    ]
+
+
+def _document_suite(suite: _Suite, index: str, output: str, n_examples: int) -> list[dict]:
+    """Run a suite on saved findings, add flagged and example rows, and list what was written."""
+    spark, folder, findings = suite.table.sparkSession, f"reports/{suite.name}", {}
 
     def save_findings(check: suites.Check) -> DataFrame:
         saved = write_report(check.find(), f"{output}/{folder}/findings/{check.name}")
         findings[check.name] = saved
         return saved
 
-    saving = [replace(check, find=partial(save_findings, check)) for check in checks]
-    report = suites.run_suite(table.sparkSession, suite, saving, f"{output}/{folder}/report")
-
-    picks = list(more_picks)
-    for name, found in findings.items():
-        if name in ROW_FINDINGS:
-            picks.append(_pick_named_rows(name, found, index))
-        elif name in VALUE_FINDINGS:
-            picks.append(_pick_rows_with_value(name, found, table, index))
-    chosen = materialize(union_all(picks).withColumnRenamed("id", index))
-    # Each check picks a handful of ids, and each pick gives one row even if its id is repeated.
-    examples = latest(F.broadcast(chosen).join(table, index), chosen.columns, order_by=[])
-    write_report(examples, f"{output}/{folder}/examples")
+    saving = [replace(check, find=partial(save_findings, check)) for check in suite.checks]
+    report, flagged = concurrently(
+        spark,
+        [
+            partial(suites.run_suite, spark, suite.name, saving, f"{output}/{folder}/report"),
+            lambda: write_report(suite.flag(), f"{output}/{folder}/flagged_rows"),
+        ],
+    )
+    picks = [_first_flagged(flagged.where(~F.col("check_name").isin(*ROW_FINDINGS)), n_examples)]
+    picks += [
+        _most_striking(name, findings[name], index, n_examples)
+        for name in ROW_FINDINGS
+        if name in findings
+    ]
+    write_report(_whole_rows(union_all(picks), suite.table, index), f"{output}/{folder}/examples")
 
     entries = [
         {"name": name, "status": INFO, "location": f"{folder}/{name}", "explanation": explanation}
@@ -142,15 +145,15 @@ def _document_suite(
             "location": f"{folder}/findings/{check.name}" if check.name in findings else None,
             "explanation": check.explanation,
         }
-        for check in checks
+        for check in suite.checks
     ]
-    return [{"section": suite, **entry} for entry in entries]
+    return [{"section": suite.name, **entry} for entry in entries]
 
 
 def _document_drift(
     reference: DataFrame, current: DataFrame, roles: Roles, output: str, limits: Limits
 ) -> list[dict]:
-    reports = drift_report(reference, current, roles, output, limits, SHAPE_REPORTS)
+    reports = drift_report(reference, current, roles, output, limits)
     verdict = reports["dataset_drift"].first()
     findings = {"column_drift": verdict.n_drifted, "dataset_drift": int(verdict.dataset_drift)}
     statuses = {name: FAIL if count else PASS for name, count in findings.items()}
@@ -161,42 +164,31 @@ def _document_drift(
             "status": statuses.get(name, INFO),
             "findings": findings.get(name),
             "location": f"reports/drift/{name}",
-            "explanation": DRIFT_EXPLANATIONS[name],
+            "explanation": DRIFT_REPORTS[name],
         }
         for name in reports
     ]
 
 
-def _pick_named_rows(check: str, findings: DataFrame, index: str) -> DataFrame:
+def _most_striking(check: str, findings: DataFrame, index: str, count: int) -> DataFrame:
     id_column, measure = ROW_FINDINGS[check]
-    named_rows = findings.withColumn("id", column(id_column or index))
-    return _picks(check, named_rows.orderBy(F.desc(measure), "id"))
-
-
-def _pick_rows_with_value(
-    check: str, findings: DataFrame, table: DataFrame, index: str
-) -> DataFrame:
-    value_column, measure = VALUE_FINDINGS[check]
-    values = (
-        findings.withColumn("value", F.col(value_column))
-        .orderBy(F.desc(measure), "column_name", "value")
-        .limit(EXAMPLES_PER_CHECK)
+    about = F.col("column_name") if "column_name" in findings.columns else F.lit("")
+    top = findings.withColumn("id", column(id_column or index)).orderBy(F.desc(measure), "id")
+    return top.limit(count).select(
+        F.lit(check).alias("check_name"), about.alias("column_name"), "id"
     )
-    cells = melt(table, as_text(table.columns), [column(index).alias("id")])
-    holders = cells.join(F.broadcast(values), ["column_name", "value"], "left_semi")
-    return _picks(check, holders.groupBy("column_name", "value").agg(F.min("id").alias("id")))
 
 
-def _pick_leaked_rows(
-    check: str, train: DataFrame, test: DataFrame, key: Sequence[str], index: str
-) -> DataFrame:
-    firsts = test.groupBy(fingerprint(test, key)).agg(F.min(column(index)).alias("id"))
-    known = train.select(fingerprint(train, key)).distinct()
-    return _picks(check, firsts.join(known, known.columns, "left_semi").orderBy("id"))
+def _first_flagged(flagged: DataFrame, count: int) -> DataFrame:
+    # Spark applies the limit in every task before the shuffle, so no group is gathered whole.
+    place = F.row_number().over(Window.partitionBy("check_name", "column_name").orderBy("id"))
+    numbered = flagged.select("check_name", "column_name", "id", place.alias("place"))
+    return numbered.where(F.col("place") <= count).drop("place")
 
 
-def _picks(check: str, candidates: DataFrame) -> DataFrame:
-    about = F.col("column_name") if "column_name" in candidates.columns else F.lit(None)
-    return candidates.limit(EXAMPLES_PER_CHECK).select(
-        F.lit(check).alias("check_name"), about.cast("string").alias("column_name"), "id"
-    )
+def _whole_rows(picks: DataFrame, table: DataFrame, index: str) -> DataFrame:
+    """One row of the table per pick, even if its id is repeated."""
+    reasons = F.collect_set(F.struct("check_name", "column_name")).alias("_reasons")
+    chosen = materialize(picks.groupBy(F.col("id").alias(index)).agg(reasons))
+    rows = latest(join_lookup(table, chosen, [index]), [index], order_by=[])
+    return rows.select(F.inline("_reasons"), *map(column, table.columns))

@@ -1,6 +1,6 @@
 """Reading named Parquet tables, at rest or as streams, and saving results."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgauge.functions.times import ordinal
+from tabgauge.operators.reshape import empty_table
 from tabgauge.scale.threads import concurrently
 from tabgauge.sources import files
 
 BYTES_PER_TRIGGER = 64 * 2**30
+RETIRED = T.StructType().add("retired", T.BooleanType())
+
+# How to compute each report, by its name.
+Reports = dict[str, Callable[[], DataFrame]]
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
@@ -50,9 +55,16 @@ def write_report(report: DataFrame, path: str, file_format: str = "parquet") ->
 
 
 def write_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
+    spark: SparkSession, reports: Reports, folder: str, replacing: Collection[str] = ()
 ) -> dict[str, DataFrame]:
-    """Compute and save independent reports side by side, each under its name in the folder."""
+    """Compute and save independent reports side by side, each under its name in the folder.
+
+    ``replacing`` names all that a run of the job can write. Any of those that an earlier run left
+    and this one does not write is emptied, so the folder never mixes two runs.
+    """
+    for name in files.children(spark, folder):
+        if name in replacing and name not in reports:
+            write_report(empty_table(spark, RETIRED), f"{folder}/{name}")
 
     def write(name: str) -> DataFrame:
         return write_report(reports[name](), f"{folder}/{name}")

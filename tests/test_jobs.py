@@ -1,12 +1,16 @@
 """The whole jobs, driven through the command line where they have an entry point."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabgauge import cli
-from tabgauge.plans import drift, evidence, suites
+from tabgauge import Roles, cli
+from tabgauge.operators.forest import ForestSettings
+from tabgauge.plans import drift, end_to_end, evidence, suites, training, validation
 from tabgauge.queries import flowers, jobs, stated_sql
+from tabgauge.sources.csv import read_csv
 from tests import awkward
 from tests.comparing import assert_rows, keyed, run_sql
 
@@ -84,6 +88,44 @@ def test_a_rejected_run_keeps_its_reports_and_a_restart_completes_it(spark, sort
     assert stages["drift"].result >= 0.8 and stages["train"].result >= 0.9
 
 
+def test_a_restart_works_on_the_saved_dataset_whatever_the_source_holds(spark, small, tmp_path):
+    whole, experiment = flowers.specimens(spark, small), training.Experiment(str(tmp_path))
+    saved = end_to_end._prepare(whole, str(tmp_path))
+    assert saved.where("habitat = ''").count() == whole.where("habitat = ''").count() > 0
+    training.train_and_log(whole.limit(99), flowers.ROLES, experiment, ForestSettings(1))
+
+    found = end_to_end.validate_and_train(whole.limit(150), flowers.ROLES, experiment)
+    stages = keyed(found, "stage")
+    assert {stage.n_rows for stage in stages.values()} == {1500} and stages["train"].result >= 0.85
+    assert read_csv(spark, f"{tmp_path}/data/dataset", whole.schema).count() == 1500
+
+
+def test_a_check_that_crashes_is_no_success(spark, sorted_csv, tmp_path, monkeypatch, capsys):
+    crashing = suites.Check("broken", lambda: spark.range(1).select("absent"), "id", 0, "")
+    monkeypatch.setattr(validation, "integrity_checks", lambda *_: [crashing])
+    monkeypatch.setattr(validation, "train_test_checks", lambda *_: [])
+    paths = ["--input", sorted_csv, "--output", str(tmp_path)]
+    assert cli.main(["validate", *paths]) == 1
+    summary = spark.read.parquet(f"{tmp_path}/reports/validation/summary").first()
+    assert (summary.n_errors, summary.integrity_failed) == (1, 0)
+    assert cli.main(["all", *paths, "--fail-on", "checks"]) == 1
+    assert not (tmp_path / "models").exists() and "1 could not run" in capsys.readouterr().err
+
+
+def test_drift_reports_are_right_and_a_rerun_leaves_none_stale(spark, small, tmp_path):
+    sides = flowers.both_sides(spark, small)
+    reports = drift.drift_report(*sides, flowers.ROLES, str(tmp_path))
+    assert set(reports) == set(drift.DRIFT_REPORTS)
+    for name in ("mean_shift", "histogram", "box_stats", "missing_values", "correlation_matrix"):
+        assert_rows(reports[name], run_sql(small, stated_sql(name)))
+
+    labels_only = [side.select("target").limit(9) for side in sides]
+    fewer = drift.drift_report(*labels_only, Roles("specimen_id", "target"), str(tmp_path))
+    for name in reports:
+        assert_rows(spark.read.parquet(f"{tmp_path}/reports/drift/{name}"), fewer.get(name, []))
+    assert "mean_shift" not in fewer and fewer["column_drift"].first().n_cur <= 9
+
+
 def test_empty_tables_are_reported_on_without_errors(spark, small, tmp_path):
     folder = awkward.empty(small, tmp_path)
     assert_rows(jobs.validate_dataset(spark, folder), [(0, 0, 0, 11, 0, 1, 11, 0, 1, "good")])
@@ -101,25 +143,33 @@ def test_train_then_score(spark, sorted_csv, tmp_path):
 
 def test_drift_between_two_files_is_printed(spark, sorted_csv, tmp_path, capsys):
     paths = ["--input", sorted_csv, "--current", sorted_csv, "--output", str(tmp_path)]
-    cli.main(["drift", *paths, "--details"])
+    cli.main(["drift", *paths])
     assert spark.read.parquet(f"{tmp_path}/reports/drift/kendall_correlation").count() == 2 * 6
     printed = capsys.readouterr().out
     assert printed.count("0.00%") == 4 and "true" not in printed
 
 
+def test_profiling_prints_an_overview(sorted_csv, tmp_path, capsys):
+    paths = ["--input", sorted_csv, "--current", sorted_csv, "--output", str(tmp_path)]
+    assert cli.main(["profile", *paths, "--features", "petal width (cm)"]) == 0
+    assert capsys.readouterr().out.count("(cm)") == 2 * 4
+
+
 def test_monitoring_lists_alerts(spark, small, tmp_path, capsys):
     flowers.readings(spark, small).write.parquet(f"{tmp_path}/feed")
     paths = ["--input", f"{small}/specimens.parquet", "--feed", f"{tmp_path}/feed"]
     roles = ["--index", "specimen_id", "--datetime", "measured_at", "--features", "sepal_width_cm"]
-    assert cli.main(["monitor", *paths, "--output", str(tmp_path), *roles]) == 0
+    assert cli.main(["monitor", *paths, "--output", str(tmp_path), *roles, "--show", "3"]) == 0
     printed = capsys.readouterr().out
+    weeks = re.findall(r"\d{4}-\d\d-\d\d", printed)[:3]
+    assert weeks == sorted(weeks, reverse=True) and re.search(r"3 of \d+ rows", printed)
     assert "sepal_width_cm" in printed and "false" not in printed
 
 
 def test_evidence_holds_what_each_check_finds_alone(spark, small, tmp_path):
     tables = [flowers.load(spark, small, name) for name in ("specimens", "holdout", "readings")]
     catalog = evidence.write_evidence_reports(*tables, flowers.ROLES, str(tmp_path)).collect()
-    assert len(catalog) == 2 * 14 + 9
+    assert len(catalog) == 2 * 15 + 15
     for entry in catalog:
         assert entry.explanation and entry.status != "error"
         saved = spark.read.parquet(f"{tmp_path}/{entry.location}")
@@ -131,3 +181,8 @@ def test_evidence_holds_what_each_check_finds_alone(spark, small, tmp_path):
     examples = spark.read.parquet(f"{tmp_path}/reports/train_test/examples")
     leaked = examples.where("check_name = 'index_leakage'")
     assert 0 < leaked.count() == leaked.join(tables[0], "specimen_id", "left_semi").count()
+    flagged = run_sql(small, stated_sql("flagged_rows"))["check_name"].to_pylist()
+    shown = spark.read.parquet(f"{tmp_path}/reports/*/examples")
+    sizes = shown.groupBy("check_name", "column_name").count().collect()
+    assert {row.check_name for row in sizes} == {*flagged, "outlier_rows"}
+    assert max(row["count"] for row in sizes) == evidence.EXAMPLES_PER_CHECK
