@@ -74,6 +74,11 @@ def outlier_rows(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.outlier_rows(specimens(spark, folder), INDEX, MEASUREMENTS)
 
 
+def outlier_rows_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, with differences in the categorical features counting towards distance."""
+    return outliers.outlier_rows(specimens(spark, folder), INDEX, MEASUREMENTS, CATEGORIES)
+
+
 def feature_label_power(spark: SparkSession, folder: str) -> DataFrame:
     """How well each feature alone predicts the label."""
     return predictive_power.feature_label_power(specimens(spark, folder), ROLES)

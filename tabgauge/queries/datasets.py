@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgauge.functions.columns import all_finite
-from tabgauge.operators import dataset, splits
+from tabgauge.operators import dataset, profile, splits
 from tabgauge.operators.reshape import union_all
 from tabgauge.plans import upkeep
 from tabgauge.queries import flowers
@@ -60,6 +60,13 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv.read_csv(spark, path, table.schema)
 
 
+def import_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load an export of the specimens without its schema, and describe each column as loaded."""
+    path = new_folder(spark, "export")
+    csv.write_csv(specimens(spark, folder), path)
+    return profile.loaded_columns(csv.import_csv(spark, path, INDEX, multi_line=True))
+
+
 def ingest_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Load the good delivered lines and set the bad ones aside; give every line's outcome."""
     lines, output = flowers.load(spark, folder, "csv_lines"), new_folder(spark, "deliveries")

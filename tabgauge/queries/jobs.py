@@ -1,9 +1,22 @@
 """The whole jobs, run on the flower tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabgauge.operators.forest import Classifier, ForestSettings, fit_forest
-from tabgauge.plans import drift, end_to_end, evidence, suites, training, validation
+from tabgauge.operators.reshape import union_all
+from tabgauge.plans import (
+    drift,
+    end_to_end,
+    evidence,
+    quality,
+    stress,
+    suites,
+    training,
+    validation,
+)
 from tabgauge.queries.flowers import (
     INDEX,
     LABEL,
@@ -12,6 +25,9 @@ from tabgauge.queries.flowers import (
     READING,
     RECEIVED,
     ROLES,
+    SITE,
+    STRESS_FACTORS,
+    STRESS_NOISE,
     both_sides,
     readings,
     specimens,
@@ -59,6 +75,23 @@ def write_evidence_reports(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.write_evidence_reports(train, test, readings(spark, folder), ROLES, output)
 
 
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the full profile of the specimens and the readings; give an overview per column."""
+    roles = replace(ROLES, categorical=(SITE, *ROLES.categorical))
+    saved = quality.quality_report(*both_sides(spark, folder), roles, new_folder(spark, "quality"))
+    return quality.column_overview(saved)
+
+
+def flagged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every row that a check points at; give how often each id is flagged, and for what."""
+    output = new_folder(spark, "flagged")
+    saved = evidence.write_flagged_rows(*train_and_test(spark, folder), ROLES, output)
+    tables = {suites.INTEGRITY: "specimens", suites.TRAIN_TEST: "holdout"}
+    flags = union_all(saved[s].withColumn("table_name", F.lit(name)) for s, name in tables.items())
+    by_id = flags.groupBy("check_name", "column_name", F.col("id").alias(INDEX), "table_name")
+    return by_id.agg(F.count("*").alias("n_rows"))
+
+
 def train_and_log(spark: SparkSession, folder: str) -> DataFrame:
     """Train, score and save the forest; give the recorded run."""
     return training.train_and_log(specimens(spark, folder), MODEL_ROLES, _experiment(spark))
@@ -84,11 +117,26 @@ def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the forest, then load it and classify every reading."""
+    distinct = readings(spark, folder).select(READING, LABEL, *MEASUREMENTS).distinct()
+    return _saved_model(spark, folder).predict(distinct).drop(*MEASUREMENTS)
+
+
+def publish_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the forest as a plain MLlib pipeline, and give each reading its class probabilities."""
+    distinct = readings(spark, folder).select(READING, *MEASUREMENTS).distinct()
+    classes = _saved_model(spark, folder).class_probabilities(distinct)
+    return classes.select(READING, "class_label", "probability", "is_predicted")
+
+
+def drift_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The accuracy that the forest keeps under each part of the standard stress test."""
+    return stress.drift_impact(specimens(spark, folder), MODEL_ROLES, STRESS_FACTORS, STRESS_NOISE)
+
+
+def _saved_model(spark: SparkSession, folder: str) -> Classifier:
     path = new_folder(spark, "model")
     fit_forest(specimens(spark, folder), MODEL_ROLES).save(spark, path)
-    model = Classifier.load(spark, path)
-    distinct = readings(spark, folder).select(READING, LABEL, *MEASUREMENTS).distinct()
-    return model.predict(distinct).drop(*MEASUREMENTS)
+    return Classifier.load(spark, path)
 
 
 def _experiment(spark: SparkSession) -> training.Experiment:

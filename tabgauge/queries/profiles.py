@@ -48,7 +48,7 @@ def missing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_by_row(spark: SparkSession, folder: str) -> DataFrame:
     """Rows counted by which of their values are missing."""
-    return per_side(profile.missing_by_row, *_shared_parts(spark, folder))
+    return per_side(profile.missing_by_row, *_shared_parts(spark, folder)).drop("columns")
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:

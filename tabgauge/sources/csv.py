@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgauge.functions.columns import column
+from tabgauge.functions.strings import DECIMAL_NUMBER, matches_whole
 from tabgauge.scale.ordering import with_row_number
 from tabgauge.scale.reuse import materialize, new_folder
 from tabgauge.sources import files
@@ -29,6 +30,15 @@ OWN_FILES = {
 }
 # A file whose texts may hold line breaks is read by a single task, so its size is bounded.
 ROWS_PER_FILE = 1_000_000
+# The types that a column of text may be given, narrowest first, and how their values are written.
+INFERRED_TYPES = {
+    "bigint": r"[+-]?\d{1,19}",
+    "decimal(38,0)": r"[+-]?\d{1,38}",
+    "double": rf"{DECIMAL_NUMBER}|(?i:nan|[+-]?inf(?:inity)?)",
+    "boolean": "(?i:true|false)",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d(?:[T ]\d\d:[\d:.]+(?:Z|[+-][\d:]+)?)?",
+}
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -58,13 +68,32 @@ def load_or_build(
     return read_csv(spark, path, schema), absent
 
 
+def read_untyped_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header, giving each column the narrowest type that fits all its values.
+
+    Only empty fields are null. Spark's own inference would also take ``7d`` or a padded ``1`` for
+    a number, and so lose what was written.
+    """
+    texts = spark.read.options(**DIALECT, multiLine=multi_line).csv(path)
+
+    def narrowest(name: str) -> Column:
+        value, fitting = column(name), []
+        for data_type, pattern in INFERRED_TYPES.items():
+            fits = matches_whole(value, pattern) & value.try_cast(data_type).isNotNull()
+            fitting.append(F.when(F.every(F.when(value.isNotNull(), fits)), data_type))
+        return F.coalesce(*fitting, F.lit("string"))
+
+    types = texts.agg(*map(narrowest, texts.columns)).first()
+    return texts.select([column(n).cast(t).alias(n) for n, t in zip(texts.columns, types)])
+
+
 def import_csv(spark: SparkSession, path: str, index: str, multi_line: bool = False) -> DataFrame:
     """Read anyone's CSV files with a header, inferring the types from all of their lines.
 
     If they have no column named ``index``, one is added that numbers the rows in file order. The
     result is a Parquet copy in the shared folder, so the text is not parsed again by every check.
     """
-    table = spark.read.options(**DIALECT, inferSchema=True, multiLine=multi_line).csv(path)
+    table = read_untyped_csv(spark, path, multi_line)
     if index not in table.columns:
         place = {
             "_file": F.col("_metadata.file_path"),

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabgauge.functions.columns import all_finite
 from tabgauge.operators import association, integrity, outliers, predictive_power, train_test
 from tabgauge.plans import suites
+from tabgauge.queries import checks, flowers
 from tabgauge.roles import Roles
 from tabgauge.scale import neighbours
 from tests.comparing import assert_rows, keyed
@@ -155,6 +157,19 @@ def test_outliers_among_mixed_features(table):
     assert [found[i] for i in range(120)] == pytest.approx(expected, abs=1e-6)
 
 
+def test_mixed_outliers_of_the_specimens_match_brute_force(spark, small):
+    numeric, features = list(flowers.MEASUREMENTS), list(flowers.ROLES.features)
+    rows = flowers.specimens(spark, small).where(all_finite(numeric)).toPandas()
+    points = rows[features].drop_duplicates()
+    scaled = points[numeric].to_numpy() / np.ptp(points[numeric].to_numpy(), axis=0)
+    codes = [points[name].factorize()[0] for name in flowers.CATEGORIES]
+    distances = sum(np.abs(axis[:, None] - axis).clip(0, 1) for axis in (*scaled.T, *codes))
+    expected = rows.merge(points.assign(exact=outlier_probabilities(distances)))
+    found = checks.outlier_rows_mixed(spark, small).toPandas().merge(expected, on="specimen_id")
+    assert len(found) == len(rows)
+    assert ((found.probability - found.exact).abs() < 0.01).mean() > 0.99
+
+
 @pytest.mark.parametrize("values", [[], [1.0], [1.0, 1.0, 2.0]])
 def test_too_few_points_hold_no_outliers(table, values):
     found = outliers.outlier_rows(table("id int, x double", list(enumerate(values))), "id", ["x"])

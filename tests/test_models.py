@@ -1,10 +1,11 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tabgauge.operators import evaluation, forest
+from tabgauge.operators import evaluation
 from tabgauge.operators.forest import Classifier, ForestSettings, fit_forest, usable_rows
 from tabgauge.operators.splits import stratified_sides
 from tabgauge.plans import training
@@ -16,6 +17,11 @@ ROLES = Roles("id", "kind", ("x (cm)", "y.z"))
 SMALL_FOREST = ForestSettings(n_estimators=10)
 
 
+@pytest.fixture(scope="module")
+def medium(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
 def bands(spark, n_rows: int, shift: float = 0.0):
     """Rows whose class follows from one feature, which ``shift`` then moves."""
     x = F.col("id") * 7 % 90
@@ -59,12 +65,13 @@ def test_a_saved_model_predicts_like_the_fitted_one(spark, table, tmp_path):
     assert_rows(found, [(True, "high"), (True, "low"), (False, None), (False, None)])
 
 
-def test_a_fit_on_bundles_is_accurate_and_ignores_row_order(spark, small, monkeypatch):
-    monkeypatch.setattr(forest, "BOOTSTRAP_UNITS", 2000)
+def test_a_fit_ignores_row_order_and_the_number_of_cores(spark, small, monkeypatch):
     roles = flowers.MODEL_ROLES
     train, test = stratified_sides(flowers.specimens(spark, small), roles.label, roles.index)
     copies = train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
-    first, second = (fit_forest(rows, roles) for rows in (copies, copies.repartition(5)))
+    first = fit_forest(copies, roles)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    second = fit_forest(copies.repartition(5), roles)
     trees = [model.forest.toDebugString.split("\n", 1)[1] for model in (first, second)]
     assert trees[0] == trees[1]
     assert metrics(first, test, roles.label).accuracy > 0.85
@@ -91,10 +98,14 @@ def test_runs_are_recorded_and_their_model_reproduces_the_scores(spark, small, t
     assert (point.experiment, point.dataset) == ("flowers", "specimens")
     assert point.model_type == "RandomForest" and point.training_date
 
-    model = Classifier.load(spark, point.model_path)
-    train, test = stratified_sides(usable_rows(rows, roles), roles.label, roles.index)
-    again = (metrics(model, train, roles.label).accuracy, *metrics(model, test, roles.label)[1:])
-    assert again == pytest.approx(run[6:])
+    plain = PipelineModel.load(point.model_path)
+    train, test = (
+        evaluation.classification_metrics(
+            evaluation.confusion_counts(plain.transform(side), roles.label, "predicted_class")
+        ).first()
+        for side in stratified_sides(usable_rows(rows, roles), roles.label, roles.index)
+    )
+    assert (train.accuracy, *test[1:]) == pytest.approx(run[6:])
 
 
 def test_tuning_records_every_run_and_saves_the_simplest_best(spark, tmp_path):
@@ -130,3 +141,41 @@ def test_readings_are_classified_well(spark, small):
     assert all(row.scored == (row.predicted is not None) for row in found)
     hits = [row.predicted == row.target for row in found if row.scored and row.target is not None]
     assert sum(hits) / len(hits) >= 0.8
+
+
+def test_published_probabilities_are_calibrated(spark, medium):
+    found = jobs.publish_model(spark, medium).toPandas()
+    per_reading = found.groupby("reading_id")
+    assert (per_reading.size() == 3).all() and (per_reading.is_predicted.sum() == 1).all()
+    assert (per_reading.probability.sum() - 1).abs().max() < 1e-9
+    truth = flowers.readings(spark, medium).select("reading_id", "target").dropna().distinct()
+    chosen = found[found.is_predicted].merge(truth.toPandas())
+    accuracy = (chosen.class_label == chosen.target).mean()
+    assert accuracy >= 0.8 and chosen.probability.mean() == pytest.approx(accuracy, abs=0.05)
+
+
+def test_a_single_class_is_certain(spark):
+    rows = bands(spark, 20).withColumns({"kind": F.lit(10), "probability": F.lit("in the way")})
+    found = fit_forest(rows, ROLES, SMALL_FOREST).class_probabilities(rows)
+    assert_rows(found.select("class_label", "probability", "is_predicted"), [(10, 1.0, True)] * 20)
+
+
+def test_every_tuned_forest_is_good_on_the_specimens(spark, medium):
+    runs = jobs.tune_forest(spark, medium).collect()
+    (best,) = (run for run in runs if run.is_best)
+    assert len(runs) == 6 and all(min(run[4:7]) >= 0.8 for run in runs) and min(best[4:7]) >= 0.85
+    assert best.weighted_f1 == max(run.weighted_f1 for run in runs)
+
+
+def test_the_readings_call_for_a_new_model(spark, medium):
+    (found,) = jobs.retrain_on_drift(spark, medium).collect()
+    assert found.retrained and min(found.old_accuracy, found.new_accuracy) >= 0.75
+
+
+def test_scaling_the_telling_feature_hurts_and_noise_does_not(spark, medium):
+    found = keyed(jobs.drift_impact(spark, medium), "scenario")
+    lost = {name: found["none"].accuracy - row.accuracy for name, row in found.items()}
+    assert len(found) == 5 and found["none"].accuracy >= 0.85 and not found["none"].changed_share
+    assert all(abs(lost[name]) <= row.changed_share + 1e-9 for name, row in found.items())
+    assert min(lost["petal_width_cm"], lost["all"]) >= 0.02
+    assert 0 < found["sepal_width_cm"].changed_share < 0.05

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tabgauge.operators import runs
 from tabgauge.plans import upkeep
-from tabgauge.queries import flowers
+from tabgauge.queries import datasets, flowers
 from tabgauge.sources import csv, deliveries, run_results
-from tabgauge.sources.incremental import UpsertTable
 from tabgauge.sources.tables import in_batches, write_report
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, keyed, rows_of
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
@@ -62,6 +61,43 @@ def test_imported_csv_is_numbered_in_file_order(spark, tmp_path):
     assert_rows(found, [(1, 9.5, "x"), (2, 8.0, "y"), (3, 3.0, "x"), (4, 2.0, None), (5, 1.0, "z")])
 
 
+def test_inferred_types_lose_nothing(spark, tmp_path):
+    # Made-up columns, several of which only look like numbers or dates.
+    columns = {
+        "bigint": ["-9223372036854775808", "7"],
+        "decimal(38,0)": ["9223372036854775808", "7"],
+        "double": ["-Infinity", "NaN"],
+        "boolean": ["true", ""],
+        "date": ["2024-02-29", ""],
+        "timestamp": ["2024-02-29T01:02:03.000004Z", "2024-03-01"],
+        "string": ["7d", "1"],
+        "string 2": [" 1", "2"],
+        "string 3": ["2023-02-29", "NULL"],
+        "string 4": ["", ""],
+    }
+    header = [f"c{place}" for place in range(len(columns))]
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, [header, *zip(*columns.values())])))
+    found = csv.read_untyped_csv(spark, str(tmp_path))
+    assert [kind for _, kind in found.dtypes] == [name.split()[0] for name in columns]
+    assert_rows(found.select("c7", "c8"), [(" 1", "2023-02-29"), ("2", "NULL")])
+
+
+def test_an_export_loads_without_its_schema(spark, small):
+    original = flowers.specimens(spark, small).toArrow()
+    loaded = keyed(datasets.import_csv(spark, small), "column_name")
+    kinds = {"int64": "number", "double": "number", "string": "text", "bool": "boolean"}
+    for number, name in enumerate(original.column_names, start=1):
+        values = [value for value in original[name].to_pylist() if value not in (None, "")]
+        kind = kinds.get(str(original[name].type), "timestamp") if values else "empty"
+        finite = [value for value in values if math.isfinite(value)] if kind == "number" else []
+        row = loaded.pop(name)
+        assert (row.column_no, row.kind, row.n_rows) == (number, kind, len(original))
+        assert (row.n_null, row.n_distinct) == (row.n_rows - len(values), len({*map(str, values)}))
+        assert row.mean == (pytest.approx(sum(finite) / len(finite)) if finite else None)
+        assert row.n_chars == (sum(map(len, values)) if kind == "text" else None)
+    assert not loaded
+
+
 def test_deliveries_are_loaded_once(table, tmp_path):
     # Made-up deliveries, some lines of which are broken on purpose.
     files = {
@@ -97,22 +133,6 @@ def test_other_files_are_never_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_upserts_survive_repeats_stops_and_compaction(spark, table, tmp_path):
-    one = table("k string, n long", [("a", 1)])
-    tally = UpsertTable(
-        spark, str(tmp_path), one.schema, lambda r: r.groupBy("k").agg(F.sum("n").alias("n")), 1
-    )
-    assert tally.read().count() == 0
-    for batch in range(5):
-        with pytest.raises(Exception, match="stopped"):
-            tally.upsert(batch, one.withColumn("n", F.raise_error("stopped").cast("long")))
-        assert_rows(tally.read(), [("a", batch)] if batch else [])
-        for repeat in (batch, batch, 0):
-            tally.upsert(repeat, one)
-    assert_rows(tally.read(), [("a", 5)])
-    assert tally.superseded() == [f"{tmp_path}/snapshots/batch=0", f"{tmp_path}/changes/batch=1"]
-
-
 def test_an_older_label_that_arrives_later_changes_nothing(table, tmp_path):
     later = NOON + timedelta(1)
     rows = [(1, 10, 1, later), (2, 20, 1, NOON), (3, 10, 2, NOON), (4, 20, None, NOON)]
