@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A suite runs several hundred distinct stages, far more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Their generated classes also outgrow the JVM's initial room for code, which pauses it.
+    "spark.driver.defaultJavaOptions": "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g",
+    # Counted values are few bytes but much work, so they should not be coalesced into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording a call site per expression dominates the time to build wide aggregations.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
