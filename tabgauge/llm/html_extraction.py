@@ -6,7 +6,7 @@ gives them the verdict of their nearest decided neighbours. A page never leaves
 nothing is shuffled.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,78 +41,82 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     verdict ``kept`` of each. A null or empty page, or one without main text, gives an empty text.
     Every row is handled by itself, so other columns and repeated rows make no difference.
     """
-    blocks, labels, decided = F.col("blocks"), F.col("_labels"), F.col("_decided")
-    n_decided_before = F.col("_n_decided_before")
+    parsed = per_text(split_blocks, f"array<{BLOCK_TYPE}>", F.make_valid_utf8("html"))
+    blocks = F.col("blocks")
+    judged = pages.withColumn("blocks", parsed).withColumn(
+        "blocks", _let(_first_pass(blocks, rules), _second_pass)
+    )
+    main_text = F.array_join(F.filter(blocks, lambda block: block["kept"])["text"], " ")
+    return judged.withColumn("text", main_text)
 
-    def neighbour(place: Column) -> Column:
-        index = F.get(decided, place)
-        return F.when(F.get(labels, index) == GOOD, F.get(blocks, index))
 
-    def second_pass(block: Column, i: Column) -> Column:
-        before, after = neighbour(n_decided_before[i] - 1), neighbour(n_decided_before[i])
-        kept = F.when(labels[i].isin(GOOD, BAD), labels[i] == GOOD).otherwise(
-            _inherits_good(block, labels[i], before, after, F.col("_has_good"))
-        )
-        return F.struct(block["text"].alias("text"), labels[i].alias("label"), kept.alias("kept"))
-
-    steps = {
-        "blocks": per_text(split_blocks, f"array<{BLOCK_TYPE}>", F.make_valid_utf8("html")),
-        "_has_article": F.array_contains(blocks["zone"], ARTICLE),
-        "_labels": F.when(
-            F.col("_has_article"), F.transform(blocks, lambda b: _first_pass(b, rules, True))
-        ).otherwise(F.transform(blocks, lambda b: _first_pass(b, rules, False))),
-        "_decided": F.array_compact(
-            F.transform(labels, lambda label, i: F.when(label.isin(GOOD, BAD), i))
-        ),
-    }
-    for name, value in steps.items():
-        pages = pages.withColumn(name, value)
-    page_facts = F.struct(
-        _counts_before(decided, F.size(labels)).alias("_n_decided_before"),
-        F.array_contains(labels, GOOD).alias("_has_good"),
+def _first_pass(blocks: Column, rules: BlockRules) -> Column:
+    """Add each block's ``label``. Markup that names the article rules out everything else."""
+
+    def labelled(block: Column, has_article: Column) -> Column:
+        outside = F.when(has_article, block["zone"] != ARTICLE).otherwise(_is_furniture(block))
+        return block.withField("label", F.when(outside, BAD).otherwise(_label(block, rules)))
+
+    return _let(
+        F.array_contains(blocks["zone"], ARTICLE),
+        lambda has_article: F.transform(blocks, lambda block: labelled(block, has_article)),
     )
-    # A generator's output is computed once per page. A plain column could be inlined into the
-    # second pass, and computed again for every block.
-    judged = pages.drop("_n_decided_before", "_has_good").select("*", F.inline(F.array(page_facts)))
-    judged = judged.withColumn("blocks", F.transform(blocks, second_pass))
-    main_text = F.array_join(F.filter(blocks, lambda block: block["kept"])["text"], " ")
-    helpers = ["_has_article", "_labels", "_decided", "_n_decided_before", "_has_good"]
-    return judged.withColumn("text", main_text).drop(*helpers)
-
-
-def _first_pass(block: Column, rules: BlockRules, page_has_article: bool) -> Column:
-    """Label a block by itself. Markup that names the article rules out everything else."""
-    length = F.length(block["text"])
-    outside = block["zone"] != ARTICLE if page_has_article else block["zone"] == FURNITURE
-
-    def by_stop_words(words: Column) -> Column:
-        stops = F.filter(words, lambda word: word.isin(sorted(rules.stop_words)))
-        return _let(
-            F.size(stops) / F.size(words),
-            lambda density: F.when(
-                (density >= rules.high_stop_density) & (length >= rules.long_length), GOOD
-            )
-            .when((density >= rules.low_stop_density) | block["tag"].isin(PROSE_TAGS), PLAUSIBLE)
-            .otherwise(PLAUSIBLE if page_has_article else BAD),
+
+
+def _label(block: Column, rules: BlockRules) -> Column:
+    length, is_marked = F.length(block["text"]), _is_prose(block) | (block["zone"] == ARTICLE)
+
+    def stop_density(words: Column) -> Column:
+        return F.size(F.filter(words, lambda w: w.isin(sorted(rules.stop_words)))) / F.size(words)
+
+    def by_density(density: Column) -> Column:
+        return (
+            F.when((density >= rules.high_stop_density) & (length >= rules.long_length), GOOD)
+            .when((density >= rules.low_stop_density) | is_marked, PLAUSIBLE)
+            .otherwise(BAD)
         )
 
     return (
-        F.when(outside | (block["link_chars"] > rules.max_link_density * length), BAD)
+        F.when(block["link_chars"] > rules.max_link_density * length, BAD)
         .when(length < rules.short_length, SHORT)
-        .otherwise(_let(F.split(F.lower(block["text"]), " "), by_stop_words))
+        .otherwise(_let(_let(F.split(F.lower(block["text"]), " "), stop_density), by_density))
     )
 
 
-def _inherits_good(
-    block: Column, label: Column, before: Column, after: Column, page_has_good: Column
-) -> Column:
+def _second_pass(blocks: Column) -> Column:
+    """Reduce labelled blocks to their ``text``, ``label`` and verdict ``kept``.
+
+    Furniture is nobody's neighbour, so an advert does not cut a short line off from its article.
+    """
+
+    def votes(block: Column) -> Column:
+        return block["label"].isin(GOOD, BAD) & ~_is_furniture(block)
+
+    def judged(block: Column, i: Column, page: Column) -> Column:
+        nearest = (F.get(page["voters"], page["n_before"][i] + step) for step in (-1, 0))
+        before, after = (F.when(voter["label"] == GOOD, voter) for voter in nearest)
+        label = block["label"]
+        inherited = _inherits_good(block, before, after, page["has_good"])
+        kept = F.when(label.isin(GOOD, BAD), label == GOOD).otherwise(inherited)
+        return F.struct(block["text"].alias("text"), label.alias("label"), kept.alias("kept"))
+
+    places = F.array_compact(F.transform(blocks, lambda block, i: F.when(votes(block), i)))
+    facts = F.struct(
+        F.filter(blocks, votes).alias("voters"),
+        _let(places, lambda found: _counts_before(found, F.size(blocks))).alias("n_before"),
+        F.exists(blocks, lambda block: block["label"] == GOOD).alias("has_good"),
+    )
+    return _let(facts, lambda page: F.transform(blocks, lambda block, i: judged(block, i, page)))
+
+
+def _inherits_good(block: Column, before: Column, after: Column, page_has_good: Column) -> Column:
     """Whether an undecided block is kept. A neighbour that is bad or absent is given as null.
 
     Between two good neighbours it is. Where they disagree it follows the good one if the two
     belong together: in one container, or as a heading and its text. Without a good neighbour it
     needs the markup's word that it is the article's prose, or a page that has nothing better.
     """
-    in_article, is_prose = block["zone"] == ARTICLE, block["tag"].isin(PROSE_TAGS)
+    label, in_article, is_prose = block["label"], block["zone"] == ARTICLE, _is_prose(block)
 
     def goes_with(good: Column) -> Column:
         alike = is_prose | (label == PLAUSIBLE) & (block["tag"] == good["tag"])
@@ -128,6 +132,14 @@ def _inherits_good(
     )
 
 
+def _is_prose(block: Column) -> Column:
+    return block["tag"].isin(PROSE_TAGS)
+
+
+def _is_furniture(block: Column) -> Column:
+    return block["zone"] == FURNITURE
+
+
 def _counts_before(indexes: Column, size: Column) -> Column:
     """For each position below ``size``, how many of the ascending indexes are smaller."""
     ends = F.array_append(indexes, size - 1)
@@ -135,6 +147,6 @@ def _counts_before(indexes: Column, size: Column) -> Column:
     return F.flatten(F.transform(gaps, lambda gap, count: F.array_repeat(count, gap)))
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -35,6 +35,10 @@ PAGES = {
         f"{MENU}<div><p>Sale</p></div><h1>Title</h1><div><p>{A}</p><p>End.</p></div><div>©</div>",
         f"Title {A} End.",
     ),
+    "short beside an advert": (
+        f'{MENU}<div><p>Intro.</p><div class="ad">{B}</div><p>{A}</p></div>',
+        f"Intro. {A}",
+    ),
     "no stop words": (f"<p>{A}</p><div>{KEYWORDS}</div><p>{B}</p>", f"{A} {B}"),
     "links": (f'<p>{A} <a href="/">see</a></p><p><a href="/">{B}</a></p>', f"{A} see"),
     "named furniture": (
