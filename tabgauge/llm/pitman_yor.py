@@ -29,6 +29,8 @@ from tabgauge.llm.word_pairs import (
     SHARD_BYTES,
     Sharding,
     blocks,
+    count_block,
+    merge_counts,
     pack,
     plan_sharding,
     unpack,
@@ -203,22 +205,11 @@ def _count_pairs(texts: DataFrame, sharding: Sharding) -> DataFrame:
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            ids, word, lengths = sharding.tokenize(block["text"])
-            train = np.repeat(block["train"].to_numpy(zero_copy_only=False), lengths)
-            code = (np.roll(word, 1).astype(np.int64) * len(ids) + word) * 2 + train
-            code, n = np.unique(code, return_counts=True)
-            context, word = np.divmod(code >> 1, len(ids))
-            parcels = dict(sharding.parcels(ids[context], ids[word], 2 * n + (code & 1)))
-            packed = [pack(*columns) for columns in parcels.values()]
-            yield pa.record_batch({"shard": list(parcels), "parcel": packed})
+            parcels = dict(count_block(block, sharding))
+            yield pa.record_batch({"shard": list(parcels), "parcel": list(parcels.values())})
 
     def count_shard(parcels: pa.Table) -> pa.Table:
-        listed = np.hstack([unpack(parcel.as_py()) for parcel in parcels["parcel"]])
-        places, ids = pd.factorize(listed[:2].ravel())
-        pair, codes = pd.factorize(np.array([len(ids), 1]) @ places.reshape(2, -1))
-        n, train = np.divmod(listed[2], 2)
-        del listed, places
-        (context, word), count = np.divmod(codes, len(ids)), np.bincount(pair, n * train)
+        ids, context, word, count, seen = merge_counts(parcels["parcel"])
 
         def per(side: np.ndarray, weights: np.ndarray) -> np.ndarray:
             return np.bincount(side, weights, len(ids))
@@ -226,9 +217,9 @@ def _count_pairs(texts: DataFrame, sharding: Sharding) -> DataFrame:
         repeats = per(context, count > 1) + per(word, count > 1)
         census = pack(ids, per(word, count), per(context, count > 0), per(word, count > 0), repeats)
         # Most pairs occur just once, in training. That is assumed of any that is not stored.
-        stored = (count > 0) & (np.bincount(pair, n) > 1)
+        stored = (count > 0) & (seen > 1)
         pairs = pack(ids[context[stored]], ids[word[stored]], count[stored])
-        row = {"pairs": [pairs], "census": [census], "n_tokens": [n.sum()]}
+        row = {"pairs": [pairs], "census": [census], "n_tokens": [int(seen.sum())]}
         return pa.table({"shard": parcels["shard"][:1], **row})
 
     parcels = texts.mapInArrow(count_blocks, "shard long, parcel binary")

@@ -9,8 +9,10 @@ import string
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -20,8 +22,9 @@ from xxhash import xxh3_64_intdigest
 
 from tabgauge.llm.documents import KEY
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 SHARD_BYTES = 16 * 2**20
+MERGE_STEPS = 4
 FREQUENT_WORDS = 2**14
 FREQUENT_WORD_LENGTH = 64
 PLACEMENT_SAMPLE_BYTES = 8 * 2**20
@@ -95,6 +98,36 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = (ends - 1) * math.ceil(ends[-1] / BLOCK_BYTES) // ends[-1]
         _, firsts, sizes = np.unique(block, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, sizes)
+        # Workers are reused, and the next step's arrays cannot draw on what Arrow keeps pooled.
+        pa.default_memory_pool().release_unused()
+
+
+def count_block(block: pa.RecordBatch, sharding: Sharding) -> Iterator[tuple[int, bytes]]:
+    """Each shard's parcel of a block's distinct pairs, counted apart by the flag ``train``."""
+    ids, word, lengths = sharding.tokenize(block["text"])
+    train = np.repeat(block["train"].to_numpy(zero_copy_only=False), lengths)
+    code = (np.roll(word, 1).astype(np.int64) * len(ids) + word) * 2 + train
+    code, n = np.unique(code, return_counts=True)
+    context, word = np.divmod(code >> 1, len(ids))
+    for shard, columns in sharding.parcels(ids[context], ids[word], 2 * n + (code & 1)):
+        yield shard, pack(*columns)
+
+
+def merge_counts(parcels: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """Add up a shard's parcels from ``count_block``, unpacking only a few at a time.
+
+    Returns the ids of its words and, for each distinct pair, the places of its context and its
+    word among them, its count in training, and its count in all texts.
+    """
+    ids, codes, count, seen = np.empty((4, 0), np.int64)
+    for some in batched(parcels, math.ceil(len(parcels) / MERGE_STEPS)):
+        context, word, flagged = np.hstack([unpack(parcel.as_py()) for parcel in some])
+        places, ids = pd.factorize(np.concatenate([ids, context, word]), size_hint=len(ids) + 1)
+        context, word = places[-2 * len(word) :].reshape(2, -1)
+        pair, codes = pd.factorize(np.concatenate([codes, context << 32 | word]))
+        count = np.bincount(pair, np.concatenate([count, (flagged >> 1) * (flagged & 1)]))
+        seen = np.bincount(pair, np.concatenate([seen, flagged >> 1]))
+    return ids, codes >> 32, codes & 0xFFFFFFFF, count, seen
 
 
 def pack(*columns: np.ndarray) -> bytes:
