@@ -53,7 +53,7 @@ def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
 def validate_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Check the specimens and a split of them; give the tallies and the grade."""
     output = new_folder(spark, "validation")
-    return validation.validate_dataset(specimens(spark, folder), ROLES, output)
+    return validation.validate_dataset(specimens(spark, folder), ROLES, output).drop("n_errors")
 
 
 def analyze_drift(spark: SparkSession, folder: str) -> DataFrame:
