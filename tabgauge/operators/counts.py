@@ -28,6 +28,10 @@ def as_text(names: Sequence[str]) -> dict[str, Column]:
     return {name: column(name).cast("string") for name in names}
 
 
+def as_times(names: Sequence[str]) -> dict[str, Column]:
+    return {name: column(name).cast("timestamp") for name in names}
+
+
 def groups_of(counts: DataFrame) -> list[str]:
     """The columns that say whose values a table of counts holds."""
     return [name for name in counts.columns if name not in MEASURES]

@@ -26,6 +26,7 @@ from tabgauge.operators.reshape import (
     column_names,
     melt_by_place,
     name_places,
+    per_side,
     union_all,
 )
 from tabgauge.roles import Roles
@@ -111,12 +112,7 @@ def predictive_power_change(
     counts: Sequence[FoldCounts | None] = (None, None),
 ) -> DataFrame:
     """Fail features that predict too well in training, or far better there than in test."""
-
-    def score(side: str, table: DataFrame, counted: FoldCounts | None) -> DataFrame:
-        return feature_label_power(table, roles, counts=counted).withColumn("side", F.lit(side))
-
-    sides = zip((REFERENCE, CURRENT), (train, test), counts)
-    scores = union_all(concurrently(train.sparkSession, [partial(score, *side) for side in sides]))
+    scores = per_side(partial(feature_label_power, roles=roles), train, test, counts=counts)
     train_pps, test_pps = (
         F.max(F.when(F.col("side") == side, F.col("pps"))) for side in (REFERENCE, CURRENT)
     )

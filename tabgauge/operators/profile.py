@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgauge.functions.columns import (
     TEMPORAL,
     all_of,
+    any_of,
     column,
     columns_of_type,
     commonest,
@@ -24,7 +25,8 @@ from tabgauge.functions.columns import (
     total,
 )
 from tabgauge.functions.hashing import fingerprint
-from tabgauge.operators.counts import by_side, groups_of, value_counts, value_frequencies
+from tabgauge.functions.verdicts import holds
+from tabgauge.operators.counts import as_times, by_side, groups_of, value_counts, value_frequencies
 from tabgauge.operators.reshape import aggregate_columns, column_names, named, small_table
 from tabgauge.scale.joins import join_per_column
 from tabgauge.scale.reuse import materialize
@@ -52,8 +54,13 @@ def table_shape(table: DataFrame) -> DataFrame:
     return table.agg(F.count("*").alias("n_rows"), n_columns.alias("n_columns"))
 
 
-def dataset_summary(table: DataFrame, almost: float = ALMOST_ALL) -> DataFrame:
-    """One row on the table's size, missing cells, and empty, repeated or constant parts."""
+def dataset_summary(
+    table: DataFrame, almost: float = ALMOST_ALL, spreads: DataFrame | None = None
+) -> DataFrame:
+    """One row on the table's size, missing cells, and empty, repeated or constant parts.
+
+    Given the ``value_spreads`` of all its columns, the table is read only to find repeated rows.
+    """
     is_empty = all_of(is_missing(table, name) for name in table.columns).alias("is_empty")
     distinct_rows = table.groupBy(*fingerprint(table, table.columns), is_empty).count()
     row_figures = distinct_rows.agg(
@@ -62,7 +69,7 @@ def dataset_summary(table: DataFrame, almost: float = ALMOST_ALL) -> DataFrame:
         total(F.col("count") - 1).alias("n_duplicate_rows"),
     )
     by_row, by_column = concurrently(
-        table.sparkSession, [row_figures.first, partial(_column_figures, table, almost)]
+        table.sparkSession, [row_figures.first, partial(_column_figures, table, almost, spreads)]
     )
     schema = ", ".join(f"{name} long" for name in SUMMARY_FIGURES)
     return small_table(table.sparkSession, [by_row.asDict() | by_column], schema)
@@ -109,17 +116,26 @@ def missing_values(table: DataFrame) -> DataFrame:
 
 def missing_counted_values(counts: DataFrame, floats: Sequence[str]) -> DataFrame:
     """``missing_values`` from value counts, in which only the ``floats`` columns hold numbers."""
-    value = F.col("value")
-    number = F.when(F.col("column_name").isin(list(floats)), value.try_cast("double"))
-    tests = (value.isNull(), F.isnan(number), value.cast("string") == "", F.abs(number) == math.inf)
-    figures = {
-        f"n_{kind}": total(F.when(test, F.col("n"))) for kind, test in zip(MISSING_KINDS, tests)
-    }
+    tests = _counted_missing_kinds(floats)
+    figures = {f"n_{kind}": total(F.when(test, F.col("n"))) for kind, test in tests.items()}
     figures["n_missing"] = sum(figures.values())
     figures["share"] = F.try_divide(figures["n_missing"], F.sum("n"))
     return counts.groupBy(groups_of(counts)).agg(*named(figures))
 
 
+def value_spreads(counts: DataFrame, floats: Sequence[str] = ()) -> DataFrame:
+    """Per counted column: ``n`` present values, ``n_missing``, ``n_distinct`` and ``n_top``."""
+    missing = holds(any_of(_counted_missing_kinds(floats).values()))
+    n = F.when(~missing & (F.col("n") > 0), F.col("n"))
+    figures = {
+        "n": total(n),
+        "n_missing": total("n") - total(n),
+        "n_distinct": F.count(n),
+        "n_top": F.max(n),
+    }
+    return counts.groupBy(groups_of(counts)).agg(*named(figures))
+
+
 def missing_by_row(table: DataFrame) -> DataFrame:
     """Count rows by the set of columns they miss, to show which gaps come together."""
     names = {f"missing_{place}": name for place, name in enumerate(sorted(table.columns))}
@@ -155,11 +171,12 @@ def categorical_profile(counts: DataFrame) -> DataFrame:
     return sides.groupBy("side", "column_name").agg(*named(figures))
 
 
-def datetime_profile(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+def datetime_profile(
+    table: DataFrame, names: Sequence[str] | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """Describe time columns, by default all: their span, distinct and commonest instants."""
     names = columns_of_type(table, TEMPORAL) if names is None else names
-    times = {name: column(name).cast("timestamp") for name in names}
-    counts = value_counts(table, times)
+    counts = value_counts(table, as_times(names)) if counts is None else counts
     n = F.when(F.col("value").isNotNull(), F.col("n"))
     figures = {
         "n": total(n),
@@ -200,8 +217,15 @@ def loaded_columns(table: DataFrame) -> DataFrame:
     return described.select(*identity, "n_rows", "n_null", "n_distinct", "mean", "n_chars")
 
 
-def _column_figures(table: DataFrame, almost: float) -> dict[str, int]:
-    """Count the missing cells, and the empty, constant and almost constant columns.
+def _counted_missing_kinds(floats: Sequence[str]) -> dict[str, Column]:
+    value = F.col("value")
+    number = F.when(F.col("column_name").isin(list(floats)), value.try_cast("double"))
+    tests = (value.isNull(), F.isnan(number), value.cast("string") == "", F.abs(number) == math.inf)
+    return dict(zip(MISSING_KINDS, tests))
+
+
+def _screen_columns(table: DataFrame, almost: float) -> tuple[list[Row], list[Row]]:
+    """Rough spreads of all columns, and exact ones of those that may be almost constant.
 
     Counting every value of every column would shuffle the whole table. But a dominant value also
     dominates a handful of hash slots, so only columns with a dominant slot are counted in full.
@@ -214,11 +238,18 @@ def _column_figures(table: DataFrame, almost: float) -> dict[str, int]:
         name: F.when(present(name), fingerprint(table, [name])[0] % SCREENING_SLOTS)
         for name in table.columns
     }
-    n = F.when(F.col("value").isNotNull(), F.col("n"))
-    figures = {"n": total(n), "n_top": F.max(n), "n_missing": total("n") - total(n)}
-    screened = value_counts(table, slots).groupBy("column_name").agg(*named(figures)).collect()
+    screened = value_spreads(value_counts(table, slots)).collect()
     names = [row.column_name for row in screened if row.n and row.n_top / row.n >= almost]
-    counted = value_frequencies(table, names, present).collect() if names else []
+    return screened, value_frequencies(table, names, present).collect() if names else []
+
+
+def _column_figures(table: DataFrame, almost: float, spreads: DataFrame | None) -> dict[str, int]:
+    """Count the missing cells, and the empty, constant and almost constant columns."""
+    if spreads is None:
+        screened, counted = _screen_columns(table, almost)
+    else:
+        screened = spreads.collect()
+        counted = [row for row in screened if row.n]
     return {
         "n_columns": len(table.columns),
         "n_missing_cells": sum(row.n_missing for row in screened),

@@ -65,12 +65,17 @@ def aggregate_columns(
 
 
 def per_side(
-    operator: Callable[[DataFrame], DataFrame], reference: DataFrame, current: DataFrame
+    operator: Callable[..., DataFrame], reference: DataFrame, current: DataFrame, **pairs: Sequence
 ) -> DataFrame:
-    """Apply a single-table operator to both sides and stack the results under ``side``."""
-    results = concurrently(
-        reference.sparkSession, [partial(operator, reference), partial(operator, current)]
-    )
+    """Apply a single-table operator to both sides and stack the results under ``side``.
+
+    Each of the ``pairs`` holds a keyword argument's value for the reference and the current side.
+    """
+    calls = [
+        partial(operator, table, **{name: pair[place] for name, pair in pairs.items()})
+        for place, table in enumerate((reference, current))
+    ]
+    results = concurrently(reference.sparkSession, calls)
     return union_all(
         result.select(F.lit(side).alias("side"), "*")
         for side, result in zip((REFERENCE, CURRENT), results)

@@ -16,7 +16,7 @@ from tabgauge.functions.columns import (
     total,
 )
 from tabgauge.operators import association, distributions, profile
-from tabgauge.operators.counts import by_side, counts_by_kind
+from tabgauge.operators.counts import as_numbers, as_text, as_times, by_side, paired_counts
 from tabgauge.operators.reshape import CURRENT, REFERENCE, named, per_side, union_all
 from tabgauge.roles import Roles
 from tabgauge.scale.reuse import materialize
@@ -44,6 +44,8 @@ class CountedSides:
     sides: tuple[DataFrame, DataFrame]
     numbers: DataFrame | None
     categories: DataFrame | None
+    times: DataFrame | None
+    time_names: list[str]
 
     @classmethod
     def count(cls, reference: DataFrame, current: DataFrame, roles: Roles) -> "CountedSides":
@@ -51,8 +53,21 @@ class CountedSides:
         sides = reference.select(*map(column, names)), current.select(*map(column, names))
         others = sides[0].drop(*roles.features, roles.label)
         numeric = [*roles.numeric, *columns_of_type(others, FLOATING)]
-        discrete = [n for n in names if n not in (*numeric, *columns_of_type(others, TEMPORAL))]
-        return cls(sides, *counts_by_kind(*sides, numeric, discrete))
+        times = columns_of_type(others, TEMPORAL)
+        discrete = [name for name in names if name not in (*numeric, *times)]
+
+        def count(values: dict) -> DataFrame | None:
+            return paired_counts(*sides, values) if values else None
+
+        kinds = (as_numbers(numeric), as_text(discrete), as_times(times))
+        counts = concurrently(reference.sparkSession, [partial(count, kind) for kind in kinds])
+        return cls(sides, *counts, times)
+
+    def reduce(self, operator: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """Apply an operator of counts and of the names of float columns to all columns by side."""
+        floats = columns_of_type(self.sides[0], FLOATING)
+        kinds = (self.numbers, self.categories, self.times)
+        return union_all(operator(by_side(kind), floats) for kind in kinds if kind is not None)
 
 
 def quality_report(
@@ -71,6 +86,10 @@ def profile_reports(counted: CountedSides, roles: Roles) -> Reports:
     def from_rows(operator: Callable[..., DataFrame], *arguments: object) -> Callable:
         return partial(per_side, lambda rows: operator(rows, *arguments), *sides)
 
+    def given(operator: Callable[..., DataFrame], argument: str, both: DataFrame) -> DataFrame:
+        own = [both.where(F.col("side") == side).drop("side") for side in (REFERENCE, CURRENT)]
+        return per_side(operator, *sides, **{argument: own})
+
     reports = _rank_reports(sides, roles.numeric) if len(roles.numeric) > 1 else {}
     if roles.categorical:
         discrete = [*roles.categorical, roles.label]
@@ -81,11 +100,13 @@ def profile_reports(counted: CountedSides, roles: Roles) -> Reports:
         )
     if categories is not None:
         reports["categorical_profile"] = partial(profile.categorical_profile, categories)
-    if columns_of_type(sides[0], TEMPORAL):
-        reports["datetime_profile"] = from_rows(profile.datetime_profile)
+    if counted.time_names:
+        described = partial(profile.datetime_profile, names=counted.time_names)
+        reports["datetime_profile"] = partial(given, described, "counts", by_side(counted.times))
+    spreads = counted.reduce(profile.value_spreads)
     return reports | {
-        "dataset_summary": from_rows(profile.dataset_summary),
-        "missing_values": partial(_missing_values, counted, roles),
+        "dataset_summary": partial(given, profile.dataset_summary, "spreads", spreads),
+        "missing_values": partial(counted.reduce, profile.missing_counted_values),
         "missing_by_row": from_rows(profile.missing_by_row),
         "duplicate_columns": from_rows(profile.duplicate_columns),
     }
@@ -129,26 +150,9 @@ def _rank_reports(sides: tuple[DataFrame, DataFrame], names: Sequence[str]) -> R
     grids = once(lambda: concurrently(sides[0].sparkSession, [partial(rank, s) for s in sides]))
 
     def from_grids(measure: Callable[..., DataFrame]) -> DataFrame:
-        return union_all(
-            measure(rows, names, grid=grid).select(F.lit(side).alias("side"), "*")
-            for side, rows, grid in zip((REFERENCE, CURRENT), sides, grids())
-        )
+        return per_side(partial(measure, names=names), *sides, grid=grids())
 
     return {
         "correlation_matrix": partial(from_grids, association.correlation_matrix),
         "kendall_correlation": partial(from_grids, association.kendall_correlation),
     }
-
-
-def _missing_values(counted: CountedSides, roles: Roles) -> DataFrame:
-    """Missing values from the counts, and from the rows only for the uncounted time columns."""
-    floats = columns_of_type(counted.sides[0], FLOATING)
-    parts = [
-        profile.missing_counted_values(by_side(counts), floats)
-        for counts in (counted.numbers, counted.categories)
-        if counts is not None
-    ]
-    if times := columns_of_type(counted.sides[0].drop(*roles.features, roles.label), TEMPORAL):
-        narrow = (side.select(*map(column, times)) for side in counted.sides)
-        parts.append(per_side(profile.missing_values, *narrow))
-    return union_all(parts)

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g",
     # Counted values are few bytes but much work, so they should not be coalesced into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Every aggregation and sort clears a page of memory first, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Recording a call site per expression dominates the time to build wide aggregations.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,8 +37,10 @@ INFERRED_TYPES = {
     "double": rf"{DECIMAL_NUMBER}|(?i:nan|[+-]?inf(?:inity)?)",
     "boolean": "(?i:true|false)",
     "date": r"\d{4}-\d\d-\d\d",
-    "timestamp": r"\d{4}-\d\d-\d\d(?:[T ]\d\d:[\d:.]+(?:Z|[+-][\d:]+)?)?",
+    "timestamp": r"\d{4}-\d\d-\d\d[T ]\d\d:[\d:.]+(?:Z|[+-][\d:]+)?",
 }
+# A column whose values are of several types gets the widest if they are all of one family.
+TYPE_FAMILIES = ({"bigint", "decimal(38,0)", "double"}, {"boolean"}, {"date", "timestamp"})
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -76,14 +78,20 @@ def read_untyped_csv(spark: SparkSession, path: str, multi_line: bool = False) -
     """
     texts = spark.read.options(**DIALECT, multiLine=multi_line).csv(path)
 
-    def narrowest(name: str) -> Column:
-        value, fitting = column(name), []
-        for data_type, pattern in INFERRED_TYPES.items():
-            fits = matches_whole(value, pattern) & value.try_cast(data_type).isNotNull()
-            fitting.append(F.when(F.every(F.when(value.isNotNull(), fits)), data_type))
-        return F.coalesce(*fitting, F.lit("string"))
+    def type_bit(value: Column) -> Column:
+        fitting = [
+            F.when(matches_whole(value, pattern) & value.try_cast(name).isNotNull(), 1 << place)
+            for place, (name, pattern) in enumerate(INFERRED_TYPES.items())
+        ]
+        return F.when(value.isNull(), 0).otherwise(F.coalesce(*fitting, F.lit(-1)))
 
-    types = texts.agg(*map(narrowest, texts.columns)).first()
+    def common_type(bits: int | None) -> str:
+        seen = [name for place, name in enumerate(INFERRED_TYPES) if (bits or 0) >> place & 1]
+        related = any(family.issuperset(seen) for family in TYPE_FAMILIES)
+        return seen[-1] if seen and related else "string"
+
+    found = texts.agg(*(F.bit_or(type_bit(column(name))) for name in texts.columns)).first()
+    types = map(common_type, found)
     return texts.select([column(n).cast(t).alias(n) for n, t in zip(texts.columns, types)])
 
 

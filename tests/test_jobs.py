@@ -116,7 +116,8 @@ def test_drift_reports_are_right_and_a_rerun_leaves_none_stale(spark, small, tmp
     sides = flowers.both_sides(spark, small)
     reports = drift.drift_report(*sides, flowers.ROLES, str(tmp_path))
     assert set(reports) == set(drift.DRIFT_REPORTS)
-    for name in ("mean_shift", "histogram", "box_stats", "missing_values", "correlation_matrix"):
+    from_counts = ("mean_shift", "histogram", "box_stats", "missing_values", "dataset_summary")
+    for name in (*from_counts, "correlation_matrix"):
         assert_rows(reports[name], run_sql(small, stated_sql(name)))
 
     labels_only = [side.select("target").limit(9) for side in sides]
