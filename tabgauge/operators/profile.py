@@ -176,7 +176,7 @@ def datetime_profile(
 ) -> DataFrame:
     """Describe time columns, by default all: their span, distinct and commonest instants."""
     names = columns_of_type(table, TEMPORAL) if names is None else names
-    counts = value_counts(table, as_times(names)) if counts is None else counts
+    counts = value_counts(table, as_times(names)) if counts is None else counts.where("n > 0")
     n = F.when(F.col("value").isNotNull(), F.col("n"))
     figures = {
         "n": total(n),

@@ -119,6 +119,8 @@ def test_drift_reports_are_right_and_a_rerun_leaves_none_stale(spark, small, tmp
     from_counts = ("mean_shift", "histogram", "box_stats", "missing_values", "dataset_summary")
     for name in (*from_counts, "correlation_matrix"):
         assert_rows(reports[name], run_sql(small, stated_sql(name)))
+    times = f"FROM ({stated_sql('datetime_profile')}) WHERE column_name = 'measured_at'"
+    assert_rows(reports["datetime_profile"], run_sql(small, times))
 
     labels_only = [side.select("target").limit(9) for side in sides]
     fewer = drift.drift_report(*labels_only, Roles("specimen_id", "target"), str(tmp_path))
