@@ -12,15 +12,16 @@ pairs are pruned, collected or broadcast.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabgauge.functions.columns import total
+from tabgauge.llm.batches import rows_of
 from tabgauge.llm.documents import KEY, text, with_key
 from tabgauge.llm.scratch import checkpointed
 from tabgauge.llm.seating import draw_gamma, draw_keys, draw_tables
@@ -35,24 +36,21 @@ from tabgauge.llm.word_pairs import (
     plan_sharding,
     unpack,
 )
-from tabgauge.operators.reshape import union_all
+from tabgauge.operators.reshape import named, union_all
 from tabgauge.scale.joins import join_lookup
 
 BASE_SMOOTHING = 0.5
 BYTES_PER_TOKEN = 4
 # Documents are scored in this many turns, each of which releases its shuffle before the next.
 SCORING_TURNS = 3
+ANSWERS_ADDED_AT_ONCE = 256
 
 _CONTEXT, _PARENT, _DISH, _PARENT_RATE, _PARENT_DISH = range(5)
 # What a sweep leaves per word: the tables in its restaurant, and its customers and tables in the
 # parent. Each is a column of the vocabulary, with the number of the sweep as a suffix.
 _SEATING = ("tables", "parent_customers", "parent_tables")
-# Sums over a document's tokens in one shard. Its end tokens count the copies of a repeated row.
-_ANSWERS = pa.schema(
-    dict(zip(KEY, (pa.int64(), pa.int32())))
-    | dict.fromkeys(("n_tokens", "copies", "n_known"), pa.int64())
-    | dict.fromkeys(("base_score", "score"), pa.float64())
-)
+# What is added up over a document's tokens. Its end tokens count the copies of a repeated row.
+_SUMS = ("n_tokens", "copies", "n_known", "base_score", "score")
 
 
 @dataclass(frozen=True)
@@ -110,16 +108,15 @@ def score_documents(
         for number in range(SCORING_TURNS)
     )
     rows = texts.select("doc_id", "train", *KEY).join(sums, KEY)
-    n_tokens, score = F.expr("n_tokens div copies"), F.col("score") / F.col("copies")
     return rows.select(
         "doc_id",
         (~F.col("train")).alias("held_out"),
-        n_tokens.alias("n_tokens"),
-        F.expr("n_known div copies").alias("n_known"),
+        F.col("n_tokens").cast("long"),
+        F.col("n_known").cast("long"),
         F.lit(chain.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") / F.col("copies")).alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / n_tokens).alias("perplexity"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -340,10 +337,10 @@ def _cogroup(left: DataFrame, right: DataFrame, *key: str) -> PandasCogroupedOps
 def _score(
     texts: DataFrame, models: DataFrame, chain: _Chain, sharding: Sharding, per_task: int
 ) -> DataFrame:
-    """Send every token to its shard's model, and add up the answers per ``KEY``."""
+    """Send each block's tokens to the shards' models, and add up what they answer per ``KEY``."""
 
     def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for number, block in enumerate(blocks(batches)):
             ids, word, lengths = sharding.tokenize(block["text"])
             owner = np.repeat(np.arange(len(block), dtype=np.int32), lengths)
             owners = np.array([block[name] for name in (*KEY, "train")], np.int64)
@@ -351,25 +348,50 @@ def _score(
             for shard, (*pair, of) in sharding.parcels(ids[np.roll(word, 1)], ids[word], owner):
                 firsts = np.flatnonzero(np.diff(of, prepend=-1))
                 senders = pack(*owners[:, of[firsts]], np.diff(firsts, append=len(of)))
-                rows.append({"shard": shard, "tokens": pack(*pair), "senders": senders})
-            yield pa.RecordBatch.from_pylist(rows)
+                rows.append((shard, number, pack(*pair), senders))
+            yield pa.record_batch(list(zip(*rows)), ["shard", "block", "tokens", "senders"])
 
     def score_tokens(shard: pa.Table, parcels: pa.Table) -> pa.Table:
         predictor = _Predictor(chain, *(unpack(shard[c][0].as_py()) for c in ("pairs", "words")))
         answers = []
         for parcel in zip(parcels["tokens"], parcels["senders"]):
-            tokens, (*key, train, n) = (unpack(part.as_py()) for part in parcel)
+            tokens, (*_, train, n) = (unpack(part.as_py()) for part in parcel)
             terms = tokens[1] == BOUNDARY_ID, *predictor.terms(tokens, np.repeat(train > 0, n))
             sums = (np.add.reduceat(term, np.cumsum(n) - n) for term in terms)
-            answers.append(pa.record_batch([*key, n, *sums], _ANSWERS))
-        return pa.Table.from_batches(answers, _ANSWERS).combine_chunks()
+            answers.append(np.array([n, *sums], np.float64).tobytes())
+        addressed = parcels.select(["origin", "block", "senders"])
+        return addressed.append_column("sums", pa.array(answers, pa.binary()))
 
     # A very common pair overloads its shard, whose tokens are then salted over several tasks.
     salts = F.ceil(F.col("n_tokens") / max(per_task, 1))
     copies = models.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    parcels = texts.mapInArrow(send_tokens, "shard long, tokens binary, senders binary")
-    parcels = join_lookup(parcels, checkpointed(models.select("shard", "n_tokens")), ["shard"])
-    parcels = parcels.withColumn("salt", F.pmod(F.xxhash64("senders"), salts))
-    grouped = _cogroup(copies, parcels, "shard", "salt")
-    answers = grouped.applyInArrow(score_tokens, from_arrow_schema(_ANSWERS))
-    return answers.groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in _ANSWERS.names if c not in KEY))
+    schema = "shard long, block long, tokens binary, senders binary"
+    parcels = texts.mapInArrow(send_tokens, schema)
+    # Routes follow the partition, not the block, so a retry that meets its rows in another order
+    # still sends every token the same way.
+    parcels = parcels.withColumn("origin", F.spark_partition_id())
+    overloaded = checkpointed(models.select("shard", salts.alias("salts")).where("salts > 1"))
+    salt = F.col("origin") % F.coalesce("salts", F.lit(1))
+    parcels = join_lookup(parcels, overloaded, ["shard"], "left").withColumn("salt", salt)
+    answers = _cogroup(copies, parcels, "shard", "salt").applyInArrow(
+        score_tokens, "origin int, block long, senders binary, sums binary"
+    )
+    return _add_up(answers)
+
+
+def _add_up(answers: DataFrame) -> DataFrame:
+    """Bring each block's answers together while they are still packed, and sum them by ``KEY``."""
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in rows_of(batch.columns))
+        for some in batched(rows, ANSWERS_ADDED_AT_ONCE):
+            keys = np.hstack([unpack(senders)[: len(KEY)] for senders, _ in some])
+            sums = np.hstack([np.frombuffer(packed).reshape(len(_SUMS), -1) for _, packed in some])
+            by_key = pa.table([*keys, *sums], [*KEY, *_SUMS]).group_by(KEY, use_threads=False)
+            added = by_key.aggregate([(name, "sum") for name in _SUMS])
+            yield from added.rename_columns([*KEY, *_SUMS]).to_batches()
+
+    schema = ", ".join([f"{name} long" for name in KEY] + [f"{name} double" for name in _SUMS])
+    by_block = answers.repartition("origin").sortWithinPartitions("origin", "block")
+    added = by_block.select("senders", "sums").mapInArrow(add_batches, schema)
+    return added.groupBy(*KEY).agg(*named({name: F.sum(name) / F.sum("copies") for name in _SUMS}))
