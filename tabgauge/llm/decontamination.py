@@ -6,17 +6,18 @@ their words compared. Everything here is a built-in Spark expression.
 """
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgauge.llm.documents import KEY, attach, or_empty, text, with_key, without
 from tabgauge.llm.scratch import checkpointed
+from tabgauge.operators.reshape import named
 from tabgauge.scale.joins import join_lookup
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
+STRETCH_WORDS = 256
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
@@ -89,9 +90,12 @@ def _findings(
     return _merge_spans(findings)
 
 
+def _raw_words(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit(WORD), 0)
+
+
 def _words(value: Column) -> Column:
-    lowered = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return _raw_words(F.translate(value, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _positions(array: Column | str, width: Column | int) -> Column:
@@ -111,63 +115,69 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return listed.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _gram_hashes(k: int) -> Column:
-    """The hash of every ``k`` consecutive elements of the column ``words``."""
-    words = F.col("words")
-    return F.transform(
-        _positions(words, k), lambda i: F.xxhash64(*(words[i + j] for j in range(k)))
-    )
+def _word_hashes(words: Column | str) -> Column:
+    # Folding all letters, not only A-Z, is far cheaper, and can only add hits to be checked.
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+
+
+def _gram(k: int, start: Column | int) -> Column:
+    """The hash of ``k`` consecutive elements of the column ``hashes``."""
+    return F.xxhash64(*(F.get("hashes", start + j) for j in range(k)))
+
+
+def _least(values: list[Column]) -> Column:
+    return F.least(*values) if values[1:] else values[0]
 
 
 def _window_fingerprints(windows: DataFrame, widths: dict[int, int], gram_words: int) -> DataFrame:
     """The first fingerprint of every window, with the lengths of the windows that have it."""
-    length = F.size("words")
-    per_scheme = [
-        windows.where(F.least(length, F.lit(gram_words)) == k).select(
-            F.array_min(F.slice(_gram_hashes(k), 1, w)).alias("fingerprint"), length.alias("length")
-        )
-        for k, w in widths.items()
-    ]
-    grouped = reduce(DataFrame.union, per_scheme).groupBy("fingerprint")
+    hashed = windows.select(F.size("words").alias("length"), _word_hashes("words").alias("hashes"))
+    own_k = F.least("length", F.lit(gram_words))
+    fingerprint = F.coalesce(
+        *(F.when(own_k == k, _least([_gram(k, j) for j in range(w)])) for k, w in widths.items())
+    )
+    grouped = hashed.groupBy(fingerprint.alias("fingerprint"))
     return checkpointed(grouped.agg(F.collect_set("length").alias("lengths")))
 
 
 def _fingerprint_hits(texts: DataFrame, wanted: DataFrame, widths: dict[int, int]) -> DataFrame:
-    """Winnow the texts, and list per document the (start, length) of the windows to check."""
+    """List per document the ``hits``: the first and last start, and length, of windows to check."""
+    return (
+        join_lookup(_winnow(texts, widths), wanted, ["fingerprint"])
+        .select(*KEY, "first", "last", F.explode("lengths").alias("length"))
+        .groupBy(*KEY)
+        .agg(F.collect_set(F.struct("first", "last", "length")).alias("hits"))
+    )
 
-    def minima(k: int, w: int) -> Column:
-        grams = F.col(f"grams_{k}")
-        if w == 1:
-            return grams
-        return F.transform(
-            _positions(grams, w), lambda i: F.least(*(grams[i + j] for j in range(w)))
-        )
 
-    def fingerprints(k: int, w: int) -> Column:
-        grams, least = F.col(f"grams_{k}"), F.col(f"minima_{k}")
-        # The rightmost minimum is recorded when it takes over, and rules at most w windows.
-        takeovers = F.filter(
-            _positions(least, 1),
-            lambda i: ~least[i].eqNullSafe(F.get(least, i - 1)) | (least[i] == grams[i + (w - 1)]),
-        )
-        return F.transform(
-            takeovers,
-            lambda i: F.struct(
-                least[i].alias("fingerprint"), i.alias("first"), (i + (w - 1)).alias("last")
-            ),
-        )
+def _winnow(texts: DataFrame, widths: dict[int, int]) -> DataFrame:
+    """Each ``fingerprint`` for every gram length and width, with the window starts it may rule.
 
-    winnowed = (
-        texts.select(*KEY, _words(F.col("text")).alias("words"))
-        .select(*KEY, *(_gram_hashes(k).alias(f"grams_{k}") for k in widths))
-        .select("*", *(minima(k, w).alias(f"minima_{k}") for k, w in widths.items()))
-        .select(*KEY, F.inline(F.concat(*(fingerprints(k, w) for k, w in widths.items()))))
+    The rightmost minimum is recorded when it takes over, and rules for at most a width. Words
+    become rows, which Spark compiles, where it would interpret functions over arrays. Each such
+    row sees only a short stretch of its text.
+    """
+    i, overlap = F.col("i"), max(k + w for k, w in widths.items())
+    stretches = F.transform(
+        F.sequence(F.lit(0), F.size("hashes"), F.lit(STRETCH_WORDS)),
+        lambda start: F.slice("hashes", start + 1, STRETCH_WORDS + overlap),
     )
+    grams = {f"gram_{k}_{j}": _gram(k, i + (j - 1)) for k in widths for j in range(widths[k] + 1)}
+
+    def takeover(k: int, w: int) -> Column:
+        left_behind, *window = (F.col(f"gram_{k}_{j}") for j in range(w + 1))
+        least = _least(window)
+        is_new = (i == 0) | (window[-1] == least) | (left_behind < least)
+        last = F.col("first") + (w - 1)
+        return F.struct(F.when(is_new, least).alias("fingerprint"), last.alias("last"))
+
     return (
-        join_lookup(winnowed, wanted, ["fingerprint"])
-        .select(*KEY, "first", "last", F.explode("lengths").alias("length"))
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("first", "last", "length")).alias("hits"))
+        texts.select(*KEY, _word_hashes(_raw_words(F.col("text"))).alias("hashes"))
+        .select(*KEY, F.posexplode(stretches).alias("stretch", "hashes"))
+        .select("*", F.posexplode(F.slice("hashes", 1, STRETCH_WORDS)).alias("i", "word"))
+        .select(*KEY, i, (F.col("stretch") * STRETCH_WORDS + i).alias("first"), *named(grams))
+        .select(*KEY, "first", F.inline(F.array(*(takeover(k, w) for k, w in widths.items()))))
+        .where(F.col("fingerprint").isNotNull())
     )
 
 

@@ -54,7 +54,7 @@ def test_odd_documents_against_odd_items(table):
 @pytest.mark.parametrize(("gram_words", "shortest"), [(6, 10), (2, 10), (4, 7)])
 def test_no_shared_window_is_missed_among_many_ties(table, gram_words, shortest):
     draw = random.Random(gram_words)
-    rows = [(i, " ".join(draw.choices("ab", k=draw.randrange(80)))) for i in range(150)]
+    rows = [(i, " ".join(draw.choices("ab", k=draw.randrange(600)))) for i in range(150)]
     items = [(i, " ".join(draw.choices("ab", k=shortest + i))) for i in range(6)]
     found = find_contamination(table(DOCS, rows), table(ITEMS, items), gram_words=gram_words)
     assert_rows(found.select(RESULT), by_all_windows(rows, items))
