@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabgauge.llm.sampling import draw_at_most
+
 NEUTRAL_SCORE = 0.5
 
 
@@ -55,13 +57,13 @@ def fit_isolation_forest(
     """Grow each tree on its own ``sample_size`` rows, drawn uniformly from the whole table.
 
     Small samples are part of the method: in large ones, clusters of anomalies mask each other.
-    The draw hashes ``key``, so it does not depend on how the table is partitioned.
+    The draw hashes the unique ``key``, so it does not depend on how the table is partitioned.
 
     A split picks its feature in proportion to that feature's range (Guha et al., 2016), so that
     few are wasted on features that hardly vary. The features should therefore share a scale.
     """
-    drawn = table.select(F.xxhash64(F.lit(seed), *key).alias("draw"), vector.alias("vector"))
-    pool = np.array([row.vector for row in drawn.orderBy("draw").take(n_trees * sample_size)])
+    drawn = draw_at_most(table, key, n_trees * sample_size, seed).select(vector)
+    pool = np.array(sorted(point for (point,) in drawn.collect()))
     sample_size = min(sample_size, len(pool))
     n_leaves = 2 ** max(sample_size - 1, 1).bit_length()
     forest = IsolationForest(

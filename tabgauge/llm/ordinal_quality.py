@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tabgauge.llm.batches import per_text
 from tabgauge.llm.documents import text
+from tabgauge.llm.sampling import draw_at_most
 from tabgauge.llm.scratch import checkpointed
 
 N_FEATURES = 2**20
@@ -91,8 +92,8 @@ def fit_ordinal_model(
         seed: Chooses the rated documents.
     """
     grades = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
-    known = grades.join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = checkpointed(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_rated))
+    known = checkpointed(grades.join(docs.select("doc_id").distinct(), "doc_id"))
+    drawn = checkpointed(draw_at_most(known, ["doc_id"], max_rated, seed))
     rated = docs.select("doc_id", text().alias("text")).join(F.broadcast(drawn), "doc_id")
     rated = rated.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     features = per_text(partial(_features, n_features=n_features), "array<int>", F.col("text"))

@@ -95,11 +95,11 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, seed: int = 42) ->
             labels of one document are settled by majority, ties as good.
         seed: Chooses the samples and splits.
     """
-    candidates = measured.where(~F.col("base_failed"))
+    candidates = checkpointed(measured.where(~F.col("base_failed")).distinct())
     forest = fit_isolation_forest(candidates, _rates(), KEY, seed=seed)
     verdicts = labels.groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good")).dropna()
     step = F.ceil(forest.score(_rates()) * THRESHOLD_STEPS).alias("step")
-    histogram = candidates.distinct().join(verdicts, "doc_id").select(step, "good")
+    histogram = candidates.join(verdicts, "doc_id").select(step, "good")
 
     good, bad = np.zeros((2, THRESHOLD_STEPS + 1), np.int64)
     for row in histogram.groupBy("step", "good").count().collect():
