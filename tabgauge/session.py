@@ -11,8 +11,11 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A suite runs several hundred distinct stages, far more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Their generated classes also outgrow the JVM's initial room for code, which pauses it.
-    "spark.driver.defaultJavaOptions": "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g",
+    # For a JVM that this call starts: room for those classes, and throughput over short pauses.
+    "spark.driver.extraJavaOptions": (
+        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=1g "
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
     # Counted values are few bytes but much work, so they should not be coalesced into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Every aggregation and sort clears a page of memory first, by default of up to 64 MB.
