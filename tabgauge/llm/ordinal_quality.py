@@ -1,4 +1,4 @@
-"""Grading documents by cumulative-link regression on hashed words (McCullagh, 1980).
+"""Grading documents by cumulative-link regression on hashed words and stems (McCullagh, 1980).
 
 All grades share one weight vector, and ordered thresholds cut its score into grades:
 ``P(grade >= g) = sigmoid(weights · features - threshold[g])``. Unlike a regression on the grade
@@ -7,21 +7,18 @@ tail probabilities cannot cross.
 """
 
 import math
-import re
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgauge.llm.batches import per_text
 from tabgauge.llm.documents import text
+from tabgauge.llm.hashed_text import hashed_features
 from tabgauge.llm.sampling import draw_at_most
 from tabgauge.llm.scratch import checkpointed
 
@@ -30,8 +27,6 @@ MAX_RATED = 20_000
 PENALTY = 0.1
 PSEUDO_COUNT = 2
 CHANCE_DEVIATIONS = 2
-REPETITION_LEVELS = 10
-TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-4
@@ -96,55 +91,46 @@ def fit_ordinal_model(
     drawn = checkpointed(draw_at_most(known, ["doc_id"], max_rated, seed))
     rated = docs.select("doc_id", text().alias("text")).join(F.broadcast(drawn), "doc_id")
     rated = rated.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    features = per_text(partial(_features, n_features=n_features), "array<int>", F.col("text"))
-    sample = rated.select("doc_id", "grade", features.alias("features")).toArrow().sort_by("doc_id")
+    hashed = per_text(partial(hashed_features, n_features=n_features), "array<int>", F.col("text"))
+    sample = rated.select("doc_id", "grade", hashed.alias("features")).toArrow()
+    order = np.argsort(sample["doc_id"].to_numpy())
 
-    grades, classes = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    grades, classes = np.unique(sample["grade"].to_numpy()[order], return_inverse=True)
     weights, thresholds = np.zeros(n_features, np.float32), np.empty(0)
     if len(grades) > 1:
-        listed = sample["features"].combine_chunks()
-        weights, thresholds = _maximise_likelihood(listed, classes, n_features, penalty)
+        features = [sample["features"][row].values.to_numpy() for row in order]
+        weights, thresholds = _maximise_likelihood(features, classes, n_features, penalty)
     return OrdinalModel(weights, tuple(thresholds.tolist()), tuple(grades.tolist()))
 
 
-def _features(content: str, n_features: int) -> np.ndarray:
-    """The hashed distinct tokens of a text, and a marker per level of repetition it reaches."""
-    tokens = TOKEN.findall(content.lower())
-    n_repeats = len(tokens) - 1 - len(set(pairwise(tokens)))
-    levels = range(REPETITION_LEVELS * n_repeats // max(len(tokens), 1))
-    distinct = {*tokens, *(f"repetition {level}" for level in levels)}
-    hashes = np.fromiter(map(crc32, map(str.encode, distinct)), np.int64)
-    return np.sort(hashes % n_features).astype(np.int32)
-
-
 def _feature_value(n_present: int) -> float:
     """Halfway to unit length, so that one telling word still counts in a long text."""
     return max(n_present, 1) ** -0.25
 
 
 def _score(content: str, weights: np.ndarray) -> float:
-    present = _features(content, len(weights))
+    present = hashed_features(content, len(weights))
     return float(weights[present].sum() * _feature_value(len(present)))
 
 
 def _maximise_likelihood(
-    features: pa.ListArray, classes: np.ndarray, n_features: int, penalty: float
+    features: list[np.ndarray], classes: np.ndarray, n_features: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds. These stay ordered, as the first and the logarithms of the gaps."""
-    sizes = features.value_lengths().to_numpy()
-    values = np.array([_feature_value(size) for size in sizes])
-    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    hashes = features.flatten().to_numpy()
-    scales = _prior_scales(hashes, classes.astype(np.int32)[rows], n_features)
-    free, in_use = np.flatnonzero(scales), (scales > 0)[hashes]
-    rows, columns, scales = rows[in_use], np.searchsorted(free, hashes[in_use]), scales[free]
+    values = np.array([_feature_value(len(present)) for present in features])
+    scales = _prior_scales(features, classes, n_features)
+    is_free = scales > 0
+    free, column_of, scales = np.flatnonzero(is_free), np.cumsum(is_free) - 1, scales[is_free]
+    in_use = [present[is_free[present]] for present in features]
+    rows = np.repeat(np.arange(len(in_use)), [len(present) for present in in_use])
+    columns = column_of[np.concatenate(in_use)]
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum([parameters[len(free)], *np.exp(parameters[len(free) + 1 :])])
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         standard, thresholds = parameters[: len(free)], thresholds_of(parameters)
-        scores = np.bincount(rows, (standard * scales)[columns], len(sizes)) * values
+        scores = np.bincount(rows, (standard * scales)[columns], len(values)) * values
         edges = np.r_[-np.inf, thresholds, np.inf]
         below, above = edges[classes] - scores, edges[classes + 1] - scores
         width = np.diff(edges)[classes]
@@ -163,18 +149,26 @@ def _maximise_likelihood(
     return weights, thresholds_of(best)
 
 
-def _prior_scales(hashes: np.ndarray, classes: np.ndarray, n_features: int) -> np.ndarray:
+def _prior_scales(features: list[np.ndarray], classes: np.ndarray, n_features: int) -> np.ndarray:
     """How large each weight may grow: the evidence that its token leans to one side of a grade.
 
     Under one penalty for all, thousands of rare words would memorise the ratings before a few
     telling ones were learned. The scale is a token's log odds ratio (Wang and Manning, 2012) at
     the threshold where that is clearest, less what chance would explain.
     """
-    scales, everywhere = np.zeros(n_features), np.bincount(hashes, minlength=n_features)
+
+    def documents_with_each(rows: np.ndarray) -> np.ndarray:
+        counts = np.zeros(n_features, np.int32)
+        for row in rows:
+            counts[features[row]] += 1
+        return counts
+
+    everywhere = documents_with_each(np.arange(len(features)))
+    scales, below = np.zeros(n_features), np.zeros_like(everywhere)
     for threshold in range(classes.max(initial=0)):
-        low = np.bincount(hashes[classes <= threshold], minlength=n_features)
-        share = (low.sum() + 1) / (len(hashes) + 2)
-        low, high = low + PSEUDO_COUNT * share, everywhere - low + PSEUDO_COUNT * (1 - share)
+        below += documents_with_each(np.flatnonzero(classes == threshold))
+        share = (below.sum() + 1) / (everywhere.sum() + 2)
+        low, high = below + PSEUDO_COUNT * share, everywhere - below + PSEUDO_COUNT * (1 - share)
         lean = np.abs(np.log(low / high * (1 - share) / share))
         chance = CHANCE_DEVIATIONS / np.sqrt((low + high) * share * (1 - share))
         scales = np.maximum(scales, lean - chance)

@@ -1,10 +1,14 @@
 import math
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabgauge.llm import queries
+from tabgauge.llm.hashed_text import hashed_features
 from tabgauge.llm.ordinal_quality import OrdinalModel, fit_ordinal_model
 from tests.comparing import assert_rows, keyed
 from tests.llm.made_up import DOCS, ODD_ROWS, prose, with_clashes
@@ -21,6 +25,31 @@ def reviews(table):
     return table(f"{DOCS}, grade int", rows)
 
 
+def spelled_features(content: str) -> set:
+    runs = groupby(content.lower(), lambda character: (character.isalnum(), character.isspace()))
+    tokens = ["".join(run) for (_, is_space), run in runs if not is_space]
+    stems = {("stem", token[:n]) for token in tokens for n in range(3, min(len(token), 8))}
+    n_repeats = len(tokens[1:]) - len(set(pairwise(tokens)))
+    return {*tokens, *stems, *range(10 * n_repeats // max(len(tokens), 1))}
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(*[st.text("aAbé1İ.!🌸 \n\xa0", max_size=60)] * 2)
+def test_texts_share_hashes_as_they_share_features(first, second):
+    hashed = [set(hashed_features(content, 2**31).tolist()) for content in (first, second)]
+    spelled = [spelled_features(content) for content in (first, second)]
+    assert list(map(len, hashed)) == list(map(len, spelled))
+    assert len(hashed[0] & hashed[1]) == len(spelled[0] & spelled[1])
+
+
+def test_unseen_forms_of_a_telling_word_count(table):
+    grades = list(MARKERS) * 100
+    rows = [(i, f"{prose(i, 60)} {MARKERS[grade]}{i}", grade) for i, grade in enumerate(grades)]
+    docs = table(f"{DOCS}, grade int", rows)
+    graded = fit_ordinal_model(docs, docs.where("doc_id < 300")).grade(docs, min_grade=4)
+    assert all(row.kept == (row.grade >= 4) for row in graded.where("doc_id >= 300").collect())
+
+
 def test_expected_grade_and_tail_by_hand(table):
     model = OrdinalModel(np.zeros(8), (-math.log(3), math.log(4)), (0.0, 1.0, 5.0))
     docs = table(DOCS, [(1, "any")])
@@ -78,7 +107,7 @@ def test_accuracy_on_held_out_labels(spark, data_dir):
     graded = model.grade(docs.join(ratings.where(unseen), "doc_id"), queries.CLEAN)
     kept = keyed(graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))), "grade")
     assert kept[queries.CLEAN][1] > 0.97 and kept[queries.JUNK][1] < 0.05
-    assert kept[queries.TOXIC][1] < 0.4
+    assert kept[queries.TOXIC][1] < 0.2
 
 
 def test_query_grades_every_document(spark, small):
