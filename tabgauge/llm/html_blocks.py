@@ -16,6 +16,7 @@ BLOCKS = CONTAINERS | frozenset(
     """address blockquote caption center dd details dialog dl dt fieldset figcaption figure h1 h2 h3
     h4 h5 h6 header hr li menu ol p pre summary table td th tr ul""".split()
 )
+HEADINGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
 CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or ARIA role that mark what surrounds an article.
@@ -25,11 +26,28 @@ FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     reply share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-# A class such as has-sidebar or tag-ads describes an element's content, not the element.
-DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# A class such as has-sidebar or comments-open describes an element's content, not the element.
+DESCRIBING_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|comments[-_](?:open|closed|enabled))"
+)
+# Headings that open the readers' comments, in English, German, French and Spanish.
+COMMENTS_HEADING = re.compile(
+    r"(?i)(?:(?:\d+ |reader |user )?(?:comments|kommentare|commentaires|comentarios)"
+    r"|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply))(?: \(\d+\))?:?"
+)
+# Linked articles are teasers if the paragraphs outside them hold this many times their text.
+TEASER_RATIO = 3
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Block(NamedTuple):
+    text: str
+    link_chars: int
+    tag: str
+    zone: str
+    container: int
+
+
 class _Element(NamedTuple):
     tag: str
     block: str
@@ -39,7 +57,14 @@ class _Element(NamedTuple):
     in_link: bool
 
 
-def split_blocks(html: str | None) -> list[tuple]:
+class _Thread(NamedTuple):
+    """Comments run to the end of their heading's container, or to a heading of its rank."""
+
+    heading: str
+    container_depth: int
+
+
+def split_blocks(html: str | None) -> list[Block]:
     """The page's non-empty blocks in order, as ``BLOCK_TYPE``. Broken markup is tolerated.
 
     ``zone`` says whether the markup puts a block in the article, in the furniture around it, or
@@ -50,17 +75,31 @@ def split_blocks(html: str | None) -> list[tuple]:
     splitter.feed((html or "").replace("<![", "<! ["))
     splitter.close()
     splitter.end_block()
-    return splitter.blocks
+    return _without_teasers(splitter.blocks)
+
+
+def _without_teasers(blocks: list[Block]) -> list[Block]:
+    """Some pages mark only their links to other stories as articles. Those are furniture."""
+    marked = [block for block in blocks if block.zone == ARTICLE]
+    titles = [block for block in marked if block.tag in HEADINGS]
+    if not titles or any(title.tag == "h1" or not title.link_chars for title in titles):
+        return blocks
+    outside = sum(len(block.text) for block in blocks if block.zone == PAGE and block.tag == "p")
+    if outside < TEASER_RATIO * sum(len(block.text) for block in marked):
+        return blocks
+    return [block._replace(zone=FURNITURE) if block.zone == ARTICLE else block for block in blocks]
 
 
 class _Splitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple] = []
+        self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.link_chars = self.n_elements = 0
         self.path = [_Element("", "", PAGE, 0, 0, False)]
         self.open_tags: Counter[str] = Counter()
+        self.zones_with_prose: set[str] = set()
+        self.thread: _Thread | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -72,13 +111,17 @@ class _Splitter(HTMLParser):
         if tag in VOID:
             return
         parent = self.path[-1]
+        zone = _zone(tag, dict(attrs), parent)
+        # An article inside another one's text is a comment on it.
+        if tag == "article" and self.open_tags[tag] and ARTICLE in self.zones_with_prose:
+            zone = FURNITURE if zone == ARTICLE else zone
         self.n_elements += 1
         self.open_tags[tag] += 1
         self.path.append(
             _Element(
                 tag,
                 tag if tag in BLOCKS else parent.block,
-                _zone(tag, dict(attrs), parent),
+                zone,
                 parent.inner_container if tag in BLOCKS else parent.container,
                 self.n_elements if tag in CONTAINERS else parent.inner_container,
                 parent.in_link or tag == "a" and any(name == "href" for name, _ in attrs),
@@ -93,6 +136,8 @@ class _Splitter(HTMLParser):
             self.open_tags[closed] -= 1
             if closed == tag:
                 break
+        if self.thread and len(self.path) <= self.thread.container_depth:
+            self.thread = None
 
     def handle_data(self, data: str) -> None:
         if self.path[-1].zone != HIDDEN:
@@ -102,9 +147,24 @@ class _Splitter(HTMLParser):
     def end_block(self) -> None:
         if self.pieces and (content := " ".join("".join(self.pieces).split())):
             at = self.path[-1]
-            self.blocks.append((content, self.link_chars, at.block, at.zone, at.container))
+            if at.block in HEADINGS:
+                self.follow_thread(at.block, content)
+            zone = FURNITURE if self.thread else at.zone
+            if at.block == "p" and zone != FURNITURE:
+                self.zones_with_prose.add(zone)
+            self.blocks.append(Block(content, self.link_chars, at.block, zone, at.container))
         self.pieces, self.link_chars = [], 0
 
+    def follow_thread(self, heading: str, title: str) -> None:
+        if self.thread and heading <= self.thread.heading:
+            self.thread = None
+        # Before any prose, or as a link, such a title only points to the comments.
+        may_open = not self.thread and self.zones_with_prose and not self.link_chars
+        if may_open and heading != "h1" and COMMENTS_HEADING.fullmatch(title):
+            depths = reversed(range(len(self.path)))
+            depth = next((depth for depth in depths if self.path[depth].tag in CONTAINERS), 0)
+            self.thread = _Thread(heading, depth)
+
 
 def _zone(tag: str, attrs: dict[str, str | None], parent: _Element) -> str:
     invisible = "hidden" in attrs or INVISIBLE_STYLE.search(attrs.get("style") or "")

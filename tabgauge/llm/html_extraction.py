@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgauge.llm.batches import per_text
-from tabgauge.llm.html_blocks import ARTICLE, BLOCK_TYPE, FURNITURE, split_blocks
+from tabgauge.llm.html_blocks import ARTICLE, BLOCK_TYPE, FURNITURE, HEADINGS, split_blocks
 from tabgauge.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, PLAUSIBLE, SHORT = "good", "bad", "plausible", "short"
-HEADINGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
 PROSE_TAGS = [*HEADINGS, "p", "li", "blockquote", "pre", "dd", "dt", "td", "th", "figcaption"]
 
 

@@ -51,6 +51,28 @@ PAGES = {
         f'<div class="ad">{B}</div><ul><li>One<li>Two</ul></article><div><p>{C}</p></div>',
         f"Title {A} One Two",
     ),
+    "comments under a heading": (
+        f"<div><p>{A}</p><div><h3>2 Comments</h3><div><h4>Ann</h4><p>{C}</p></div><p>{C}</p></div>"
+        f"<p>{B}</p></div>",
+        f"{A} {B}",
+    ),
+    "comments up to the next section": (
+        f"<article><p>{A}</p><h2>Kommentare (1)</h2><p>{C}</p><h2>Update</h2><p>{B}</p></article>",
+        f"{A} Update {B}",
+    ),
+    "a heading about comments": (
+        f"<article><h2>Comments</h2><p>{A}</p><h2>Comments in code</h2><p>{B}</p></article>",
+        f"Comments {A} Comments in code {B}",
+    ),
+    "comments as inner articles": (
+        f'<article class="post comments-open"><p>{A}</p><article><p>{C}</p></article></article>',
+        A,
+    ),
+    "wrapped article": (f"<article><article><p>{A}</p></article></article>", A),
+    "teasers": (
+        f'<div><h1>Title</h1><p>{A}</p></div><article><h3><a href="/">Next</a></h3><p>Read on.</p>',
+        f"Title {A}",
+    ),
     "tiny article": (f"{MENU}<article><p>Hi.</p></article><div>Imprint</div>", "Hi."),
     "page in a form": (f"<form>Search<article><p>{A}</p></article></form>", A),
     "broken": (f"</div><![bad]><p><b>{A}<p>{B}</i></p><a href='", f"{A} {B}"),
