@@ -70,6 +70,50 @@ def plan_batches(
     return batched.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
 
+def build_batches(
+    docs: DataFrame,
+    tokens: Column,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    n_buckets: int = N_BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    seed: int = 42,
+) -> DataFrame:
+    """Plan batches as ``plan_batches`` does, and fill them with token ids, ready for training.
+
+    ``tokens`` is each row's array of ids, and ``pad_id`` fills a sequence up to its bucket's
+    length. A row with a null or empty array adds nothing. Null and repeated ids, and repeated
+    rows, are batched like any other. No group is larger than ``token_budget``, and padding is
+    added after the last shuffle.
+
+    Returns:
+        One row per batch: ``batch_id``, ``bucket``, ``padded_length``, the matrix ``input_ids``,
+        and ``sequences``, which gives the ``doc_id``, ``token_start`` and ``n_tokens`` of its rows.
+    """
+    # Rows that share an id are told apart by their tokens.
+    version = F.struct("doc_id", F.xxhash64("tokens").alias("version"))
+    encoded = checkpointed(docs.select("doc_id", tokens.alias("tokens")))
+    encoded = encoded.where(F.size("tokens") > 0).withColumn("doc_id", version)
+    plan = plan_batches(encoded, F.size("tokens"), max_length, n_buckets, token_budget, seed)
+
+    def piece(start: Column) -> Column:
+        content = F.slice("tokens", start + 1, max_length)
+        return F.struct(start.cast("long").alias("token_start"), content.alias("tokens"))
+
+    def padded(content: Column) -> Column:
+        missing = F.col("padded_length").cast("int") - F.size(content)
+        return F.concat(content, F.array_repeat(F.lit(pad_id), missing))
+
+    starts = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(max_length))
+    pieces = encoded.select("doc_id", F.inline(F.transform(starts, piece))).distinct()
+    placed = join_lookup(checkpointed(plan), pieces, ["doc_id", "token_start"], small=False)
+    origin = F.struct("doc_id.doc_id", "token_start", "n_tokens").alias("origin")
+    slots = F.sort_array(F.collect_list(F.struct("slot", origin, "tokens")))
+    return placed.groupBy("batch_id", "bucket", "padded_length").agg(
+        F.transform(slots["tokens"], padded).alias("input_ids"), slots["origin"].alias("sequences")
+    )
+
+
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:
     """The padded lengths that minimise the padding of a histogram, whose lengths ascend.
 

@@ -1,12 +1,13 @@
-"""Counting the tokens of a text under a published byte-level BPE vocabulary."""
+"""The tokens of a text, and their number, under a published byte-level BPE vocabulary."""
 
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tabgauge.llm.batches import rows_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
+# The id that the 50k vocabularies leave free for the end of a text.
+END_OF_TEXT = 50_256
 # How the 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # No token spans the start of a space that leads into a word, so words can be counted separately.
@@ -30,14 +33,10 @@ def token_count(value: Column, vocabulary: str | None = None) -> Column:
         vocabulary: A file of merge ranks in tiktoken's format; by default the 50k one in the
             folder ``TOKENIZER_DIR``. It is read here and travels with the tasks.
     """
-    listing = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+    listing = _read(vocabulary)
 
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        entries = map(bytes.split, listing.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encode = tiktoken.Encoding(
-            "counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        encode = _encoder(listing)
         after_space = lru_cache(CACHED_WORDS)(lambda word: len(encode(" " + word)))
 
         def count(content: str) -> int:
@@ -48,3 +47,28 @@ def token_count(value: Column, vocabulary: str | None = None) -> Column:
             yield pa.array([count(content) for (content,) in rows_of([texts])], pa.int64())
 
     return F.arrow_udf(count_tokens, "long")(value)
+
+
+def token_ids(value: Column, vocabulary: str | None = None) -> Column:
+    """The tokens that ``token_count`` counts, as an array of their ids."""
+    listing = _read(vocabulary)
+
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _encoder(listing)
+        for texts in batches:
+            encoded = [np.array(encode(content), np.int32) for (content,) in rows_of([texts])]
+            yield pa.array(encoded, pa.list_(pa.int32()))
+
+    return F.arrow_udf(encode_texts, "array<int>")(value)
+
+
+def _read(vocabulary: str | None) -> bytes:
+    return Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+
+
+def _encoder(listing: bytes) -> Callable[[str], list[int]]:
+    entries = map(bytes.split, listing.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    return tiktoken.Encoding(
+        "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary

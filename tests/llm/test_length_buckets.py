@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from tabgauge.llm import length_buckets, queries
 from tabgauge.llm.documents import text
-from tabgauge.llm.length_buckets import optimal_boundaries, plan_batches
-from tabgauge.llm.tokens import token_count
+from tabgauge.llm.length_buckets import build_batches, optimal_boundaries, plan_batches
+from tabgauge.llm.tokens import END_OF_TEXT, token_count, token_ids
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import DOCS, ODD_ROWS, prose, with_clashes
 
@@ -93,6 +93,27 @@ def test_counts_equal_those_of_a_whole_text_tokenizer(table, tokenizer):
         assert n == len(tokenizer.encode(content, add_special_tokens=False)), repr(content)
 
 
+def test_filled_batches_give_back_every_text(table, tokenizer):
+    rows = [*ODD_ROWS, *((i, prose(i, 9 * i)) for i in range(20)), *[(7, prose(7, 70))] * 30]
+    docs = with_clashes(table(DOCS, rows), "tokens", "slot")
+    tokens = F.array_append(token_ids(text()), END_OF_TEXT)
+    found, expected = Counter(), Counter()
+    for batch in build_batches(docs, tokens, -1, 64, 4, token_budget=256).collect():
+        assert len(batch.input_ids) * batch.padded_length <= 256
+        for ids, (doc_id, start, n) in zip(batch.input_ids, batch.sequences, strict=True):
+            assert ids[n:] == [-1] * (batch.padded_length - n)
+            found[doc_id, start, *ids[:n]] += 1
+    for doc_id, content in rows:
+        ids = [*tokenizer.encode(content or "", add_special_tokens=False).ids, END_OF_TEXT]
+        expected.update((doc_id, at, *ids[at : at + 64]) for at in range(0, len(ids), 64))
+    assert found == expected
+
+
+def test_rows_without_tokens_fill_no_batch(table):
+    docs = table("doc_id long, ids array<int>", [(1, None), (2, [])])
+    assert build_batches(docs, F.col("ids"), 0).collect() == []
+
+
 def test_query_places_every_token(spark, small, tokenizer):
     rows = rows_of(queries.corpus_table(spark, small, "documents").select("doc_id", "text"))
     placed = queries.padded_batches(spark, small).groupBy("doc_id").sum("n_tokens")
