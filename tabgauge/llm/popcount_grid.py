@@ -7,9 +7,11 @@ lower bound on the Hamming distance between their fingerprints.
 Points at most ``d`` apart differ in at most ``d`` coordinates. The axes are therefore dealt into
 ``d + 1`` grids of unit cells, and such points share a cell in at least one of them. This range
 join never visits neighbouring cells, of which there would be exponentially many. A crowded cell
-is divided in the same way along the axes that its grid does not use yet.
+is divided in the same way along the axes that its grid does not use yet. The last such division
+is made inside each task, where it costs no shuffle.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
 
@@ -27,7 +29,7 @@ from tabgauge.scale.joins import join_lookup
 # 1e-5 for 4 bits and 1e-8 for 2 bits. Only the last separates billions of fingerprints.
 SEGMENT_BITS = 2
 CROWDED_CELL = 16_384
-POINTS_PER_PART = 512
+POINTS_PER_PART = 4096
 MAX_GRIDS = 1000
 
 
@@ -64,10 +66,11 @@ def hamming_links(
     ).select(
         "fingerprint",
         "point",
-        F.xxhash64("axes", "cell", F.sort_array(F.array("part", "partner"))).alias("tile"),
+        "axes",
+        F.xxhash64("cell", F.sort_array(F.array("part", "partner"))).alias("tile"),
     )
-    return tiles.groupBy("tile").applyInArrow(
-        lambda tile: _spanning_links(tile, max_distance), "a long, b long"
+    return tiles.groupBy("axes", "tile").applyInArrow(
+        lambda tile: _spanning_links(tile, max_distance, segment_bits), "a long, b long"
     )
 
 
@@ -116,21 +119,48 @@ def _finer_grids(axes: int, n_grids: int, segment_bits: int) -> list[int]:
     return sorted((mask + 2**63) % 2**64 - 2**63 for mask in masks)
 
 
-def _spanning_links(tile: pa.Table, max_distance: int) -> pa.Table:
+def _spanning_links(tile: pa.Table, max_distance: int, segment_bits: int) -> pa.Table:
     fingerprints, first = np.unique(tile["fingerprint"].to_numpy(), return_index=True)
     points = tile["point"].to_numpy()[first]
-    i, j = np.nonzero(_differing_bits(points[:, None], points) <= max_distance)
-    verified = _differing_bits(fingerprints[i], fingerprints[j]) <= max_distance
-    i, j = i[verified], j[verified]
+    grids = _finer_grids(tile["axes"][0].as_py(), max_distance + 1, segment_bits)
 
     root = np.arange(len(points))
-    while (root[i] != root[j]).any():
-        np.minimum.at(root, i, root[j])
-        root = root[root]
+    for i, j in _cell_mates(points, grids):
+        near = _differing_bits(points[i], points[j]) <= max_distance
+        if near.any():
+            i, j = i[near], j[near]
+            verified = _differing_bits(fingerprints[i], fingerprints[j]) <= max_distance
+            root = _joined(root, i[verified], j[verified])
     linked = root != np.arange(len(points))
     return pa.table({"a": fingerprints[root[linked]], "b": fingerprints[linked]})
 
 
+def _cell_mates(points: np.ndarray, grids: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of points that share a cell, at most one pair per point and grid at a time.
+
+    Sorted by cell, each point meets the next one, then the next but one, until its cell ends.
+    """
+    cells = points & np.array(grids)[:, None]
+    order = cells.argsort().ravel()
+    cells.sort()
+    goes_on = np.zeros(cells.shape, bool)
+    goes_on[:, :-1] = cells[:, :-1] == cells[:, 1:]
+    places, gap = np.flatnonzero(goes_on), 1
+    while len(places):
+        yield order[places], order[places + gap]
+        places, gap = places[goes_on.take(places + gap)], gap + 1
+
+
+def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Add links to a forest in which every node points straight at the least of its tree."""
+    while (apart := root[i] != root[j]).any():
+        i, j = root[i[apart]], root[j[apart]]
+        np.minimum.at(root, np.maximum(i, j), np.minimum(i, j))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     # NumPy would count the bits of a signed integer's absolute value.
     return np.bitwise_count((a ^ b).view(np.uint64))

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -72,6 +73,17 @@ def test_links_connect_what_all_close_pairs_connect(table, walks, reach, options
     assert groups_of(walks, links) == groups_of(walks, close)
 
 
+def test_a_cell_of_thousands_loses_no_link(table):
+    # Only 24 bits vary, and none of them on the axes of the first grid.
+    varying = [bit for bit in range(64) if bit // 2 % 4][:24]
+    coins = np.random.default_rng(0).integers(0, 2, (5000, len(varying)))
+    values = np.unique(coins @ (1 << np.array(varying)))
+    close = [(a, b) for a in values for b in values[np.bitwise_count(values ^ a) <= 3]]
+    links = rows_of(hamming_links(table("fingerprint long", values.tolist()), 3))
+    expected = groups_of(values, close)
+    assert groups_of(values, links) == expected and 1000 < len(expected) < 4500
+
+
 def test_components_of_a_long_chain_a_star_and_repeated_links(table):
     links = [(i, i + 1) for i in range(150)] + [(-1, -i) for i in range(2, 300)] + [(500, 501)] * 2
     found = rows_of(connected_components(table("a long, b long", [*links, (700, 700)])))
