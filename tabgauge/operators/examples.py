@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import column, quoted
 from tabgauge.scale.reuse import materialize
@@ -11,6 +12,8 @@ from tabgauge.scale.reuse import materialize
 FEATURES = "_features"
 MIN_TASKS = 8
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 1_000_000
+# The copies of a repeated row travel in runs, of which this many would fill a task.
+RUNS_PER_TASK = 16
 
 
 def feature_assembler(features: Sequence[str]) -> VectorAssembler:
@@ -19,12 +22,25 @@ def feature_assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=names, outputCol=FEATURES)
 
 
-def in_repeatable_order(rows: DataFrame, n_rows: int) -> DataFrame:
+def in_repeatable_order(rows: DataFrame, n_rows: int, distinct: bool = False) -> DataFrame:
     """Store rows in partitions and an order that depend on nothing but their values.
 
     MLlib draws by position within a partition, so this makes a fit the same however the input is
-    stored, whatever the number of cores, and after the loss of an executor.
+    stored, whatever the number of cores, and after the loss of an executor. Unless the rows are
+    known to be ``distinct``, copies are counted and dealt out, so that they crowd no partition.
     """
     tasks = max(min(MIN_TASKS, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK, 1)
+    if distinct or tasks == 1:
+        return materialize(_arranged(rows, tasks))
+
+    values, run_length = list(map(column, rows.columns)), n_rows // (tasks * RUNS_PER_TASK)
+    counted = rows.groupBy(values).agg(F.count("*").alias("_copies"))
+    left = F.explode(F.sequence("_copies", F.lit(1), F.lit(-run_length)))
+    runs = _arranged(counted.withColumn("_copies", left), tasks)
+    one_each = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(run_length))))
+    return materialize(runs.withColumn("_copies", one_each).drop("_copies"))
+
+
+def _arranged(rows: DataFrame, tasks: int) -> DataFrame:
     values = [column(name) for name in rows.columns]
-    return materialize(rows.repartition(tasks, *values).sortWithinPartitions(values))
+    return rows.repartition(tasks, *values).sortWithinPartitions(values)

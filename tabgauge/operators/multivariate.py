@@ -44,7 +44,7 @@ def multivariate_drift(
 
     auc = 0.5
     if min(n_train, n_test) >= MIN_ROWS_PER_SIDE:
-        divided = in_repeatable_order(hold_out(points, seed), n_points)
+        divided = in_repeatable_order(hold_out(points, seed), n_points, distinct=True)
         examples = feature_assembler(_coordinates(points)).transform(divided)
         auc = _held_out_auc(examples, [n_train, n_test], seed)
     figures = {"n_train": n_train, "n_test": n_test, "auc": auc, "score": max(2 * auc - 1, 0.0)}

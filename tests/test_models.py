@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tabgauge.operators import evaluation
+from tabgauge.operators.examples import in_repeatable_order
 from tabgauge.operators.forest import Classifier, ForestSettings, fit_forest, usable_rows
 from tabgauge.operators.splits import stratified_sides
 from tabgauge.plans import training
@@ -77,6 +78,14 @@ def test_a_fit_ignores_row_order_and_the_number_of_cores(spark, small, monkeypat
     assert metrics(first, test, roles.label).accuracy > 0.85
 
 
+def test_the_copies_of_one_row_are_all_kept_and_crowd_no_task(spark):
+    rows = spark.range(48_000).select(F.greatest(F.col("id") - 16_000, F.lit(0)).alias("y.z"))
+    stored = in_repeatable_order(rows, 48_000)
+    sizes = [row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 9_000
+    assert_rows(stored, rows)
+
+
 def test_nothing_can_be_learned_without_usable_rows(spark):
     with pytest.raises(ValueError, match="usable rows"):
         fit_forest(bands(spark, 9, math.nan), ROLES)
