@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 ``labels`` and ``benchmark`` tables. All but the last return documents in the columns they came in.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabgauge.llm.decontamination import drop_contaminated
@@ -12,7 +14,7 @@ from tabgauge.llm.queries import batch_documents, corpus_table
 from tabgauge.llm.secret_scan import redact_secrets
 from tabgauge.llm.simhash import drop_near_duplicates
 from tabgauge.scale.reuse import new_folder
-from tabgauge.sources.tables import write_report
+from tabgauge.sources.tables import write_once, write_report
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +59,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_into(spark, sf_dir, new_folder(spark, "corpus"))
 
 
-def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """As ``run``, saving the stages in ``output``. The texts to train on are in secret_scans."""
+def run_into(spark: SparkSession, sf_dir: str, output: str, resume: bool = False) -> DataFrame:
+    """As ``run``, saving the stages in ``output``. The texts to train on are in secret_scans.
+
+    With ``resume``, a stage that was saved completely is read instead of being run again. Use it
+    only on a folder that has never held the stages of another input.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_report(stage(spark, docs, sf_dir), f"{output}/{name}")
+        build, path = partial(stage, spark, docs, sf_dir), f"{output}/{name}"
+        docs = write_once(spark, path, build) if resume else write_report(build(), path)
     return docs
