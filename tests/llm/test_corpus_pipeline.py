@@ -53,6 +53,22 @@ def test_each_stage_takes_effect(spark, folder, tmp_path):
     assert {row.doc_id for row in batches.where("batch_id IS NOT NULL").collect()} == set(final)
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, folder, tmp_path, monkeypatch):
+    def keeping(*conditions: str) -> list[tuple]:
+        return [
+            (f"stage_{i}", lambda spark, docs, folder, condition=condition: docs.where(condition))
+            for i, condition in enumerate(conditions)
+        ]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", keeping("doc_id < 4", "1 / (doc_id - 3) < 0"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", keeping("false", "doc_id > 1"))
+    resumed = corpus_pipeline.run_into(spark, folder, str(tmp_path), resume=True)
+    assert_rows(resumed.select("doc_id"), [(2,), (3,)])
+    assert corpus_pipeline.run_into(spark, folder, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_without_documents(spark, folder, stage):
     none = queries.corpus_table(spark, folder, "documents").where("doc_id < 0")
