@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 from tabgauge.llm.documents import text
 from tabgauge.llm.license_templates import FALLBACK_LICENSE, TEMPLATES
 from tabgauge.llm.scratch import checkpointed
-from tabgauge.scale.joins import join_lookup
+from tabgauge.scale.joins import fits_broadcast, join_lookup
 
 MIN_SIMILARITY = 0.4
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:-[\w.-]+|\.(?:md|txt|rst|lesser))?$"
-NOTICE_CUE = (
-    r"(?i)licen[cs]e|copyright|rights reserved|public domain|proprietary|redistribution|permission"
-)
 TERM = r"[\p{L}\p{N}]+(?:\.\d+)*"
+VERSION_WORD = r"^(?:version|[\d.]+)$"
 # The line break between two comment lines; removing it makes a comment block one passage.
 _COMMENT = r"[ \t]*(?:#|//|/?\*|--|;)"
 CONTINUED_COMMENT = rf"(?md)^({_COMMENT}.*)\n(?={_COMMENT})"
+BLANK_LINE = r"\n[ \t\r]*\n"
+BLANK_OR_EMPTY_COMMENT = r"\n[ \t\r#/*;-]*\n"
+# Block comments and docstrings, whose lines carry no mark. An unclosed one runs to the end.
+DELIMITED_BLOCKS = [
+    rf"(?s){start}.*?(?:{end}|\z)"
+    for start, end in ((r"/\*", r"\*/"), ('"""', '"""'), ("'''", "'''"), ("<!--", "-->"))
+]
+SIMILARITY_DIGITS = 9
 
 _FILE = ["repo", "path", "content"]
 
@@ -44,11 +50,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Give every file a licence.
 
-    A file's notices are its lines and comment blocks that mention licensing, wherever they stand.
-    A file named like LICENSE or COPYING is also matched whole and by paragraph, and its licence
-    holds for the directory and all below, until a nearer one. One that matches no template ends
-    the inheritance too: what it covers gets no licence. The most similar template wins, with ties
-    going to the first licence by name.
+    Every file is matched whole and by each line, paragraph, comment block and docstring, wherever
+    they stand. The licence of a file named like LICENSE or COPYING holds for the directory and all
+    below, until a nearer one. One that matches no template ends the inheritance too: what it covers
+    gets no licence. The most similar template wins, with ties going to the first licence by name.
 
     A null text has no notice. A file with a null repository or path neither inherits nor passes
     anything on. Repeated rows get the same result.
@@ -64,13 +69,20 @@ def scan_licenses(
     """
     if templates is None:
         templates = default_templates(files.sparkSession)
+    index, unseen_idf = _template_index(templates)
     keyed = files.withColumns({"_content": F.xxhash64("path", "text"), "_folder": _folder()})
     passages = keyed.select(
         "repo", "path", F.col("_content").alias("content"), F.explode(_passages()).alias("passage")
     )
+    # A licence file ends the inheritance even without a match, so its empty passage stays.
+    is_marker = (F.col("passage") == "") & _is_license_file()
+    passages = passages.where(is_marker | _may_match(index, unseen_idf, min_similarity))
     passages = checkpointed(passages.withColumn("id", F.unhex(F.md5("passage"))))
     # A notice that heads a million files is matched once.
-    matches = _best_matches(passages.select("id", "passage").distinct(), templates, min_similarity)
+    distinct = passages.select("id", "passage").distinct()
+    # A bare "1.0" or "version 3" resembles the name of a licence, but does not say of which.
+    distinct = distinct.where(~F.forall(_words(), lambda word: word.rlike(VERSION_WORD)))
+    matches = _best_matches(distinct, index, unseen_idf, min_similarity)
     matched = join_lookup(passages.drop("passage"), checkpointed(matches), ["id"], "left")
     own = matched.groupBy(*_FILE).agg(F.min("match").alias("match"))
     own = checkpointed(own.where(F.col("match").isNotNull() | _is_license_file()))
@@ -106,28 +118,40 @@ def _is_license_file() -> Column:
 
 
 def _passages() -> Column:
-    def with_cue(passages: Column) -> Column:
-        return F.filter(passages, lambda passage: passage.rlike(NOTICE_CUE))
+    """The distinct stretches of a text that may be a notice. The empty one is always among them."""
+    passages = F.concat(
+        F.array(F.lit(""), text()),
+        F.split(text(), "\n"),
+        F.split(text(), BLANK_LINE),
+        F.split(text(), BLANK_OR_EMPTY_COMMENT),
+        F.split(F.regexp_replace(text(), CONTINUED_COMMENT, "$1 "), "\n"),
+        *(F.regexp_extract_all(text(), F.lit(block), 0) for block in DELIMITED_BLOCKS),
+    )
+    return F.array_distinct(passages)
+
 
-    notices = with_cue(F.split(F.regexp_replace(text(), CONTINUED_COMMENT, "$1 "), "\n"))
-    paragraphs = with_cue(F.split(text(), r"\n[ \t\r]*\n"))
-    everything = F.concat(F.array(text()), paragraphs, notices)
-    return F.array_distinct(F.when(_is_license_file(), everything).otherwise(notices))
+def _words() -> Column:
+    # The tag is the same for every licence, and would make unknown ones resemble known ones.
+    wording = F.replace(F.lower("passage"), F.lit("spdx-license-identifier"))
+    return F.regexp_extract_all(wording, F.lit(TERM), 0)
+
+
+def _pair(words: Column, i: Column) -> Column:
+    """A word and the next as one term, or null for the last word."""
+    return F.concat(F.get(words, i), F.lit(" "), F.get(words, i + 1))
 
 
 def _term_frequencies(passages: DataFrame, key: list[str]) -> DataFrame:
     """The damped frequency ``tf`` of each word and each pair of adjacent words in ``passage``."""
-    # The tag is the same for every licence, and would make unknown ones resemble known ones.
-    wording = F.replace(F.lower("passage"), F.lit("spdx-license-identifier"))
     words = F.col("words")
-    pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-    terms = passages.select(*key, F.regexp_extract_all(wording, F.lit(TERM), 0).alias("words"))
+    pairs = F.transform(words, lambda _, i: _pair(words, i))
+    terms = passages.select(*key, _words().alias("words"))
     terms = terms.select(*key, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``match`` of each passage ``id`` that has one. The least match is the best.
+def _template_index(templates: DataFrame) -> tuple[DataFrame, float]:
+    """Each template's terms with their ``idf`` and ``unit`` weight, and the IDF of any other term.
 
     Terms are weighted by how few licences use them, so a match does not depend on other files.
     """
@@ -138,11 +162,64 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         templates.withColumn("template", F.xxhash64("passage")), ["license", "template"]
     )
     used_by = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.coalesce("idf", F.lit(unseen_idf))
+    weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
     known = known.withColumn("idf", unseen_idf - F.log1p(used_by))
-    index = checkpointed(known.withColumn("unit", weight / norm).drop("tf"))
+    return checkpointed(known.withColumn("unit", weight / norm).drop("tf")), unseen_idf
+
+
+def _may_match(index: DataFrame, unseen_idf: float, min_similarity: float) -> Column:
+    """False only for a ``passage`` that cannot reach the similarity, which then needs no shuffle.
 
+    By the Cauchy-Schwarz inequality, no cosine exceeds the norm of the passage's template terms
+    over the norm of all its terms. The former is exact here, and the latter is never overstated.
+    """
+    vocabulary = index.select("term", "idf").distinct()
+    if not fits_broadcast(vocabulary):
+        return F.lit(True)
+    by_idf = sorted(vocabulary.groupBy("idf").agg(F.collect_list("term")).collect())
+    all_terms = [term for _, terms in by_idf for term in terms]
+    all_words = [term for term in all_terms if " " not in term]
+    all_pairs = [term for term in all_terms if " " in term]
+    least_share = max(min_similarity - 10**-SIMILARITY_DIGITS, 0) ** 2
+
+    def idf(term: Column) -> Column:
+        cases = (F.when(term.isin(terms), value) for value, terms in by_idf)
+        return F.coalesce(*cases, F.lit(unseen_idf))
+
+    def squared_norm(ordered: Column) -> Column:
+        def run_end(term: Column, i: Column) -> Column:
+            return F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i)
+
+        def add_run(done: Column, end: Column) -> Column:
+            weight = (1 + F.log(end - done["end"])) * idf(ordered[end])
+            return F.struct(end.alias("end"), (done["total"] + weight**2).alias("total"))
+
+        start = F.struct(F.lit(-1).alias("end"), F.lit(0.0).alias("total"))
+        return F.aggregate(F.array_compact(F.transform(ordered, run_end)), start, add_run)["total"]
+
+    def reaches(words: Column, places: Column) -> Column:
+        known = F.transform(places, lambda i: words[i])
+        pairs = F.transform(places, lambda i: _pair(words, i))
+        pairs = F.filter(pairs, lambda pair: pair.isin(all_pairs))
+        shared = F.transform(F.array(F.sort_array(F.concat(known, pairs))), squared_norm)[0]
+        # Each unknown word also begins an unknown pair, unless it ends the passage.
+        n_unknown = F.greatest(2 * F.size(F.array_except(words, known)) - 1, F.lit(0))
+        return shared * (1 - least_share) >= least_share * unseen_idf**2 * n_unknown
+
+    def may_match(words: Column) -> Column:
+        places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(all_words), i)))
+        return F.exists(F.array(places), lambda found: (F.size(found) > 0) & reaches(words, found))
+
+    # As the one element of an array, a value is computed once however often it is used.
+    return F.exists(F.array(_words()), may_match)
+
+
+def _best_matches(
+    passages: DataFrame, index: DataFrame, unseen_idf: float, min_similarity: float
+) -> DataFrame:
+    """The ``match`` of each passage ``id`` that has one. The least match is the best."""
+    weight = F.col("tf") * F.coalesce("idf", F.lit(unseen_idf))
     terms = checkpointed(_term_frequencies(passages, ["id"]))
     norms = (
         join_lookup(terms, index.select("term", "idf").distinct(), ["term"], "left")
@@ -159,7 +236,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
     )
     # Rounding keeps the order of summation from settling a tie.
-    similarity = F.round(F.col("product") / F.col("norm"), 9)
+    similarity = F.round(F.col("product") / F.col("norm"), SIMILARITY_DIGITS)
     match = F.struct(
         (F.col("license") == FALLBACK_LICENSE).alias("is_fallback"),
         (-similarity).alias("dissimilarity"),

@@ -1,11 +1,14 @@
 import math
+import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
+from tabgauge.llm import licenses
 from tabgauge.llm.license_templates import TEMPLATES
 from tabgauge.llm.licenses import scan_licenses
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import prose, with_clashes
 
 FILES = "repo string, path string, text string"
@@ -53,6 +56,51 @@ def test_the_same_without_broadcasts(table, nothing_fits_broadcast):
     assert_tree(table)
 
 
+def test_notices_are_found_in_any_wording_and_layout(table):
+    # Files made up for the test. No line of the narrow header is similar enough by itself.
+    lines = textwrap.wrap(" ".join(TEMPLATES["MIT"][1].split()), 30)
+    narrow, spaced, body = "\n".join(lines), "\n\n".join(lines), prose(1, 2000)
+    notice, title = "Released under CC BY-NC 4.0.", "Attribution-NonCommercial 4.0 International"
+    files = {
+        "line": (f"{body}\n{notice}\n{body}", "CC-BY-NC-4.0"),
+        "title": (f"Creative Commons {title}\n{body}", "CC-BY-NC-4.0"),
+        "line of a comment": (f"# {body}\n# {notice}\n# {body}", "CC-BY-NC-4.0"),
+        "paragraph": (f"{body}\n\n{narrow}\n\n{body}", "MIT"),
+        "windows": (f"{body}\n\n{narrow}\n\n{body}".replace("\n", "\r\n"), "MIT"),
+        "paragraph of a comment": (f"\n{narrow}\n\n{body}".replace("\n", "\n# "), "MIT"),
+        "docstring": (f'"""\n{spaced}\n"""\n{body}', "MIT"),
+        "single quotes": (f"'''\n{spaced}\n'''\n{body}", "MIT"),
+        "bare block": (f"/*\n{spaced}\n*/\n{body}", "MIT"),
+        "markup": (f"<!--\n{spaced}\n-->\n{body}", "MIT"),
+        "free/LICENSE": (f"Legal Code\n\nCC0 1.0 Universal\n\n{body}", "CC0-1.0"),
+        "free/below/heir": (body, "CC0-1.0"),
+        "plain": (body, None),
+        "numbers": (f'version: "3"\nweights: [\n1.0,\n2,\n]\n{body}', None),
+    }
+    found = scan_licenses(table(FILES, [("r", path, text) for path, (text, _) in files.items()]))
+    assert dict(found.select("path", "license").collect()) == {p: f[1] for p, f in files.items()}
+
+
+@pytest.mark.parametrize("min_similarity", [0.1, 0.4, 1.0])
+def test_skipping_hopeless_passages_changes_no_result(table, monkeypatch, min_similarity):
+    # Templates cut, repeated and diluted for the test, to fall on both sides of the threshold.
+    draw = random.Random(0)
+    texts = [wording for wordings in TEMPLATES.values() for wording in wordings]
+    for seed, wording in enumerate(texts * 12):
+        words = wording.split()[draw.randrange(3) :][: draw.randint(1, 40)]
+        texts.append(" ".join([*words * draw.randint(1, 3), prose(seed, draw.randrange(30))]))
+    files = table(FILES, [("r", str(i), text) for i, text in enumerate(texts)])
+    found = scan_licenses(files, min_similarity=min_similarity)
+    assert found.where(F.col("license").isNotNull()).count() > len(TEMPLATES)
+    monkeypatch.setattr(licenses, "_may_match", lambda *_: F.lit(True))
+    assert_rows(found, rows_of(scan_licenses(files, min_similarity=min_similarity)))
+
+
+def test_own_templates_need_no_legal_words(table):
+    templates = table("license string, text string", [("Tea", "Buy me a tea some day")])
+    assert scan_licenses(table(FILES, [("r", "f", "Buy me a tea")]), templates).first().license
+
+
 def test_cosine_by_hand(table):
     templates = table("license string, text string", [("A", "license a"), ("B", "license b")])
     found = scan_licenses(table(FILES, [("r", "f", "License a a")]), templates).first()
