@@ -5,7 +5,9 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-BLOCK_TYPE = "struct<text: string, link_chars: int, tag: string, zone: string, container: int>"
+BLOCK_TYPE = (
+    "struct<text: string, link_chars: int, tag: string, zone: string, container: int, article: int>"
+)
 ARTICLE, FURNITURE, PAGE, HIDDEN = "article", "furniture", "page", "hidden"
 
 # HTML elements by the part that they play.
@@ -46,6 +48,7 @@ class Block(NamedTuple):
     tag: str
     zone: str
     container: int
+    article: int
 
 
 class _Element(NamedTuple):
@@ -55,6 +58,7 @@ class _Element(NamedTuple):
     container: int
     inner_container: int
     in_link: bool
+    article: int
 
 
 class _Thread(NamedTuple):
@@ -68,7 +72,8 @@ def split_blocks(html: str | None) -> list[Block]:
     """The page's non-empty blocks in order, as ``BLOCK_TYPE``. Broken markup is tolerated.
 
     ``zone`` says whether the markup puts a block in the article, in the furniture around it, or
-    just in the page. Blocks with equal ``container`` stand in the same division of the page.
+    just in the page. Blocks with equal ``container`` stand in the same division of the page, and
+    those with equal ``article`` in the same outermost article, or else the same main element.
     """
     splitter = _Splitter()
     # The parser rejects unknown marked sections, which browsers read as comments.
@@ -96,7 +101,7 @@ class _Splitter(HTMLParser):
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.link_chars = self.n_elements = 0
-        self.path = [_Element("", "", PAGE, 0, 0, False)]
+        self.path = [_Element("", "", PAGE, 0, 0, False, 0)]
         self.open_tags: Counter[str] = Counter()
         self.zones_with_prose: set[str] = set()
         self.thread: _Thread | None = None
@@ -115,6 +120,7 @@ class _Splitter(HTMLParser):
         # An article inside another one's text is a comment on it.
         if tag == "article" and self.open_tags[tag] and ARTICLE in self.zones_with_prose:
             zone = FURNITURE if zone == ARTICLE else zone
+        is_outermost = not self.open_tags[tag] if tag == "article" else not parent.article
         self.n_elements += 1
         self.open_tags[tag] += 1
         self.path.append(
@@ -125,6 +131,7 @@ class _Splitter(HTMLParser):
                 parent.inner_container if tag in BLOCKS else parent.container,
                 self.n_elements if tag in CONTAINERS else parent.inner_container,
                 parent.in_link or tag == "a" and any(name == "href" for name, _ in attrs),
+                self.n_elements if zone == ARTICLE and is_outermost else parent.article,
             )
         )
 
@@ -152,7 +159,9 @@ class _Splitter(HTMLParser):
             zone = FURNITURE if self.thread else at.zone
             if at.block == "p" and zone != FURNITURE:
                 self.zones_with_prose.add(zone)
-            self.blocks.append(Block(content, self.link_chars, at.block, zone, at.container))
+            self.blocks.append(
+                Block(content, self.link_chars, at.block, zone, at.container, at.article)
+            )
         self.pieces, self.link_chars = [], 0
 
     def follow_thread(self, heading: str, title: str) -> None:

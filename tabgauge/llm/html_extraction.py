@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgauge.llm.batches import per_text
-from tabgauge.llm.html_blocks import ARTICLE, BLOCK_TYPE, FURNITURE, HEADINGS, split_blocks
+from tabgauge.llm.html_blocks import ARTICLE, BLOCK_TYPE, FURNITURE, HEADINGS, PAGE, split_blocks
 from tabgauge.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, PLAUSIBLE, SHORT = "good", "bad", "plausible", "short"
@@ -50,18 +50,69 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
-    """Add each block's ``label``. Markup that names the article rules out everything else."""
+    """Add each block's ``label``. An article that holds the main prose rules out all outside."""
 
-    def labelled(block: Column, has_article: Column) -> Column:
-        outside = F.when(has_article, block["zone"] != ARTICLE).otherwise(_is_furniture(block))
-        return block.withField("label", F.when(outside, BAD).otherwise(_label(block, rules)))
+    def labelled(block: Column) -> Column:
+        label = F.when(_is_furniture(block), BAD).otherwise(_label(block, rules))
+        return block.withField("label", label)
 
+    return _let(F.transform(blocks, labelled), _weigh_articles)
+
+
+def _weigh_articles(blocks: Column) -> Column:
+    """Believe the markup's articles only as far as the labels of the blocks bear them out.
+
+    They hold the main prose if one of them is as long as all the prose outside, and no block
+    outside has a better label than their best. If they are shorter and all good blocks lie outside,
+    they are mere cards, and count as part of the page. Otherwise neither side rules out the other.
+    """
+
+    def having(zone: str, *labels: str) -> Column:
+        return F.filter(blocks, lambda b: (b["zone"] == zone) & b["label"].isin(*labels))
+
+    def only_outside(*labels: str) -> Column:
+        return (F.size(having(PAGE, *labels)) > 0) & (F.size(having(ARTICLE, *labels)) == 0)
+
+    def weighed(block: Column, articles: Column) -> Column:
+        in_article = block["zone"] == ARTICLE
+        return (
+            F.when(articles["are_main"] & ~in_article, block.withField("label", F.lit(BAD)))
+            .when(articles["are_cards"] & in_article, block.withField("zone", F.lit(PAGE)))
+            .otherwise(block)
+        )
+
+    def verdicts(is_long: Column) -> Column:
+        are_best = ~only_outside(GOOD) & ~only_outside(GOOD, PLAUSIBLE)
+        return F.struct(
+            (F.array_contains(blocks["zone"], ARTICLE) & is_long & are_best).alias("are_main"),
+            (~is_long & only_outside(GOOD)).alias("are_cards"),
+        )
+
+    outside = F.length(F.array_join(having(PAGE, GOOD, PLAUSIBLE)["text"], ""))
     return _let(
-        F.array_contains(blocks["zone"], ARTICLE),
-        lambda has_article: F.transform(blocks, lambda block: labelled(block, has_article)),
+        _let(_longest_article(having(ARTICLE, GOOD, PLAUSIBLE, SHORT)) >= outside, verdicts),
+        lambda articles: F.transform(blocks, lambda block: weighed(block, articles)),
     )
 
 
+def _longest_article(blocks: Column) -> Column:
+    """The most characters that one article has among the blocks."""
+
+    def tally(article: Column, length: Column, longest: Column) -> Column:
+        longest = F.greatest(longest, length)
+        return F.struct(article.alias("article"), length.alias("length"), longest.alias("longest"))
+
+    def size(block: Column) -> Column:
+        return F.struct(block["article"].alias("article"), F.length(block["text"]).alias("length"))
+
+    def add(seen: Column, block: Column) -> Column:
+        before = F.when(block["article"] == seen["article"], seen["length"]).otherwise(0)
+        return tally(block["article"], before + block["length"], seen["longest"])
+
+    by_article = F.sort_array(F.transform(blocks, size))
+    return F.aggregate(by_article, tally(F.lit(0), F.lit(0), F.lit(0)), add)["longest"]
+
+
 def _label(block: Column, rules: BlockRules) -> Column:
     length, is_marked = F.length(block["text"]), _is_prose(block) | (block["zone"] == ARTICLE)
 

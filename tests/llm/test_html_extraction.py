@@ -15,6 +15,8 @@ from tests.llm.made_up import prose, with_clashes
 A, B, C = (prose(seed, 80) for seed in range(3))
 MENU = '<div><a href="/">Home</a> <a href="/x">About us</a></div>'
 KEYWORDS = "cheap flights hotels deals " * 9
+CARD = "<article><p>Read on.</p></article>"
+SUMMARY, SENTENCE = prose(3, 50), prose(4, 25)
 PAGES = {
     "null": (None, ""),
     "empty": ("", ""),
@@ -73,6 +75,23 @@ PAGES = {
         f'<div><h1>Title</h1><p>{A}</p></div><article><h3><a href="/">Next</a></h3><p>Read on.</p>',
         f"Title {A}",
     ),
+    "bare card": (f"<div><h1>Title</h1><p>{A}</p><p>{B}</p></div>{CARD}", f"Title {A} {B}"),
+    "bare main": (f"<main><p>Read on.</p></main><div>{A}</div>", A),
+    "many bare cards": (f"<div><p>{A}</p></div><main>{CARD * 60}</main>", A),
+    "card with a sentence": (f"<div><p>{A}</p></div><article><p>{SENTENCE}</p></article>", A),
+    "cards of prose": (
+        f"<div><p>{A}</p></div>" + f"<article><p>{SUMMARY}</p></article>" * 3,
+        A + f" {SUMMARY}" * 3,
+    ),
+    "card beside brief prose": (f"<div><p>{SENTENCE}</p></div>{CARD}", f"{SENTENCE} Read on."),
+    "only the lead is marked": (
+        f"<article><h1>Title</h1><p>{A}</p></article><div><p>{B}</p><p>{C}</p></div>",
+        f"Title {A} {B} {C}",
+    ),
+    "article of short lines": (
+        f"<article><ul>{'<li>One egg' * 60}</ul></article>{MENU}<div><p>{A}</p></div>",
+        "One egg " * 60 + A,
+    ),
     "tiny article": (f"{MENU}<article><p>Hi.</p></article><div>Imprint</div>", "Hi."),
     "page in a form": (f"<form>Search<article><p>{A}</p></article></form>", A),
     "broken": (f"</div><![bad]><p><b>{A}<p>{B}</i></p><a href='", f"{A} {B}"),
