@@ -233,7 +233,7 @@ def _best_matches(
         join_lookup(terms, postings, ["term"])
         .select("id", weight.alias("weight"), F.inline("postings"))
         .groupBy("id", "license", "template")
-        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
+        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"), F.count("*").alias("n_terms"))
     )
     # Rounding keeps the order of summation from settling a tie.
     similarity = F.round(F.col("product") / F.col("norm"), SIMILARITY_DIGITS)
@@ -243,9 +243,20 @@ def _best_matches(
         "license",
     )
     close = products.join(norms, "id").where(similarity >= min_similarity)
+    close = close.join(passages, "id").where((F.col("n_terms") > 1) | _names_license())
     return close.groupBy("id").agg(F.min(match).alias("match"))
 
 
+def _names_license() -> Column:
+    """Whether the only word that a ``passage`` shares with a template stands for the ``license``.
+
+    It does in "MIT" and "license: mit", but not in the German "Komm mit".
+    """
+    spellings = F.concat_ws(" ", "license", F.upper("license"))
+    written, name = (F.regexp_extract_all(c, F.lit(TERM), 0) for c in ("passage", spellings))
+    return F.arrays_overlap(written, name) | F.col("passage").rlike("(?i)licen[cs]e")
+
+
 def _inherit(folders: DataFrame, own: DataFrame) -> DataFrame:
     """For each folder at or below a licence file, the nearest one's match and path: ``_above``."""
     declaration = F.struct(F.col("match").isNull().alias("unknown"), "match", "path")

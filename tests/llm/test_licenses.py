@@ -74,7 +74,10 @@ def test_notices_are_found_in_any_wording_and_layout(table):
         "markup": (f"<!--\n{spaced}\n-->\n{body}", "MIT"),
         "free/LICENSE": (f"Legal Code\n\nCC0 1.0 Universal\n\n{body}", "CC0-1.0"),
         "free/below/heir": (body, "CC0-1.0"),
+        "name": (f"{body}\nMIT\n{body}", "MIT"),
+        "lower-case name": (f"license: mit\n{body}", "MIT"),
         "plain": (body, None),
+        "ordinary words": (f"Komm mit.\nMit.\nRESERVED = (\n{body}", None),
         "numbers": (f'version: "3"\nweights: [\n1.0,\n2,\n]\n{body}', None),
     }
     found = scan_licenses(table(FILES, [("r", path, text) for path, (text, _) in files.items()]))
