@@ -80,6 +80,16 @@ def test_no_documents(table):
     assert find_secrets(table(DOCS, [])).collect() == []
 
 
+def test_the_digest_counts_an_assignment_from_its_name(spark, table, tmp_path):
+    texts = [f'🌸 Token = "{HEX}" {ACCESS}', "token=token:abcdefgh", None]
+    table(DOCS, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(0, 1, "assign:2:35,hex:11:35,access:37:57"), (1, 0, ""), (2, 0, "")]
+    assert_rows(
+        queries.secret_findings(spark, str(tmp_path)),
+        [(i, n, n, n, hashlib.sha256(text.encode()).hexdigest(), text) for i, n, text in expected],
+    )
+
+
 def test_query_on_the_corpus(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     names = "password|passwd|secret|token|api_?key"
@@ -91,7 +101,7 @@ def test_query_on_the_corpus(spark, data_dir):
     expected = []
     for doc_id, text, *_ in rows_of(queries.corpus_table(spark, folder, "documents")):
         by_kind = [
-            [(kind, *m.span(group)) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+            [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
             for kind, pattern, group, least in base
         ]
         spans = sorted(sum(by_kind, []), key=lambda span: span[1])
