@@ -42,7 +42,8 @@ def outlier_rows(
     points = materialize(rows.select(key).distinct())
     n_points, *spans = points.agg(F.count("*"), *[F.max(x) - F.min(x) for x in numbers]).first()
     scaled = {f"scaled_{x}": F.col(x) / (span or 1.0) for x, span in zip(numbers, spans)}
-    found = nearest_neighbours(points.withColumns(scaled), [*scaled, *codes], neighbours, n_points)
+    axes = [*scaled, *codes]
+    found = nearest_neighbours(points.withColumns(scaled), axes, neighbours, n_points, len(codes))
 
     factors = materialize(_outlier_factors(found, key))
     norm = factors.agg(EXTENT * F.sqrt(F.avg(F.pow("factor", 2)))).scalar()

@@ -5,7 +5,8 @@
 3. A point whose bound reaches into other cells visits those cells and no others.
 
 Few points have to travel when there are few axes. With dozens of axes most of them do, and the
-join, while still exact, becomes expensive.
+join, while still exact, becomes expensive. Points with the same categories are kept together. One
+that has too few such neighbours asks every cell, which is expensive if most points are like that.
 """
 
 import math
@@ -30,13 +31,15 @@ MAX_CELL_POINTS = 1_000_000
 MAX_TASKS = 2**16
 SAMPLES_PER_CELL = 256
 LEVELS_PER_PASS = 10
-# A tree this deep takes 56 MB, which bounds what is broadcast. Beyond it, cells just get bigger.
+# A tree this deep takes 88 MB, which bounds what is broadcast. Beyond it, cells just get bigger.
 MAX_DEPTH = 22
 
 NEAREST = "nearest array<struct<distance double, point long>>"
 
 
-def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, n_points: int) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, axes: Sequence[str], k: int, n_points: int, n_codes: int = 0
+) -> DataFrame:
     """Add to each point a unique ``point`` number and its ``k`` ``nearest`` others.
 
     Args:
@@ -44,20 +47,21 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, n_points:
         axes: Double columns without nulls, scaled as ``scale.space`` describes.
         k: How many neighbours to find. Ties are broken arbitrarily but repeatably.
         n_points: The number of rows in ``points``.
+        n_codes: How many of the axes, at their end, are codes of categories.
     """
     keyed = points.withColumn("tiebreaker", F.hash(*points.columns))
-    cells = _cut_space(keyed, axes, n_points)
+    cells = _cut_space(keyed, axes, n_codes, n_points)
     tree = _share(points, cells)
 
     def per_cell(rows: DataFrame, search: partial, schema: str) -> DataFrame:
         grouped = rows.repartitionById(min(2**cells.depth, MAX_TASKS), "cell").groupBy("cell")
         return grouped.applyInArrow(lambda cell: search(cell), schema)
 
-    placed = _with_cell(keyed, axes, tree)
+    placed = _with_cell(keyed, axes, n_codes, tree)
     searched = materialize(
         per_cell(
             placed,
-            partial(_search_own_cell, axes=axes, k=k, tree=tree),
+            partial(_search_own_cell, axes=axes, n_codes=n_codes, k=k, tree=tree),
             f"{placed.schema.toDDL()}, point long, {NEAREST}, radius double, visits array<int>",
         )
     )
@@ -67,7 +71,7 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, n_points:
     abroad = (
         per_cell(
             residents.union(visitors),
-            partial(_search_for_visitors, axes=axes, k=k),
+            partial(_search_for_visitors, axes=axes, n_codes=n_codes, k=k),
             f"point long, {NEAREST}",
         )
         .groupBy("point")
@@ -79,7 +83,7 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, n_points:
     )
 
 
-def _cut_space(points: DataFrame, axes: Sequence[str], n_points: int) -> KdTree:
+def _cut_space(points: DataFrame, axes: Sequence[str], n_codes: int, n_points: int) -> KdTree:
     """Grow the tree of cells from samples, each pass subdividing all cells in parallel."""
     enough_tasks = min(shuffle_partitions(points), n_points / MIN_CELL_POINTS)
     n_cells = max(n_points / MAX_CELL_POINTS, enough_tasks, 1)
@@ -89,17 +93,19 @@ def _cut_space(points: DataFrame, axes: Sequence[str], n_points: int) -> KdTree:
         deeper = KdTree.blank(min(tree.depth + LEVELS_PER_PASS, depth))
         share = SAMPLES_PER_CELL * 2**deeper.depth / n_points
         sample = points.where(random_uniform(axes, 0, "cells") < share)
-        subdivide = partial(_subdivide, axes=axes, depth=tree.depth, new_depth=deeper.depth)
+        subdivide = partial(
+            _subdivide, axes=axes, n_codes=n_codes, depth=tree.depth, new_depth=deeper.depth
+        )
         nodes = (
-            _with_cell(sample, axes, _share(points, tree))
+            _with_cell(sample, axes, n_codes, _share(points, tree))
             .groupBy("cell")
             .applyInArrow(
                 lambda cell: subdivide(cell),
-                "node long, axis short, threshold double, tiebreaker int",
+                "node long, axis short, threshold double, tiebreaker int, group long",
             )
             .toArrow()
         )
-        for field in ("axis", "threshold", "tiebreaker"):
+        for field in KdTree._fields:
             getattr(deeper, field)[: 2**tree.depth] = getattr(tree, field)
             getattr(deeper, field)[nodes["node"].to_numpy()] = nodes[field].to_numpy()
         tree = deeper
@@ -111,21 +117,25 @@ def _share(points: DataFrame, tree: KdTree) -> Broadcast:
     return points.sparkSession.sparkContext.broadcast(tuple(tree))
 
 
-def _with_cell(points: DataFrame, axes: Sequence[str], tree: Broadcast) -> DataFrame:
+def _with_cell(points: DataFrame, axes: Sequence[str], n_codes: int, tree: Broadcast) -> DataFrame:
     if KdTree(*tree.value).depth == 0:
         return points.withColumn("cell", F.lit(0))
 
     @F.arrow_udf("int")
     def cell_of(tiebreakers: pa.Array, *coordinates: pa.Array) -> pa.Array:
-        cells = KdTree(*tree.value).leaf_of(np.column_stack(coordinates), np.asarray(tiebreakers))
+        positions = np.column_stack(coordinates)
+        cells = KdTree(*tree.value).leaf_of(positions, np.asarray(tiebreakers), n_codes)
         return pa.array(cells, pa.int32())
 
     return points.withColumn("cell", cell_of("tiebreaker", *axes))
 
 
-def _subdivide(sample: pa.Table, axes: Sequence[str], depth: int, new_depth: int) -> pa.Table:
+def _subdivide(
+    sample: pa.Table, axes: Sequence[str], n_codes: int, depth: int, new_depth: int
+) -> pa.Table:
     """The nodes of one cell's subtree, numbered as in the whole tree."""
-    subtree, _ = KdTree.grow(*_arrays(sample.sort_by("tiebreaker"), axes), new_depth - depth)
+    points, tiebreakers = _arrays(sample.sort_by("tiebreaker"), axes)
+    subtree, _ = KdTree.grow(points, tiebreakers, new_depth - depth, n_codes)
     own = np.arange(1, len(subtree.axis))
     level_start = 2 ** np.log2(own).astype(np.int64)
     root = 2**depth + sample["cell"][0].as_py()
@@ -133,16 +143,18 @@ def _subdivide(sample: pa.Table, axes: Sequence[str], depth: int, new_depth: int
     return pa.table({"node": root * level_start + own - level_start, **fields})
 
 
-def _search_own_cell(cell: pa.Table, axes: Sequence[str], k: int, tree: Broadcast) -> pa.Table:
+def _search_own_cell(
+    cell: pa.Table, axes: Sequence[str], n_codes: int, k: int, tree: Broadcast
+) -> pa.Table:
     # Sorted, so that a repeated task numbers the points and breaks ties in the same way.
     cell = cell.sort_by([(name, "ascending") for name in ("tiebreaker", *axes)])
     here = cell["cell"][0].as_py()
     points, tiebreakers = _arrays(cell, axes)
     numbers = (here << 40) + np.arange(len(points))
-    rows, distances = Neighbourhood(points, tiebreakers, k).nearest_to_own()
+    rows, distances = Neighbourhood(points, tiebreakers, k, n_codes).nearest_to_own()
     radius = distances[:, -1]
 
-    visitor, visited = KdTree(*tree.value).leaves_within(points, radius)
+    visitor, visited = KdTree(*tree.value).leaves_within(points, radius, n_codes)
     visitor, visited = visitor[visited != here], visited[visited != here]
     visits = _lists(
         np.bincount(visitor, minlength=len(points)),
@@ -157,13 +169,13 @@ def _search_own_cell(cell: pa.Table, axes: Sequence[str], k: int, tree: Broadcas
     return pa.table(dict(zip(cell.column_names, cell.columns)) | added)
 
 
-def _search_for_visitors(cell: pa.Table, axes: Sequence[str], k: int) -> pa.Table:
+def _search_for_visitors(cell: pa.Table, axes: Sequence[str], n_codes: int, k: int) -> pa.Table:
     visiting = cell["visiting"].to_numpy()
     visitors, residents = cell.filter(visiting), cell.filter(~visiting).sort_by("point")
     rows, distances = np.full((len(visitors), k), -1), np.zeros((len(visitors), k))
     if len(visitors) and len(residents):
         queries, _ = _arrays(visitors, axes)
-        neighbourhood = Neighbourhood(*_arrays(residents, axes), k)
+        neighbourhood = Neighbourhood(*_arrays(residents, axes), k, n_codes)
         rows, distances = neighbourhood.nearest_to(queries, visitors["radius"].to_numpy())
     nearest = _nearest_lists(rows, distances, residents["point"].to_numpy())
     return pa.table({"point": visitors["point"], "nearest": nearest}).filter(rows[:, 0] >= 0)

@@ -1,9 +1,11 @@
 """A k-d tree over NumPy arrays, used to cut space into Spark partitions and to search inside one.
 
 Coordinates are scaled so that a distance is the sum of the differences along each axis, none of
-which counts for more than 1.
+which counts for more than 1. The last ``n_codes`` axes may hold whole numbers that stand for
+categories. Points that agree in all of them form a group, and groups are at least 1 apart.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +15,10 @@ from tabgauge.scale.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 LEAF_SIZE = 24
+GROUP_BITS = 62
 SPREAD_SAMPLES = 32
 QUERIES_PER_STEP = 1024
+ROAMING_QUERIES_PER_STEP = 64
 PAIRS_PER_STEP = 512
 
 
@@ -23,19 +27,23 @@ class KdTree(NamedTuple):
 
     A point goes right if its coordinate on the node's axis exceeds the threshold, or equals it
     and the point's tiebreaker is at least the node's. Repeated coordinates thus split evenly.
+    That holds for the node's own group. Any other goes whole to one side, the greater ones right,
+    so a group is only ever cut by position.
     """
 
     axis: np.ndarray
     threshold: np.ndarray
     tiebreaker: np.ndarray
+    group: np.ndarray
 
     @classmethod
     def blank(cls, depth: int) -> "KdTree":
-        return cls(*(np.zeros(2**depth, kind) for kind in (np.int16, np.float64, np.int32)))
+        kinds = (np.int16, np.float64, np.int32, np.int64)
+        return cls(*(np.zeros(2**depth, kind) for kind in kinds))
 
     @classmethod
     def grow(
-        cls, points: np.ndarray, tiebreakers: np.ndarray, depth: int
+        cls, points: np.ndarray, tiebreakers: np.ndarray, depth: int, n_codes: int = 0
     ) -> tuple["KdTree", np.ndarray]:
         """Halve the points ``depth`` times, each time along the axis where they spread most.
 
@@ -44,41 +52,54 @@ class KdTree(NamedTuple):
         tree = cls.blank(depth)
         n_points = len(points)
         slots = np.arange(-(-n_points // 2**depth) * 2**depth)
+        groups, numbers = _groups(points, n_codes), points[:, : max(points.shape[1] - n_codes, 1)]
+        # The slots are ranked once per axis, so that a level only has to sort whole numbers.
+        by_tiebreaker = np.argsort(tiebreakers[slots % n_points], kind="stable")
+        rows = by_tiebreaker % n_points
+        ranked = np.array([by_tiebreaker[np.lexsort((x[rows], groups[rows]))] for x in numbers.T])
+        ranks = np.empty(ranked.shape, np.int32)
+        np.put_along_axis(ranks, ranked, slots, axis=1)
         for level in range(depth):
             slots = slots.reshape(2**level, -1)
-            rows = slots % n_points
-            some = rows[:, :: max(rows.shape[1] // SPREAD_SAMPLES, 1)]
-            axis = points[some].var(axis=1).argmax(axis=1)
-            order = np.lexsort((tiebreakers[rows], points[rows, axis[:, None]]))
-            slots = np.take_along_axis(slots, order, axis=1)
+            some = slots[:, :: max(slots.shape[1] // SPREAD_SAMPLES, 1)] % n_points
+            axis = numbers[some].var(axis=1).argmax(axis=1)
+            slots = ranked[axis[:, None], np.sort(ranks[axis[:, None], slots])]
             middle = slots[:, slots.shape[1] // 2] % n_points
             nodes = slice(2**level, 2 ** (level + 1))
             tree.axis[nodes] = axis
             tree.threshold[nodes] = points[middle, axis]
             tree.tiebreaker[nodes] = tiebreakers[middle]
+            tree.group[nodes] = groups[middle]
         return tree, np.where(slots < n_points, slots, -1).reshape(2**depth, -1)
 
     @property
     def depth(self) -> int:
         return len(self.axis).bit_length() - 1
 
-    def leaf_of(self, points: np.ndarray, tiebreakers: np.ndarray) -> np.ndarray:
+    def leaf_of(self, points: np.ndarray, tiebreakers: np.ndarray, n_codes: int = 0) -> np.ndarray:
         rows, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        groups = _groups(points, n_codes)
         for _ in range(self.depth):
             value, threshold = points[rows, self.axis[node]], self.threshold[node]
             wins_tie = (value == threshold) & (tiebreakers >= self.tiebreaker[node])
-            node = 2 * node + ((value > threshold) | wins_tie)
+            beyond, group = (value > threshold) | wins_tie, self.group[node]
+            node = 2 * node + np.where(groups == group, beyond, groups > group)
         return node - len(self.axis)
 
     def leaves_within(
-        self, points: np.ndarray, radius: np.ndarray
+        self, points: np.ndarray, radius: np.ndarray, n_codes: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each point, by row number, with every leaf that lies within its radius."""
+        """Pair each point, by row number, with every leaf that may lie within its radius."""
         rows, node = np.arange(len(points)), np.ones(len(points), np.int64)
         gaps, distance = np.zeros_like(points), np.zeros(len(points))
+        groups = _groups(points, n_codes)
+        radius = np.where(_roams(radius, n_codes), np.inf, radius)
         for _ in range(self.depth):
             axis = self.axis[node]
             offset = points[rows, axis] - self.threshold[node]
+            if n_codes:
+                side = np.sign(groups[rows] - self.group[node])
+                offset = np.where(side == 0, offset, side)
             node = 2 * node + (offset > 0)
             # Crossing to the other child widens the gap along this axis only.
             gap = np.minimum(np.abs(offset), 1)
@@ -96,15 +117,15 @@ class KdTree(NamedTuple):
 class Neighbourhood:
     """Exact nearest-neighbour search among the points of one partition."""
 
-    def __init__(self, points: np.ndarray, tiebreakers: np.ndarray, k: int):
+    def __init__(self, points: np.ndarray, tiebreakers: np.ndarray, k: int, n_codes: int = 0):
         depth = max(len(points) // max(LEAF_SIZE, 2 * k), 1).bit_length() - 1
-        self.points, self.k = points, k
-        self.tree, self.members = KdTree.grow(points, tiebreakers, depth)
-        self.sizes = (self.members >= 0).sum(axis=1)
+        self.points, self.k, self.n_codes = points, k, n_codes
+        self.tree, self.members = KdTree.grow(points, tiebreakers, depth, n_codes)
         # Indexed by axis, leaf and place in the leaf. Padding is NaN, which is near nothing.
         self.coordinates = np.where(self.members >= 0, points.T[:, self.members], np.nan).copy("C")
-        self.lows = np.fmin.reduce(self.coordinates, axis=2)
-        self.highs = np.fmax.reduce(self.coordinates, axis=2)
+        self.sizes = _per_node(np.add, self.members >= 0)
+        self.lows = _per_node(np.fmin, self.coordinates)
+        self.highs = _per_node(np.fmax, self.coordinates)
 
     def nearest_to_own(self) -> tuple[np.ndarray, np.ndarray]:
         """``nearest_to`` for the partition's own points, none of which is its own neighbour."""
@@ -129,32 +150,61 @@ class Neighbourhood:
         """
         nearest = np.full((len(queries), self.k), -1)
         distances = np.full((len(queries), self.k), np.inf)
-        for part in _steps(len(queries), QUERIES_PER_STEP):
-            query, point, distance = self._within(queries[part], radius[part])
-            query += part.start
+        for part, rows, leaves in self._candidate_leaves(queries, radius):
+            query, point, distance = self._within(queries[part], radius[part], rows, leaves)
             if excluded is not None:
-                wanted = point != excluded[query]
+                wanted = point != excluded[part][query]
                 query, point, distance = query[wanted], point[wanted], distance[wanted]
             order = np.argsort(distance)
-            order = order[np.argsort((query - part.start).astype(np.int16)[order], kind="stable")]
+            order = order[np.argsort(query.astype(np.int16)[order], kind="stable")]
             rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
             best, rank = order[rank < self.k], rank[rank < self.k]
-            nearest[query[best], rank] = point[best]
-            distances[query[best], rank] = distance[best]
+            nearest[part[query[best]], rank] = point[best]
+            distances[part[query[best]], rank] = distance[best]
         return nearest, distances
 
-    def _within(self, queries: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
-        """Queries, points and distances that include each query's nearest within its radius."""
-        rows, leaves = self.tree.leaves_within(queries, radius)
+    def _candidate_leaves(
+        self, queries: np.ndarray, radius: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some of the queries at a time, with pairs of a place among them and a leaf to search."""
+        roaming = _roams(radius, self.n_codes)
+        staying, roaming = np.flatnonzero(~roaming), np.flatnonzero(roaming)
+        for step in _steps(len(staying), QUERIES_PER_STEP):
+            part = staying[step]
+            yield part, *self.tree.leaves_within(queries[part], radius[part], self.n_codes)
+        for step in _steps(len(roaming), ROAMING_QUERIES_PER_STEP):
+            part = roaming[step]
+            yield part, *self._leaves_by_boxes(queries[part], radius[part])
+
+    def _leaves_by_boxes(
+        self, queries: np.ndarray, radius: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Descend by the nodes' bounding boxes, since a cut says nothing about other groups."""
+        rows, nodes = np.arange(len(queries)), np.ones(len(queries), np.int64)
+        for _ in range(self.tree.depth):
+            near, radius = self._in_reach(queries, radius, rows, nodes)
+            rows, nodes = rows[near].repeat(2), (2 * nodes[near, None] + (0, 1)).ravel()
+        return rows, nodes - len(self.members)
+
+    def _in_reach(
+        self, queries: np.ndarray, radius: np.ndarray, rows: np.ndarray, nodes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes can hold a neighbour of the query they are paired with, and the new radii."""
         nearest_corner = furthest_corner = 0.0
-        for position, low, high in zip(queries.T, self.lows, self.highs):
-            below, above = low[leaves] - position[rows], position[rows] - high[leaves]
+        for position, low, high in zip(queries.T.take(rows, axis=1), self.lows, self.highs):
+            below, above = low[nodes] - position, position - high[nodes]
             nearest_corner += np.maximum(below, above).clip(0, 1)
             furthest_corner -= np.minimum(below, above).clip(-1, 0)
-        # A leaf with enough points caps the radius, so a remote query does not gather everything.
-        radius, full = radius.copy(), self.sizes[leaves] > self.k
+        # A node with enough points caps the radius, so a remote query does not gather everything.
+        radius, full = radius.copy(), self.sizes[nodes] > self.k
         np.minimum.at(radius, rows[full], furthest_corner[full])
-        near = nearest_corner <= radius[rows]
+        return nearest_corner <= radius[rows], radius
+
+    def _within(
+        self, queries: np.ndarray, radius: np.ndarray, rows: np.ndarray, leaves: np.ndarray
+    ) -> list[np.ndarray]:
+        """Queries, points and distances that include each query's nearest within its radius."""
+        near, radius = self._in_reach(queries, radius, rows, leaves + len(self.members))
         rows, leaves = rows[near], leaves[near]
 
         found = []
@@ -173,5 +223,29 @@ class Neighbourhood:
         return np.abs(gaps, out=gaps).clip(0, 1, out=gaps).sum(axis=0)
 
 
+def _groups(points: np.ndarray, n_codes: int) -> np.ndarray:
+    """A number per point that orders the groups by their first code, then their second, and so on.
+
+    It holds only a few bits of each code. Groups that share a number are merely stored together.
+    """
+    groups, bits = np.zeros(len(points), np.int64), max(GROUP_BITS // max(n_codes, 1), 1)
+    for code in points.T[points.shape[1] - n_codes :][:GROUP_BITS]:
+        groups = (groups << bits) | (code.astype(np.int64) & (2**bits - 1))
+    return groups
+
+
+def _roams(radius: np.ndarray, n_codes: int) -> np.ndarray:
+    """Whether a search of this radius can reach other groups."""
+    return (radius >= 1) & (n_codes > 0)
+
+
+def _per_node(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """Reduce values that are indexed by leaf and place to one for every node, in heap order."""
+    levels = [combine.reduce(values, axis=-1)]
+    while levels[0].shape[-1] > 1:
+        levels.insert(0, combine(levels[0][..., ::2], levels[0][..., 1::2]))
+    return np.concatenate([levels[0], *levels], axis=-1)
+
+
 def _steps(length: int, step: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, length, step)]

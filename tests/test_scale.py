@@ -125,6 +125,39 @@ def test_neighbour_join_is_exact_across_many_cells(table, monkeypatch):
     )
 
 
+def mixed_points(n_points: int) -> np.ndarray:
+    """Two numbers and three codes, of which a few are common and many rare."""
+    draw = np.random.default_rng(4)
+    codes = draw.integers(-(2**51), 2**51, 30)[draw.zipf(3, (n_points, 3)) % 30]
+    return np.hstack([draw.random((n_points, 2)), codes])
+
+
+def test_points_of_one_category_are_not_all_compared(monkeypatch):
+    compared, distances = [], Neighbourhood._distances
+
+    def counting(self, queries, leaves):
+        compared.append(len(leaves) * self.members.shape[1])
+        return distances(self, queries, leaves)
+
+    monkeypatch.setattr(Neighbourhood, "_distances", counting)
+    Neighbourhood(mixed_points(30_000), np.arange(30_000), 5, n_codes=3).nearest_to_own()
+    assert sum(compared) < 200 * 30_000
+
+
+def test_neighbour_join_is_exact_across_categories(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELL_POINTS", 200)
+    monkeypatch.setattr(neighbours, "LEVELS_PER_PASS", 2)
+    points = mixed_points(1500)
+    rows = table(", ".join(f"{name} double" for name in "xyabc"), [*map(tuple, points.tolist())])
+    found = neighbours.nearest_neighbours(rows, rows.columns, 5, len(points), n_codes=3)
+    nearest = np.sort(all_distances(points))[:, :5]
+    assert nearest.max() > 2
+    assert_rows(
+        found.select("x", *[F.col("nearest.distance")[i] for i in range(5)]),
+        [(x, *distances) for x, distances in zip(points[:, 0].tolist(), nearest.tolist())],
+    )
+
+
 def test_cells_are_balanced_although_coordinates_repeat(spark):
     points = spark.range(40_000).select(
         (F.col("id") % 3 / 2).alias("x"), (F.col("id") / 4e6).alias("y")
