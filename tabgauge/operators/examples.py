@@ -11,7 +11,8 @@ from tabgauge.scale.reuse import materialize
 
 FEATURES = "_features"
 MIN_TASKS = 8
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 1_000_000
+# MLlib keeps a bootstrap count per row and tree, which makes a row 0.5 kB in a forest of 100.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 250_000
 # The copies of a repeated row travel in runs, of which this many would fill a task.
 RUNS_PER_TASK = 16
 

@@ -86,6 +86,12 @@ def test_the_copies_of_one_row_are_all_kept_and_crowd_no_task(spark):
     assert_rows(stored, rows)
 
 
+def test_a_larger_table_gets_more_tasks_rather_than_larger_ones(spark):
+    stored = in_repeatable_order(spark.range(2_500_000), 2_500_000, distinct=True)
+    sizes = [row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_500_000 and max(sizes) < 260_000
+
+
 def test_nothing_can_be_learned_without_usable_rows(spark):
     with pytest.raises(ValueError, match="usable rows"):
         fit_forest(bands(spark, 9, math.nan), ROLES)
