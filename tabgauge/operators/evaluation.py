@@ -13,14 +13,17 @@ UNSEEN_SPLITS = ("test", "live")
 
 
 def confusion_counts(
-    rows: DataFrame, truth: str, predicted: str, by: Sequence[str] = ()
+    rows: DataFrame, truth: str, predicted: str, by: Sequence[str] = (), copies: str | None = None
 ) -> DataFrame:
-    """Count rows per group, ``target`` and ``predicted`` class, skipping rows that lack either."""
-    cells = rows.select(
-        *map(column, by), column(truth).alias("target"), column(predicted).alias("predicted")
-    )
+    """Count rows per group, ``target`` and ``predicted`` class, skipping rows that lack either.
+
+    ``copies`` names a column that says for how many rows each one stands.
+    """
+    n = column(copies) if copies else F.lit(1)
+    figures = {"target": column(truth), "predicted": column(predicted), "n": n}
+    cells = rows.select(*map(column, by), *named(figures))
     known = cells.where(F.col("target").isNotNull() & F.col("predicted").isNotNull())
-    return known.groupBy(*map(column, cells.columns)).agg(F.count("*").alias("n"))
+    return known.groupBy(*map(column, by), "target", "predicted").agg(total("n").alias("n"))
 
 
 def logged_confusion_counts(predictions: DataFrame, label_entries: DataFrame) -> DataFrame:

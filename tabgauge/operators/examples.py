@@ -17,10 +17,14 @@ MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 250_000
 RUNS_PER_TASK = 16
 
 
+def input_names(features: Sequence[str]) -> list[str]:
+    """The names of columns as MLlib's transformers need them spelled."""
+    return [quoted(name) if {".", "`"} & set(name) else name for name in features]
+
+
 def feature_assembler(features: Sequence[str]) -> VectorAssembler:
     """Gathers numeric columns, in this order, into the one vector column that MLlib takes."""
-    names = [quoted(name) if {".", "`"} & set(name) else name for name in features]
-    return VectorAssembler(inputCols=names, outputCol=FEATURES)
+    return VectorAssembler(inputCols=input_names(features), outputCol=FEATURES)
 
 
 def in_repeatable_order(rows: DataFrame, n_rows: int, distinct: bool = False) -> DataFrame:
@@ -32,16 +36,17 @@ def in_repeatable_order(rows: DataFrame, n_rows: int, distinct: bool = False) ->
     """
     tasks = max(min(MIN_TASKS, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK, 1)
     if distinct or tasks == 1:
-        return materialize(_arranged(rows, tasks))
+        return materialize(arranged(rows, tasks))
 
     values, run_length = list(map(column, rows.columns)), n_rows // (tasks * RUNS_PER_TASK)
     counted = rows.groupBy(values).agg(F.count("*").alias("_copies"))
     left = F.explode(F.sequence("_copies", F.lit(1), F.lit(-run_length)))
-    runs = _arranged(counted.withColumn("_copies", left), tasks)
+    runs = arranged(counted.withColumn("_copies", left), tasks)
     one_each = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(run_length))))
     return materialize(runs.withColumn("_copies", one_each).drop("_copies"))
 
 
-def _arranged(rows: DataFrame, tasks: int) -> DataFrame:
+def arranged(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal rows to this many partitions, and sort them there, by their values."""
     values = [column(name) for name in rows.columns]
     return rows.repartition(tasks, *values).sortWithinPartitions(values)

@@ -2,21 +2,23 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.feature import Bucketizer, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabgauge.functions.columns import all_finite, array_literal, column, finite
+from tabgauge.operators import bagging
 from tabgauge.operators.examples import FEATURES, feature_assembler, in_repeatable_order
 from tabgauge.operators.splits import SEED
 from tabgauge.roles import Roles
+from tabgauge.scale.reuse import cached, materialize
 from tabgauge.scale.threads import concurrently
 from tabgauge.sources import files
 
@@ -24,6 +26,8 @@ SIGNATURE_FILE = "signature.json"
 MODEL_FILES = ("metadata", "stages", SIGNATURE_FILE, f"{SIGNATURE_FILE}.draft")
 # What the saved pipeline adds to rows of raw measurements.
 PREDICTED_CLASS, PROBABILITIES = "predicted_class", "class_probabilities"
+# Counted rows take a fit per tree, which pays off only if they stand for many more rows.
+MIN_ROWS_COUNTED, MIN_ROWS_PER_COMBINATION = 2_000_000, 10
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,7 @@ class ForestSettings:
 class Classifier:
     """A pipeline that assembles the features, applies a forest and names the class.
 
+    If the forest was grown from counted rows, a first stage puts the features into their bins.
     It is saved in MLlib's own format, so ``PipelineModel.load`` can use it without this library.
     """
 
@@ -65,12 +70,12 @@ class Classifier:
 
     @property
     def forest(self) -> RandomForestClassificationModel:
-        return self.pipeline.stages[1]
+        return self.pipeline.stages[-2]
 
     @property
     def classes(self) -> list[str]:
         """The labels as text, in ascending order of their values."""
-        return self.pipeline.stages[2].getLabels()
+        return self.pipeline.stages[-1].getLabels()
 
     @property
     def params(self) -> dict[str, str]:
@@ -108,6 +113,19 @@ class Classifier:
             .drop("_answer", "_place")
         )
 
+    def count_alike(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+        """Let one row stand for those that agree in ``by`` and in the bins of their features.
+
+        The features must be finite. The column ``name`` says for how many rows each stands, all of
+        which get the same prediction. Without a binning stage every row stands for itself.
+        """
+        bins = self.pipeline.stages[0]
+        if not isinstance(bins, Bucketizer):
+            return rows.withColumn(name, F.lit(1))
+        least = [F.min(column(feature)).alias(feature) for feature in self.features]
+        alike = bins.transform(rows).groupBy(*map(column, by), *bins.getOutputCols())
+        return materialize(alike.agg(*least, F.count("*").alias(name)).drop(*bins.getOutputCols()))
+
     def _with_answer(self, rows: DataFrame, answer: Column) -> DataFrame:
         """Add an expression of the pipeline's output to the unchanged rows, as ``_answer``."""
         usable = [F.coalesce(finite(name), F.lit(0.0)).alias(name) for name in self.features]
@@ -128,7 +146,10 @@ def fit_forest(
 
 
 def fit_forests(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings]) -> list[Classifier]:
-    """Fit one forest per setting, all from one stored copy of the usable rows."""
+    """Fit one forest per setting, all from one stored copy of the usable rows.
+
+    A large table is stored as counts, as ``bagging`` describes, if that makes it much smaller.
+    """
     if not roles.numeric:
         raise ValueError("A forest needs at least one numeric feature")
     rows = usable_rows(table, roles).select(
@@ -140,29 +161,90 @@ def fit_forests(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings])
         raise ValueError("A forest needs usable rows")
     _, classes, counts = map(list, zip(*sizes))
 
-    assembler = feature_assembler(roles.numeric)
     indexer = StringIndexerModel.from_labels(classes, inputCol="_label", outputCol="_index")
     naming = IndexToString(inputCol="_class", outputCol=PREDICTED_CLASS, labels=classes)
     # MLlib insists on two classes, even if one of them has no rows.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    stored = in_repeatable_order(indexer.transform(rows).drop("_label"), sum(counts))
-    examples = assembler.transform(stored).withMetadata("_index", nominal)
+    indexed, n_rows = indexer.transform(rows).drop("_label"), sum(counts)
     label_type = table.schema[roles.label].dataType.simpleString()
 
+    def classifier(*stages: Transformer) -> Classifier:
+        return Classifier(PipelineModel([*stages, naming]), list(roles.numeric), label_type)
+
+    if n_rows >= MIN_ROWS_COUNTED:
+        bins = bagging.quantile_bins(rows, roles.numeric)
+        alike = bins.transform(indexed).groupBy(*bins.getOutputCols(), "_index")
+        counted = materialize(alike.agg(F.count("*").alias(bagging.COUNT)))
+        if n_rows >= MIN_ROWS_PER_COMBINATION * counted.count():
+            assembler = feature_assembler(bins.getOutputCols())
+            forests = _grow_from_counts(counted, assembler, nominal, grid)
+            return [classifier(bins, assembler, forest) for forest in forests]
+
+    assembler = feature_assembler(roles.numeric)
+    stored = in_repeatable_order(indexed, n_rows)
+    examples = assembler.transform(stored).withMetadata("_index", nominal)
+
     def fit(settings: ForestSettings) -> Classifier:
-        learner = RandomForestClassifier(
-            featuresCol=FEATURES,
-            labelCol="_index",
-            predictionCol="_class",
-            probabilityCol=PROBABILITIES,
-            rawPredictionCol="_votes",
-            numTrees=settings.n_estimators,
-            maxDepth=settings.max_depth,
-            impurity=settings.criterion,
-            featureSubsetStrategy="sqrt",
-            seed=settings.random_state,
-        )
-        pipeline = PipelineModel([assembler, learner.fit(examples), naming])
-        return Classifier(pipeline, list(roles.numeric), label_type)
+        return classifier(assembler, _learner(settings).fit(examples))
 
     return concurrently(table.sparkSession, [partial(fit, settings) for settings in grid])
+
+
+def _learner(settings: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        featuresCol=FEATURES,
+        labelCol="_index",
+        predictionCol="_class",
+        probabilityCol=PROBABILITIES,
+        rawPredictionCol="_votes",
+        numTrees=settings.n_estimators,
+        maxDepth=settings.max_depth,
+        impurity=settings.criterion,
+        featureSubsetStrategy="sqrt",
+        seed=settings.random_state,
+    )
+
+
+def _grow_from_counts(
+    counted: DataFrame, assembler: Transformer, nominal: dict, grid: Sequence[ForestSettings]
+) -> list[RandomForestClassificationModel]:
+    """Have MLlib grow each tree on its own weights. Forests that differ in size share trees."""
+
+    def trees_of(settings: ForestSettings) -> list[tuple[ForestSettings, int]]:
+        return [(replace(settings, n_estimators=1), tree) for tree in range(settings.n_estimators)]
+
+    def grow(examples: DataFrame, settings: ForestSettings, tree: int) -> Transformer:
+        weight = bagging.weight_name(tree)
+        learner = _learner(settings).setParams(
+            bootstrap=False,
+            weightCol=weight,
+            maxBins=bagging.BINS + 1,
+            seed=bagging.tree_seed(settings.random_state, tree),
+        )
+        sample = examples.select(FEATURES, "_index", weight).where(F.col(weight) > 0)
+        return learner.fit(sample).trees[0]
+
+    spark, grown = counted.sparkSession, {}
+    for seed in {settings.random_state for settings in grid}:
+        wanted = {tree for s in grid if s.random_state == seed for tree in trees_of(s)}
+        weighted = bagging.with_bootstrap_weights(counted, max(n for _, n in wanted) + 1, seed)
+        # Bins come marked as categories, which trees would combine regardless of their order.
+        ordered = assembler.transform(weighted).withMetadata(FEATURES, {})
+        with cached(ordered.withMetadata("_index", nominal)) as examples:
+            examples.count()
+            grown |= zip(wanted, concurrently(spark, [partial(grow, examples, *t) for t in wanted]))
+    return [_forest_of(spark, [grown[tree] for tree in trees_of(s)], s) for s in grid]
+
+
+def _forest_of(
+    spark: SparkSession, trees: Sequence[Transformer], settings: ForestSettings
+) -> RandomForestClassificationModel:
+    """Join trees into MLlib's own model, whose constructor only the JVM offers."""
+    gateway, learner = spark.sparkContext._gateway, _learner(settings)
+    package = gateway.jvm.org.apache.spark.ml.classification
+    members = gateway.new_array(package.DecisionTreeClassificationModel, len(trees))
+    for place, tree in enumerate(trees):
+        members[place] = tree._java_obj
+    shape = trees[0].numFeatures, trees[0].numClasses
+    joined = package.RandomForestClassificationModel(learner.uid, members, *shape)
+    return RandomForestClassificationModel(joined).copy(learner.extractParamMap())

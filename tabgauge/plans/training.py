@@ -231,10 +231,11 @@ def _fit_and_score(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings
 def _score(
     models: Sequence[Classifier], rows: DataFrame, label: str, started_at: datetime
 ) -> list[Run]:
-    """Score each model on each split of the rows."""
+    """Score models that were fitted together, and so share their bins, on each split."""
+    alike = models[0].count_alike(rows, [SPLIT, label], "_copies")
 
     def score(model: Classifier) -> Run:
-        cells = confusion_counts(model.predict(rows), label, "predicted", [SPLIT])
+        cells = confusion_counts(model.predict(alike), label, "predicted", [SPLIT], "_copies")
         metrics = classification_metrics(cells, [SPLIT])
         measured = {row[SPLIT]: row for row in metrics.collect()}
         scores = {
