@@ -185,7 +185,8 @@ def fit_forests(table: DataFrame, roles: Roles, grid: Sequence[ForestSettings])
     examples = assembler.transform(stored).withMetadata("_index", nominal)
 
     def fit(settings: ForestSettings) -> Classifier:
-        return classifier(assembler, _learner(settings).fit(examples))
+        # A copy lacks the training summary, which holds the session and cannot be sent to tasks.
+        return classifier(assembler, _learner(settings).fit(examples).copy())
 
     return concurrently(table.sparkSession, [partial(fit, settings) for settings in grid])
 

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabgauge.operators import evaluation
@@ -175,6 +176,13 @@ def test_a_single_class_is_certain(spark):
     assert_rows(found.select("class_label", "probability", "is_predicted"), [(10, 1.0, True)] * 20)
 
 
+def test_two_classes_can_be_scored_in_a_session_that_has_observed_a_query(spark):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    rows = bands(spark, 90).where("kind != 'mid'")
+    found = fit_forest(rows, ROLES, SMALL_FOREST).predict(rows)
+    assert_rows(found.select("id", "predicted"), [(r.id, r.kind) for r in rows.collect()])
+
+
 def test_every_tuned_forest_is_good_on_the_specimens(spark, medium):
     runs = jobs.tune_forest(spark, medium).collect()
     (best,) = (run for run in runs if run.is_best)
