@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,15 +29,19 @@ COUNT = "_count"
 COMBINATIONS_PER_TASK = 100_000
 
 
-def quantile_bins(rows: DataFrame, features: Sequence[str]) -> Bucketizer:
+def quantile_bins(
+    rows: DataFrame, features: Sequence[str], copies: Column | None = None
+) -> Bucketizer:
     """Cut each finite feature into up to ``BINS`` ranges at the exact quantiles of all rows.
 
     A feature with no more values than that gets a range for each. Cuts lie halfway between two
     values. Ranges are numbered from 1, since MLlib only estimates whether zeros occur.
+    Rows that are counted already weigh as much as their whole number of ``copies``.
     """
     values = F.array(*(column(name).cast("double") for name in features))
-    cells = rows.select(F.posexplode(values).alias("place", "value"))
-    counts = cells.groupBy("place", "value").agg(F.count("*").alias("n"), F.lit(1).alias("kinds"))
+    n = F.lit(1) if copies is None else copies
+    cells = rows.select(n.alias("n"), F.posexplode(values).alias("place", "value"))
+    counts = cells.groupBy("place", "value").agg(F.sum("n").alias("n"), F.lit(1).alias("kinds"))
     walked = running_totals(materialize(counts), ["place"], "value", ["n", "kinds"])
     quantile = F.floor(BINS * (F.col("n_before") + F.col("n") / 2) / F.col("n_total"))
     number = F.when(F.col("kinds_total") <= BINS, F.col("kinds_before")).otherwise(quantile)

@@ -1,7 +1,7 @@
 """The few aggregates from which most checks of a dataset and of its split can be reduced.
 
 Run alone, each check reads the rows. A suite reads them once per aggregate here instead: of the
-texts, the numbers, the categories, each identifier, and the fingerprints of the features.
+texts, the numbers, the categories, the identifiers, and the fingerprints of the features.
 """
 
 import threading
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tabgauge.functions.columns import column, columns_of_type, finite, total
 from tabgauge.functions.hashing import fingerprint
 from tabgauge.operators.counts import as_numbers, as_text
-from tabgauge.operators.predictive_power import FOLDS, FoldCounts, count_by_fold
+from tabgauge.operators.predictive_power import FOLDS, FoldCounts, count_by_fold, count_identifiers
 from tabgauge.operators.reshape import (
     IS_TEST,
     column_names,
@@ -91,8 +91,19 @@ class Census:
         return labels.groupBy(F.col("label").alias("value")).agg(*_sizes(F.col("n")))
 
     def paired_keys(self, name: str) -> DataFrame:
-        """Each ``key`` in an identifier column, with ``n_ref`` and ``n_cur``."""
-        return self._identifier(name).groupBy(F.col("value").alias("key")).agg(*_sizes(F.col("n")))
+        """Each ``key`` that test rows hold in an identifier, with ``n_ref`` and ``n_cur``."""
+
+        def count() -> DataFrame:
+            keys = self._identifiers().groupBy(column(name).alias("key")).agg(*_sizes(F.lit(1)))
+            return keys.where(F.col("n_cur") > 0).drop("n")
+
+        return self._once(f"keys {name}", count)
+
+    def row_keys(self, name: str) -> DataFrame:
+        """Each row's identifier as ``key``, with a 1 in ``n_ref`` or in ``n_cur`` for its side."""
+        sides = {"n_ref": ~F.col(IS_TEST), "n_cur": F.col(IS_TEST)}
+        ones = [on_side.cast("long").alias(size) for size, on_side in sides.items()]
+        return self._identifiers().select(column(name).alias("key"), *ones)
 
     def feature_folds(self, is_test: bool | None = None) -> FoldCounts:
         """The counts that score the features as predictors, on one side or else on all rows."""
@@ -106,7 +117,7 @@ class Census:
 
     def identifier_folds(self) -> dict[str, DataFrame]:
         """The counts that score each identifier as a predictor, on all rows."""
-        return {name: _on_side(self._identifier(name), None) for name in self.roles.identifiers}
+        return count_identifiers(self._identifiers(), self.roles)
 
     @property
     def _discrete(self) -> list[str]:
@@ -118,8 +129,10 @@ class Census:
     def _categories(self) -> DataFrame:
         return self._by_fold("categories", as_text(self._discrete))
 
-    def _identifier(self, name: str) -> DataFrame:
-        return self._by_fold(f"identifier {name}", {name: column(name)})
+    def _identifiers(self) -> DataFrame:
+        """Each row's identifiers, label and side. They hardly repeat, so they are not counted."""
+        needed = [*map(column, dict.fromkeys([*self.roles.identifiers, self.roles.label])), IS_TEST]
+        return self._once("identifiers", lambda: union_all(p.select(needed) for p in self.parts))
 
     def _by_fold(self, name: str, values: Mapping[str, Column]) -> DataFrame:
         return self._once(name, lambda: count_by_fold(self.parts, values, self.roles, [IS_TEST]))

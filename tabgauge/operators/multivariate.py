@@ -9,6 +9,7 @@ from tabgauge.functions.columns import all_finite, finite, total
 from tabgauge.functions.hashing import random_bits
 from tabgauge.functions.verdicts import fail_if
 from tabgauge.limits import Limits
+from tabgauge.operators.bagging import BINS, quantile_bins
 from tabgauge.operators.examples import FEATURES, feature_assembler, in_repeatable_order
 from tabgauge.operators.reshape import IS_TEST, small_table, tag_sides, union_all
 from tabgauge.operators.splits import SEED
@@ -20,6 +21,8 @@ HELD_OUT_PERCENT = 30
 MIN_ROWS_PER_SIDE = 10
 BOOSTING_STEPS = 10
 TREE_DEPTH = 2
+# Binning takes passes of its own, which pay off only if it merges many points.
+MIN_POINTS_BINNED = 2_000_000
 
 
 def multivariate_drift(
@@ -44,9 +47,13 @@ def multivariate_drift(
 
     auc = 0.5
     if min(n_train, n_test) >= MIN_ROWS_PER_SIDE:
-        divided = in_repeatable_order(hold_out(points, seed), n_points, distinct=True)
-        examples = feature_assembler(_coordinates(points)).transform(divided)
-        auc = _held_out_auc(examples, [n_train, n_test], seed)
+        divided, coordinates, max_bins = hold_out(points, seed), _coordinates(points), BINS
+        if n_points >= MIN_POINTS_BINNED:
+            divided = _merge_by_bins(materialize(divided), coordinates)
+            n_points, max_bins = divided.count(), BINS + 1
+        stored = in_repeatable_order(divided, n_points, distinct=True)
+        examples = feature_assembler(coordinates).transform(stored)
+        auc = _held_out_auc(examples, [n_train, n_test], max_bins, seed)
     figures = {"n_train": n_train, "n_test": n_test, "auc": auc, "score": max(2 * auc - 1, 0.0)}
     return small_table(
         train.sparkSession, [figures], "n_train long, n_test long, auc double, score double"
@@ -81,7 +88,21 @@ def _coordinates(points: DataFrame) -> list[str]:
     return [name for name in points.columns if name not in (IS_TEST, "n")]
 
 
-def _held_out_auc(examples: DataFrame, sizes: list[int], seed: int) -> float:
+def _merge_by_bins(divided: DataFrame, coordinates: list[str]) -> DataFrame:
+    """Add up the points of a side that share all their bins, which no tree can tell apart.
+
+    The bins are quantiles of the rows that are not held out. However many points there are, the
+    boosting then goes through no more rows than there are combinations of bins.
+    """
+    n_fitted = F.col("n") - F.col("n_held")
+    bins = quantile_bins(divided.where(n_fitted > 0), coordinates, n_fitted)
+    # Bins come marked as categories, which trees would combine regardless of their order.
+    numbers = [F.col(b).cast("int").alias(x) for b, x in zip(bins.getOutputCols(), coordinates)]
+    sizes = [F.sum(name).alias(name) for name in ("n", "n_held")]
+    return materialize(bins.transform(divided).groupBy(IS_TEST, *numbers).agg(*sizes))
+
+
+def _held_out_auc(examples: DataFrame, sizes: list[int], max_bins: int, seed: int) -> float:
     n_fitted = [size - size * HELD_OUT_PERCENT // 100 for size in sizes]
     examples = examples.withColumn("side", F.col(IS_TEST).cast("int"))
     row_weight = F.get(F.lit([sum(n_fitted) / 2 / n for n in n_fitted]), "side")
@@ -92,6 +113,7 @@ def _held_out_auc(examples: DataFrame, sizes: list[int], seed: int) -> float:
         weightCol="weight",
         maxIter=BOOSTING_STEPS,
         maxDepth=TREE_DEPTH,
+        maxBins=max_bins,
         seed=seed,
         checkpointInterval=-1,
     )

@@ -10,7 +10,7 @@ from tabgauge.functions.columns import all_finite, column
 from tabgauge.functions.probability import erf
 from tabgauge.operators.reshape import named
 from tabgauge.scale.joins import join_lookup
-from tabgauge.scale.neighbours import nearest_neighbours
+from tabgauge.scale.neighbours import mean_over_neighbours, nearest_neighbours
 from tabgauge.scale.reuse import materialize
 
 NEIGHBOURS = 5
@@ -62,13 +62,6 @@ def _outlier_factors(found: DataFrame, key: Sequence[str]) -> DataFrame:
             F.sqrt(F.try_divide(squares, F.size("nearest"))).alias("spread"),
         )
     )
-    theirs = spreads.select(F.col("point").alias("neighbour"), F.col("spread").alias("theirs"))
-    around = (
-        spreads.select("point", F.explode("neighbours").alias("neighbour"))
-        .join(theirs, "neighbour")
-        .groupBy("point")
-        .agg(F.avg("theirs").alias("around"))
-    )
-    return spreads.join(around, "point", "left").select(
+    return mean_over_neighbours(spreads, "spread", "around").select(
         *key, (F.try_divide("spread", "around") - 1).alias("factor")
     )

@@ -86,10 +86,10 @@ def identifier_label_power(
 ) -> DataFrame:
     """Score the index and the time of observation, which should not predict the label at all.
 
-    Pass the stored ``count_by_fold`` of each identifier if it is at hand.
+    Pass the table's ``count_identifiers`` if they are at hand.
     """
-    ranked = [n for n in roles.identifiers if has_type(table, n, (T.NumericType, *TEMPORAL))]
-    counts = counts or _count_identifiers(table, roles, ranked)
+    ranked = _ranked_identifiers(table, roles)
+    counts = counts or count_identifiers(table, roles)
     by_kind = FoldCounts(
         [counts[name].withColumn("value", ordinal(counts[name], "value")) for name in ranked],
         [
@@ -125,11 +125,10 @@ def predictive_power_change(
     )
 
 
-def _count_identifiers(
-    table: DataFrame, roles: Roles, ranked: Sequence[str]
-) -> dict[str, DataFrame]:
+def count_identifiers(table: DataFrame, roles: Roles) -> dict[str, DataFrame]:
+    """The stored ``count_by_fold`` of each identifier, in which values of one bin may be merged."""
     labelled = table.where(column(roles.label).isNotNull())
-    n_rows = labelled.count()
+    n_rows, ranked = labelled.count(), _ranked_identifiers(table, roles)
 
     def count(name: str) -> DataFrame:
         rows = labelled.withColumn("_identifier", ordinal(table, name))
@@ -142,6 +141,10 @@ def _count_identifiers(
     return dict(zip(roles.identifiers, counted))
 
 
+def _ranked_identifiers(table: DataFrame, roles: Roles) -> list[str]:
+    return [n for n in roles.identifiers if has_type(table, n, (T.NumericType, *TEMPORAL))]
+
+
 def _predictive_power(counts: FoldCounts, names: Sequence[str]) -> DataFrame:
     """``column_name``, ``n`` and ``pps`` of the named predictors, on rows with value and label."""
     usable = F.col("value").isNotNull() & F.col("label").isNotNull()

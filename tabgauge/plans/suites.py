@@ -238,7 +238,7 @@ def train_test_checks(
         ),
         Check(
             "date_overlap",
-            on(times, train_test.date_overlap, roles.datetime),
+            on(partial(census.row_keys, roles.datetime), train_test.date_overlap, roles.datetime),
             "share",
             0,
             "Test rows that are older than training rows let a model learn from their future.",

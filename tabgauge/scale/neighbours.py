@@ -33,6 +33,8 @@ SAMPLES_PER_CELL = 256
 LEVELS_PER_PASS = 10
 # A tree this deep takes 88 MB, which bounds what is broadcast. Beyond it, cells just get bigger.
 MAX_DEPTH = 22
+# A point's number is its cell, followed by this many bits for its place in the cell.
+PLACE_BITS = 40
 
 NEAREST = "nearest array<struct<distance double, point long>>"
 
@@ -78,8 +80,32 @@ def nearest_neighbours(
         .agg(F.flatten(F.collect_list("nearest")).alias("abroad"))
     )
     merged = F.slice(F.sort_array(F.concat("nearest", "abroad")), 1, k)
-    return searched.join(abroad, "point", "left").select(
-        *points.columns, "point", F.coalesce(merged, "nearest").alias("nearest")
+    travels, kept = F.size("visits") > 0, [*points.columns, "point"]
+    returned = searched.where(travels).join(abroad, "point", "left")
+    settled = searched.where(~travels).select(*kept, "nearest")
+    return settled.union(returned.select(*kept, F.coalesce(merged, "nearest")))
+
+
+def mean_over_neighbours(points: DataFrame, value: str, name: str) -> DataFrame:
+    """Replace ``point`` and its list of ``neighbours`` by ``name``, the mean of their ``value``.
+
+    The points are all those of ``nearest_neighbours``, materialized. Most neighbours share a cell
+    and are looked up there, so only those across a border go through a join.
+    """
+    home, theirs = (F.shiftright(number, PLACE_BITS) for number in ("point", "neighbour"))
+    fetched = (
+        points.select("point", F.explode("neighbours").alias("neighbour"))
+        .where(home != theirs)
+        .join(points.select(F.col("point").alias("neighbour"), value), "neighbour")
+        .drop("neighbour")
+    )
+    kept = points.drop("point", "neighbours").schema.toDDL()
+    return (
+        points.unionByName(fetched, allowMissingColumns=True)
+        .withColumn("cell", home.cast("int"))
+        .repartitionById(shuffle_partitions(points), "cell")
+        .groupBy("cell")
+        .applyInArrow(lambda cell: _average_in_cell(cell, value, name), f"{kept}, {name} double")
     )
 
 
@@ -150,7 +176,7 @@ def _search_own_cell(
     cell = cell.sort_by([(name, "ascending") for name in ("tiebreaker", *axes)])
     here = cell["cell"][0].as_py()
     points, tiebreakers = _arrays(cell, axes)
-    numbers = (here << 40) + np.arange(len(points))
+    numbers = (here << PLACE_BITS) + np.arange(len(points))
     rows, distances = Neighbourhood(points, tiebreakers, k, n_codes).nearest_to_own()
     radius = distances[:, -1]
 
@@ -181,6 +207,21 @@ def _search_for_visitors(cell: pa.Table, axes: Sequence[str], n_codes: int, k: i
     return pa.table({"point": visitors["point"], "nearest": nearest}).filter(rows[:, 0] >= 0)
 
 
+def _average_in_cell(cell: pa.Table, value: str, name: str) -> pa.Table:
+    """Rows without ``neighbours`` bring a point the value of one neighbour in another cell."""
+    cell = cell.sort_by([("point", "ascending"), (value, "ascending")])
+    first, is_own = cell["point"][0].as_py(), cell["neighbours"].is_valid().to_numpy()
+    own, fetched = cell.filter(is_own), cell.filter(~is_own)
+    lists = own["neighbours"].combine_chunks()
+    asker, place = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy() - first
+    here = (place >= 0) & (place < len(own))
+    askers = np.concatenate([asker[here], fetched["point"].to_numpy() - first])
+    values = np.concatenate([own[value].to_numpy()[place[here]], fetched[value].to_numpy()])
+    n, sums = (np.bincount(askers, weights, len(own)) for weights in (None, values))
+    means = pa.array(sums / np.maximum(n, 1), mask=n == 0)
+    return own.drop_columns(["point", "neighbours", "cell"]).append_column(name, means)
+
+
 def _arrays(points: pa.Table, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     coordinates = np.column_stack([points[axis].to_numpy() for axis in axes])
     return coordinates, points["tiebreaker"].to_numpy()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabgauge.functions.columns import all_finite
 from tabgauge.operators import association, integrity, outliers, predictive_power, train_test
+from tabgauge.operators.census import Census
 from tabgauge.plans import suites
 from tabgauge.queries import checks, flowers
 from tabgauge.roles import Roles
@@ -121,6 +122,16 @@ def test_coarsening_identifiers_does_not_change_their_scores(spark, monkeypatch)
     assert_rows(predictive_power.identifier_label_power(rows, roles), exact)
 
 
+def test_a_census_ranks_few_of_its_unique_identifiers(spark, monkeypatch):
+    rows, roles = spark.range(20_000).withColumn("y", F.expr("id DIV 900 % 3")), Roles("id", "y")
+    exact = predictive_power.identifier_label_power(rows, roles)
+    monkeypatch.setattr(predictive_power, "MAX_IDENTIFIERS_SHUFFLED", 0)
+    counts = Census.of_table(rows, roles).identifier_folds()
+    n_values, n_rows = counts["id"].agg(F.count("*"), F.sum("n")).first()
+    assert n_values < 2500 and n_rows == 20_000
+    assert_rows(predictive_power.identifier_label_power(rows, roles, counts), exact)
+
+
 def test_redundant_features_are_found(table):
     rows = [(float(i), math.exp(i), "abc"[i], "xyz"[i], 7.0) for i in (0, 1, 2, 2)]
     features = table("a double, b double, c string, d string, k double", rows)

@@ -5,9 +5,10 @@ from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from tabgauge.operators import drift, mean_shift, monitoring
+from tabgauge.operators import drift, mean_shift, monitoring, multivariate
 from tabgauge.operators.counts import as_numbers, as_text, paired_counts
 from tabgauge.operators.multivariate import count_points, hold_out, multivariate_drift
 from tabgauge.operators.reshape import IS_TEST, tag_sides
@@ -158,3 +159,23 @@ def test_a_heavily_repeated_row_is_divided_like_the_rest(spark):
     held = hold_out(count_points(tag_sides(train, test), Roles("id", "id", ("x",))))
     assert_rows(held.groupBy(IS_TEST).sum("n_held"), [(False, 301), (True, 900)])
     assert_rows(held.where("n > 1").select("n", "n_held"), [(1000, 300)])
+
+
+def test_many_points_are_boosted_as_counts_of_all_their_rows(spark, monkeypatch):
+    rows = spark.range(20_000).withColumns({"x": F.randn(1) + F.col("id") % 2, "y": F.randn(2)})
+    sides = [rows.where(F.col("id") % 2 == side) for side in (0, 1)]
+    roles, fits, fit = Roles("id", "id", ("x", "y")), [], GBTClassifier.fit
+    one_by_one = multivariate_drift(*sides, roles).first()
+
+    def measured(learner, examples):
+        fits.append((fit(learner, examples), *examples.agg(F.count("*"), F.sum("weight")).first()))
+        return fits[-1][0]
+
+    monkeypatch.setattr(GBTClassifier, "fit", measured)
+    monkeypatch.setattr(multivariate, "MIN_POINTS_BINNED", 0)
+    counted = multivariate_drift(*sides, roles).first()
+    ((model, n_examples, weight),) = fits
+    assert n_examples <= 2 * 32 * 32 and weight == pytest.approx(14_000)
+    assert "feature 0 <=" in model.toDebugString
+    assert counted[:2] == (10_000, 10_000)
+    assert counted.auc > 0.7 and counted.auc == pytest.approx(one_by_one.auc, abs=0.005)

@@ -185,3 +185,15 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1 / 0])
+
+
+def test_neighbours_are_averaged_within_cells_and_across_them(table):
+    draw = random.Random(7)
+    numbers = [(cell << neighbours.PLACE_BITS) + place for cell in (0, 1, 9) for place in range(40)]
+    values = {number: draw.random() for number in numbers}
+    rows = [(n, n, draw.sample(numbers, n % 6), values[n]) for n in reversed(numbers)]
+    points = table("id long, point long, neighbours array<long>, x double", rows)
+    assert_rows(
+        neighbours.mean_over_neighbours(points, "x", "mean"),
+        [(n, x, sum(map(values.get, by)) / len(by) if by else None) for n, _, by, x in rows],
+    )
