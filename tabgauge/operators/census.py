@@ -53,6 +53,15 @@ class Census:
     def of_sides(cls, train: DataFrame, test: DataFrame, roles: Roles) -> "Census":
         return cls(tag_sides(train, test), roles)
 
+    def of_training_side(self) -> "Census":
+        """The census of the training table of ``of_sides``, reduced from these counts if it can be.
+
+        It cannot if the test table lacks a column or gives it another type.
+        """
+        train, test = self.parts
+        alike = set(train.dtypes) <= set(test.dtypes)
+        return _TrainingSide(self) if alike else Census([train], self.roles)
+
     def texts(self) -> DataFrame:
         """The values of the string columns, with ``n`` in all, ``n_ref`` and ``n_cur``."""
 
@@ -72,7 +81,8 @@ class Census:
             rows = union_all(part.select(needed) for part in self.parts)
             key = [*fingerprint(rows, roles.features), column(roles.label).alias("label")]
             first_id = F.min(column(roles.index)).alias("first_id")
-            return rows.groupBy(key).agg(first_id, *_sizes(F.lit(1)))
+            first_ref = F.min(F.when(~F.col(IS_TEST), column(roles.index))).alias("first_ref_id")
+            return rows.groupBy(key).agg(first_id, first_ref, *_sizes(F.lit(1)))
 
         return self._once("rows", count)
 
@@ -144,6 +154,31 @@ class Census:
             return self._stored[name]
 
 
+class _TrainingSide(Census):
+    """The part of a census of two tables that counts the first, which is thus not read again."""
+
+    def __init__(self, both: Census):
+        super().__init__(both.parts[:1], both.roles)
+        self._both = both
+
+    def texts(self) -> DataFrame:
+        return _in_training(self._both.texts())
+
+    def rows(self) -> DataFrame:
+        return _in_training(self._both.rows()).withColumn("first_id", F.col("first_ref_id"))
+
+    def _identifiers(self) -> DataFrame:
+        return self._both._identifiers().where(~F.col(IS_TEST))
+
+    def _by_fold(self, name: str, values: Mapping[str, Column]) -> DataFrame:
+        return self._both._by_fold(name, values).where(~F.col(IS_TEST))
+
+
+def _in_training(counts: DataFrame) -> DataFrame:
+    sizes = {"n": F.col("n_ref"), "n_cur": F.lit(0).cast("long")}
+    return counts.where(F.col("n_ref") > 0).withColumns(sizes)
+
+
 def _sizes(n: Column) -> list[Column]:
     sides = {"n": F.lit(True), "n_ref": ~F.col(IS_TEST), "n_cur": F.col(IS_TEST)}
     return [total(F.when(on_side, n)).alias(name) for name, on_side in sides.items()]

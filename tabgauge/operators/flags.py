@@ -20,7 +20,7 @@ from tabgauge.operators.counts import as_numbers, as_text
 from tabgauge.operators.distributions import outside
 from tabgauge.operators.reshape import melt, union_all
 from tabgauge.roles import Roles
-from tabgauge.scale.joins import join_lookup, join_per_column
+from tabgauge.scale.joins import fits_broadcast, join_lookup, join_per_column
 from tabgauge.scale.reuse import materialize
 from tabgauge.scale.threads import concurrently
 
@@ -98,6 +98,10 @@ def split_flags(
 
 
 def _untidy_texts(table: DataFrame, roles: Roles, census: Census) -> DataFrame:
+    """Judge each distinct text once, and look the cells up among those found untidy.
+
+    If these are too many to broadcast, judging every cell is cheaper than shuffling it.
+    """
     names, counts, value = census.strings, census.texts(), F.col("value")
     variants = integrity.string_variants(table, names, counts=counts)
     usual = variants.groupBy("column_name", "base_form").agg(
@@ -109,9 +113,7 @@ def _untidy_texts(table: DataFrame, roles: Roles, census: Census) -> DataFrame:
     free_texts = counts.where(F.col("column_name").isin(list(roles.text)))
     bounds = integrity.usual_lengths(free_texts.withColumn("n_chars", F.length(value)))
     figures = integrity.mixed_types(table, names, counts=counts).join(bounds, "column_name", "left")
-
-    cells = melt(table, as_text(names), [column(roles.index).alias("id")]).where(value.isNotNull())
-    cells = join_lookup(join_per_column(cells, figures), materialize(unusual), _CELL, "left")
+    figures, unusual = materialize(figures), materialize(unusual)
     conditions = {
         "special_characters": only_symbols(value),
         "mixed_nulls": spells_missing(value),
@@ -121,7 +123,16 @@ def _untidy_texts(table: DataFrame, roles: Roles, census: Census) -> DataFrame:
             F.length(value), F.col("lower_bound"), F.col("upper_bound")
         ),
     }
-    return _flag_cells(cells, conditions)
+
+    def judge(texts: DataFrame) -> DataFrame:
+        described = join_per_column(texts.where(value.isNotNull()), figures)
+        return _flag_cells(join_lookup(described, unusual, _CELL, "left"), conditions)
+
+    cells = melt(table, as_text(names), [column(roles.index).alias("id")])
+    untidy = materialize(judge(counts.select(*_CELL, F.lit(None).alias("id"))).drop("id"))
+    if not fits_broadcast(untidy):
+        return judge(cells)
+    return cells.join(F.broadcast(untidy), _CELL).select("check_name", "column_name", "id", "value")
 
 
 def _duplicates(table: DataFrame, index: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tabgauge.functions.columns import (
     columns_of_type,
     commonest,
     finite,
+    has_type,
     is_missing,
     missing_kinds,
     total,
@@ -116,7 +117,7 @@ def missing_values(table: DataFrame) -> DataFrame:
 
 def missing_counted_values(counts: DataFrame, floats: Sequence[str]) -> DataFrame:
     """``missing_values`` from value counts, in which only the ``floats`` columns hold numbers."""
-    tests = _counted_missing_kinds(floats)
+    tests = _counted_missing_kinds(counts, floats)
     figures = {f"n_{kind}": total(F.when(test, F.col("n"))) for kind, test in tests.items()}
     figures["n_missing"] = sum(figures.values())
     figures["share"] = F.try_divide(figures["n_missing"], F.sum("n"))
@@ -125,7 +126,7 @@ def missing_counted_values(counts: DataFrame, floats: Sequence[str]) -> DataFram
 
 def value_spreads(counts: DataFrame, floats: Sequence[str] = ()) -> DataFrame:
     """Per counted column: ``n`` present values, ``n_missing``, ``n_distinct`` and ``n_top``."""
-    missing = holds(any_of(_counted_missing_kinds(floats).values()))
+    missing = holds(any_of(_counted_missing_kinds(counts, floats).values()))
     n = F.when(~missing & (F.col("n") > 0), F.col("n"))
     figures = {
         "n": total(n),
@@ -217,10 +218,13 @@ def loaded_columns(table: DataFrame) -> DataFrame:
     return described.select(*identity, "n_rows", "n_null", "n_distinct", "mean", "n_chars")
 
 
-def _counted_missing_kinds(floats: Sequence[str]) -> dict[str, Column]:
+def _counted_missing_kinds(counts: DataFrame, floats: Sequence[str]) -> dict[str, Column]:
     value = F.col("value")
     number = F.when(F.col("column_name").isin(list(floats)), value.try_cast("double"))
-    tests = (value.isNull(), F.isnan(number), value.cast("string") == "", F.abs(number) == math.inf)
+    # Numbers and times are never empty, and writing each as text to find that out is slow.
+    never_empty = has_type(counts, "value", (T.NumericType, *TEMPORAL))
+    empty = F.lit(False) if never_empty else value.cast("string") == ""
+    tests = (value.isNull(), F.isnan(number), empty, F.abs(number) == math.inf)
     return dict(zip(MISSING_KINDS, tests))
 
 

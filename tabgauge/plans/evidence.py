@@ -90,7 +90,8 @@ def write_flagged_rows(
 
 
 def _both_suites(train: DataFrame, test: DataFrame, roles: Roles, limits: Limits) -> list[_Suite]:
-    alone, paired = Census.of_table(train, roles), Census.of_sides(train, test, roles)
+    paired = Census.of_sides(train, test, roles)
+    alone = paired.of_training_side()
     return [
         _Suite(
             suites.INTEGRITY,
