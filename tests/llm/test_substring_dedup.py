@@ -113,6 +113,23 @@ def test_no_documents(table):
     assert substring_dedup.remove_repeats(table(DOCS, [])).collect() == []
 
 
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark, table, tmp_path):
+    # Made up for the test: each passage stands in two documents, beside one that shares nothing.
+    rows, expected = [], []
+    for size in range(380, 420):
+        passage = " ".join(f"{size}w{place}" for place in range(70))[:size]
+        assert len(passage.split()) > 50
+        for middle in (f"<{passage}>", f"[{passage}]", " "):
+            doc_id = len(rows)
+            text = prose(doc_id, 80) + middle + prose(1000 + doc_id, 80)
+            removed = size if size >= 400 and passage in text else 0
+            rows.append((doc_id, text))
+            expected.append((doc_id, len(text.encode()), removed))
+    table(DOCS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_substrings(spark, str(tmp_path))
+    assert_rows(found.select("doc_id", "n_bytes", "n_removed"), expected)
+
+
 def test_query_on_the_corpus(spark, small):
     rows = rows_of(queries.corpus_table(spark, small, "documents").select("doc_id", "text"))
     expected = [
