@@ -21,9 +21,11 @@ def confusion_counts(
     """
     n = column(copies) if copies else F.lit(1)
     figures = {"target": column(truth), "predicted": column(predicted), "n": n}
-    cells = rows.select(*map(column, by), *named(figures))
-    known = cells.where(F.col("target").isNotNull() & F.col("predicted").isNotNull())
-    return known.groupBy(*map(column, by), "target", "predicted").agg(total("n").alias("n"))
+    labelled = rows.select(*map(column, by), *named(figures)).where(F.col("target").isNotNull())
+    # Spark would push down a filter on the prediction itself, and so apply its model twice a row.
+    sizes = {"n": total("n"), "_n_predicted": F.count("predicted")}
+    cells = labelled.groupBy(*map(column, by), "target", "predicted").agg(*named(sizes))
+    return cells.where(F.col("_n_predicted") > 0).drop("_n_predicted")
 
 
 def logged_confusion_counts(predictions: DataFrame, label_entries: DataFrame) -> DataFrame:

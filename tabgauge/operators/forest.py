@@ -18,7 +18,7 @@ from tabgauge.operators import bagging
 from tabgauge.operators.examples import FEATURES, feature_assembler, in_repeatable_order
 from tabgauge.operators.splits import SEED
 from tabgauge.roles import Roles
-from tabgauge.scale.reuse import cached, materialize
+from tabgauge.scale.reuse import cached, materialize, shuffle_partitions
 from tabgauge.scale.threads import concurrently
 from tabgauge.sources import files
 
@@ -26,6 +26,7 @@ SIGNATURE_FILE = "signature.json"
 MODEL_FILES = ("metadata", "stages", SIGNATURE_FILE, f"{SIGNATURE_FILE}.draft")
 # What the saved pipeline adds to rows of raw measurements.
 PREDICTED_CLASS, PROBABILITIES = "predicted_class", "class_probabilities"
+GROUPS = "_groups"
 # Counted rows take a fit per tree, which pays off only if they stand for many more rows.
 MIN_ROWS_COUNTED, MIN_ROWS_PER_COMBINATION = 2_000_000, 10
 
@@ -114,17 +115,24 @@ class Classifier:
         )
 
     def count_alike(self, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-        """Let one row stand for those that agree in ``by`` and in the bins of their features.
+        """Let one row stand for all that share the bins of their features, and so their prediction.
 
-        The features must be finite. The column ``name`` says for how many rows each stands, all of
-        which get the same prediction. Without a binning stage every row stands for itself.
+        The features must be finite. The array ``GROUPS`` has a struct per group of ``by`` among
+        those rows, with its size as ``name``. Without a binning stage every row stands for itself.
         """
-        bins = self.pipeline.stages[0]
+        bins, groups = self.pipeline.stages[0], list(map(column, by))
         if not isinstance(bins, Bucketizer):
-            return rows.withColumn(name, F.lit(1))
-        least = [F.min(column(feature)).alias(feature) for feature in self.features]
-        alike = bins.transform(rows).groupBy(*map(column, by), *bins.getOutputCols())
-        return materialize(alike.agg(*least, F.count("*").alias(name)).drop(*bins.getOutputCols()))
+            itself = F.array(F.struct(*groups, F.lit(1).alias(name)))
+            return rows.select(*map(column, self.features), itself.alias(GROUPS))
+        numbers = bins.getOutputCols()
+        sizes = bins.transform(rows).groupBy(*groups, *numbers).agg(F.count("*").alias(name))
+        alike = sizes.groupBy(numbers).agg(F.collect_list(F.struct(*groups, name)).alias(GROUPS))
+        lower_edges = [
+            F.element_at(F.lit(edges[1:]), F.col(number).cast("int")).alias(feature)
+            for feature, number, edges in zip(self.features, numbers, bins.getSplitsArray())
+        ]
+        # These rows are few bytes but much work, so Spark must not coalesce them by their size.
+        return materialize(alike.select(*lower_edges, GROUPS).repartition(shuffle_partitions(rows)))
 
     def _with_answer(self, rows: DataFrame, answer: Column) -> DataFrame:
         """Add an expression of the pipeline's output to the unchanged rows, as ``_answer``."""

@@ -16,6 +16,7 @@ from tabgauge.operators.counts import as_numbers, paired_counts
 from tabgauge.operators.drift import dataset_drift, wasserstein
 from tabgauge.operators.evaluation import classification_metrics, confusion_counts
 from tabgauge.operators.forest import (
+    GROUPS,
     Classifier,
     ForestSettings,
     fit_forest,
@@ -235,7 +236,8 @@ def _score(
     alike = models[0].count_alike(rows, [SPLIT, label], "_copies")
 
     def score(model: Classifier) -> Run:
-        cells = confusion_counts(model.predict(alike), label, "predicted", [SPLIT], "_copies")
+        groups = model.predict(alike).select(F.inline(GROUPS), "predicted")
+        cells = confusion_counts(groups, label, "predicted", [SPLIT], "_copies")
         metrics = classification_metrics(cells, [SPLIT])
         measured = {row[SPLIT]: row for row in metrics.collect()}
         scores = {

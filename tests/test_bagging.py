@@ -74,6 +74,30 @@ def test_the_saved_model_reproduces_the_counted_scores_row_by_row(spark, rows, t
     assert len(plain.stages) == 4 and (train.accuracy, *test[1:]) == pytest.approx(run[6:])
 
 
+def test_a_combination_of_bins_is_predicted_once_for_all_labels_and_splits(
+    rows, tmp_path, monkeypatch
+):
+    sizes, predict = [], Classifier.predict
+
+    def measured(model, asked):
+        sizes.append(asked.count())
+        return predict(model, asked)
+
+    monkeypatch.setattr(Classifier, "predict", measured)
+    current = rows.withColumns({"x (cm)": F.col("x (cm)") - 15, "arrived": F.col("id")})
+    (found,) = training.retrain_on_drift(
+        rows, current, ROLES, "arrived", training.Experiment(str(tmp_path)), ForestSettings(3)
+    ).collect()
+    assert len(sizes) == 2 and max(sizes) <= 32 * 3
+
+    late, hits = current.where(F.col("id") >= found.n_early), {}
+    for path in tmp_path.glob("models/*"):
+        answered = PipelineModel.load(str(path)).transform(late)
+        hits[path.name == "baseline"] = answered.where("kind = predicted_class").count()
+    assert found.old_accuracy == pytest.approx(hits[True] / found.n_eval)
+    assert found.new_accuracy == pytest.approx(hits[False] / found.n_eval)
+
+
 def test_a_rare_class_keeps_its_own_bin(spark):
     rare = (F.col("id") < 40).cast("int")
     rows = spark.range(200_000).withColumns({"x": rare, "kind": rare})

@@ -53,6 +53,19 @@ def test_metrics_by_hand_and_by_mllib(table, matrix, expected):
     assert found.first().weighted_f1 == pytest.approx(mllib_f1)
 
 
+def test_counting_confusions_predicts_each_row_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def model(number):
+        calls.add(1)
+        return number % 3 or None
+
+    rows = spark.range(60).withColumns({"kind": F.col("id") % 2, "guess": model("id")})
+    found = sorted(evaluation.confusion_counts(rows, "kind", "guess").collect())
+    assert found == [(0, 1, 10), (0, 2, 10), (1, 1, 10), (1, 2, 10)] and calls.value == 60
+
+
 def test_a_saved_model_predicts_like_the_fitted_one(spark, table, tmp_path):
     rows = bands(spark, 900)
     earlier = fit_forest(rows.withColumn("kind", F.lit("only")), ROLES, SMALL_FOREST)
