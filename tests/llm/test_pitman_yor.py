@@ -11,6 +11,7 @@ from tabgauge.llm import queries, seating, word_pairs
 from tabgauge.llm.pitman_yor import PitmanYor, score_documents
 from tests.comparing import assert_rows, keyed, rows_of
 from tests.llm.made_up import DOCS, ODD_ROWS, prose, with_clashes
+from tests.measuring import shuffles_of
 
 QUICK = PitmanYor(burn_in=0, samples=1)
 BASE = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
@@ -104,6 +105,25 @@ def test_odd_rows_score_alike_however_they_are_sharded(table):
     assert_rows(score_documents(docs.repartition(3), train, QUICK, shard_bytes=30_000), whole)
 
 
+def test_pairs_and_models_stay_where_they_were_made(spark, table):
+    docs = table(DOCS, [(1, prose(0, 3000)), (2, prose(1, 300))])
+    shuffles = shuffles_of(spark, lambda: score_documents(docs, F.lit(True), QUICK))
+    assert sum(n for columns, n in shuffles if "tokens" in columns) > 0
+    assert sum(n for columns, n in shuffles if "pairs" in columns) == 0
+    # By word go only the counts of the vocabulary, and the sweep's new tables and seating.
+    assert sum("word" in columns and "shard" not in columns for columns, _ in shuffles) == 3
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_null_and_repeated_rows_score_alike_on_copies_of_a_hot_shard(table):
+    rows = [(1, "a b a b c " * 900), (1, "b a once"), (2, "a new b"), (3, None), (None, "a c")]
+    rows += [(4, ""), (5, "c a b"), (5, "c a b")]
+    docs, train, prior = table(DOCS, rows), F.col("doc_id") != 2, PitmanYor(burn_in=1, samples=2)
+    salted = score_documents(docs.repartition(5), train, prior, shard_bytes=2000)
+    assert_rows(salted.select(BASE), base_scores(rows, lambda i: i not in (2, None)))
+    assert_rows(salted, score_documents(docs, train, prior))
+
+
 def test_nothing_to_learn_from(table):
     assert score_documents(table(DOCS, []), F.lit(True), QUICK).collect() == []
     unseen = score_documents(table(DOCS, [(1, "a b")]), F.lit(False), QUICK)

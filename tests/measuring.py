@@ -1,9 +1,10 @@
-"""Measuring how much of its input a piece of code reads."""
+"""Measuring how much of its input a piece of code reads, and what it shuffles."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +25,26 @@ def rows_scanned(filtered: DataFrame) -> int:
     filtered.collect()
     scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def shuffles_of(spark: SparkSession, job: Callable[[], DataFrame]) -> list[tuple[set[str], int]]:
+    """The column names and number of rows of each shuffle behind a result and its checkpoints."""
+    frame_class, tables = type(spark.range(1)), []
+    checkpoint = frame_class.checkpoint
+    with patch.object(frame_class, "checkpoint", lambda t: tables.append(t) or checkpoint(t)):
+        result = job()
+    result.collect()
+    plans = (table._jdf.queryExecution().executedPlan() for table in (*tables, result))
+    return [shuffle for plan in plans for shuffle in _shuffles_below(plan)]
+
+
+def _shuffles_below(node) -> Iterator[tuple[set[str], int]]:
+    name = node.nodeName()
+    if name == "Exchange":
+        yield set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+    elif name == "AdaptiveSparkPlan":
+        yield from _shuffles_below(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _shuffles_below(node.plan())
+    for place in range(node.children().size()):
+        yield from _shuffles_below(node.children().apply(place))
