Shuffle small sites' rows once in drift_by_site

Symptom: drift_by_site shuffled 222 MB for 0.07 GB of input.
Evidence: Within a site values seldom repeat, so counting first turned 2.2 million rows into 7.7 million shuffled counts (122 MB), and the running totals shuffled the merged counts again (82 MB).
Fix: column_drift sends the whole rows of small groups to their task once, and counts and tests them there. Large groups, and data whose values repeat enough for counts to be smaller, are counted first as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 639 s, shuffle 2.13 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.89 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 571 -> 201 MB; at 6 GB of input CPU 3760 -> 2443 s, shuffle 14.67 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 5.36 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 818 -> 633 s, shuffle 1.92 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.88 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 537 -> 151 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabgauge.functions.columns import FLOATING, column, has_type, total
 from tabgauge.functions.hashing import fingerprint
 from tabgauge.operators.reshape import CURRENT, REFERENCE, melt_by_place, name_places, named
-from tabgauge.scale.reuse import materialize
+from tabgauge.scale.reuse import keeping_layout, materialize
 from tabgauge.scale.threads import concurrently
 
 MEASURES = ("value", "n", "n_ref", "n_cur")
@@ -79,6 +79,54 @@ def counts_by_kind(
     return concurrently(reference.sparkSession, [partial(count, values) for values in kinds])
 
 
+def counts_within_groups(
+    reference: DataFrame,
+    current: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    by: Sequence[str],
+    n_partitions: int,
+) -> list[DataFrame]:
+    """The counts of ``counts_by_kind``, for groups that each fit in a task.
+
+    Whole rows are shuffled, once, and the counts stay partitioned by group.
+    """
+
+    def cell(name: str) -> Column:
+        value, absent = column(name), F.lit(None)
+        number, text = (value, absent) if name in numeric else (absent, value)
+        return F.struct(number.cast("double").alias("_number"), text.cast("string").alias("_text"))
+
+    groups, values = [column(name) for name in by], {n: cell(n) for n in (*numeric, *categorical)}
+    sides = [side.repartition(n_partitions, *groups) for side in (reference, current)]
+    cells = _stack(*[melt_by_place(side, values, groups) for side in sides])
+    counts = _count_stacked(cells.select(*groups, "place", "value.*", "_current"))
+    counts = name_places(materialize(keeping_layout(counts)), values)
+    return [
+        counts.where(F.col("column_name").isin(list(names))).select(
+            *groups, "column_name", F.col(field).alias("value"), "n_ref", "n_cur"
+        )
+        for names, field in ((numeric, "_number"), (categorical, "_text"))
+    ]
+
+
+def estimate_counts(
+    reference: DataFrame, current: DataFrame, values: Mapping[str, Column], by: Sequence[str]
+) -> tuple[int, int]:
+    """How many cells the columns have, and about how many counts ``paired_counts`` would shuffle.
+
+    Each task sends one count for every distinct value that it has read of a group and column.
+    """
+    keys = {
+        f"key_{place}": F.xxhash64(*map(column, by), value)
+        for place, value in enumerate(values.values())
+    }
+    rows = reference.select(named(keys)).union(current.select(named(keys)))
+    rows = rows.withColumn("task", F.spark_partition_id())
+    n_counts = sum(F.approx_count_distinct(F.xxhash64("task", key)) for key in keys)
+    return tuple(rows.agg(F.count("*") * len(values), n_counts).first())
+
+
 def count_both(reference: DataFrame, current: DataFrame) -> DataFrame:
     """Each distinct row of two like tables, with how often either holds it."""
     return _count_stacked(_stack(reference, current))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabgauge.functions.columns import column, finite, has_type, total
+from tabgauge.functions.columns import all_of, column, finite, has_type, total
 from tabgauge.functions.probability import (
     chi_square_tail,
     kolmogorov_tail,
@@ -20,16 +20,26 @@ from tabgauge.functions.probability import (
 )
 from tabgauge.functions.verdicts import holds
 from tabgauge.limits import Limits
-from tabgauge.operators.counts import count_both, counts_by_kind, groups_of
+from tabgauge.operators.counts import (
+    as_numbers,
+    as_text,
+    count_both,
+    counts_by_kind,
+    counts_within_groups,
+    estimate_counts,
+    groups_of,
+)
 from tabgauge.operators.reshape import named, union_all
-from tabgauge.scale.joins import join_per_column
-from tabgauge.scale.ordering import running_totals
-from tabgauge.scale.reuse import materialize
+from tabgauge.scale.joins import fits_broadcast, join_lookup, join_per_column
+from tabgauge.scale.ordering import MAX_ROWS_SORTED_TOGETHER, running_totals
+from tabgauge.scale.reuse import materialize, shuffle_partitions
 
 MIN_STD = 0.001
 MAX_DISCRETE_VALUES = 5
 MAX_ROWS_FOR_SIGNIFICANCE = 1000
 RARE_CATEGORY_SHARE = 0.01
+# A value is shuffled with its group, its column and two counts if it is counted first.
+CELLS_PER_COUNT = 5
 
 
 def ks_test(counts: DataFrame, significance: float = Limits.significance) -> DataFrame:
@@ -152,16 +162,21 @@ def column_drift(
     """
     numeric = [name for name in names if has_type(reference, name, T.NumericType)]
     other = [name for name in names if name not in numeric]
-    verdicts = choose_and_test(*counts_by_kind(reference, current, numeric, other, by), limits)
     if not by:
-        return verdicts
-    groups = count_both(*[side.select(*map(column, by)) for side in (reference, current)])
+        return choose_and_test(*counts_by_kind(reference, current, numeric, other), limits)
+    has_group = all_of(column(name).isNotNull() for name in by)
+    sides = [reference.where(has_group), current.where(has_group)]
+    groups = materialize(count_both(*[side.select(*map(column, by)) for side in sides]))
+    verdicts = _test_groups(sides, numeric, other, by, groups, limits)
     shared = groups.where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
     return verdicts.join(shared.select(*map(column, by)), list(by))
 
 
 def choose_and_test(
-    numbers: DataFrame | None, categories: DataFrame | None, limits: Limits = Limits()
+    numbers: DataFrame | None,
+    categories: DataFrame | None,
+    limits: Limits = Limits(),
+    small_groups: bool = False,
 ) -> DataFrame:
     """Choose a drift test for each column, in each group of the counts, and apply it.
 
@@ -179,6 +194,7 @@ def choose_and_test(
         numbers: Paired counts of the numeric columns, if there are any.
         categories: Paired counts of the other columns, if there are any.
         limits: Supplies ``significance`` and ``drift_distance``.
+        small_groups: Whether each group's counts are known to be few enough for one task.
     """
     parts = []
     if numbers is not None:
@@ -190,6 +206,7 @@ def choose_and_test(
     counts = union_all(parts)
     compared = _compare_in_order(
         counts,
+        small_groups=small_groups,
         n_values=_n_values(),
         n_new_values=_n_new_values(),
         gap=_largest_gap(),
@@ -256,6 +273,39 @@ def divergence_term(p: Column, q: Column) -> Column:
     return F.greatest((halves[0] + halves[1]) / 2, F.lit(0.0))
 
 
+def _test_groups(
+    sides: Sequence[DataFrame],
+    numeric: Sequence[str],
+    other: Sequence[str],
+    by: Sequence[str],
+    sizes: DataFrame,
+    limits: Limits,
+) -> DataFrame:
+    """Count and test all groups, whose rows per side are in ``sizes``, with the smaller shuffle.
+
+    Counting before the shuffle pays only where values repeat. If those of the small groups seldom
+    do, their rows go to one task per group instead. Large groups are always spread over tasks.
+    """
+    values = as_numbers(numeric) | as_text(other)
+    n_rows = F.col("n_ref") + F.col("n_cur")
+    half_a_task = sizes.agg(total(n_rows)).first()[0] / shuffle_partitions(sizes) / 2
+    is_large = (n_rows > half_a_task) | (n_rows * len(values) > MAX_ROWS_SORTED_TOGETHER)
+    large_groups = sizes.where(is_large).select(*map(column, by))
+    few = fits_broadcast(large_groups)
+    large = [join_lookup(side, large_groups, by, "left_semi", few) for side in sides]
+    small = [join_lookup(side, large_groups, by, "left_anti", few) for side in sides]
+
+    n_cells, n_counts = estimate_counts(*small, values, by)
+    if n_counts * CELLS_PER_COUNT <= n_cells:
+        return choose_and_test(*counts_by_kind(*sides, numeric, other, by), limits)
+    n_partitions = max(shuffle_partitions(sizes), n_cells // MAX_ROWS_SORTED_TOGETHER)
+    together = counts_within_groups(*small, numeric, other, by, n_partitions)
+    spread = counts_by_kind(*large, numeric, other, by)
+    return choose_and_test(*together, limits, small_groups=True).unionByName(
+        choose_and_test(*spread, limits)
+    )
+
+
 def _dataset_figures(threshold: float) -> dict[str, Column]:
     share = F.try_divide(F.count_if("drifted"), F.count("*"))
     return {
@@ -285,13 +335,17 @@ def _with_column_totals(counts: DataFrame) -> DataFrame:
 
 
 def _compare_in_order(
-    counts: DataFrame, always: dict[str, Column] | None = None, **if_comparable: Column
+    counts: DataFrame,
+    always: dict[str, Column] | None = None,
+    small_groups: bool = False,
+    **if_comparable: Column,
 ) -> DataFrame:
     groups = groups_of(counts)
     weighted = _ignore_nulls(counts.withColumn("value", finite("value"))).withColumn(
         "ref_sum", F.col("n_ref") * F.col("value")
     )
-    steps = running_totals(weighted, groups, "value", ["n_ref", "n_cur", "ref_sum"])
+    weights = ["n_ref", "n_cur", "ref_sum"]
+    steps = running_totals(weighted, groups, "value", weights, small_groups=small_groups)
     return _summarize(steps, groups, always or {}, if_comparable)
 
 

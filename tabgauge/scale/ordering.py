@@ -106,15 +106,17 @@ def running_totals(
     key: str,
     weights: Sequence[str] = (),
     ties: bool = False,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Walk through each group in ``key`` order, nulls first, however large the group is.
 
     Adds ``previous_<key>`` and, for each weight, ``<weight>_before`` (its sum over smaller keys)
     and ``<weight>_total`` (its sum over the group). Set ``ties`` if a key may occur in several
     rows of a group. The table is read more than once, so materialize it first if it is costly.
+    Set ``small_groups`` if no group exceeds ``MAX_ROWS_SORTED_TOGETHER``, so none needs cutting.
     """
-    groups, n_rows = [column(name) for name in by], table.count()
-    if n_rows <= MAX_ROWS_SORTED_TOGETHER:
+    groups = [column(name) for name in by]
+    if small_groups or (n_rows := table.count()) <= MAX_ROWS_SORTED_TOGETHER:
         walk = Window.partitionBy(*groups).orderBy(key)
         totals = {f"{w}_total": F.sum(w).over(walk.rowsBetween(*ALL_ROWS)) for w in weights}
         return table.withColumns(totals | _looking_back(walk, key, weights, ties))

@@ -9,12 +9,13 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tabgauge.operators import drift, mean_shift, monitoring, multivariate
-from tabgauge.operators.counts import as_numbers, as_text, paired_counts
+from tabgauge.operators.counts import as_numbers, as_text, counts_by_kind, paired_counts
 from tabgauge.operators.multivariate import count_points, hold_out, multivariate_drift
 from tabgauge.operators.reshape import IS_TEST, tag_sides
 from tabgauge.queries import checks
 from tabgauge.roles import Roles
 from tests.comparing import assert_rows, keyed
+from tests.measuring import shuffles_of
 
 MONDAY = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -90,6 +91,38 @@ def test_the_test_is_chosen_by_size_and_number_of_values(spark):
     assert methods == ["z", "chisquare", "ks", "jensenshannon", "jensenshannon", "wasserstein"]
 
 
+@pytest.mark.parametrize("n_values, most_shuffled", [(1_000_003, 44_000), (3, 4000)])
+def test_groups_shuffle_rows_or_counts_whichever_is_less(spark, n_values, most_shuffled):
+    values = [F.pmod(F.xxhash64("id", F.lit(name)), F.lit(n_values)).alias(name) for name in "xyz"]
+    side = spark.range(20_000, numPartitions=2).select((F.col("id") % 50).alias("g"), *values)
+    shuffles = shuffles_of(spark, lambda: drift.column_drift(side, side, list("xyz"), ["g"]))
+    assert 0 < sum(n_rows for _, n_rows in shuffles) < most_shuffled
+
+
+def test_large_and_null_groups_are_not_sent_to_one_task(spark):
+    group = F.when(F.col("id") < 100, F.col("id") % 10).when(F.col("id") < 2000, -1)
+    side = spark.range(3000).select(group.alias("g"), F.sin("id").alias("x"))
+    sides = side, side.withColumn("x", F.cos("x"))
+    shuffles = shuffles_of(spark, lambda: drift.column_drift(*sides, ["x"], ["g"]))
+    assert [n_rows for columns, n_rows in shuffles if "x" in columns] == [100, 100]
+
+
+@pytest.mark.parametrize("numeric, other", [(["x"], ["t"]), (["x"], []), ([], ["t"])])
+def test_odd_rows_test_alike_in_small_and_large_groups(table, numeric, other):
+    odd = [(None, None), (math.nan, ""), (math.inf, "a"), (0.0, "A"), (-0.0, "a"), (-0.0, "a")]
+
+    def side(shift: int, only_here: int):
+        sizes = {1: 400, 2: 9, None: 5, only_here: 5}
+        rows = [(g, i + shift / 2, "abc"[i % 3]) for g, n in sizes.items() for i in range(n)]
+        rows += [(g, *cells) for g in sizes for cells in odd[shift:]]
+        return table("g int, x double, t string", [*rows, (3, None, None)])
+
+    sides, names = (side(0, 4), side(1, 5)), numeric + other
+    counted_first = drift.choose_and_test(*counts_by_kind(*sides, numeric, other, ["g"]))
+    assert_rows(drift.column_drift(*sides, names, ["g"]), counted_first.where("g <= 3"))
+    assert drift.column_drift(sides[0], sides[1].limit(0), names, ["g"]).collect() == []
+
+
 def test_half_of_the_columns_are_enough_for_dataset_drift(table):
     assert_rows(drift.dataset_drift(table("drifted boolean", [True, False])), [(2, 1, 0.5, True)])
 
