Parse the files once in import_csv

Symptom: import_csv read 7,500,018 rows for a table of 1,500,000.
Evidence: The CSV text was parsed once to infer the types (40 task seconds) and again to write the Parquet copy (11).
Fix: The copy is written with the types that the first rows suggest, while the same pass checks every row. It is written again only if a later row needs another type, so all rows still decide.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 751 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.51 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5024 -> 3277 s, shuffle 4.89 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 33.47 -> 21.15 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 948 -> 748 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.49 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,8 +1,10 @@
 """CSV datasets that read back exactly as they were written, except that '' becomes null."""
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +43,8 @@ INFERRED_TYPES = {
 }
 # A column whose values are of several types gets the widest if they are all of one family.
 TYPE_FAMILIES = ({"bigint", "decimal(38,0)", "double"}, {"boolean"}, {"date", "timestamp"})
+# The first rows only suggest the types. All rows decide them.
+ROWS_TO_GUESS_FROM = 1000
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -70,29 +74,25 @@ def load_or_build(
     return read_csv(spark, path, schema), absent
 
 
-def read_untyped_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_untyped_csv(
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = False,
+    save: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Read CSV files with a header, giving each column the narrowest type that fits all its values.
 
     Only empty fields are null. Spark's own inference would also take ``7d`` or a padded ``1`` for
     a number, and so lose what was written.
+
+    Inference takes a pass of its own, unless it can share that of ``save``: a function that stores
+    all rows of a table and reads them back. It is called again if the first rows were misleading.
     """
     texts = spark.read.options(**DIALECT, multiLine=multi_line).csv(path)
-
-    def type_bit(value: Column) -> Column:
-        fitting = [
-            F.when(matches_whole(value, pattern) & value.try_cast(name).isNotNull(), 1 << place)
-            for place, (name, pattern) in enumerate(INFERRED_TYPES.items())
-        ]
-        return F.when(value.isNull(), 0).otherwise(F.coalesce(*fitting, F.lit(-1)))
-
-    def common_type(bits: int | None) -> str:
-        seen = [name for place, name in enumerate(INFERRED_TYPES) if (bits or 0) >> place & 1]
-        related = any(family.issuperset(seen) for family in TYPE_FAMILIES)
-        return seen[-1] if seen and related else "string"
-
-    found = texts.agg(*(F.bit_or(type_bit(column(name))) for name in texts.columns)).first()
-    types = map(common_type, found)
-    return texts.select([column(n).cast(t).alias(n) for n, t in zip(texts.columns, types)])
+    if save is not None:
+        return _infer_while_saving(texts, save)
+    found = texts.agg(*(F.bit_or(_type_bit(column(name))) for name in texts.columns)).first()
+    return _with_types(texts, map(_common_type, found))
 
 
 def import_csv(spark: SparkSession, path: str, index: str, multi_line: bool = False) -> DataFrame:
@@ -101,13 +101,61 @@ def import_csv(spark: SparkSession, path: str, index: str, multi_line: bool = Fa
     If they have no column named ``index``, one is added that numbers the rows in file order. The
     result is a Parquet copy in the shared folder, so the text is not parsed again by every check.
     """
-    table = read_untyped_csv(spark, path, multi_line)
-    if index not in table.columns:
-        place = {
-            "_file": F.col("_metadata.file_path"),
-            "_block": F.col("_metadata.file_block_start"),
-            "_arrival": F.monotonically_increasing_id(),
-        }
-        numbered, _ = with_row_number(materialize(table.withColumns(place)), list(place), index)
-        table = numbered.select(*map(column, [index, *table.columns]))
-    return write_report(table, new_folder(spark, "imported"))
+    folder = new_folder(spark, "imported")
+
+    def save(table: DataFrame) -> DataFrame:
+        if index not in table.columns:
+            place = {
+                "_file": F.col("_metadata.file_path"),
+                "_block": F.col("_metadata.file_block_start"),
+                "_arrival": F.monotonically_increasing_id(),
+            }
+            numbered, _ = with_row_number(materialize(table.withColumns(place)), list(place), index)
+            table = numbered.select(*map(column, [index, *table.columns]))
+        return write_report(table, folder)
+
+    return read_untyped_csv(spark, path, multi_line, save)
+
+
+def _infer_while_saving(texts: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Save with the types of the first rows, and once more if any later row needs another type."""
+    names = texts.columns
+    first_rows = texts.select([_type_bit(column(name)) for name in names]).take(ROWS_TO_GUESS_FROM)
+    guesses, checks = [], []
+    for place, name in enumerate(names):
+        bits = reduce(operator.or_, (row[place] for row in first_rows), 0)
+        guess = _common_type(bits)
+        # Once a column's values make it text, no further value can change that.
+        is_text = bits != 0 and guess == "string"
+        bit = F.lit(bits) if is_text else _type_bit(column(name), guess)
+        guesses.append(guess)
+        checks.append(F.bit_or(bit).alias(name))
+
+    all_rows = Observation()
+    saved = save(_with_types(texts.observe(all_rows, *checks), guesses))
+    found = all_rows.get
+    types = [_common_type(found[name]) for name in names]
+    return saved if types == guesses else save(_with_types(texts, types))
+
+
+def _type_bit(value: Column, expected: str | None = None) -> Column:
+    """The bit of the ``expected`` type if the value fits it, or else of the narrowest that does.
+
+    A null has no bit, and a value that fits no type has them all.
+    """
+    fitting = {
+        name: F.when(matches_whole(value, pattern) & value.try_cast(name).isNotNull(), 1 << place)
+        for place, (name, pattern) in enumerate(INFERRED_TYPES.items())
+    }
+    in_turn = [fitting[name] for name in sorted(fitting, key=lambda name: name != expected)]
+    return F.when(value.isNull(), 0).otherwise(F.coalesce(*in_turn, F.lit(-1)))
+
+
+def _common_type(bits: int | None) -> str:
+    seen = [name for place, name in enumerate(INFERRED_TYPES) if (bits or 0) >> place & 1]
+    related = any(family.issuperset(seen) for family in TYPE_FAMILIES)
+    return seen[-1] if seen and related else "string"
+
+
+def _with_types(texts: DataFrame, types: Iterable[str]) -> DataFrame:
+    return texts.select([column(n).try_cast(t).alias(n) for n, t in zip(texts.columns, types)])

@@ -82,6 +82,46 @@ def test_inferred_types_lose_nothing(spark, tmp_path):
     assert_rows(found.select("c7", "c8"), [(" 1", "2023-02-29"), ("2", "NULL")])
 
 
+def test_an_import_reads_its_files_once(spark, tmp_path):
+    size = (tmp_path / "a.csv").write_text("id,x\n" + "".join(f"{i},{i}.5\n" for i in range(10**5)))
+    local = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = local.getLong("bytesRead")
+    found = csv.import_csv(spark, str(tmp_path), "id")
+    assert size <= local.getLong("bytesRead") - before < 1.5 * size
+    assert found.dtypes == [("id", "bigint"), ("x", "double")]
+
+
+@pytest.mark.parametrize("index", ["id", "row_id"])
+def test_a_late_value_still_decides_the_type(spark, tmp_path, index):
+    # Made-up columns: the value of all early rows, that of the last row, and the type of both.
+    columns = {
+        "id": ("1", "1", "bigint"),
+        "a.b": ("1", "2.5", "double"),
+        "narrower": ("2.5", "1", "double"),
+        "huge": ("1", "9223372036854775808", "decimal(38,0)"),
+        "code": ("007", "7d", "string"),
+        "mixed": ("1", "true", "string"),
+        "text": ("NULL", "1", "string"),
+        "day": ("2024-02-29", "2024-02-29T01:02:03Z", "timestamp"),
+        "no day": ("2024-02-29", "2023-02-29", "string"),
+        "sparse": ("", "true", "boolean"),
+        "empty": ("", "", "string"),
+    }
+    early, last, types = zip(*columns.values())
+    lines = [columns, *[early] * (csv.ROWS_TO_GUESS_FROM + 5), last]
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, lines)))
+    found = csv.import_csv(spark, str(tmp_path), index).drop("row_id")
+    assert found.dtypes == list(zip(columns, types))
+    assert_rows(found, csv.read_untyped_csv(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("index", ["id", "row_id"])
+def test_a_file_without_rows_imports_as_text(spark, tmp_path, index):
+    (tmp_path / "a.csv").write_text("id,x\n")
+    found = csv.import_csv(spark, str(tmp_path), index, multi_line=True).drop("row_id")
+    assert found.dtypes == [("id", "string"), ("x", "string")] and found.isEmpty()
+
+
 def test_an_export_loads_without_its_schema(spark, small):
     original = flowers.specimens(spark, small).toArrow()
     loaded = keyed(datasets.import_csv(spark, small), "column_name")
